@@ -31,10 +31,9 @@ def _guarded_cast(name: str, pattern: str, kind: str, text: str | None = None) -
 
 def to_number(name: str) -> Column:
     """A finite decimal number with optional sign and exponent; spaces around it are ignored."""
-    value = f"try_cast(`{name}` AS DOUBLE)"
-    return F.expr(
-        f"CASE WHEN {_shaped(name, _NUMBER)} AND abs({value}) < double('inf') THEN {value} END"
-    )
+    # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
+    finite = f"nanvl(try_cast(`{name}` AS DOUBLE) % double('inf'), NULL)"
+    return F.expr(f"CASE WHEN {_shaped(name, _NUMBER)} THEN {finite} END")
 
 
 def to_integer(name: str) -> Column:

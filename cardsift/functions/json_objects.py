@@ -10,10 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_COLON = r":[ \t\r\n]*+"
-# Everything up to the next number that is the value of a key, then that number.
-_NEXT_NUMBER = rf'\G((?:[^":]++|{_STRING}|{_COLON}(?!-?\d))*+{_COLON})({_NUMBER})'
+_NUMBER = r"-?\d[\d.eE+-]*+"
+# Integers, and short decimals without a trailing zero, come out of `from_json` as they went in.
+_STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?:[1-9]\d{0,6}|0(?!\.000))\.\d{0,7}[1-9])"
+_UNSTABLE_VALUE = rf":\s*+(?={_NUMBER}[\s,}}])(?!{_STABLE_NUMBER}[\s,}}])"
+# Everything up to the next number outside a string, then that number.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})'
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -21,43 +23,39 @@ _STRICT = (
 )
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates `value` once and lets `body` refer to it by `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def parse_object(text: str, keys: Sequence[str]) -> Column:
-    """Parse the SQL expression `text`; `is_object` and `object_value` read the outcome.
+    """A struct of the top-level `keys`, or null unless `text` is exactly one strict JSON object.
+
+    A string gives its content and any other non-null value its JSON text. Of a repeated key the
+    last counts.
 
     The text is parsed as the middle of a three-element array, between two seals that hold its own
     hash. A text cannot forge those, so the array is intact only if the text is exactly one value.
-    Numbers are put in quotes first to keep their spelling. That would also alter nested values,
-    which are therefore taken from a second, plain parse of the rare texts that have any.
+    The rare text with a number that would be rewritten is parsed again with its numbers in quotes.
     """
-    fields = ", ".join(f"`{key}` STRING" for key in keys)
-    seal = f"""'{{"_seal":', xxhash64({text}), '}}'"""
-    quoted = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')"""
-    sealed = f"""concat('{{"items":[', {seal}, ',', {quoted}, ',', {seal}, ']}}')"""
-    schema = f"items ARRAY<STRUCT<{fields}, _seal STRING>>, corrupt STRING"
-    may_nest = f"contains({text}, '[') OR substring_index({text}, '{{', 2) != {text}"
-    return F.expr(
-        f"""named_struct(
-            'seal', string(xxhash64({text})),
-            'sealed', from_json({sealed}, '{schema}', {_STRICT}),
-            'plain', if({may_nest}, from_json({text}, '{fields}'), NULL))"""
-    )
-
-
-def is_object(parsed: str) -> Column:
-    """Whether the text behind the column `parsed` was exactly one strict JSON object."""
-    items = f"{parsed}.sealed.items"
-    return F.expr(
-        f"""({parsed}.sealed.corrupt IS NULL
-            AND size({items}) = 3
-            AND get({items}, 0)._seal = {parsed}.seal
-            AND get({items}, 1) IS NOT NULL
-            AND get({items}, 2)._seal = {parsed}.seal) IS TRUE"""
-    )
-
-
-def object_value(parsed: str, key: str) -> Column:
-    """A top-level value: the content of a string, or the JSON text of any other non-null value."""
-    plain = f"{parsed}.plain.`{key}`"
-    return F.expr(
-        f"if(left({plain}, 1) IN ('[', '{{'), {plain}, get({parsed}.sealed.items, 1).`{key}`)"
+    fields = f"STRUCT<{', '.join(f'`{key}` STRING' for key in keys)}, _seal STRING>"
+    seal = f"""'{{"_seal":"', xxhash64({text}), '"}}'"""
+    sealed = f"""from_json(
+        concat('{{"items":[', {seal}, ',', {text}, ',', {seal}, ']}}'),
+        'items ARRAY<{fields}>, corrupt STRING', {_STRICT})"""
+    intact = f"""sealed.corrupt IS NULL AND size(sealed.items) = 3
+        AND sealed.items[0]._seal = string(xxhash64({text}))
+        AND sealed.items[1] IS NOT NULL
+        AND sealed.items[2]._seal = sealed.items[0]._seal"""
+
+    def as_written(key: str) -> str:
+        plain = f"sealed.items[1].`{key}`"
+        return f"'{key}', if(left({plain}, 1) IN ('[', '{{'), {plain}, quoted.`{key}`)"
+
+    respelled = _let(
+        "quoted",
+        f"""from_json(regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"'), '{fields}')""",
+        f"named_struct({', '.join(map(as_written, keys))}, '_seal', string(NULL))",
     )
+    values = f"if({text} RLIKE r'{_UNSTABLE_VALUE}', {respelled}, sealed.items[1])"
+    return F.expr(_let("sealed", sealed, f"if({intact}, {values}, NULL)"))

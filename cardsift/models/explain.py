@@ -32,7 +32,8 @@ def feature_importance(spark: SparkSession, boosted: FraudModel) -> DataFrame:
     )
     names = NUMERIC_FEATURES + CATEGORICAL_FEATURES
     slots = _report(spark, [{"slot": slot, "feature": name} for slot, name in enumerate(names)])
-    ranked = top(slots.join(usage, "slot", "left").fillna(0), len(names), [F.desc("gain"), "feature"])
+    features = slots.join(usage, "slot", "left").fillna(0)
+    ranked = top(features, len(names), [F.desc("gain"), "feature"])
     return ranked.select("feature", "place", "gain", "split_count", "cover")
 
 

@@ -6,7 +6,7 @@ from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from cardsift.schemas import MODEL_FEATURES
+from cardsift.schemas import MODEL_FEATURES, MODEL_INPUTS
 
 LABEL = "is_fraud"
 
@@ -23,6 +23,10 @@ class FraudModel:
     pipeline: PipelineModel
     version: int | None = None
 
+    @property
+    def name(self) -> str:
+        return self.kind if self.version is None else f"{self.kind} v{self.version}"
+
     @property
     def classifier(self) -> Model:
         return self.pipeline.stages[-1]
@@ -36,6 +40,10 @@ class FraudModel:
         return PipelineModel(self.pipeline.stages[:-1]).transform(rows)
 
     def score(self, rows: DataFrame, name: str = "fraud_score") -> DataFrame:
-        """Add the probability of fraud. Classes were reweighted, so it ranks but is not calibrated."""
+        """Add the probability of fraud, which ranks but is not calibrated: classes were reweighted.
+
+        The pipeline is shown only the nine inputs. Other columns, labels included, pass it by.
+        """
+        inputs = rows.selectExpr(*MODEL_INPUTS, "struct(*) AS passing")
         score = vector_to_array("probability")[1].alias(name)
-        return self.pipeline.transform(rows).select(*rows.columns, score)
+        return self.pipeline.transform(inputs).select("passing.*", score)

@@ -1,7 +1,6 @@
 """Applying a model: to held-out rows, to requests, to live events and to parity samples."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +36,11 @@ TIME_FORMATS = {
 
 def scores_by_model(models: Sequence[FraudModel], labelled: DataFrame) -> DataFrame:
     """`model_name`, `fraud_score` and the label of each row under each model, for the metrics."""
-    scored = (
-        model.score(labelled).select(F.lit(model.kind).alias("model_name"), "fraud_score", LABEL)
-        for model in models
-    )
-    return reduce(DataFrame.unionByName, scored)
+    entries = []
+    for index, model in enumerate(models):
+        labelled = model.score(labelled, f"score_{index}")
+        entries.append({"model_name": model.name, "fraud_score": F.col(f"score_{index}")})
+    return fan_out(labelled, entries, LABEL)
 
 
 def compare_models(models: Sequence[FraudModel], labelled: DataFrame) -> DataFrame:
@@ -89,12 +88,14 @@ def answer_requests(model: FraudModel, requests: DataFrame) -> DataFrame:
     accepted = F.isnull("violations")
     reply = {name: F.when(accepted, value) for name, value in _reply(model).items()}
     reply["status"] = F.when(accepted, "scored").otherwise("rejected")
-    return model.score(validate_requests(requests)).withColumns(reply).select(*schemas.REPLIES.names)
+    scored = model.score(validate_requests(requests))
+    return scored.withColumns(reply).select(*schemas.REPLIES.names)
 
 
 def score_events(model: FraudModel, live: DataFrame) -> DataFrame:
     """Cleaned live rows with their score, decision and the model's version."""
-    return model.score(live).withColumns(_reply(model)).withColumn("decision", scores.decision())
+    scored = model.score(live).withColumns(_reply(model))
+    return scored.withColumn("decision", scores.decision()).select(*schemas.SCORED_LIVE.names)
 
 
 def valid_holdout(records: DataFrame) -> DataFrame:
@@ -104,10 +105,8 @@ def valid_holdout(records: DataFrame) -> DataFrame:
 
 
 def score_holdout(model: FraudModel, records: DataFrame) -> DataFrame:
-    """Score the valid holdout records. Their labels pass by under a name that no model reads."""
-    sealed = valid_holdout(records).withColumnRenamed(LABEL, "sealed_label")
-    scored = model.score(sealed).withColumnRenamed("sealed_label", LABEL)
-    return scored.select(*schemas.HOLDOUT_SCORES.names)
+    """The score of each valid holdout record, beside its label."""
+    return model.score(valid_holdout(records)).select(*schemas.HOLDOUT_SCORES.names)
 
 
 def golden_sample(model: FraudModel, sample: DataFrame) -> DataFrame:
@@ -140,7 +139,7 @@ def probe_time_formats(model: FraudModel, rows: DataFrame) -> DataFrame:
     written = fan_out(original, spellings, *original.drop("transaction_ts").columns)
     reread = model.score(written.withColumn("transaction_ts", to_iso_timestamp("text")))
 
-    change = F.when(F.isnotnull("transaction_ts"), F.abs(F.col("fraud_score") - F.col("true_score")))
+    change = F.when(F.isnotnull("transaction_ts"), F.expr("abs(fraud_score - true_score)"))
     report = reread.groupBy("format_name").agg(
         F.count("*").alias("row_count"),
         F.count("transaction_ts").alias("accepted"),

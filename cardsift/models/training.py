@@ -20,6 +20,8 @@ from cardsift.sources.scratch import checkpoint
 # unknown values, which keeps the model small whatever the data holds.
 MODEL_CATEGORIES = 255
 
+# Classifiers see larger amounts as this one, since a single absurd value overflows a variance.
+_LARGEST_AMOUNT = 1e15
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
@@ -29,7 +31,8 @@ class Boosting:
     """Settings of the boosted model.
 
     Training stops at the first tree that improves the held-out loss by less than `min_progress` of
-    it; with None it never stops early.
+    it; with None it never stops early. Large leaves keep the trees from memorising single frauds,
+    which weigh much; on a small table, a twentieth of the rows is enough for a leaf.
     """
 
     max_trees: int = 50
@@ -37,16 +40,17 @@ class Boosting:
     subsample: float = 0.85
     learning_rate: float = 0.3
     min_progress: float | None = 0.01
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 200
     bins: int = 64
     seed: int = 7
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows with their `split` and class `weight`, and what was learnt from 'train' rows."""
+    """Labelled rows with their `split` and class `weight`, and facts about the 'train' rows."""
 
     rows: DataFrame
+    train_rows: int
     categories: list[str]
     typical_city_pop: int
 
@@ -71,11 +75,12 @@ def training_set(ml_input: DataFrame, eval_share: Fraction = splits.EVAL_SHARE)
 
     # Subsampling and binning depend on the order of rows. A fixed, checkpointed order makes them
     # repeatable, also when a lost executor's share is read again halfway through training.
-    tasks = _task_count(rows, honest.class_rows + fraud.class_rows)
+    train_rows = honest.class_rows + fraud.class_rows
+    tasks = _task_count(rows, train_rows)
     rows = rows.withColumn("weight", weight).repartition(tasks, "transaction_id")
     rows = checkpoint(rows.sortWithinPartitions("transaction_id"))
     median = rows.where("split = 'train'").agg(F.percentile_approx("city_pop", 0.5)).first()[0]
-    return TrainingSet(rows, sorted(row.category for row in frequent), median or 0)
+    return TrainingSet(rows, train_rows, sorted(row.category for row in frequent), median or 0)
 
 
 def train_logistic(data: TrainingSet, regularization: float = 1e-3) -> FraudModel:
@@ -96,7 +101,7 @@ def train_boosted(data: TrainingSet, settings: Boosting = Boosting()) -> FraudMo
         maxDepth=settings.max_depth,
         subsamplingRate=settings.subsample,
         stepSize=settings.learning_rate,
-        minInstancesPerNode=settings.min_leaf_rows,
+        minInstancesPerNode=min(settings.min_leaf_rows, math.ceil(data.train_rows / 20)),
         maxBins=max(settings.bins, len(data.categories) + 1),
         seed=settings.seed,
     )
@@ -112,17 +117,23 @@ def _fit(
     kind: str, classifier: Estimator, data: TrainingSet, rows: DataFrame, one_hot: bool
 ) -> FraudModel:
     """Fit a pipeline whose vector holds the numeric features, then is_night, then the category."""
-    features = ", ".join(f"{sql} AS f_{name}" for name, sql in FEATURE_SQL.items())
-    filled = f"coalesce(city_pop, {data.typical_city_pop}L) AS filled_city_pop"
+    columns = {f"f_{name}": sql for name, sql in FEATURE_SQL.items()}
+    adapted = {
+        "amount": f"least(amount, {_LARGEST_AMOUNT}D)",
+        "city_pop": f"coalesce(city_pop, {data.typical_city_pop}L)",
+        # Spark takes neither an empty label nor an empty vocabulary, hence the mark and "none".
+        "category": "'=' || category",
+    }
+    columns |= {f"adapted_{name}": sql for name, sql in adapted.items()}
+    selection = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    labels = [f"={category}" for category in data.categories] or ["none"]
     stages = [
-        SQLTransformer(statement=f"SELECT *, {features}, {filled} FROM __THIS__"),
-        StringIndexerModel.from_labels(
-            data.categories or [""], "f_category", "category_index", handleInvalid="keep"
-        ),
+        SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__"),
+        StringIndexerModel.from_labels(labels, "adapted_category", "category_index", "keep"),
     ]
     if one_hot:
         stages.append(OneHotEncoder(inputCol="category_index", outputCol="category_flags"))
-    inputs = ["filled_city_pop" if name == "city_pop" else f"f_{name}" for name in NUMERIC_FEATURES]
+    inputs = [f"adapted_{name}" if name in adapted else f"f_{name}" for name in NUMERIC_FEATURES]
     inputs += ["f_is_night", "category_flags" if one_hot else "category_index"]
     # An incomplete row must not fail a whole job, so the assembler lets nulls through.
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))

@@ -117,12 +117,13 @@ def decision_bands(
     cuts = _score_steps(scored).groupBy("model_name").agg(
         reach(block_limit).alias("block"),
         reach(review_limit).alias("review"),
-        F.expr("struct(max(all_frauds + all_honest) AS transactions, max(all_frauds) AS frauds) total"),
+        F.expr("max(all_frauds + all_honest) AS all_transactions"),
+        F.expr("max(all_frauds) AS all_frauds"),
     )
     bands = {
         "block": ("block.score", "block.{0}"),
         "review": ("review.score", "greatest(review.{0} - block.{0}, 0)"),
-        "approve": ("0D", "total.{0} - greatest(review.{0}, block.{0})"),
+        "approve": ("0D", "all_{0} - greatest(review.{0}, block.{0})"),
     }
     report = (
         {

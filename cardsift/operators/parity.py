@@ -141,15 +141,16 @@ def worst_mismatches(
         "embedded.fraud_score AS embedded_score",
         "difference",
     )
-    mismatch = F.col("difference") >= tolerance
+    difference, score = F.col("difference"), F.col("warehouse_score")
+    mismatch = difference >= tolerance
     listings = [
-        {"listing": "largest", "size": largest, "preferred": True, "by": F.col("difference")},
-        {"listing": "by_score", "size": by_score, "preferred": mismatch, "by": F.col("warehouse_score")},
+        {"listing": "largest", "size": largest, "preferred": True, "by": difference},
+        {"listing": "by_score", "size": by_score, "preferred": mismatch, "by": score},
     ]
     groups = ["model_name", "listing"]
     order = [F.desc("preferred"), F.desc("by"), "transaction_id"]
     entries = fan_out(scores, listings, *scores.columns)
     leading = top_per_group(entries, groups, max(largest, by_score), order)
-    leading = leading.withColumn("any_preferred", F.max("preferred").over(Window.partitionBy(*groups)))
-    listed = leading.where("place <= size AND preferred = any_preferred")
+    best = F.max("preferred").over(Window.partitionBy(*groups))
+    listed = leading.withColumn("best", best).where("place <= size AND preferred = best")
     return listed.select(*groups, "place", *scores.columns[1:])

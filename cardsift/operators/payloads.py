@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cardsift.functions.json_objects import is_object, object_value, parse_object
+from cardsift.functions.json_objects import parse_object
 from cardsift.operators.shaping import select_once
 
 
@@ -15,6 +14,5 @@ def read_fields(rows: DataFrame, text: str, keys: Sequence[str], carry: Sequence
     Unless the column `text` holds exactly one strict JSON object, all fields are null.
     """
     parsed = select_once(rows, carry, {"parsed": parse_object(text, keys)})
-    objects = select_once(parsed, carry, {"parsed": F.when(is_object("parsed"), F.col("parsed"))})
-    fields = [object_value("parsed", key).alias(key) for key in keys]
-    return objects.select(*carry, F.isnotnull("parsed").alias("is_object"), *fields)
+    fields = (f"parsed.`{key}`" for key in keys)
+    return parsed.selectExpr(*carry, "parsed IS NOT NULL AS is_object", *fields)

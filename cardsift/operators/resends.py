@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardsift import schemas
 from cardsift.operators.keys import least_per_key
 from cardsift.operators.ranking import top_per_group
+from cardsift.sources.files import Location
 from cardsift.sources.scratch import materialize
 
 QUIET_PERIOD = timedelta(minutes=10)
@@ -31,17 +32,20 @@ _NEVER = 2**63 - 1
 
 def _sender() -> Column:
     """A fixed-size name for the transaction, or for the message if it names no transaction."""
-    return F.expr(
-        """unhex(sha2(coalesce(
-            'transaction:' || nullif(attributes.transaction_id, ''), 'message:' || message_id), 256))
-        AS sender"""
-    )
+    transaction = "'transaction:' || nullif(attributes.transaction_id, '')"
+    return F.expr(f"unhex(sha2(coalesce({transaction}, 'message:' || message_id), 256)) AS sender")
 
 
 def first_sends(
-    messages: DataFrame, already_kept: DataFrame, period: timedelta = QUIET_PERIOD
+    messages: DataFrame,
+    already_kept: DataFrame,
+    period: timedelta = QUIET_PERIOD,
+    folder: Location | None = None,
 ) -> DataFrame:
-    """The whole messages that are not re-sends of each other or of those `already_kept`."""
+    """The whole messages that are not re-sends of each other or of those `already_kept`.
+
+    Intermediate results go to `folder`, which must outlast the result.
+    """
     quiet = period // timedelta(microseconds=1)
     sent = F.unix_micros("publish_time")
     # Of an id's sends in the same microsecond, only the first can ever be kept.
@@ -51,14 +55,14 @@ def first_sends(
         ["message_id", "received_at", "publish_time", "attributes", "data"],
         ["sender", "sent", *schemas.ENVELOPE.names],
     )
-    sends = materialize(sends)
+    sends = materialize(sends, folder)
     times = sends.select("sender", "sent")
 
     chains = already_kept.select(_sender(), sent.alias("last_kept"))
     pending = times.withColumn("last_kept", F.lit(None).cast("long"))
     kept = []
     while True:
-        walked = materialize(_follow_chains(chains, pending, quiet))
+        walked = materialize(_follow_chains(chains, pending, quiet), folder)
         kept.append(walked.select("sender", F.explode("kept").alias("sent")))
         chains = walked.where("unsettled").select("sender", "last_kept")
         unsettled = chains.count()
@@ -78,7 +82,9 @@ def _follow_chains(chains: DataFrame, pending: DataFrame, quiet: int) -> DataFra
     sends lie just after the start of each. The final period has no end.
     """
     period_no = f"least((sent - last_kept - 1) DIV {quiet}, {PERIODS_PER_PASS})"
-    period_end = f"if(period_no < {PERIODS_PER_PASS}, last_kept + (period_no + 1) * {quiet}, {_NEVER})"
+    period_end = (
+        f"if(period_no < {PERIODS_PER_PASS}, last_kept + (period_no + 1) * {quiet}, {_NEVER})"
+    )
     periods = pending.withColumn("period_no", F.expr(period_no))
     earliest = top_per_group(periods, ["sender", "period_no"], SENDS_PER_PERIOD, ["sent"])
     shown = earliest.selectExpr(
@@ -89,7 +95,9 @@ def _follow_chains(chains: DataFrame, pending: DataFrame, quiet: int) -> DataFra
     walk = f"""aggregate(
         sort_array(collect_list(send)),
         named_struct(
-            'kept', CAST(array() AS ARRAY<BIGINT>), 'last_kept', max(last_kept), 'unsettled', false),
+            'kept', CAST(array() AS ARRAY<BIGINT>),
+            'last_kept', max(last_kept),
+            'unsettled', false),
         (chain, next) -> CASE
             WHEN chain.unsettled THEN chain
             WHEN next.sent <= chain.last_kept + {quiet} THEN named_struct(

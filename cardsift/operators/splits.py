@@ -85,6 +85,8 @@ def balanced_sample(rows: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataF
 
 def consecutive_loads(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     """Cut rows into `count` loads of similar size by a timestamp; each row is in exactly one."""
+    if count == 1:
+        return [rows]
     shares = [index / count for index in range(1, count)]
     seconds = F.unix_seconds(time)
     cuts = rows.agg(F.percentile_approx(seconds, shares, 100)).first()[0] or [0] * len(shares)

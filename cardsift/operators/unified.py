@@ -108,3 +108,11 @@ def duplicate_audit(live: DataFrame, unified: DataFrame) -> DataFrame:
         "count(copies) AS distinct_ids",
         "count(origin) AS view_rows",
     )
+
+
+def delivery_outcomes(live: DataFrame, errors: DataFrame) -> DataFrame:
+    """Count stored messages by what became of them: 'first_arrival', 'resend' or their error."""
+    ids = live.groupBy("transaction_id").agg(F.count("*").alias("copies"))
+    stored = ids.selectExpr("stack(2, 'first_arrival', 1L, 'resend', copies - 1) AS (outcome, n)")
+    outcomes = stored.where("n > 0").union(errors.selectExpr("error_reason", "1L"))
+    return outcomes.groupBy("outcome").agg(F.sum("n").alias("messages"))

@@ -7,8 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift import schemas
+from cardsift.functions.conversions import to_integer
 from cardsift.operators import replay
+from cardsift.operators.ranking import with_position
+from cardsift.sources.csv_files import HOLDOUT, Landing
 from cardsift.sources.feeds import Feed
+from cardsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +26,13 @@ class ResumePoint:
     last_record_no: int | None
 
 
+def holdout_records(landing: Landing) -> DataFrame:
+    """The sound records of the holdout files, with a `record_no` by file and row id."""
+    sound = materialize(landing.records(HOLDOUT).where("reason IS NULL"))
+    order = ["source_file", to_integer("row_id"), *schemas.SOURCE_COLUMNS]
+    return with_position(sound, order, "record_no").select(*schemas.HOLDOUT.names)
+
+
 def replay_feed(spark: SparkSession, path: object) -> Feed:
     """A feed that the ingest stream can read, whose messages also tell their record number."""
     return Feed(spark, path, replay.REPLAY_MESSAGE)

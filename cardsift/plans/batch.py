@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import in_utc
@@ -39,12 +39,10 @@ def write_bronze(lake: Lake, records: DataFrame, loaded_at: datetime) -> Table:
     `records` is read twice, so it should be materialized.
     """
     stamped = layers.with_load_time(records, loaded_at)
-    rejected = Observation()
-    lake.table(tables.BRONZE_REJECTS).replace(
-        stamped.where("reason IS NOT NULL").observe(rejected, F.count("*").alias("records"))
-    )
-    if count := rejected.get["records"]:
-        log.warning("%d CSV records cannot be loaded; see %s", count, tables.BRONZE_REJECTS.name)
+    rejected = lake.table(tables.BRONZE_REJECTS)
+    rejected.replace(stamped.where("reason IS NOT NULL"))
+    if count := rejected.read().count():
+        log.warning("%d CSV records cannot be loaded; see %s", count, rejected.name)
     bronze = lake.table(tables.BRONZE)
     bronze.replace(stamped.where("reason IS NULL"))
     return bronze
@@ -128,14 +126,15 @@ def refresh(
         return table
 
     def load() -> None:
-        records = materialize(landing.history())
+        records = materialize(landing.records())
         check_row_counts(landing, records, inspection)
         write_bronze(lake, records, loaded_at)
 
     bronze = build(tables.BRONZE, load).read()
     if "row_counts" not in inspection.verdicts:
         rejected = lake.table(tables.BRONZE_REJECTS).read()
-        check_row_counts(landing, bronze.unionByName(rejected, allowMissingColumns=True), inspection)
+        loaded_earlier = bronze.unionByName(rejected, allowMissingColumns=True)
+        check_row_counts(landing, loaded_earlier, inspection)
     if up_to == "bronze":
         return inspection.verdicts
 

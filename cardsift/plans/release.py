@@ -13,7 +13,7 @@ from cardsift.sources.json_files import read_scoring_json, write_scoring_json
 def export_golden_sample(
     model: FraudModel, ml_input: DataFrame, path: str, per_class: int = splits.SAMPLE_PER_CLASS
 ) -> None:
-    """Write a balanced sample of the validation window as JSON, with the model's view of each row."""
+    """Write a balanced sample of the validation window as JSON, with scores and features."""
     sample = splits.balanced_sample(splits.validation_window(ml_input), per_class)
     write_scoring_json(scoring.golden_sample(model, sample), path)
 
@@ -34,7 +34,7 @@ def release_checks(
 def score_requests(
     model_folder: str, requests: DataFrame, output: str, version: int | None = None
 ) -> DataFrame:
-    """Answer all requests with a stored model, write the replies to a new folder and return them."""
+    """Answer requests with a stored model, write the replies to a new folder and return them."""
     spark = requests.sparkSession
     model = Registry(spark, model_folder).load(version)
     scoring.answer_requests(model, requests).write.parquet(output)

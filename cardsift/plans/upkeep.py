@@ -16,7 +16,7 @@ ERROR_RETENTION_DAYS = 30
 
 
 def provision(lake: Lake) -> None:
-    """Create the layers, the stream's two tables and the unified view, leaving stored rows alone."""
+    """Create the layers, both stream tables and the unified view, leaving stored rows alone."""
     for layer in tables.LAYERS:
         lake.create_layer(layer)
     lake.table(tables.ERRORS)
@@ -29,7 +29,7 @@ def merge_landed_files(landing: Landing, lake: Lake, loaded_at: datetime) -> lis
 
     As in a full rebuild, the copy of a transaction that was loaded first is the one that stays.
     """
-    records = layers.with_load_time(landing.history().where("reason IS NULL"), loaded_at)
+    records = layers.with_load_time(landing.records().where("reason IS NULL"), loaded_at)
     silver = lake.table(tables.SILVER)
     incoming = layers.silver_rows(records)
     return upsert(silver, incoming, "transaction_id", schemas.LINEAGE.names, keep="least")

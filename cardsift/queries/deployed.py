@@ -77,7 +77,8 @@ def feature_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that serving logged against those the models define; the verdict is logged."""
     live = read_table(spark, data_dir, "stream_transactions")
     computed = encoding.feature_table(unified.first_arrivals(live, schemas.SCORING_INPUT.names))
-    report = materialize(parity.feature_parity(read_table(spark, data_dir, "feature_log"), computed))
+    logged = read_table(spark, data_dir, "feature_log")
+    report = materialize(parity.feature_parity(logged, computed))
     gates.verdict("feature_parity", parity.feature_parity_gate(report))
     return report
 

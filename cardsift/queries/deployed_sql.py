@@ -126,7 +126,8 @@ FEATURE_PARITY = f"""
         SELECT * FROM feature_log
         LEFT JOIN (SELECT *, true AS matched FROM ({features_of(sql.first_arrivals_of(sql.LIVE))}))
             USING (transaction_id))
-    SELECT *, compared > 0 AND mismatches = 0 AS passed FROM ({" UNION ALL ".join(_FEATURE_ROWS)})"""
+    SELECT *, compared > 0 AND mismatches = 0 AS passed
+    FROM ({" UNION ALL ".join(_FEATURE_ROWS)})"""
 
 _BACKEND_PAIRS = f"""
     WITH served AS ({SERVED_SCORES})
@@ -142,7 +143,8 @@ SCORE_PARITY = f"""
         SELECT model_name, count(warehouse) AS warehouse_ids, count(embedded) AS embedded_ids,
             {count_where("warehouse IS NULL OR embedded IS NULL")} AS unmatched_ids,
             {count_where("warehouse IS NOT NULL AND warehouse_score IS NULL")}
-                + {count_where("embedded IS NOT NULL AND embedded_score IS NULL")} AS invalid_scores,
+                + {count_where("embedded IS NOT NULL AND embedded_score IS NULL")}
+                AS invalid_scores,
             max(difference) AS max_difference,
             {count_where("difference >= 0.0001")} AS out_of_tolerance
         FROM ({_BACKEND_PAIRS}) GROUP BY 1)"""

@@ -34,7 +34,8 @@ FRAUDS = count_where("is_fraud = 1")
 def rounded(numerator: str, denominator: str, digits: int) -> str:
     """The quotient of two integers, with halves rounded away from zero."""
     n, d = f"({numerator})::HUGEINT", f"nullif(({denominator})::HUGEINT, 0)"
-    return f"(sign({n}) * ((2 * abs({n}) * {10**digits} + {d}) // (2 * {d})))::DOUBLE / {10**digits}"
+    scale = 10**digits
+    return f"(sign({n}) * ((2 * abs({n}) * {scale} + {d}) // (2 * {d})))::DOUBLE / {scale}"
 
 
 def picocents(amount: str) -> str:

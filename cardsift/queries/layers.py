@@ -40,13 +40,13 @@ def csv_to_bronze(
     spark: SparkSession, data_dir: str, loaded_at: datetime = inputs.LOADED_AT
 ) -> DataFrame:
     """Load the history CSV files into bronze as text with lineage; the holdout stays sealed."""
-    records = materialize(inputs.landed_files(spark, data_dir).history())
+    records = materialize(inputs.landed_files(spark, data_dir).records())
     return batch.write_bronze(Lake.scratch(spark), records, loaded_at).read()
 
 
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, by file and reason, the history records that cannot be loaded into bronze."""
-    rejected = inputs.landed_files(spark, data_dir).history().where("reason IS NOT NULL")
+    rejected = inputs.landed_files(spark, data_dir).records().where("reason IS NOT NULL")
     return rejected.groupBy("source_file", "reason").count().withColumnRenamed("count", "records")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.operators import events, replay, unified
@@ -37,22 +37,21 @@ def event_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr(*_DELIVERY, "error_reason IS NULL AS accepted", "error_reason")
 
 
-def _ingested(spark: SparkSession, data_dir: str, **options: object) -> Lake:
-    lake = Lake.scratch(spark)
-    messages = stream_table(spark, data_dir, _MESSAGES)
-    live, errors = lake.table(tables.LIVE), lake.table(tables.ERRORS)
-    ingest.start_ingest(messages, live, errors, _once(lake), **options).awaitTermination()
-    return lake
+def _ingested(messages: DataFrame, **constraints: Column) -> ingest.Routing:
+    lake = Lake.scratch(messages.sparkSession)
+    routing = ingest.Routing(lake.table(tables.LIVE), lake.table(tables.ERRORS), constraints)
+    ingest.start_ingest(messages, routing, _once(lake)).awaitTermination()
+    return routing
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream table after the whole feed has been ingested."""
-    return _ingested(spark, data_dir).table(tables.LIVE).read()
+    return _ingested(stream_table(spark, data_dir, _MESSAGES)).accepted.read()
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error table after the whole feed has been ingested."""
-    return _ingested(spark, data_dir).table(tables.ERRORS).read()
+    return _ingested(stream_table(spark, data_dir, _MESSAGES)).errors.read()
 
 
 def stream_sink_rejects(
@@ -60,24 +59,26 @@ def stream_sink_rejects(
 ) -> DataFrame:
     """The clean events that a stream table with a limited range of dates turns away."""
     constraints = events.purchase_date_within(days_back, days_ahead)
-    errors = _ingested(spark, data_dir, constraints=constraints).table(tables.ERRORS).read()
+    errors = _ingested(stream_table(spark, data_dir, _MESSAGES), **constraints).errors.read()
     return errors.where("startswith(error_reason, 'sink_rejected:')")
 
 
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and messages per day in both tables, after an ingest that was interrupted and resumed."""
+    """Rows and messages per day in both tables, after an ingest was interrupted and resumed."""
     lake = Lake.scratch(spark)
     live, errors = lake.table(tables.LIVE), lake.table(tables.ERRORS)
     live.append(read_table(spark, data_dir, "stream_transactions"), "initial")
     errors.append(read_table(spark, data_dir, "stream_errors"), "initial")
     drills.run_with_restart(
-        lambda messages, run: ingest.start_ingest(messages, live, errors, run),
+        lambda messages, run: ingest.start_ingest(messages, ingest.Routing(live, errors), run),
         read_table(spark, data_dir, _MESSAGES),
         lake.root,
     )
     valid, rejected = (
         table.read().selectExpr(
-            f"'{name}' AS table_name", f"to_date({table.spec.day.of}) AS partition_date", "message_id"
+            f"'{name}' AS table_name",
+            f"to_date({table.spec.day.of}) AS partition_date",
+            "message_id",
         )
         for name, table in (("valid", live), ("errors", errors))
     )
@@ -94,7 +95,9 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in consecutive_loads(read_table(spark, data_dir, _MESSAGES), "publish_time", 2):
         feed.deliver(delivery)
         ingest.start_dedup(feed.stream(max_batch_bytes=None), kept, _once(lake)).awaitTermination()
-    return kept.read().select("message_id", "attributes.transaction_id", "publish_time", "received_at")
+    return kept.read().select(
+        "message_id", "attributes.transaction_id", "publish_time", "received_at"
+    )
 
 
 def stream_first_arrival_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +110,9 @@ def stream_first_arrival_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _dashboard(spark: SparkSession, data_dir: str, start: Callable, spec: tables.TableSpec) -> DataFrame:
+def _dashboard(
+    spark: SparkSession, data_dir: str, start: Callable, spec: tables.TableSpec
+) -> DataFrame:
     lake = Lake.scratch(spark)
     table = lake.table(spec)
     start(stream_table(spark, data_dir, _MESSAGES), table, _once(lake)).awaitTermination()
@@ -160,7 +165,19 @@ def holdout_replay(
     return feed.read().selectExpr("record_no", "attributes.*", "string(data) AS body")
 
 
-def fault_drill(spark: SparkSession, data_dir: str, sent_at: datetime = inputs.SENT_AT) -> DataFrame:
+def replay_reconciliation(
+    spark: SparkSession, data_dir: str, sent_at: datetime = inputs.SENT_AT
+) -> DataFrame:
+    """Replay the holdout through the ingest stream, and account for every record that was sent."""
+    feed = backfill.replay_feed(spark, scratch_folder(spark, "feed"))
+    backfill.send(read_table(spark, data_dir, "holdout_transactions"), feed, sent_at)
+    stored = _ingested(feed.stream())
+    return unified.delivery_outcomes(stored.accepted.read(), stored.errors.read())
+
+
+def fault_drill(
+    spark: SparkSession, data_dir: str, sent_at: datetime = inputs.SENT_AT
+) -> DataFrame:
     """Replay the holdout with corrupted copies, and see each rejected for the expected reason."""
     records = read_table(spark, data_dir, "holdout_transactions")
     return backfill.run_fault_drill(records, scratch_folder(spark, "feed"), sent_at)

@@ -94,7 +94,8 @@ STREAM_DEDUP = f"""
     WITH RECURSIVE sends AS (
         SELECT message_id, attributes.transaction_id AS transaction_id,
             {utc("publish_time")} AS publish_time, {utc("received_at")} AS received_at,
-            coalesce('id ' || nullif(attributes.transaction_id, ''), 'message ' || message_id) AS grp
+            coalesce('id ' || nullif(attributes.transaction_id, ''), 'message ' || message_id)
+                AS grp
         FROM broker_messages),
     kept AS (
         (SELECT DISTINCT ON (grp) * FROM sends ORDER BY publish_time, message_id, received_at)
@@ -144,9 +145,28 @@ _CORRUPTED = f"""
         ['non_positive_amount', 'invalid_type:trans_date_trans_time', 'out_of_range:customer_lat',
             'missing_field:amt', 'birth_not_before_transaction', 'invalid_json'][fault_no % 6 + 1]
             AS expected_reason
-    FROM (SELECT *, position // 25 AS fault_no FROM ({_NUMBERED_HOLDOUT}) WHERE position % 25 = 24)"""
+    FROM (
+        SELECT *, position // 25 AS fault_no FROM ({_NUMBERED_HOLDOUT}) WHERE position % 25 = 24)"""
 
 FAULT_DRILL = f"""
     SELECT fault_no, record_no, 'test-invalid-' || fault_no AS transaction_id, expected_reason,
         error_reason AS actual_reason, error_reason IS NOT DISTINCT FROM expected_reason AS matched
     FROM ({judged_events(_CORRUPTED, "fault_no, record_no, expected_reason")})"""
+
+REPLAYED_EVENTS = judged_events(
+    f"SELECT record_no, {replay_body()} AS body FROM holdout_transactions", "record_no"
+)
+
+HOLDOUT_REPLAY = f"""
+    SELECT record_no, coalesce(trans_num, '') AS transaction_id, 'replay' AS source,
+        {replay_body()} AS body
+    FROM holdout_transactions"""
+
+REPLAY_RECONCILIATION = f"""
+    SELECT coalesce(error_reason, if(copy_no = 1, 'first_arrival', 'resend')) AS outcome,
+        count(*) AS messages
+    FROM (
+        SELECT error_reason,
+            row_number() OVER (PARTITION BY error_reason, transaction_id) AS copy_no
+        FROM ({REPLAYED_EVENTS}))
+    GROUP BY 1"""

@@ -2,7 +2,7 @@
 
 from cardsift.queries import inputs_sql as sql
 from cardsift.queries.inputs_sql import FRAUDS, IS_VALID, SILVER, count_where
-from cardsift.queries.live_sql import judged_events, replay_body
+from cardsift.queries.live_sql import REPLAYED_EVENTS
 from cardsift.queries.serving_sql import judged_requests
 from cardsift.queries.training_sql import AGE
 
@@ -50,12 +50,12 @@ LOAD_RECONCILIATION = f"""
         bronze_rows - invalid_rows - coalesce(kept, 0) AS duplicate_rows,
         coalesce(kept, 0) AS kept_rows
     FROM (
-        SELECT source_file, count(*) AS bronze_rows, {count_where(f"NOT {IS_VALID}")} AS invalid_rows
+        SELECT source_file, count(*) AS bronze_rows,
+            {count_where(f"NOT {IS_VALID}")} AS invalid_rows
         FROM ({sql.typed_bronze()}) GROUP BY 1)
     LEFT JOIN (SELECT source_file, count(*) AS kept FROM ({SILVER}) GROUP BY 1)
         USING (source_file)"""
 
-_HOLDOUT_EVENTS = f"SELECT record_no, {replay_body()} AS body FROM holdout_transactions"
 _HOLDOUT_REQUESTS = """(
     SELECT record_no AS request_id, json_object(
         'transaction_ts', trans_date_trans_time, 'customer_dob', dob, 'customer_lat', lat,
@@ -69,7 +69,7 @@ VALIDATOR_AGREEMENT = f"""
     FROM (
         SELECT record_no, {IS_VALID} AS batch_ok
         FROM ({sql.typed("holdout_transactions", f"record_no, {sql.LABEL}")}))
-    JOIN ({judged_events(_HOLDOUT_EVENTS, "record_no")}) USING (record_no)
+    JOIN ({REPLAYED_EVENTS}) USING (record_no)
     JOIN ({judged_requests(_HOLDOUT_REQUESTS)}) ON request_id = record_no
     GROUP BY 1, 2, 3"""
 
@@ -101,7 +101,8 @@ SOURCE_LAYOUT_GATE = """
             coalesce(sum(size) FILTER (WHERE holdout), 0)::BIGINT AS holdout_bytes
         FROM (
             SELECT file_path, strlen(record_text) + 1 AS size,
-                file_path LIKE 'raw/train/%.csv' AS history, file_path LIKE 'holdout/%.csv' AS holdout
+                file_path LIKE 'raw/train/%.csv' AS history,
+                file_path LIKE 'holdout/%.csv' AS holdout
             FROM csv_records))"""
 
 SILVER_QUALITY = f"""

@@ -15,6 +15,7 @@ from cardsift.sources.json_files import read_scoring_json
 from cardsift.sources.lake import Lake
 from cardsift.sources.scratch import materialize, scratch_folder
 from cardsift.streaming import drills
+from cardsift.streaming.ingest import Routing
 from cardsift.streaming.runner import Run
 from cardsift.streaming.scoring import start_event_scoring, start_replies
 
@@ -39,7 +40,7 @@ def _deployed(spark: SparkSession, data_dir: str) -> Registry:
 
 
 def model_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the model twice, load the newest version, and compare its scores with the original's."""
+    """Export the model twice, load the newest version, and compare the scores before and after."""
     data = training.training_set(inputs.stored_silver(spark, data_dir))
     fitted = training.train_boosted(data)
     registry = Registry(spark, scratch_folder(spark, "models"))
@@ -81,10 +82,10 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed, cleaned and scored by one stream."""
     registry, lake = _deployed(spark, data_dir), Lake.scratch(spark)
-    scored, errors = lake.table(tables.SCORED_LIVE), lake.table(tables.ERRORS)
+    routing = Routing(lake.table(tables.SCORED_LIVE), lake.table(tables.ERRORS))
     messages, run = stream_table(spark, data_dir, "broker_messages"), Run(f"{lake.root}/progress")
-    start_event_scoring(messages, registry, scored, errors, run).awaitTermination()
-    return scored.read()
+    start_event_scoring(messages, registry, routing, run).awaitTermination()
+    return routing.accepted.read()
 
 
 def golden_sample_export(spark: SparkSession, data_dir: str) -> DataFrame:

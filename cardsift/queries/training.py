@@ -6,7 +6,7 @@ from cardsift import schemas
 from cardsift.models import explain, scoring, training
 from cardsift.models.model import LABEL, FraudModel
 from cardsift.models.registry import Registry
-from cardsift.operators import encoding, splits
+from cardsift.operators import encoding, metrics, splits
 from cardsift.queries import inputs
 from cardsift.sources import tables
 from cardsift.sources.datasets import read_table
@@ -112,3 +112,18 @@ def holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Lake.scratch(spark).table(tables.HOLDOUT_SCORES)
     table.replace(scoring.score_holdout(model, read_table(spark, data_dir, "holdout_transactions")))
     return table.read()
+
+
+def holdout_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models measured on the sealed later period, which not even early stopping has seen."""
+    data = _training_set(spark, data_dir)
+    models = [training.train_logistic(data), training.train_boosted(data)]
+    sealed = scoring.valid_holdout(read_table(spark, data_dir, "holdout_transactions"))
+    return scoring.compare_models(models, sealed)
+
+
+def validation_decision_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block, review and approve thresholds for a new boosted model, from its held-out rows."""
+    data = _training_set(spark, data_dir)
+    scored = scoring.scores_by_model([training.train_boosted(data)], data.held_out)
+    return metrics.decision_bands(scored)

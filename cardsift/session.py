@@ -5,12 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STARTUP = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a prepared session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("cardsift").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("cardsift").config(map=_STARTUP)
     if master:
         builder = builder.master(master)
     return prepare(builder.config(map=dict(config or {})).getOrCreate())

@@ -64,9 +64,8 @@ class Landing:
 
     def files(self) -> DataFrame:
         """`file_path`, `bytes` and `modified_at` of the files in both areas; none is opened."""
-        areas = [self.folder / area for area in (HISTORY, HOLDOUT)]
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load([str(area) for area in areas if area.exists()])
+        listing = reader.load(self._existing(HISTORY, HOLDOUT))
         return listing.groupBy(self._file_path().alias("file_path")).agg(
             F.sum("length").alias("bytes"), F.max("modificationTime").alias("modified_at")
         )
@@ -76,13 +75,13 @@ class Landing:
         manifest = self.folder / "manifest"
         return self.spark.read.schema(_MANIFEST).json(str(manifest)) if manifest.exists() else None
 
-    def history(self) -> DataFrame:
-        """Every data record of the history files: the 23 source columns and `source_file`.
+    def records(self, area: str = HISTORY) -> DataFrame:
+        """Every data record of one area's files: the 23 source columns and `source_file`.
 
         A record that is not exactly 23 well-quoted fields has a `reason` and its `record_text`.
         """
-        plain = self._read("*.csv", header=True, multiLine=self.quoted_line_breaks)
-        pieces = self._read("part-*.txt", multiLine=True, lineSep="\n")
+        plain = self._read(area, "*.csv", header=True, multiLine=self.quoted_line_breaks)
+        pieces = self._read(area, "part-*.txt", multiLine=True, lineSep="\n")
         pieces = pieces.where(F.col("_metadata.file_path").rlike("/piece=[1-9][0-9]*/[^/]*$"))
         source_file = self._file_path().alias("source_file")
         records = plain.select("*", source_file).unionByName(pieces.select("*", source_file))
@@ -100,7 +99,7 @@ class Landing:
             .drop("spare")
         )
 
-    def _read(self, file_pattern: str, **options: object) -> DataFrame:
+    def _read(self, area: str, file_pattern: str, **options: object) -> DataFrame:
         reader = self.spark.read.schema(_PARSED).options(
             escape='"',
             columnNameOfCorruptRecord="record_text",
@@ -109,7 +108,13 @@ class Landing:
             pathGlobFilter=file_pattern,
             **options,
         )
-        return reader.csv(f"{self.folder}/{HISTORY}")
+        return reader.csv(self._existing(area))
+
+    def _existing(self, *areas: str) -> list[str]:
+        """An area may be absent, which the layout gate reports; the landing folder may not."""
+        if not self.folder.exists():
+            raise FileNotFoundError(f"there is no landing folder {self.folder}")
+        return [f"{self.folder}/{area}" for area in areas if (self.folder / area).exists()]
 
     def _file_path(self) -> Column:
         """The name of the source file being read, relative to the landing folder."""

@@ -44,3 +44,21 @@ class Feed:
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(f"{self.folder}/{_DELIVERY}*")
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Messages for any stream job, from Spark's Kafka source read with `includeHeaders`.
+
+    A stream fixes the current time per micro-batch, so a repeated batch keeps its `received_at`.
+    """
+    attributes = ", ".join(
+        f"string(get(filter(headers, header -> header.key = '{name}'), 0).value) AS {name}"
+        for name in ENVELOPE["attributes"].dataType.names
+    )
+    return records.selectExpr(
+        "concat_ws('-', topic, partition, lpad(offset, 19, '0')) AS message_id",
+        "coalesce(value, binary('')) AS data",
+        f"struct({attributes}) AS attributes",
+        "timestamp AS publish_time",
+        "current_timestamp() AS received_at",
+    )

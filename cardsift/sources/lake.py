@@ -95,6 +95,12 @@ class Table:
         listed = ", ".join(f"DATE'{day}'" for day in days)
         return F.expr(f"{self.spec.day.name} IN ({listed})" if listed else "false")
 
+    def during(self, start: Column, end: Column | None = None) -> Column:
+        """A filter for `read` on an inclusive time range, which touches only its dates."""
+        day, time = F.col(self.spec.day.name), F.col(self.spec.day.of)
+        inside = (day >= F.to_date(start)) & (time >= start)
+        return inside if end is None else inside & (day <= F.to_date(end)) & (time <= end)
+
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored now. `where` may use the partition columns."""
         self.spark.catalog.refreshTable(self.name)

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,18 +30,24 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     return shared_folder(spark).new_session_folder(label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back from Parquet, cutting their lineage.
+def work_folder(spark: SparkSession) -> AbstractContextManager[Location]:
+    """A new folder in the shared folder for one block of work, such as a micro-batch."""
+    return shared_folder(spark).new_work_folder("work")
+
+
+def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Compute rows once and read them back from Parquet, by default in a new scratch folder.
 
     Unlike a cache, the copy survives lost executors; unlike an RDD checkpoint, it lets each reader
     skip columns and row groups, and gives the planner its true size.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
+    spark = rows.sparkSession
+    path = f"{folder or scratch_folder(spark, 'rows')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint, which also keeps partitions and row order as they are."""
+    """Cut lineage with a reliable checkpoint, which also keeps partitions and row order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsift.sources.files import Location
 from cardsift.sources.lake import Table
-from cardsift.sources.scratch import materialize
+from cardsift.sources.scratch import materialize, work_folder
 
 # Up to this many 8-byte key hashes are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -36,7 +36,13 @@ def upsert(
     merge stops halfway, the next one finishes it from that stage first.
     """
     finish_pending(table)
-    incoming = materialize(incoming)
+    with work_folder(table.spark) as folder:
+        return _merge(table, materialize(incoming, folder), key, rank, keep)
+
+
+def _merge(
+    table: Table, incoming: DataFrame, key: str, rank: Sequence[str], keep: str
+) -> list[date]:
     day = F.to_date(table.spec.day.of)
     rivals = table.read(table.on_days(_days_holding(table, incoming, key))).select(
         F.col(key).alias("stored_key"), F.struct(*rank).alias("stored_rank"), day.alias("old_day")

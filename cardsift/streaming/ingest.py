@@ -1,6 +1,7 @@
 """Streams that take in the live feed: cleaning it, dropping re-sends, keeping first arrivals."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.operators import events, resends, unified
 from cardsift.sources.lake import Table
+from cardsift.sources.scratch import work_folder
 from cardsift.sources.tables import LOAD_ID
 from cardsift.sources.upsert import upsert
 from cardsift.streaming.runner import Run, start
@@ -17,35 +19,37 @@ from cardsift.streaming.runner import Run, start
 CLEANING_METRICS = "cleaning"
 
 
-def cleaned_and_counted(messages: DataFrame) -> DataFrame:
-    """Clean a stream of messages, reporting valid and invalid events for every batch."""
-    return events.clean_events(messages).observe(CLEANING_METRICS, *events.verdict_counts())
-
-
-def start_ingest(
-    messages: DataFrame,
-    accepted: Table,
-    errors: Table,
-    run: Run,
-    constraints: Mapping[str, Column] | None = None,
-    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> StreamingQuery:
-    """Append every message to exactly one of two tables, however late or often it comes.
+@dataclass(frozen=True)
+class Routing:
+    """Where cleaned events go: each to exactly one of two tables.
 
-    Events that fail cleaning, a required column or one of the `constraints` go to `errors` with
-    their reason. The others pass through `enrich` into `accepted`.
+    Those that fail cleaning, a required column or one of the named `constraints` go to `errors`
+    with their reason. The others pass through `enrich` into `accepted`.
     """
-    rules = {**events.not_null(accepted.spec.required), **(constraints or {})}
 
-    def write(batch: DataFrame, load_id: str) -> None:
-        batch.persist()
+    accepted: Table
+    errors: Table
+    constraints: Mapping[str, Column] = field(default_factory=dict)
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def write(self, cleaned: DataFrame, load_id: str) -> None:
+        rules = {**events.not_null(self.accepted.spec.required), **self.constraints}
+        judged = events.enforce(cleaned, rules).persist()
         try:
-            accepted.append(enrich(events.accepted_rows(batch)), load_id)
-            errors.append(events.dead_letters(batch), load_id)
+            self.accepted.append(self.enrich(events.accepted_rows(judged)), load_id)
+            self.errors.append(events.dead_letters(judged), load_id)
         finally:
-            batch.unpersist()
+            judged.unpersist()
 
-    return start(events.enforce(cleaned_and_counted(messages), rules), write, run)
+
+def cleaned_and_counted(messages: DataFrame) -> DataFrame:
+    """Clean a stream of messages, reporting valid and invalid events for every batch."""
+    return events.clean_events(messages).observe(CLEANING_METRICS, *events.verdict_counts())
+
+
+def start_ingest(messages: DataFrame, routing: Routing, run: Run) -> StreamingQuery:
+    """Clean and store every message, however late or often it comes."""
+    return start(cleaned_and_counted(messages), routing.write, run)
 
 
 def start_first_arrival_merge(messages: DataFrame, table: Table, run: Run) -> StreamingQuery:
@@ -62,10 +66,16 @@ def start_first_arrival_merge(messages: DataFrame, table: Table, run: Run) -> St
 
 
 def start_dedup(
-    messages: DataFrame, kept: Table, run: Run, period: timedelta = resends.QUIET_PERIOD
+    messages: DataFrame,
+    kept: Table,
+    run: Run,
+    period: timedelta = resends.QUIET_PERIOD,
+    then: Routing | None = None,
 ) -> StreamingQuery:
     """Append whole messages to `kept`, without the re-sends that follow within `period`.
 
+    If `then` is given, the kept messages are also cleaned and stored there.
+
     Batches must come in publishing order. Each looks back one period into the table and no further,
     which is how ids are forgotten. Spark's `dropDuplicatesWithinWatermark` would not do: its period
     depends on where batches end, and it discards first sends that arrive behind the watermark.
@@ -76,11 +86,10 @@ def start_dedup(
         if earliest is None:
             return
         since = F.timestamp_micros(F.lit(earliest)) - period
-        recent = kept.read(
-            (F.col(kept.spec.day.name) >= F.to_date(since))
-            & (F.col("publish_time") >= since)
-            & (F.col(LOAD_ID) != load_id)
-        )
-        kept.append(resends.first_sends(batch, recent, period), load_id)
+        recent = kept.read(kept.during(since) & (F.col(LOAD_ID) != load_id))
+        with work_folder(kept.spark) as folder:
+            kept.append(resends.first_sends(batch, recent, period, folder), load_id)
+        if then is not None:
+            then.write(events.clean_events(kept.read(F.col(LOAD_ID) == load_id)), load_id)
 
     return start(messages, write, run)

@@ -1,5 +1,6 @@
 """Streams that score. Each loads its model once, when it starts."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsift.models import scoring
 from cardsift.models.registry import Registry
 from cardsift.sources.lake import Table
-from cardsift.streaming.ingest import start_ingest
+from cardsift.streaming.ingest import Routing, start_ingest
 from cardsift.streaming.runner import Run, start
 
 
@@ -20,13 +21,8 @@ def start_replies(
 
 
 def start_event_scoring(
-    messages: DataFrame,
-    registry: Registry,
-    scored: Table,
-    errors: Table,
-    run: Run,
-    version: int | None = None,
+    messages: DataFrame, registry: Registry, routing: Routing, run: Run, version: int | None = None
 ) -> StreamingQuery:
     """Ingest the live feed, storing each accepted transaction with its score and decision."""
     score = partial(scoring.score_events, registry.load(version))
-    return start_ingest(messages, scored, errors, run, enrich=score)
+    return start_ingest(messages, replace(routing, enrich=score), run)

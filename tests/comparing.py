@@ -22,11 +22,13 @@ def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _plain(table: pa.Table) -> pa.Table:
-    """The table with zoneless UTC timestamps and one kind of string."""
+    """The table with zoneless UTC timestamps, one kind of string and only nullable fields."""
 
     def plain_type(kind: pa.DataType) -> pa.DataType:
         if pa.types.is_timestamp(kind):
             return pa.timestamp("us")
+        if pa.types.is_struct(kind):
+            return pa.struct([(field.name, plain_type(field.type)) for field in kind])
         return pa.string() if pa.types.is_large_string(kind) else kind
 
     return table.cast(pa.schema([(field.name, plain_type(field.type)) for field in table.schema]))
