@@ -20,8 +20,10 @@ from cardsift.sources.scratch import checkpoint
 # unknown values, which keeps the model small whatever the data holds.
 MODEL_CATEGORIES = 255
 
-# Classifiers see larger amounts as this one, since a single absurd value overflows a variance.
-_LARGEST_AMOUNT = 1e15
+# Classifiers see amounts within these bounds, which no real purchase reaches. One absurd value
+# would otherwise dominate the scaling of both amount features, or overflow it.
+_BOUNDED_AMOUNT = "least(greatest(amount, 1e-9), 1e9)"
+
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
@@ -119,7 +121,8 @@ def _fit(
     """Fit a pipeline whose vector holds the numeric features, then is_night, then the category."""
     columns = {f"f_{name}": sql for name, sql in FEATURE_SQL.items()}
     adapted = {
-        "amount": f"least(amount, {_LARGEST_AMOUNT}D)",
+        "amount": _BOUNDED_AMOUNT,
+        "log_amount": f"ln({_BOUNDED_AMOUNT})",
         "city_pop": f"coalesce(city_pop, {data.typical_city_pop}L)",
         # Spark takes neither an empty label nor an empty vocabulary, hence the mark and "none".
         "category": "'=' || category",

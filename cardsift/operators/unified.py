@@ -1,6 +1,6 @@
 """History and live transactions as one table, and reports on where the two meet."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,18 +15,15 @@ from cardsift.sources.scratch import materialize
 # Which delivery of a live transaction counts: the first processed. Its values settle ties.
 ARRIVAL_ORDER = ("processed_at", "message_id", *schemas.CANONICAL.names[1:], "published_at")
 
-_BATCH_SIDE = (
-    "'batch' AS origin",
-    *schemas.CANONICAL.names,
-    "is_fraud",
-    "ingestion_timestamp AS arrived_at",
-)
-_STREAM_SIDE = (
-    "'stream' AS origin",
-    *schemas.CANONICAL.names,
-    "bigint(NULL) AS is_fraud",
-    "processed_at AS arrived_at",
-)
+COLUMNS = ("origin", *schemas.CANONICAL.names, "is_fraud", "arrived_at")
+
+# The columns that each side derives; all others are copied.
+_BATCH_SIDE = {"origin": "'batch'", "arrived_at": "ingestion_timestamp"}
+_STREAM_SIDE = {"origin": "'stream'", "arrived_at": "processed_at", "is_fraud": "bigint(NULL)"}
+
+
+def _selection(side: Mapping[str, str], columns: Sequence[str] = COLUMNS) -> list[str]:
+    return [f"{side.get(name, name)} AS {name}" for name in columns]
 
 
 def first_arrivals(live: DataFrame, columns: Sequence[str] = schemas.LIVE.names) -> DataFrame:
@@ -34,22 +31,27 @@ def first_arrivals(live: DataFrame, columns: Sequence[str] = schemas.LIVE.names)
     return least_per_key(live, ["transaction_id"], ARRIVAL_ORDER, columns)
 
 
-def stream_side(live: DataFrame) -> DataFrame:
+def stream_side(live: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
     """The live rows of the unified table: each transaction once, without a label."""
-    return first_arrivals(live).selectExpr(*_STREAM_SIDE)
+    copied = [name for name in columns if name not in _STREAM_SIDE]
+    arrivals = first_arrivals(live, ["processed_at", *copied])
+    return arrivals.selectExpr(*_selection(_STREAM_SIDE, columns))
 
 
-def unified_transactions(silver: DataFrame, live: DataFrame) -> DataFrame:
+def unified_transactions(
+    silver: DataFrame, live: DataFrame, columns: Sequence[str] = COLUMNS
+) -> DataFrame:
     """Both sides, tagged by `origin`. An id on both sides appears once for each."""
-    return silver.selectExpr(*_BATCH_SIDE).unionByName(stream_side(live))
+    history = silver.selectExpr(*_selection(_BATCH_SIDE, columns))
+    return history.unionByName(stream_side(live, columns))
 
 
 def unified_view_sql(silver_table: str, live_table: str) -> str:
     """`unified_transactions` over two catalog tables, as the text that a stored view needs."""
     return f"""
-        SELECT {", ".join(_BATCH_SIDE)} FROM {silver_table}
+        SELECT {", ".join(_selection(_BATCH_SIDE))} FROM {silver_table}
         UNION ALL
-        SELECT {", ".join(_STREAM_SIDE)} FROM (
+        SELECT {", ".join(_selection(_STREAM_SIDE))} FROM (
             SELECT transaction_id, winner.* FROM (
                 SELECT transaction_id, min(struct({", ".join(ARRIVAL_ORDER)})) AS winner
                 FROM {live_table} GROUP BY transaction_id))"""

@@ -24,6 +24,14 @@ def _errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stream_errors")
 
 
+def _unified_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the ids and times of the unified table, which makes removing copies much cheaper."""
+    shared = ["transaction_id", "transaction_ts"]
+    history = inputs.silver(spark, data_dir, [*shared, "ingestion_timestamp"])
+    columns = ["origin", *shared, "arrived_at"]
+    return unified.unified_transactions(history, _live(spark, data_dir), columns)
+
+
 def unified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and live transactions as one table, also offered to SQL as `SESSION_VIEW`."""
     inputs.both_origins(spark, data_dir).createOrReplaceTempView(SESSION_VIEW)
@@ -32,7 +40,7 @@ def unified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and live data side by side: volume, period covered and latest arrival."""
-    return unified.origin_summary(inputs.both_origins(spark, data_dir))
+    return unified.origin_summary(_unified_times(spark, data_dir))
 
 
 def seam_slice(
@@ -44,7 +52,7 @@ def seam_slice(
 
 def seam_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the live feed continues the history without gap or overlap."""
-    return unified.seam_continuity(inputs.both_origins(spark, data_dir))
+    return unified.seam_continuity(_unified_times(spark, data_dir))
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
