@@ -44,7 +44,7 @@ _TRAINERS = {"boosted": training.train_boosted, "logistic": training.train_logis
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.lake, args.prefix)
+    return Lake.existing(spark, args.lake, args.prefix)
 
 
 def _landing(spark: SparkSession, args: Namespace) -> Landing:
@@ -60,12 +60,12 @@ def _emit(result: DataFrame, args: Namespace) -> None:
 
 def provision(spark: SparkSession, args: Namespace) -> None:
     """Create the layers, the stream tables and the unified view."""
-    upkeep.provision(_lake(spark, args))
+    upkeep.provision(Lake(spark, args.lake, args.prefix))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Build bronze, silver and gold from the landed CSV files."""
-    lake = _lake(spark, args)
+    lake = Lake(spark, args.lake, args.prefix)
     expect = gates.Expectations(args.min_rows, args.holdout_start)
     inspection = batch.Inspection(expect, args.strict)
     batch.refresh(_landing(spark, args), lake, args.now, inspection, args.up_to)
@@ -263,13 +263,13 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a gate ended it."""
+    """Run one command. The exit status is 1 if a gate ended it or an input is missing."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardsift").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except gates.GateFailed as failure:
+    except (gates.GateFailed, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -20,13 +20,15 @@ def _report(spark: SparkSession, rows: list[dict[str, object]]) -> DataFrame:
 def feature_importance(spark: SparkSession, boosted: FraudModel) -> DataFrame:
     """Per feature: its splits in all trees, their mean gain, and the mean rows that reach them.
 
-    Python has no accessor for tree nodes, so they are read from the table that a saved model holds.
+    Gain is the drop in weighted squared error. Spark gives it per unit of a node's weight, which
+    would favour chance splits in small nodes, so it is multiplied by that weight. Python has no
+    accessor for tree nodes; they are read from the table that a saved model holds.
     """
     saved = f"{scratch_folder(spark, 'trees')}/model"
     boosted.classifier.save(saved)
     nodes = spark.read.parquet(f"{saved}/data").select("nodeData.*").where("leftChild >= 0")
     usage = nodes.groupBy(F.col("split.featureIndex").alias("slot")).agg(
-        F.round(F.avg("gain"), 5).alias("gain"),
+        F.round(F.avg(F.expr("gain * impurityStats[0]")), 5).alias("gain"),
         F.count("*").alias("split_count"),
         F.round(F.avg("rawCount"), 5).alias("cover"),
     )

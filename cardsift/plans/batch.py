@@ -18,7 +18,7 @@ from cardsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_BUILT_FROM = "_built_from"
+_BUILT_FROM = ".built_from"
 
 
 @dataclass

@@ -8,7 +8,7 @@ folder of JSON lines (`file_path`, `declared_rows`) holds the sender's record co
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift import schemas
@@ -19,6 +19,7 @@ HISTORY = "raw/train/"
 HOLDOUT = "holdout/"
 RECORDS_PER_PIECE = 250_000
 
+_PIECE_FILES = "part-*.txt"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _WELL_FORMED = rf"\A\n*+{_FIELD}(?:,{_FIELD}){{{len(schemas.SOURCE_COLUMNS) - 1}}}+\z"
@@ -44,18 +45,19 @@ class Landing:
     def unpack(self, records: DataFrame, records_per_piece: int = RECORDS_PER_PIECE) -> None:
         """Lay a table of CSV records out as files, with the header alone in piece 0.
 
-        A record with broken quoting goes to the end of its piece, where an open quote cannot
-        swallow sound records.
+        An open quote would swallow the records after it. Records with broken quoting therefore go
+        to pieces with negative numbers, on one line each.
         """
-        piece = F.expr(f"if(record_no = 0, 0, abs(record_no DIV {records_per_piece}) + 1)")
-        broken = ~F.col("record_text").rlike(_WELL_QUOTED)
+        number = F.expr(f"if(record_no = 0, 0, abs(record_no DIV {records_per_piece}) + 1)")
+        piece = F.when(F.col("record_text").rlike(_WELL_QUOTED), number).otherwise(-number)
+        text = F.expr(r"if(piece < 0, replace(record_text, '\n', ' '), record_text)")
         for area in (HISTORY, HOLDOUT):
             (
                 records.where(F.col("file_path").startswith(area))
                 .withColumn("piece", piece)
                 .repartition("file_path", "piece")
-                .sortWithinPartitions("file_path", "piece", broken, "record_no")
-                .select("file_path", "piece", "record_text")
+                .sortWithinPartitions("file_path", "piece", "record_no")
+                .select("file_path", "piece", text.alias("record_text"))
                 .write.partitionBy("file_path", "piece")
                 .text(f"{self.folder}/{area}")
             )
@@ -64,8 +66,7 @@ class Landing:
 
     def files(self) -> DataFrame:
         """`file_path`, `bytes` and `modified_at` of the files in both areas; none is opened."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load(self._existing(HISTORY, HOLDOUT))
+        listing = self._reader("*").format("binaryFile").load(self._existing(HISTORY, HOLDOUT))
         return listing.groupBy(self._file_path().alias("file_path")).agg(
             F.sum("length").alias("bytes"), F.max("modificationTime").alias("modified_at")
         )
@@ -81,10 +82,15 @@ class Landing:
         A record that is not exactly 23 well-quoted fields has a `reason` and its `record_text`.
         """
         plain = self._read(area, "*.csv", header=True, multiLine=self.quoted_line_breaks)
-        pieces = self._read(area, "part-*.txt", multiLine=True, lineSep="\n")
-        pieces = pieces.where(F.col("_metadata.file_path").rlike("/piece=[1-9][0-9]*/[^/]*$"))
+        pieces = self._read(area, _PIECE_FILES, multiLine=True, lineSep="\n")
+        lines = self._reader(_PIECE_FILES).schema(schemas.texts("record_text"))
+        broken = lines.text(self._existing(area), lineSep="\n")
         source_file = self._file_path().alias("source_file")
-        records = plain.select("*", source_file).unionByName(pieces.select("*", source_file))
+        records = plain.select("*", source_file)
+        for unpacked, sign in ((pieces, ""), (broken, "-")):
+            chosen = F.col("_metadata.file_path").rlike(rf"/piece={sign}[1-9]\d*/[^/]*\z")
+            found = unpacked.where(chosen).select("*", source_file)
+            records = records.unionByName(found, allowMissingColumns=True)
 
         text = F.col("record_text")
         reason = (
@@ -100,15 +106,13 @@ class Landing:
         )
 
     def _read(self, area: str, file_pattern: str, **options: object) -> DataFrame:
-        reader = self.spark.read.schema(_PARSED).options(
-            escape='"',
-            columnNameOfCorruptRecord="record_text",
-            columnPruning=False,
-            recursiveFileLookup=True,
-            pathGlobFilter=file_pattern,
-            **options,
+        reader = self._reader(file_pattern).options(
+            escape='"', columnNameOfCorruptRecord="record_text", columnPruning=False, **options
         )
-        return reader.csv(self._existing(area))
+        return reader.schema(_PARSED).csv(self._existing(area))
+
+    def _reader(self, file_pattern: str) -> DataFrameReader:
+        return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=file_pattern)
 
     def _existing(self, *areas: str) -> list[str]:
         """An area may be absent, which the layout gate reports; the landing folder may not."""
@@ -121,7 +125,7 @@ class Landing:
         path = _unescape(F.col("_metadata.file_path"))
         root = re.escape(self.folder.uri_path.rstrip("/"))
         relative = F.regexp_replace(path, rf"\A[^/]*(?://[^/]*)?{root}/", "")
-        unpacked = F.regexp_extract(relative, r"/file_path=([^/]+)/piece=\d+/[^/]+\z", 1)
+        unpacked = F.regexp_extract(relative, r"/file_path=([^/]+)/piece=-?\d+/[^/]+\z", 1)
         return F.when(unpacked != "", _unescape(unpacked)).otherwise(relative)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift import schemas
 from cardsift.session import prepare
 from cardsift.sources.feeds import MAX_BATCH_BYTES
+from cardsift.sources.files import Location
 
 TABLES = {
     "bronze_transactions": schemas.BRONZE,
@@ -29,6 +30,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset as a stream of its files, read in place."""
     reader = prepare(spark).readStream.schema(TABLES[name])
+    reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    table = Location(spark, f"{data_dir}/{name}.parquet")
+    if table.is_folder():
+        return reader.parquet(str(table))
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

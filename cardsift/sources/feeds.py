@@ -20,7 +20,7 @@ class Feed:
 
     def __init__(self, spark: SparkSession, path: object, schema: StructType = ENVELOPE):
         self.spark = prepare(spark)
-        self.folder = Location(spark, path)
+        self.folder = Location(spark, path).make_folder()
         self.schema = schema
 
     def deliveries(self) -> int:
@@ -34,16 +34,15 @@ class Feed:
 
     def read(self) -> DataFrame:
         """All that has been delivered so far."""
-        if not self.deliveries():
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{_DELIVERY}*")
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(str(self.folder), recursiveFileLookup=True)
 
     def stream(self, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
         """Follow the feed. Without a size limit, a micro-batch never splits a delivery."""
         reader = self.spark.readStream.schema(self.schema)
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        return reader.parquet(f"{self.folder}/{_DELIVERY}*")
+        return reader.parquet(str(self.folder), recursiveFileLookup=True)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -35,6 +35,14 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
+    def make_folder(self) -> "Location":
+        """Create this folder unless it exists."""
+        self._fs.mkdirs(self._path)
+        return self
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -93,6 +101,4 @@ class Location:
         self._fs.delete(folder._path, True)
 
     def _new_folder(self, label: str) -> "Location":
-        folder = self / f"{label}_{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        return folder
+        return (self / f"{label}_{uuid.uuid4().hex}").make_folder()

@@ -12,9 +12,9 @@ from cardsift import schemas
 from cardsift.session import prepare, setting
 from cardsift.sources.files import Location
 from cardsift.sources.scratch import scratch_folder
-from cardsift.sources.tables import LOAD_ID, TableSpec
+from cardsift.sources.tables import LAYERS, LOAD_ID, TableSpec
 
-_EXPIRED_BEFORE = "_expired_before"
+_EXPIRED_BEFORE = ".expired_before"
 
 
 class Lake:
@@ -29,6 +29,14 @@ class Lake:
         self.root = Location(spark, root)
         self.prefix = prefix
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: object, prefix: str = "") -> "Lake":
+        """A lake that must be there already, so that a mistyped root is not taken for no data."""
+        lake = cls(spark, root, prefix)
+        if not set(LAYERS) & set(lake.root.names()):
+            raise FileNotFoundError(f"there is no lake in {lake.root}")
+        return lake
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """An empty lake in the shared folder that lasts as long as the application."""
@@ -74,7 +82,7 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {layout}"
             " LOCATION :folder",
-            {"folder": str(self.folder)},
+            {"folder": str(self.folder.make_folder())},
         )
         if had_files and partitions:
             self.spark.catalog.recoverPartitions(self.name)

@@ -15,7 +15,7 @@ from cardsift.sources.scratch import materialize, work_folder
 # Up to this many 8-byte key hashes are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
 
-_STAGES = "_merges"
+_STAGES = ".merges"
 _PENDING = "pending.json"
 
 

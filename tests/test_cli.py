@@ -18,6 +18,7 @@ def test_files_reach_the_unified_view(spark, lake, tmp_path):
     def run(*words):
         return cli.main([str(word) for word in words])
 
+    assert run("report", "origin_summary", *in_lake) == 1
     assert run("provision", *in_lake) == 0
     assert run("refresh", *landing, *in_lake, "--now", NOW, "--strict") == 1
     assert run("refresh", *landing, *in_lake, "--now", NOW, "--strict", "--min-rows", 8) == 0

@@ -52,13 +52,14 @@ def test_plain_files(spark, tmp_path):
 
 def test_unpacked_files_are_read_in_pieces(spark, tmp_path):
     name = "raw/train/../_odd: name=%41+é.csv"
-    lines = [CSV_HEADER, csv_line("open-quote", street='"never closed'), *LINES]
+    halves = csv_line("two-records", street='"never\nclosed|never opened"').split("|")
+    lines = [CSV_HEADER, *halves, *LINES]
     rows = [(name, number, line, 7) for number, line in enumerate(lines)]
     landing = Landing(spark, tmp_path)
     landing.unpack(frame(spark, schemas.CSV_RECORDS, rows), records_per_piece=4)
 
-    assert_lines_were_read(landing, name, extra_reasons=["bad_quoting"])
-    assert len(list(tmp_path.glob("raw/train/*/piece=*"))) == 5
+    assert_lines_were_read(landing, name, extra_reasons=["bad_quoting"] * 2)
+    assert len(list(tmp_path.glob("raw/train/*/piece=[1-9]"))) == 5
     size = sum(len(line.encode()) + 1 for line in lines)
     assert tuples(landing.files().select("file_path", "bytes")) == [(name, size)]
     assert tuples(landing.declared_rows()) == [(name, 7)]

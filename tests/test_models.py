@@ -164,6 +164,7 @@ def test_feature_importance_accounts_for_every_split(spark, data, boosted):
         assert row["split_count"] == trees.count(f"If (feature {slot} ")
         assert 2 <= row["cover"] <= data.train_rows if row["split_count"] else row["cover"] == 0
     assert report["category"]["gain"] > 0
+    assert min(report, key=lambda name: report[name]["place"]) in ("amount", "log_amount")
 
 
 def test_the_boosting_curve_shows_why_training_stopped(data, boosted):

@@ -4,6 +4,7 @@ import json
 import random
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardsift import schemas
@@ -74,6 +75,27 @@ def test_a_running_stream_picks_up_new_deliveries(spark, lake):
         query.stop()
 
 
+def test_a_feed_hides_deliveries_that_were_never_published(spark, lake):
+    feed, totals = Feed(spark, lake.root / "feed"), lake.table(tables.EVENT_COUNTS)
+    rows = frame(spark, schemas.ENVELOPE, DELIVERIES[0])
+    rows.write.parquet(f"{feed.folder}/_draft-abandoned")
+    feed.deliver(rows)
+    dashboards.start_counters(feed.stream(), totals, Run(f"{lake.root}/done")).awaitTermination()
+    assert (feed.read().count(), tuples(totals.read())) == (3, [(2, 1)])
+
+
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_a_dataset_table_streams_without_its_neighbours(spark, tmp_path, as_folder):
+    rows = frame(spark, schemas.ENVELOPE, DELIVERIES[0])
+    pq.write_table(rows.toArrow(), tmp_path / "neighbour.parquet")
+    rows.write.partitionBy("message_id").parquet(str(tmp_path / "partitioned.parquet"))
+    if as_folder:
+        rows.write.parquet(str(tmp_path / "broker_messages.parquet"))
+    else:
+        pq.write_table(rows.toArrow(), tmp_path / "broker_messages.parquet")
+    assert tuples(live.cleaning_counters(spark, str(tmp_path))) == [(2, 1)]
+
+
 def test_throughput_counts_late_events(lake):
     table = lake.table(tables.THROUGHPUT_WINDOWS)
     run_with_stops(lake, lambda rows, run: dashboards.start_throughput(rows, table, run))
