@@ -97,7 +97,7 @@ def expire_errors(spark: SparkSession, args: Namespace) -> None:
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Send the holdout files into a feed, continuing where the last replay ended."""
     records = backfill.holdout_records(_landing(spark, args))
-    backfill.send(records, backfill.replay_feed(spark, args.feed), args.now, args.limit)
+    backfill.send(records, backfill.replay_feed(spark, args.feed), args.now, args.limit, args.start)
 
 
 def fault_drill(spark: SparkSession, args: Namespace) -> None:
@@ -231,6 +231,7 @@ def _parser() -> ArgumentParser:
     add = command("replay", replay, landing, clock).add_argument
     add("--feed", required=True, help="folder of the feed")
     add("--limit", type=_positive, help="records to send; by default all that are left")
+    add("--start", type=int, help="position from 0 to begin at; by default the first unsent")
     add = command("fault-drill", fault_drill, landing, clock, result).add_argument
     add("--feed", required=True, help="folder of the new feed")
     add("--every", type=_positive, default=25, help="records per corrupted copy")

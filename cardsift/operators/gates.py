@@ -19,7 +19,8 @@ log = logging.getLogger(__name__)
 REQUIRED_COLUMNS = (*MODEL_INPUTS, "is_fraud")
 # The raw epoch column runs seven years behind; nothing named like it may reach a model.
 FORBIDDEN_NAME_PART = "unix"
-FAILURES_LOGGED = 20
+# A log line shows this many checks of a gate, failed ones first.
+CHECKS_LOGGED = 20
 
 
 @dataclass(frozen=True)
@@ -36,9 +37,10 @@ class GateFailed(Exception):
 
 def verdict(gate: str, checks: DataFrame, strict: bool = False) -> bool:
     """Log and return whether every check of a gate passed. In strict mode a failure raises."""
-    failures = [row.asDict() for row in checks.where("NOT passed").take(FAILURES_LOGGED)]
+    shown = [row.asDict() for row in checks.orderBy("passed").take(CHECKS_LOGGED)]
+    failures = [check for check in shown if not check["passed"]]
     if not failures:
-        log.info("gate %s passed", gate)
+        log.info("gate %s passed: %s", gate, shown)
         return True
     if strict:
         raise GateFailed(f"gate {gate} failed: {failures}")

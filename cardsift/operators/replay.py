@@ -86,13 +86,15 @@ def slice_plan(records: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def select_slice(records: DataFrame, start: int, limit: int) -> DataFrame:
-    """The records at positions `start` to `start + limit - 1` of the file.
+def select_slice(records: DataFrame, start: int, limit: int | None) -> DataFrame:
+    """The `limit` records from position `start` of the file on, or all of them.
 
     Only the record numbers are ranked; the records themselves are picked by a range filter.
     """
     numbers = with_position(records.select("record_no"), ["record_no"])
-    inside = numbers.where(F.col("position").between(start, start + limit - 1))
+    inside = numbers.where(F.col("position") >= start)
+    if limit is not None:
+        inside = inside.where(F.col("position") < start + limit)
     first, last = inside.agg(F.min("record_no"), F.max("record_no")).first()
     return records.where(F.col("record_no").between(F.lit(first), F.lit(last)))
 

@@ -1,10 +1,9 @@
 """Sending held-back records into the live feed, as a backfill or as a drill with faults."""
 
 import logging
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift import schemas
@@ -18,14 +17,6 @@ from cardsift.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class ResumePoint:
-    """The position of the first unsent record, and the number of the last one sent."""
-
-    position: int
-    last_record_no: int | None
-
-
 def holdout_records(landing: Landing) -> DataFrame:
     """The sound records of the holdout files, with a `record_no` by file and row id."""
     sound = materialize(landing.records(HOLDOUT).where("reason IS NULL"))
@@ -38,24 +29,35 @@ def replay_feed(spark: SparkSession, path: object) -> Feed:
     return Feed(spark, path, replay.REPLAY_MESSAGE)
 
 
-def resume_point(feed: Feed) -> ResumePoint:
-    """How far a replay has come. The feed itself says so; no separate note can disagree with it."""
-    return ResumePoint(*feed.read().agg(F.count("*"), F.max("record_no")).first())
+def _already_sent(feed: Feed) -> Column:
+    """The feed itself tells how far a replay has come, so no separate note can disagree with it."""
+    last_sent = feed.read().agg(F.max("record_no")).first()[0] if feed.deliveries() else None
+    return F.lit(False) if last_sent is None else F.col("record_no") <= last_sent
+
+
+def resume_position(records: DataFrame, feed: Feed) -> int:
+    """The position in the file of the record after the last one that was sent."""
+    return records.where(_already_sent(feed)).count()
 
 
 def send(
-    records: DataFrame, feed: Feed, sent_at: datetime, limit: int | None = None
-) -> ResumePoint:
-    """Continue a replay at the first unsent record, for `limit` records or to the end."""
-    unsent = records
-    if feed.deliveries() and (last_sent := resume_point(feed).last_record_no) is not None:
-        unsent = records.where(F.col("record_no") > last_sent)
-    if limit is not None:
-        unsent = replay.select_slice(unsent, 0, limit)
-    feed.deliver(replay.encode_messages(unsent, sent_at))
-    reached = resume_point(feed)
-    log.info("the replay resumes at position %d", reached.position)
-    return reached
+    records: DataFrame,
+    feed: Feed,
+    sent_at: datetime,
+    limit: int | None = None,
+    start: int | None = None,
+) -> int:
+    """Send `limit` records, or all that are left, and return the position at which to resume.
+
+    A replay continues at the first unsent record, unless it is given a `start` position.
+    """
+    chosen = records.where(~_already_sent(feed)) if start is None else records
+    if start or limit is not None:
+        chosen = replay.select_slice(chosen, start or 0, limit)
+    feed.deliver(replay.encode_messages(chosen, sent_at))
+    position = resume_position(records, feed)
+    log.info("the replay resumes at position %d", position)
+    return position
 
 
 def run_fault_drill(

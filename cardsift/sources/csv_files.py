@@ -1,40 +1,40 @@
 """The landing folder: CSV history under `raw/train/` and a sealed later period under `holdout/`.
 
-A source file is either a plain `.csv` file or, when it was unpacked from a table of records, a
-folder `file_path=<its name>/` of numbered pieces. Line breaks inside quotes make a CSV file
-impossible to split, so pieces are what lets many tasks read one large file. An optional `manifest/`
-folder of JSON lines (`file_path`, `declared_rows`) holds the sender's record counts.
+A source file is either a plain `.csv` file or, if it was unpacked from a table of records, a folder
+of pieces. An optional `manifest/` folder of JSON lines (`file_path`, `declared_rows`) holds the
+sender's record counts.
 """
 
 import re
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift import schemas
 from cardsift.session import prepare
+from cardsift.sources import csv_pieces
+from cardsift.sources.csv_pieces import PIECE_FILES, RECORDS_PER_PIECE, WELL_FORMED, WELL_QUOTED
 from cardsift.sources.files import Location
+from cardsift.sources.scratch import scratch_folder
 
 HISTORY = "raw/train/"
 HOLDOUT = "holdout/"
-RECORDS_PER_PIECE = 250_000
-
-_PIECE_FILES = "part-*.txt"
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_WELL_FORMED = rf"\A\n*+{_FIELD}(?:,{_FIELD}){{{len(schemas.SOURCE_COLUMNS) - 1}}}+\z"
+# A larger plain file is cut into pieces instead of being read by one task.
+MAX_WHOLE_FILE_BYTES = 512 * 2**20
 
 # Spark's parser repairs bad quoting silently, and shows the text of a record only when its fields
 # do not fit the schema. One spare column makes it show the text of every record that might load.
 _PARSED = schemas.struct(schemas.SOURCE, schemas.texts("spare", "record_text"))
+_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "record_text", "columnPruning": False}
 _MANIFEST = schemas.pick(schemas.CSV_RECORDS, "file_path", "declared_rows")
 
 
 class Landing:
     """The source files below one folder.
 
-    If no field of the plain files holds a line break, pass `quoted_line_breaks=False`, and Spark
-    splits each of them across tasks as well.
+    If no field of the plain files holds a line break, pass `quoted_line_breaks=False`. Spark then
+    splits even the largest as it reads them, which saves cutting them first.
     """
 
     def __init__(self, spark: SparkSession, path: object, quoted_line_breaks: bool = True):
@@ -43,24 +43,10 @@ class Landing:
         self.quoted_line_breaks = quoted_line_breaks
 
     def unpack(self, records: DataFrame, records_per_piece: int = RECORDS_PER_PIECE) -> None:
-        """Lay a table of CSV records out as files, with the header alone in piece 0.
-
-        An open quote would swallow the records after it. Records with broken quoting therefore go
-        to pieces with negative numbers, on one line each.
-        """
-        number = F.expr(f"if(record_no = 0, 0, abs(record_no DIV {records_per_piece}) + 1)")
-        piece = F.when(F.col("record_text").rlike(_WELL_QUOTED), number).otherwise(-number)
-        text = F.expr(r"if(piece < 0, replace(record_text, '\n', ' '), record_text)")
+        """Lay a table of CSV records out as files, and their declared counts as the manifest."""
         for area in (HISTORY, HOLDOUT):
-            (
-                records.where(F.col("file_path").startswith(area))
-                .withColumn("piece", piece)
-                .repartition("file_path", "piece")
-                .sortWithinPartitions("file_path", "piece", "record_no")
-                .select("file_path", "piece", text.alias("record_text"))
-                .write.partitionBy("file_path", "piece")
-                .text(f"{self.folder}/{area}")
-            )
+            inside = records.where(F.col("file_path").startswith(area))
+            csv_pieces.write_records(inside, f"{self.folder}/{area}", records_per_piece)
         declared = records.where("record_no = 0").select(*_MANIFEST.names)
         declared.write.json(f"{self.folder}/manifest")
 
@@ -81,21 +67,16 @@ class Landing:
 
         A record that is not exactly 23 well-quoted fields has a `reason` and its `record_text`.
         """
-        plain = self._read(area, "*.csv", header=True, multiLine=self.quoted_line_breaks)
-        pieces = self._read(area, _PIECE_FILES, multiLine=True, lineSep="\n")
-        lines = self._reader(_PIECE_FILES).schema(schemas.texts("record_text"))
-        broken = lines.text(self._existing(area), lineSep="\n")
+        folders = self._existing(area)
+        scans = [*self._plain_scans(folders), *self._unpacked_scans(folders)]
         source_file = self._file_path().alias("source_file")
-        records = plain.select("*", source_file)
-        for unpacked, sign in ((pieces, ""), (broken, "-")):
-            chosen = F.col("_metadata.file_path").rlike(rf"/piece={sign}[1-9]\d*/[^/]*\z")
-            found = unpacked.where(chosen).select("*", source_file)
-            records = records.unionByName(found, allowMissingColumns=True)
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        records = reduce(union, (scan.select("*", source_file) for scan in scans))
 
         text = F.col("record_text")
         reason = (
-            F.when(F.isnull("spare") & text.rlike(_WELL_FORMED), None)
-            .when(~text.rlike(_WELL_QUOTED), "bad_quoting")
+            F.when(F.isnull("spare") & text.rlike(WELL_FORMED), None)
+            .when(~text.rlike(WELL_QUOTED), "bad_quoting")
             .otherwise("wrong_field_count")
         )
         rebuilt = F.to_csv(F.struct(*schemas.SOURCE_COLUMNS, "spare"), {"escape": '"'})
@@ -105,11 +86,30 @@ class Landing:
             .drop("spare")
         )
 
-    def _read(self, area: str, file_pattern: str, **options: object) -> DataFrame:
-        reader = self._reader(file_pattern).options(
-            escape='"', columnNameOfCorruptRecord="record_text", columnPruning=False, **options
-        )
-        return reader.schema(_PARSED).csv(self._existing(area))
+    def _plain_scans(self, folders: list[str]) -> list[DataFrame]:
+        whole = self._csv(folders, "*.csv", header=True, multiLine=self.quoted_line_breaks)
+        large = F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES
+        lines = self._reader("*.csv").text(folders, lineSep="\n").where(large)
+        if not self.quoted_line_breaks or lines.isEmpty():
+            return [whole]
+
+        pieces = f"{scratch_folder(self.spark, 'csv')}/pieces"
+        lines = lines.select(self._file_path(), "_metadata.file_block_start", "value")
+        csv_pieces.cut_lines(lines.toDF("file_path", "block", "line"), pieces)
+        return [whole.where(~large), self._csv([pieces], PIECE_FILES, header=True, multiLine=True)]
+
+    def _unpacked_scans(self, folders: list[str]) -> list[DataFrame]:
+        path = F.col("_metadata.file_path")
+        sound = self._csv(folders, PIECE_FILES, multiLine=True, lineSep="\n")
+        broken = self._reader(PIECE_FILES).schema("record_text STRING").text(folders, lineSep="\n")
+        return [
+            sound.where(path.rlike(r"/piece=[1-9]\d*/[^/]+\z")),
+            broken.where(path.rlike(r"/piece=-\d+/[^/]+\z")),
+        ]
+
+    def _csv(self, folders: list[str], file_pattern: str, **options: object) -> DataFrame:
+        reader = self._reader(file_pattern).options(**_CSV_OPTIONS, **options)
+        return reader.schema(_PARSED).csv(folders)
 
     def _reader(self, file_pattern: str) -> DataFrameReader:
         return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=file_pattern)
@@ -125,8 +125,8 @@ class Landing:
         path = _unescape(F.col("_metadata.file_path"))
         root = re.escape(self.folder.uri_path.rstrip("/"))
         relative = F.regexp_replace(path, rf"\A[^/]*(?://[^/]*)?{root}/", "")
-        unpacked = F.regexp_extract(relative, r"/file_path=([^/]+)/piece=-?\d+/[^/]+\z", 1)
-        return F.when(unpacked != "", _unescape(unpacked)).otherwise(relative)
+        pieces_of = F.regexp_extract(path, r"/file_path=([^/]+)/piece=-?\d+/[^/]+\z", 1)
+        return F.when(pieces_of != "", _unescape(pieces_of)).otherwise(relative)
 
 
 def _unescape(text: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.sources.files import Location
@@ -32,39 +32,35 @@ def upsert(
     by the `rank` columns stays, even if that moves it to another date. A tie keeps the stored row,
     so merging the same rows again writes nothing. One job at a time may merge into a table.
 
-    The new content of the changed dates is staged in full before any of them is replaced. If a
-    merge stops halfway, the next one finishes it from that stage first.
+    The new content of stored dates is staged in full before any of them is replaced. If a merge
+    stops halfway, the next one finishes it from that stage first.
     """
     finish_pending(table)
-    with work_folder(table.spark) as folder:
-        return _merge(table, materialize(incoming, folder), key, rank, keep)
-
-
-def _merge(
-    table: Table, incoming: DataFrame, key: str, rank: Sequence[str], keep: str
-) -> list[date]:
     day = F.to_date(table.spec.day.of)
-    rivals = table.read(table.on_days(_days_holding(table, incoming, key))).select(
-        F.col(key).alias("stored_key"), F.struct(*rank).alias("stored_rank"), day.alias("old_day")
-    )
-    same_key = F.col(key).eqNullSafe(F.col("stored_key"))
-    new_rank, stored_rank = F.struct(*rank), F.col("stored_rank")
-    wins = new_rank < stored_rank if keep == "least" else new_rank > stored_rank
-    changes = incoming.join(rivals, same_key, "left").where(stored_rank.isNull() | wins)
-
-    gaining, losing = map(set, changes.agg(F.collect_set(day), F.collect_set("old_day")).first())
-    changed_days = sorted(gaining | losing)
-    if not changed_days:
-        return []
-
-    replaced = changes.where(stored_rank.isNotNull()).select("stored_key")
-    staying = table.read(table.on_days(changed_days)).join(replaced, same_key, "left_anti")
-    content = staying.unionByName(changes.select(*staying.columns))
-    with (table.folder / _STAGES).new_work_folder("merge") as stage:
-        content.write.parquet(f"{stage}/rows")
-        (stage / _PENDING).create(json.dumps([str(day) for day in losing - gaining]))
-        _publish(table, stage)
-    return changed_days
+    same_key = F.col(key).eqNullSafe(F.col("old_key"))
+    new_rank, old_rank = F.struct(*rank), F.col("old_rank")
+    wins = new_rank < old_rank if keep == "least" else new_rank > old_rank
+
+    with work_folder(table.spark) as folder:
+        incoming = materialize(incoming, folder)
+        if not table.days():
+            table.replace_days(incoming)
+            return table.days()
+
+        rivals = _possible_rivals(table, incoming, key).select(key, new_rank, day)
+        paired = incoming.join(rivals.toDF("old_key", "old_rank", "old_day"), same_key, "left")
+        changes = materialize(paired.where(old_rank.isNull() | wins), folder)
+        gaining, losing = changes.agg(F.collect_set(day), F.collect_set("old_day")).first()
+        changed_days = sorted({*gaining, *losing})
+        if changed_days:
+            replaced = changes.where("old_day IS NOT NULL").select("old_key")
+            staying = table.read(table.on_days(changed_days)).join(replaced, same_key, "left_anti")
+            content = staying.unionByName(changes.select(*staying.columns))
+            with (table.folder / _STAGES).new_work_folder("merge") as stage:
+                content.write.parquet(f"{stage}/rows")
+                (stage / _PENDING).create(json.dumps([str(d) for d in set(losing) - set(gaining)]))
+                _publish(table, stage)
+        return changed_days
 
 
 def finish_pending(table: Table) -> None:
@@ -75,19 +71,23 @@ def finish_pending(table: Table) -> None:
             _publish(table, stages / name)
 
 
-def _days_holding(table: Table, incoming: DataFrame, key: str) -> set[date]:
-    """The dates that may hold an incoming key, found from the stored key and time columns alone."""
-    if not table.days():
-        return set()
+def _possible_rivals(table: Table, incoming: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key has the hash of an incoming one.
+
+    Of the whole table only key and time are read, to find the few dates worth reading in full.
+    """
     hashes = incoming.select(F.xxhash64(key).alias("key_hash"))
     if incoming.count() <= MAX_BROADCAST_KEYS:
         hashes = F.broadcast(hashes)
-    matches = table.read().join(hashes, F.xxhash64(key) == F.col("key_hash"), "left_semi")
-    return _distinct_days(matches, F.to_date(table.spec.day.of))
+
+    def matching(stored: DataFrame) -> DataFrame:
+        return stored.join(hashes, F.xxhash64(key) == F.col("key_hash"), "left_semi")
+
+    return matching(table.read(table.on_days(_days_of(matching(table.read()), table))))
 
 
-def _distinct_days(rows: DataFrame, day: Column) -> set[date]:
-    return set(rows.agg(F.collect_set(day)).first()[0])
+def _days_of(rows: DataFrame, table: Table) -> set[date]:
+    return set(rows.agg(F.collect_set(F.to_date(table.spec.day.of))).first()[0])
 
 
 def _publish(table: Table, stage: Location) -> None:
@@ -96,6 +96,6 @@ def _publish(table: Table, stage: Location) -> None:
     table.replace_days(content)
     shrunk = {date.fromisoformat(day) for day in json.loads((stage / _PENDING).read_text())}
     if shrunk:
-        for day in shrunk - _distinct_days(content, F.to_date(table.spec.day.of)):
+        for day in shrunk - _days_of(content, table):
             table.empty_day(day)
     (stage / _PENDING).move_to(stage / "published.json")

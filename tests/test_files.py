@@ -1,12 +1,15 @@
 """CSV and JSON files. The broken records are made up for the tests."""
 
 import json
+import random
 from datetime import date
 
 import pytest
 
 from cardsift import schemas
 from cardsift.operators import gates
+from cardsift.session import setting
+from cardsift.sources import csv_files
 from cardsift.sources.csv_files import Landing
 from cardsift.sources.json_files import read_scoring_json, write_scoring_json
 from tests.builders import CSV_HEADER, csv_line, frame, transaction, write_csv
@@ -78,6 +81,26 @@ def test_line_ends_and_splittable_reading(spark, tmp_path, quoted_line_breaks, l
     assert read.count() == 2 + len(BROKEN)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_cut_between_records(spark, tmp_path, monkeypatch, line_end):
+    rng = random.Random(9)
+    streets = ["plain", '"a, b"', '"two\nlines"', '"\r\n""x""\n"', '"' + "many\n" * 1500 + '"']
+    lines = [
+        csv_line(str(n), street=street, is_fraud=rng.choice(["0", '"1"']))
+        for n, street in enumerate(rng.choices(streets, [20, 20, 30, 29, 1], k=400))
+    ]
+    write_csv(tmp_path / "raw/train/big file.csv", [*lines[:200], *BROKEN, *lines[200:]], line_end)
+    write_csv(tmp_path / "raw/train/small.csv", [csv_line("small")], line_end)
+    in_one_task = Landing(spark, tmp_path).records()
+
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 1000)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        in_pieces = Landing(spark, tmp_path).records()
+    assert sum("piece=" in path for path in in_pieces.inputFiles()) > 20
+    assert in_pieces.where("reason IS NULL").count() == 401
+    assert_same_result(in_pieces, in_one_task)
+
+
 @pytest.mark.parametrize(
     "history, holdout, passed", [(2, 1, True), (1, 2, False), (1, 1, False), (2, None, False)]
 )

@@ -180,6 +180,8 @@ def test_refresh_stops_at_a_gate_resumes_and_notices_new_files(spark, lake, tmp_
     write_csv(tmp_path / "raw/train/c.csv", [csv_line("c", state="NY")])
     refresh(min_rows=0)
     assert row_counts() == [3, 2, 2, 2]
+    stamps = Path(lake.table(tables.SILVER).folder.uri_path).glob(".built_from*")
+    assert len(list(stamps)) == 1
 
 
 def test_a_truncated_file_ends_a_strict_refresh_before_bronze(spark, lake, tmp_path):

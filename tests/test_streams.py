@@ -210,9 +210,8 @@ def test_a_replay_resumes_and_sends_each_record_once_without_its_label(spark, tm
     rows = [record(None if n == 0 else f"t{n}", record_no=n * n - 3, **odd) for n in range(7)]
     holdout, feed = frame(spark, schemas.HOLDOUT, rows[::-1]), backfill.replay_feed(spark, tmp_path)
 
-    assert backfill.resume_point(feed) == backfill.ResumePoint(0, None)
-    reached = [backfill.send(holdout, feed, NOW, limit).position for limit in (2, 3, None, 5)]
-    assert reached == [2, 5, 7, 7]
+    assert backfill.resume_position(holdout, feed) == 0
+    assert [backfill.send(holdout, feed, NOW, limit) for limit in (2, 3, None, 5)] == [2, 5, 7, 7]
 
     for row, sent in zip(rows, records(feed.read().orderBy("record_no")), strict=True):
         body = {name: row[name] or "" for name in schemas.EVENT_FIELDS}
@@ -220,6 +219,10 @@ def test_a_replay_resumes_and_sends_each_record_once_without_its_label(spark, tm
         assert sent["data"].decode() == json.dumps(body, separators=(",", ":"), ensure_ascii=False)
         assert sent["attributes"] == {"transaction_id": body["trans_num"], "source": "replay"}
 
+    assert backfill.send(holdout, feed, NOW, limit=2, start=1) == 7
+    twice = feed.read().groupBy("record_no").count().where("count = 2")
+    assert sorted(tuples(twice)) == [(-2, 2), (1, 2)]
+
 
 def test_six_faults_give_six_reasons_and_leave_real_messages_alone(spark):
     holdout = frame(spark, schemas.HOLDOUT, [record(f"t{n}", record_no=2 * n) for n in range(200)])
