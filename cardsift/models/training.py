@@ -87,7 +87,7 @@ def training_set(ml_input: DataFrame, eval_share: Fraction = splits.EVAL_SHARE)
 
 def train_logistic(data: TrainingSet, regularization: float = 1e-3) -> FraudModel:
     """Fit the class-weighted logistic baseline. It never sees the held-out rows."""
-    classifier = LogisticRegression(regParam=regularization, tol=1e-5)
+    classifier = LogisticRegression(regParam=regularization, tol=1e-4)
     model = _fit("logistic", classifier, data, data.rows.where("split = 'train'"), one_hot=True)
     # The training summary refers to the session. Left in, it would be shipped with every scoring
     # task, which fails once that session has collected an Observation.

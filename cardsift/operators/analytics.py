@@ -63,17 +63,20 @@ def time_range() -> list[Column]:
     return [F.min("transaction_ts").alias("first_ts"), F.max("transaction_ts").alias("last_ts")]
 
 
-def silver_quality(silver: DataFrame) -> DataFrame:
-    """Size, fraud rate, duplicates, leftover merchant prefixes and time range, in one row.
+def flaws() -> list[Column]:
+    """Aggregates: `duplicates` and `leftover_prefixes`, which cleaning should leave none of.
 
     A row without an id counts as a duplicate: nothing shows that it is unique.
     """
-    return silver.agg(
-        *_volume(),
+    return [
         (F.count("*") - F.count_distinct("transaction_id")).alias("duplicates"),
         F.count_if(F.col("merchant_name").startswith(MERCHANT_PREFIX)).alias("leftover_prefixes"),
-        *time_range(),
-    )
+    ]
+
+
+def silver_quality(silver: DataFrame) -> DataFrame:
+    """Size, fraud rate, flaws and time range, in one row."""
+    return silver.agg(*_volume(), *flaws(), *time_range())
 
 
 def ml_input_summary(ml_input: DataFrame) -> DataFrame:

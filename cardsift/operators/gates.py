@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.operators.analytics import silver_quality
+from cardsift.operators.analytics import flaws, time_range
 from cardsift.operators.shaping import fan_out, named
 from cardsift.schemas import MODEL_INPUTS
 from cardsift.sources.csv_files import HISTORY, HOLDOUT
@@ -98,7 +98,7 @@ def silver_gate(silver: DataFrame, expect: Expectations = Expectations()) -> Dat
         _check("leftover_prefixes", prefixes, 0, prefixes == 0),
         _check("last_date", last_date, expect.holdout_start, last_date < expect.holdout_start),
     ]
-    return fan_out(silver_quality(silver), checks)
+    return fan_out(silver.agg(F.count("*").alias("row_count"), *flaws(), *time_range()), checks)
 
 
 def schema_gate(table_name: str, rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:

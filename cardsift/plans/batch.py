@@ -29,7 +29,7 @@ class Inspection:
     strict: bool = False
     verdicts: dict[str, bool] = field(default_factory=dict)
 
-    def judge(self, gate: str, checks: DataFrame) -> None:
+    def apply(self, gate: str, checks: DataFrame) -> None:
         self.verdicts[gate] = gates.verdict(gate, checks, self.strict)
 
 
@@ -81,18 +81,18 @@ def check_row_counts(landing: Landing, records: DataFrame, inspection: Inspectio
     if declared is not None:
         history = declared.where(F.col("file_path").startswith(HISTORY))
         read = records.select(F.col("source_file").alias("file_path"))
-        inspection.judge("row_counts", gates.row_count_gate(read, history))
+        inspection.apply("row_counts", gates.row_count_gate(read, history))
 
 
 def check_silver(silver: Table, inspection: Inspection) -> None:
     """Run the gates that stand between the stored silver table and gold."""
-    inspection.judge("silver", gates.silver_gate(silver.read(), inspection.expect))
-    inspection.judge("silver_schema", stored_schema_gate(silver, silver.spec.name))
+    inspection.apply("silver", gates.silver_gate(silver.read(), inspection.expect))
+    inspection.apply("silver_schema", stored_schema_gate(silver, silver.spec.name))
 
 
 def check_ml_input(table: Table, inspection: Inspection) -> None:
     """Check that the stored model input has enough rows to train on."""
-    inspection.judge("ml_input", gates.min_rows_gate(table.read(), inspection.expect.min_rows))
+    inspection.apply("ml_input", gates.min_rows_gate(table.read(), inspection.expect.min_rows))
 
 
 def refresh(
@@ -111,7 +111,7 @@ def refresh(
         raise ValueError(f"up_to must be one of {tables.LAYERS}")
     inspection = inspection or Inspection()
     files = landing.files()
-    inspection.judge("source_layout", gates.source_layout_gate(files))
+    inspection.apply("source_layout", gates.source_layout_gate(files))
     fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
     origin = f"{in_utc(loaded_at):%Y%m%dT%H%M%S.%f}_{fingerprint}"
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift import schemas
 from cardsift.models import scoring
 from cardsift.models.model import FraudModel
 from cardsift.models.registry import Registry
 from cardsift.operators import parity, splits
+from cardsift.sources.files import write_parquet
 from cardsift.sources.json_files import read_scoring_json, write_scoring_json
 
 
@@ -35,7 +35,5 @@ def score_requests(
     model_folder: str, requests: DataFrame, output: str, version: int | None = None
 ) -> DataFrame:
     """Answer requests with a stored model, write the replies to a new folder and return them."""
-    spark = requests.sparkSession
-    model = Registry(spark, model_folder).load(version)
-    scoring.answer_requests(model, requests).write.parquet(output)
-    return spark.read.schema(schemas.REPLIES).parquet(output)
+    model = Registry(requests.sparkSession, model_folder).load(version)
+    return write_parquet(scoring.answer_requests(model, requests), output)

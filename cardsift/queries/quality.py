@@ -79,7 +79,7 @@ def silver_gate(
     spark: SparkSession, data_dir: str, expect: gates.Expectations = gates.Expectations()
 ) -> DataFrame:
     """The four checks that decide whether silver may feed gold."""
-    columns = ["transaction_id", "transaction_ts", "merchant_name", "is_fraud"]
+    columns = ["transaction_id", "transaction_ts", "merchant_name"]
     return gates.silver_gate(inputs.silver(spark, data_dir, columns), expect)
 
 

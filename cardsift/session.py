@@ -1,10 +1,11 @@
 """The Spark session and the settings that the library relies on."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STARTUP = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -24,19 +25,14 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC, the zone of every date and hour, and fill in tuning defaults."""
+    """Pin the session to UTC, the zone of every date and hour.
+
+    Unless told otherwise, it will also list a table's folders with as many tasks as it shuffles
+    with, instead of with one task per folder.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    defaults = {
-        # Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # List a table's partitions with one task per core instead of one task per partition.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-    }
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.conf.get("spark.sql.shuffle.partitions"))
     return spark
 
 
@@ -52,3 +48,8 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def timestamp_statistics(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, write Parquet timestamps that time filters can skip; Spark's INT96 cannot."""
+    return setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from cardsift.schemas import ENVELOPE
 from cardsift.session import prepare
-from cardsift.sources.files import Location
+from cardsift.sources.files import Location, write_parquet
 
 # A backlog is worked off in micro-batches of about this much input.
 MAX_BATCH_BYTES = 64 * 2**30
@@ -29,7 +29,7 @@ class Feed:
     def deliver(self, rows: DataFrame) -> None:
         """Write rows out of sight, then publish them with one rename."""
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(str(draft))
+        write_parquet(rows.select(*self.schema.names), draft)
         draft.move_to(self.folder / f"{_DELIVERY}{self.deliveries():09d}")
 
     def read(self) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Small metadata operations on any file system that Hadoop can reach."""
+"""Files and folders on any file system that Hadoop can reach."""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from cardsift.session import timestamp_statistics
 
 
 class Location:
@@ -102,3 +104,11 @@ class Location:
 
     def _new_folder(self, label: str) -> "Location":
         return (self / f"{label}_{uuid.uuid4().hex}").make_folder()
+
+
+def write_parquet(rows: DataFrame, path: object) -> DataFrame:
+    """Write rows to a folder that must not exist yet, and return them as read from there."""
+    spark = rows.sparkSession
+    with timestamp_statistics(spark):
+        rows.write.parquet(str(path))
+    return spark.read.schema(rows.schema).parquet(str(path))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift import schemas
-from cardsift.session import prepare, setting
+from cardsift.session import prepare, setting, timestamp_statistics
 from cardsift.sources.files import Location
 from cardsift.sources.scratch import scratch_folder
 from cardsift.sources.tables import LAYERS, LOAD_ID, TableSpec
@@ -176,5 +176,6 @@ class Table:
             )
         columns = ", ".join(spec.schema.names + spec.partitions.names)
         # Few bytes can still mean many dates, and opening their files is worth doing in parallel.
-        with setting(session, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"):
+        all_cores = setting(session, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+        with all_cores, timestamp_statistics(session):
             session.sql(f"{self._insert(mode)} SELECT {columns} FROM {{rows}}", rows=rows)

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.sources.files import Location
+from cardsift.sources.files import Location, write_parquet
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -41,10 +41,8 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     Unlike a cache, the copy survives lost executors; unlike an RDD checkpoint, it lets each reader
     skip columns and row groups, and gives the planner its true size.
     """
-    spark = rows.sparkSession
-    path = f"{folder or scratch_folder(spark, 'rows')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = folder or scratch_folder(rows.sparkSession, "rows")
+    return write_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.sources.files import Location
+from cardsift.sources.files import Location, write_parquet
 from cardsift.sources.lake import Table
 from cardsift.sources.scratch import materialize, work_folder
 
@@ -57,7 +57,7 @@ def upsert(
             staying = table.read(table.on_days(changed_days)).join(replaced, same_key, "left_anti")
             content = staying.unionByName(changes.select(*staying.columns))
             with (table.folder / _STAGES).new_work_folder("merge") as stage:
-                content.write.parquet(f"{stage}/rows")
+                write_parquet(content, f"{stage}/rows")
                 (stage / _PENDING).create(json.dumps([str(d) for d in set(losing) - set(gaining)]))
                 _publish(table, stage)
         return changed_days

@@ -59,6 +59,17 @@ def test_two_lakes_cannot_share_names(lake, tmp_path):
         Lake(lake.spark, tmp_path, lake.prefix).table(tables.BRONZE)
 
 
+def test_a_lake_may_have_any_folder_name_and_leaves_write_settings_alone(spark, lake, tmp_path):
+    odd = Lake(spark, tmp_path / "it's 100% é", lake.prefix)
+    odd.table(tables.SILVER).replace(frame(spark, schemas.SILVER, [on_day("a", 1)]))
+    assert odd.table(tables.SILVER).read().count() == 1
+
+    [stored] = data_files(odd.table(tables.SILVER))
+    time_column = schemas.SILVER.names.index("transaction_ts")
+    assert pq.ParquetFile(stored).metadata.row_group(0).column(time_column).statistics.has_min_max
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
+
+
 def test_the_stored_view_follows_its_tables(spark, lake):
     upkeep.provision(lake)
     view = lake.catalog_name(tables.UNIFIED_VIEW)

@@ -7,11 +7,13 @@ from io import StringIO
 import pytest
 
 from cardsift import schemas
-from cardsift.operators import splits
+from cardsift.operators import resends, splits
 from cardsift.plans import reports
 from cardsift.queries import deployed, inputs, layers, live, monitoring, quality, serving
 from cardsift.session import setting
 from cardsift.sources import tables
+from cardsift.sources.datasets import read_table
+from cardsift.sources.scratch import materialize
 from tests.builders import NOW, frame, transaction
 
 
@@ -82,6 +84,19 @@ def test_top_rows_per_group_are_limited_before_the_shuffle(spark, data_dir):
         assert re.search("WindowGroupLimit.*Partial", plan_of(rows, "simple"))
 
 
+def test_a_pass_over_resends_limits_each_id_before_the_shuffle(spark, data_dir, monkeypatch):
+    plans = []
+
+    def recording(rows, folder):
+        plans.append(plan_of(rows, "simple"))
+        return materialize(rows, folder)
+
+    monkeypatch.setattr(resends, "materialize", recording)
+    messages = read_table(spark, data_dir, "broker_messages")
+    resends.first_sends(messages, frame(spark, schemas.ENVELOPE, []))
+    assert re.search("WindowGroupLimit.*Partial", plans[-1])
+
+
 def test_reports_on_a_period_prune_partitions(spark, lake):
     lake.table(tables.SILVER).replace(frame(spark, schemas.SILVER, [transaction()]))
     between = plan_of(reports.transactions_between(lake, NOW, NOW))
