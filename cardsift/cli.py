@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardsift import schemas
 from cardsift.models import scoring, training
@@ -19,6 +20,7 @@ from cardsift.session import build_session
 from cardsift.sources import tables
 from cardsift.sources.csv_files import Landing
 from cardsift.sources.feeds import Feed
+from cardsift.sources.files import Location
 from cardsift.sources.lake import Lake
 from cardsift.streaming import dashboards, ingest
 from cardsift.streaming.runner import Run
@@ -51,6 +53,12 @@ def _landing(spark: SparkSession, args: Namespace) -> Landing:
     return Landing(spark, args.landing, quoted_line_breaks=not args.single_line_records)
 
 
+def _feed(spark: SparkSession, args: Namespace, schema: StructType = schemas.ENVELOPE) -> Feed:
+    if not Location(spark, args.feed).exists():
+        raise FileNotFoundError(f"there is no feed in {args.feed}")
+    return Feed(spark, args.feed, schema)
+
+
 def _emit(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -110,7 +118,7 @@ def ingest_feed(spark: SparkSession, args: Namespace) -> None:
     """Clean a feed into the stream and error tables."""
     lake, run = _lake(spark, args), Run(args.checkpoint, args.interval)
     accepted = lake.table(tables.SCORED_LIVE if args.models else tables.LIVE)
-    feed, routing = Feed(spark, args.feed), ingest.Routing(accepted, lake.table(tables.ERRORS))
+    feed, routing = _feed(spark, args), ingest.Routing(accepted, lake.table(tables.ERRORS))
     if args.models:
         stream = start_event_scoring(feed.stream(), Registry(spark, args.models), routing, run)
     elif args.drop_resends:
@@ -124,7 +132,7 @@ def ingest_feed(spark: SparkSession, args: Namespace) -> None:
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep one derived table up to date from a feed."""
     start, spec = _FOLLOWERS[args.table]
-    messages, table = Feed(spark, args.feed).stream(), _lake(spark, args).table(spec)
+    messages, table = _feed(spark, args).stream(), _lake(spark, args).table(spec)
     start(messages, table, Run(args.checkpoint, args.interval)).awaitTermination()
 
 
@@ -147,14 +155,17 @@ def check_release(spark: SparkSession, args: Namespace) -> None:
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Answer a Parquet file of scoring requests."""
-    requests = spark.read.schema(schemas.REQUESTS).parquet(args.requests)
+    """Answer a file of scoring requests."""
+    if args.json_lines:
+        requests = release.read_request_lines(spark, args.requests)
+    else:
+        requests = spark.read.schema(schemas.REQUESTS).parquet(args.requests)
     release.score_requests(args.models, requests, args.replies, args.version)
 
 
 def score_feed(spark: SparkSession, args: Namespace) -> None:
     """Answer a feed of scoring requests into the reply table."""
-    requests = Feed(spark, args.feed, schemas.REQUESTS).stream()
+    requests = _feed(spark, args, schemas.REQUESTS).stream()
     registry, replies = Registry(spark, args.models), _lake(spark, args).table(tables.REPLIES)
     run = Run(args.checkpoint, args.interval)
     start_replies(requests, registry, replies, run, args.version).awaitTermination()
@@ -250,6 +261,7 @@ def _parser() -> ArgumentParser:
     add("--golden-sample", required=True, help="folder of the golden sample")
     add = command("score", score, registry).add_argument
     add("--requests", required=True, help="Parquet file or folder")
+    add("--json-lines", action="store_true", help="the requests are text, one JSON body per line")
     add("--replies", required=True, help="new folder for the replies")
     command("score-feed", score_feed, stream, lake, registry)
 

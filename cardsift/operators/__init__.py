@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames; they know no table or folder."""
+"""Transformations from DataFrames to DataFrames, which know no table.
+
+Most only build a plan. Those that need a total order run jobs and keep scratch copies.
+"""

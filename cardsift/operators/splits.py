@@ -88,8 +88,9 @@ def consecutive_loads(rows: DataFrame, time: str, count: int) -> list[DataFrame]
     if count == 1:
         return [rows]
     shares = [index / count for index in range(1, count)]
-    seconds = F.unix_seconds(time)
-    cuts = rows.agg(F.percentile_approx(seconds, shares, 100)).first()[0] or [0] * len(shares)
-    first = rows.where(seconds.isNull() | (seconds < cuts[0]))
-    middle = [rows.where((seconds >= low) & (seconds < high)) for low, high in zip(cuts, cuts[1:])]
-    return [first, *middle, rows.where(seconds >= cuts[-1])]
+    seconds = rows.agg(F.percentile_approx(F.unix_seconds(time), shares, 100)).first()[0]
+    cuts = [F.timestamp_seconds(F.lit(second)) for second in seconds or [0] * len(shares)]
+    moment = F.col(time)
+    first = rows.where(moment.isNull() | (moment < cuts[0]))
+    middle = [rows.where((moment >= low) & (moment < high)) for low, high in zip(cuts, cuts[1:])]
+    return [first, *middle, rows.where(moment >= cuts[-1])]

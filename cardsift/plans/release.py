@@ -6,8 +6,11 @@ from cardsift.models import scoring
 from cardsift.models.model import FraudModel
 from cardsift.models.registry import Registry
 from cardsift.operators import parity, splits
+from cardsift.operators.ranking import with_position
+from cardsift.session import prepare
 from cardsift.sources.files import write_parquet
 from cardsift.sources.json_files import read_scoring_json, write_scoring_json
+from cardsift.sources.scratch import materialize
 
 
 def export_golden_sample(
@@ -31,6 +34,18 @@ def release_checks(
     return parity.sample_gate(rescored, expected_rows=2 * per_class)
 
 
+def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Scoring requests from text files with one JSON body per line, numbered in file order."""
+    lines = prepare(spark).read.text(path).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS line_serial",
+        "value AS body",
+    )
+    numbered = with_position(materialize(lines), lines.columns[:3], "request_id")
+    return numbered.select("request_id", "body")
+
+
 def score_requests(
     model_folder: str, requests: DataFrame, output: str, version: int | None = None
 ) -> DataFrame:

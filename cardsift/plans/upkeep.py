@@ -1,5 +1,6 @@
 """Keeping a lake in shape: provisioning, incremental merges and retention."""
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,11 @@ from cardsift.operators import feedback, layers, unified
 from cardsift.sources import tables
 from cardsift.sources.csv_files import Landing
 from cardsift.sources.lake import Lake
+from cardsift.sources.scratch import materialize
 from cardsift.sources.upsert import upsert
 
+log = logging.getLogger(__name__)
+
 ERROR_RETENTION_DAYS = 30
 
 
@@ -29,9 +33,11 @@ def merge_landed_files(landing: Landing, lake: Lake, loaded_at: datetime) -> lis
 
     As in a full rebuild, the copy of a transaction that was loaded first is the one that stays.
     """
-    records = layers.with_load_time(landing.records().where("reason IS NULL"), loaded_at)
+    records = materialize(landing.records())
+    if rejected := records.where("reason IS NOT NULL").count():
+        log.warning("%d CSV records in %s cannot be loaded", rejected, landing.folder)
+    incoming = layers.silver_rows(layers.with_load_time(records.where("reason IS NULL"), loaded_at))
     silver = lake.table(tables.SILVER)
-    incoming = layers.silver_rows(records)
     return upsert(silver, incoming, "transaction_id", schemas.LINEAGE.names, keep="least")
 
 

@@ -22,6 +22,7 @@ def test_files_reach_the_unified_view(spark, lake, tmp_path):
     assert run("provision", *in_lake) == 0
     assert run("refresh", *landing, *in_lake, "--now", NOW, "--strict") == 1
     assert run("refresh", *landing, *in_lake, "--now", NOW, "--strict", "--min-rows", 8) == 0
+    assert run("ingest", *feed, *in_lake, "--checkpoint", tmp_path / "progress") == 1
     assert run("replay", *landing, *feed, "--limit", 2) == 0
     assert run("ingest", *feed, *in_lake, "--checkpoint", tmp_path / "progress") == 0
     assert run("report", "origin_summary", *in_lake, "--output", tmp_path / "report") == 0

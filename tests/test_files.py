@@ -8,6 +8,7 @@ import pytest
 
 from cardsift import schemas
 from cardsift.operators import gates
+from cardsift.plans.release import read_request_lines
 from cardsift.session import setting
 from cardsift.sources import csv_files
 from cardsift.sources.csv_files import Landing
@@ -133,3 +134,12 @@ def test_scoring_json_round_trip(spark, tmp_path):
     lines = [line for part in tmp_path.glob("out/part-*") for line in part.read_text().splitlines()]
     assert {tuple(json.loads(line)) for line in lines} == {tuple(schemas.SCORING_INPUT.names)}
     assert any('"transaction_ts":"0999-01-02 03:04:05"' in line for line in lines)
+
+
+def test_request_lines_keep_their_order_across_files_and_blocks(spark, tmp_path):
+    lines = [f'{{"amount": {n}}}' for n in range(300)]
+    (tmp_path / "a.jsonl").write_text("\n".join(lines[:40]))
+    (tmp_path / "b.jsonl").write_text("\n".join(lines[40:]))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        requests = read_request_lines(spark, str(tmp_path))
+    assert sorted(tuples(requests)) == list(enumerate(lines))

@@ -10,6 +10,7 @@ import pytest
 from cardsift import Lake, schemas
 from cardsift.operators import feedback, gates, unified
 from cardsift.plans import batch, upkeep
+from cardsift.session import setting
 from cardsift.sources import tables, upsert
 from cardsift.sources.csv_files import Landing
 from cardsift.sources.lake import Table
@@ -44,6 +45,16 @@ def test_a_table_is_partitioned_by_day_sorted_by_category_and_replaced_whole(spa
     assert_same_result(in_new_catalog(lake).table(tables.SILVER).read(), silver.read())
 
 
+def test_a_hot_day_is_written_by_many_tasks(spark, lake):
+    rows = spark.range(40_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS transaction_id", "0L AS is_fraud", "timestamp'2026-03-01' labelled_at"
+    )
+    labels = lake.table(tables.LABELS)
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"):
+        labels.replace(rows)
+    assert len(labels.days()) == 1 and len(data_files(labels)) == 8
+
+
 def test_a_repeated_load_is_stored_once(spark, lake):
     live, rows = lake.table(tables.LIVE), frame(spark, schemas.LIVE, [on_day("a", 1)] * 2)
     for load_id in ("first", "second", "first"):
