@@ -5,7 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.sources.scratch import materialize
+
 SALTS = 1024
+# Up to this many 8-byte key hashes are broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def least_per_key(
@@ -48,3 +52,14 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Colum
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = salted.select(key, "salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "salt"], "left").drop("salt")
+
+
+def prefilter(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Shed rows whose key is not in the one column of `wanted`, where that needs no shuffle.
+
+    This only saves later work: other rows may remain, and all do if there are too many keys.
+    """
+    hashes = materialize(wanted.select(F.xxhash64(*wanted.columns).alias("key_hash")).distinct())
+    if hashes.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("key_hash"), "left_semi")

@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift import schemas
 from cardsift.functions.clock import instant
 from cardsift.operators.analytics import time_range
-from cardsift.operators.keys import least_per_key
+from cardsift.operators.keys import least_per_key, prefilter
 from cardsift.sources.scratch import materialize
 
 # Which delivery of a live transaction counts: the first processed. Its values settle ties.
@@ -65,6 +65,14 @@ def origin_summary(unified: DataFrame) -> DataFrame:
     return summary.orderBy("origin")
 
 
+def copies_touching(
+    rows: DataFrame, key: str, time: Column, start: datetime, end: datetime
+) -> DataFrame:
+    """Narrow rows toward the keys that have a copy in a time range, keeping all copies of those."""
+    inside = rows.where(time.between(instant(start), instant(end)))
+    return prefilter(rows, key, inside.select(key))
+
+
 def time_slice(unified: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The transactions from `start` to `end`, both included, in time order."""
     inside = unified.where(F.col("transaction_ts").between(instant(start), instant(end)))

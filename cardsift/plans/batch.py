@@ -14,7 +14,7 @@ from cardsift.operators import gates, layers
 from cardsift.sources import tables
 from cardsift.sources.csv_files import HISTORY, Landing
 from cardsift.sources.lake import Lake, Table
-from cardsift.sources.scratch import materialize
+from cardsift.sources.scratch import materialize, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -110,6 +110,7 @@ def refresh(
     if up_to not in tables.LAYERS:
         raise ValueError(f"up_to must be one of {tables.LAYERS}")
     inspection = inspection or Inspection()
+    inspection.verdicts.clear()
     files = landing.files()
     inspection.apply("source_layout", gates.source_layout_gate(files))
     fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
@@ -126,9 +127,10 @@ def refresh(
         return table
 
     def load() -> None:
-        records = materialize(landing.records())
-        check_row_counts(landing, records, inspection)
-        write_bronze(lake, records, loaded_at)
+        with work_folder(lake.spark) as folder:
+            records = materialize(landing.records(), folder)
+            check_row_counts(landing, records, inspection)
+            write_bronze(lake, records, loaded_at)
 
     bronze = build(tables.BRONZE, load).read()
     if "row_counts" not in inspection.verdicts:

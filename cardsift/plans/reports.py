@@ -28,12 +28,13 @@ Report = Callable[[Lake, datetime], DataFrame]
 def transactions_between(lake: Lake, start: datetime, end: datetime) -> DataFrame:
     """The transactions of both origins within a time range.
 
-    The live table is read in full: a copy outside the range may be the one that counts.
+    All dates of the live table are read: a copy outside the range may be the one that counts.
     """
     silver = lake.table(SILVER)
     history = silver.read(silver.during(instant(start), instant(end)))
-    rows = unified.unified_transactions(history, lake.table(LIVE).read())
-    return unified.time_slice(rows, start, end)
+    live = lake.table(LIVE).read()
+    live = unified.copies_touching(live, "transaction_id", live["transaction_ts"], start, end)
+    return unified.time_slice(unified.unified_transactions(history, live), start, end)
 
 
 def recent_errors(lake: Lake, now: datetime, days_back: int = 1) -> DataFrame:

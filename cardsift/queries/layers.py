@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift import schemas
 from cardsift.operators import analytics, layers
+from cardsift.operators.keys import prefilter
 from cardsift.plans import batch, upkeep
 from cardsift.queries import inputs
 from cardsift.sources import tables
@@ -113,8 +114,9 @@ def class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs of the transactions that analysts asked to see."""
-    ids = read_table(spark, data_dir, "review_ids")
-    return layers.select_by_ids(inputs.silver(spark, data_dir), ids)
+    ids = read_table(spark, data_dir, "review_ids").select("transaction_id")
+    bronze = prefilter(inputs.bronze(spark, data_dir), "trans_num", ids)
+    return layers.select_by_ids(layers.silver_rows(bronze), ids)
 
 
 def contract_json_export(spark: SparkSession, data_dir: str) -> DataFrame:

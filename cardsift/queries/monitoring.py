@@ -4,7 +4,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsift.functions.conversions import to_timestamp
 from cardsift.operators import monitoring, unified
+from cardsift.operators.layers import silver_rows
 from cardsift.queries import inputs
 from cardsift.queries.inputs import NOW
 from cardsift.sources.datasets import read_table
@@ -47,7 +49,11 @@ def seam_slice(
     spark: SparkSession, data_dir: str, start: datetime = SEAM_START, end: datetime = SEAM_END
 ) -> DataFrame:
     """The transactions of both origins within a time range."""
-    return unified.time_slice(inputs.both_origins(spark, data_dir), start, end)
+    bronze, live = inputs.bronze(spark, data_dir), _live(spark, data_dir)
+    bought_at = to_timestamp("trans_date_trans_time")
+    history = silver_rows(unified.copies_touching(bronze, "trans_num", bought_at, start, end))
+    live = unified.copies_touching(live, "transaction_id", live["transaction_ts"], start, end)
+    return unified.time_slice(unified.unified_transactions(history, live), start, end)
 
 
 def seam_continuity(spark: SparkSession, data_dir: str) -> DataFrame:

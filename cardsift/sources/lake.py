@@ -123,10 +123,14 @@ class Table:
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the dates that occur in `rows` and leave all others as they are."""
+        if self.spec.day is None or self.spec.appended:
+            raise ValueError(f"{self.name} is not partitioned by date alone")
         self._overwrite(rows, "dynamic")
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add a load of rows. Writing the same load again stores it once."""
+        if not self.spec.appended:
+            raise ValueError(f"{self.name} is not partitioned by load, so it takes no appends")
         if not re.fullmatch(r"[\w.-]+", load_id):
             raise ValueError(f"a load id has only letters, digits, '_', '.' and '-': {load_id!r}")
         self._overwrite(rows.withColumn(LOAD_ID, F.lit(load_id)), "dynamic")

@@ -8,13 +8,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.operators.keys import MAX_BROADCAST_KEYS
 from cardsift.sources.files import Location, write_parquet
 from cardsift.sources.lake import Table
 from cardsift.sources.scratch import materialize, work_folder
 
-# Up to this many 8-byte key hashes are broadcast; more are joined by a shuffle.
-MAX_BROADCAST_KEYS = 2_000_000
-
 _STAGES = ".merges"
 _PENDING = "pending.json"
 

@@ -64,6 +64,14 @@ def test_a_repeated_load_is_stored_once(spark, lake):
         live.append(rows, "../up")
 
 
+def test_writes_that_would_erase_other_rows_are_refused(spark, lake):
+    rows = frame(spark, schemas.SILVER, [transaction()])
+    with pytest.raises(ValueError, match="no appends"):
+        lake.table(tables.SILVER).append(rows, "first")
+    with pytest.raises(ValueError, match="by date"):
+        lake.table(tables.BRONZE).replace_days(rows)
+
+
 def test_two_lakes_cannot_share_names(lake, tmp_path):
     lake.table(tables.BRONZE)
     with pytest.raises(ValueError, match="another lake"):

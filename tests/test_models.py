@@ -16,6 +16,7 @@ from cardsift.models.registry import Registry
 from cardsift.operators import encoding, events, parity, splits
 from cardsift.plans import release
 from cardsift.queries import inputs, training_sql
+from cardsift.queries.training import boosted_early_stopping
 from cardsift.session import setting
 from cardsift.sources import tables
 from cardsift.sources.datasets import read_table, stream_table
@@ -167,8 +168,8 @@ def test_feature_importance_accounts_for_every_split(spark, data, boosted):
     assert min(report, key=lambda name: report[name]["place"]) in ("amount", "log_amount")
 
 
-def test_the_boosting_curve_shows_why_training_stopped(data, boosted):
-    *kept, rejected = records(explain.boosting_curve(data))
+def test_the_boosting_curve_shows_why_training_stopped(spark, data_dir, data, boosted):
+    *kept, rejected = records(boosted_early_stopping(spark, data_dir))
     assert [row["trees"] for row in kept] == list(range(1, boosted.classifier.getNumTrees + 1))
     assert kept[-1]["stops_here"] and not rejected["kept"]
     assert all(row["improvement"] >= 0.01 * row["eval_loss"] for row in kept[1:])

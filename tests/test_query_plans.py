@@ -7,7 +7,7 @@ from io import StringIO
 import pytest
 
 from cardsift import schemas
-from cardsift.operators import resends, splits
+from cardsift.operators import keys, resends, splits
 from cardsift.plans import reports
 from cardsift.queries import deployed, inputs, layers, live, monitoring, quality, serving
 from cardsift.session import setting
@@ -15,6 +15,7 @@ from cardsift.sources import tables
 from cardsift.sources.datasets import read_table
 from cardsift.sources.scratch import materialize
 from tests.builders import NOW, frame, transaction
+from tests.comparing import assert_same_result
 
 
 def plan_of(rows, mode="formatted") -> str:
@@ -41,7 +42,6 @@ def large_inputs(spark):
         (quality.validator_agreement, 1),
         (quality.silver_rule_failures, 1),
         (quality.silver_quality, 2),
-        (layers.select_by_ids, 2),
         (monitoring.unified_transactions, 2),
         (deployed.score_parity, 2),
         (deployed.worst_mismatches, 2),
@@ -55,10 +55,18 @@ def test_queries_stay_in_the_jvm_with_few_shuffles(spark, data_dir, large_inputs
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
 
 
-def test_copies_of_an_id_are_reduced_before_the_shuffle_and_any_join(spark, data_dir, large_inputs):
-    plan = plan_of(layers.select_by_ids(spark, data_dir), "simple")
-    steps = re.findall("Join|Exchange|partial_min", plan)
-    assert steps[:3] == ["Join", "Exchange", "partial_min"]
+def test_only_a_short_list_of_ids_is_broadcast(spark, data_dir, large_inputs, monkeypatch):
+    def steps(rows):
+        return re.findall(r"\w+Join|\w*Exchange|partial_min", plan_of(rows, "simple"))
+
+    short = layers.select_by_ids(spark, data_dir)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 10)
+    long = layers.select_by_ids(spark, data_dir)
+
+    reduced_first = ["SortMergeJoin", "Exchange", "partial_min"]
+    assert steps(short) == [*reduced_first, "BroadcastHashJoin", "BroadcastExchange", "Exchange"]
+    assert steps(long) == [*reduced_first, "Exchange"]
+    assert_same_result(short, long)
 
 
 def test_personal_fields_are_never_read(spark, data_dir):
