@@ -145,8 +145,10 @@ def json_fields(rows: str, keys: list[str]) -> str:
 
 
 SILVER = silver_of("bronze_transactions")
-LIVE = f"""SELECT * REPLACE ({utc("published_at")} AS published_at,
-    {utc("processed_at")} AS processed_at) FROM stream_transactions"""
+LIVE = f"""
+    SELECT * REPLACE ({utc("transaction_ts")} AS transaction_ts,
+        {utc("published_at")} AS published_at, {utc("processed_at")} AS processed_at)
+    FROM stream_transactions"""
 ERRORS = f"SELECT * REPLACE ({utc('processed_at')} AS processed_at) FROM stream_errors"
 UNIFIED = f"""
     SELECT 'batch' AS origin, {CANONICAL}, is_fraud, ingestion_timestamp AS arrived_at

@@ -1,5 +1,6 @@
 """The lake: bronze, silver and gold databases of external Parquet tables in Spark's catalog."""
 
+import atexit
 import json
 import re
 from collections.abc import Iterable
@@ -41,7 +42,15 @@ class Lake:
     def scratch(cls, spark: SparkSession) -> "Lake":
         """An empty lake in the shared folder that lasts as long as the application."""
         root = scratch_folder(spark, "scratch")
-        return cls(spark, root, prefix=f"{root.name}_")
+        lake = cls(spark, root, prefix=f"{root.name}_")
+
+        def leave_catalog() -> None:
+            if spark.sparkContext._jsc is not None:
+                for layer in LAYERS:
+                    spark.sql(f"DROP DATABASE IF EXISTS {lake.catalog_name(layer)} CASCADE")
+
+        atexit.register(leave_catalog)
+        return lake
 
     def catalog_name(self, name: str) -> str:
         return self.prefix + name

@@ -14,6 +14,8 @@ from cardsift.sources.datasets import TABLES
 def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view for each table of a dataset."""
     connection = duckdb.connect()
+    # No statement may depend on the machine's time zone; one far from UTC would show it.
+    connection.sql("SET TimeZone = 'Pacific/Auckland'")
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path

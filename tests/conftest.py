@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
