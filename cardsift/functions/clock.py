@@ -1,5 +1,6 @@
 """Time formats, recency and delays."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -26,6 +27,12 @@ def days_before(moment: datetime, days: int) -> date:
     return in_utc(moment).date() - timedelta(days=days)
 
 
+def among_dates(day: str, dates: Iterable[date]) -> Column:
+    """Whether the SQL expression `day` is one of the dates."""
+    listed = ", ".join(f"DATE'{each}'" for each in dates)
+    return F.expr(f"{day} IN ({listed})" if listed else "false")
+
+
 def processed_within(span: timedelta, now: datetime) -> Column:
     """Whether a row was processed at most `span` ago. Rows after `now` count: clocks drift."""
     return F.col("processed_at") >= instant(now - span)

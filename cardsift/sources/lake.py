@@ -3,13 +3,15 @@
 import atexit
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift import schemas
+from cardsift.functions.clock import among_dates
 from cardsift.session import prepare, setting, timestamp_statistics
 from cardsift.sources.files import Location
 from cardsift.sources.scratch import scratch_folder
@@ -109,8 +111,7 @@ class Table:
 
     def on_days(self, days: Iterable[date]) -> Column:
         """A filter for `read` that touches only the partitions of these dates."""
-        listed = ", ".join(f"DATE'{day}'" for day in days)
-        return F.expr(f"{self.spec.day.name} IN ({listed})" if listed else "false")
+        return among_dates(self.spec.day.name, days)
 
     def during(self, start: Column, end: Column | None = None) -> Column:
         """A filter for `read` on an inclusive time range, which touches only its dates."""
@@ -144,6 +145,27 @@ class Table:
             raise ValueError(f"a load id has only letters, digits, '_', '.' and '-': {load_id!r}")
         self._overwrite(rows.withColumn(LOAD_ID, F.lit(load_id)), "dynamic")
 
+    def stage_files(self, rows: DataFrame, folder: Location) -> None:
+        """Write rows to a new folder in the table's layout, for `adopt_files`."""
+        with self._arranged(rows) as arranged:
+            arranged.write.partitionBy(self.spec.day.name).parquet(str(folder))
+
+    def adopt_files(self, folder: Location) -> list[date]:
+        """Move staged files into the table and return their dates.
+
+        Unlike an insert, this can be resumed after a stop without doubling rows.
+        """
+        prefix = f"{self.spec.day.name}="
+        days = [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+        for day in days:
+            staged, target = folder / (prefix + day), (self.folder / (prefix + day)).make_folder()
+            for name in staged.names():
+                (staged / name).move_to(target / name)
+        if days:
+            clauses = " ".join(f"PARTITION ({prefix}'{day}')" for day in days)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+        return [date.fromisoformat(day) for day in days]
+
     def empty_day(self, day: date) -> None:
         """Replace one date by no rows."""
         nulls = ", ".join("NULL" for _ in self.spec.schema)
@@ -179,6 +201,12 @@ class Table:
         return f"INSERT OVERWRITE TABLE {self.name} WITH ('partitionOverwriteMode' = '{mode}')"
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        with self._arranged(rows) as arranged:
+            rows.sparkSession.sql(f"{self._insert(mode)} SELECT * FROM {{rows}}", rows=arranged)
+
+    @contextmanager
+    def _arranged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows in the table's columns and layout, under the settings to write them with."""
         spec, session = self.spec, rows.sparkSession
         if spec.day:
             # Rebalancing gives a small date one file and splits a large date over many tasks.
@@ -187,8 +215,7 @@ class Table:
                 .hint("rebalance", spec.day.name)
                 .sortWithinPartitions(*spec.partitions.names, *spec.cluster_by)
             )
-        columns = ", ".join(spec.schema.names + spec.partitions.names)
         # Few bytes can still mean many dates, and opening their files is worth doing in parallel.
         all_cores = setting(session, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
         with all_cores, timestamp_statistics(session):
-            session.sql(f"{self._insert(mode)} SELECT {columns} FROM {{rows}}", rows=rows)
+            yield rows.selectExpr(*spec.schema.names, *spec.partitions.names)

@@ -1,4 +1,4 @@
-"""Merging keyed rows into a date-partitioned table, rewriting only the dates that change."""
+"""Merging keyed rows into a date-partitioned table, touching only the dates that change."""
 
 import json
 from collections.abc import Sequence
@@ -8,12 +8,17 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.clock import among_dates
 from cardsift.operators.keys import MAX_BROADCAST_KEYS
 from cardsift.sources.files import Location, write_parquet
 from cardsift.sources.lake import Table
 from cardsift.sources.scratch import materialize, work_folder
 
 _STAGES = ".merges"
+# A stage holds the new content of the rewritten dates, the files for all others, and, once both
+# are complete, a note that lists the rewritten dates.
+_REWRITTEN = "rewritten"
+_ADDED = "added"
 _PENDING = "pending.json"
 
 
@@ -24,51 +29,47 @@ def upsert(
     rank: Sequence[str],
     keep: Literal["least", "greatest"],
 ) -> list[date]:
-    """Merge rows with unique keys into a table, and return the dates that were rewritten.
+    """Merge rows with unique keys into a table, and return the dates that changed.
 
     A new key is inserted; null matches null. For a stored key, the row that is least (or greatest)
     by the `rank` columns stays, even if that moves it to another date. A tie keeps the stored row,
-    so merging the same rows again writes nothing. One job at a time may merge into a table.
+    so merging the same rows again changes nothing. One job at a time may merge into a table.
 
-    The new content of stored dates is staged in full before any of them is replaced. If a merge
-    stops halfway, the next one finishes it from that stage first.
+    Only a date that loses a row is rewritten; others just receive new files. Everything is staged
+    before the table is touched. If a merge stops halfway, the next one finishes it first.
     """
     finish_pending(table)
-    day = F.to_date(table.spec.day.of)
-    same_key = F.col(key).eqNullSafe(F.col("old_key"))
-    new_rank, old_rank = F.struct(*rank), F.col("old_rank")
-    wins = new_rank < old_rank if keep == "least" else new_rank > old_rank
-
-    with work_folder(table.spark) as folder:
-        incoming = materialize(incoming, folder)
-        if not table.days():
-            table.replace_days(incoming)
-            return table.days()
-
-        rivals = _possible_rivals(table, incoming, key).select(key, new_rank, day)
-        paired = incoming.join(rivals.toDF("old_key", "old_rank", "old_day"), same_key, "left")
-        changes = materialize(paired.where(old_rank.isNull() | wins), folder)
-        gaining, losing = changes.agg(F.collect_set(day), F.collect_set("old_day")).first()
-        changed_days = sorted({*gaining, *losing})
-        if changed_days:
-            replaced = changes.where("old_day IS NOT NULL").select("old_key")
-            staying = table.read(table.on_days(changed_days)).join(replaced, same_key, "left_anti")
-            content = staying.unionByName(changes.select(*staying.columns))
-            with (table.folder / _STAGES).new_work_folder("merge") as stage:
-                write_parquet(content, f"{stage}/rows")
-                (stage / _PENDING).create(json.dumps([str(d) for d in set(losing) - set(gaining)]))
-                _publish(table, stage)
-        return changed_days
+    with (table.folder / _STAGES).new_work_folder("merge") as stage:
+        with work_folder(table.spark) as folder:
+            added, rewritten = incoming, set()
+            if table.days():
+                winners = _winners(table, materialize(incoming, folder), key, rank, keep)
+                added, rewritten = _stage_rewrites(table, materialize(winners, folder), key, stage)
+            table.stage_files(added, stage / _ADDED)
+        (stage / _PENDING).create(json.dumps([str(day) for day in rewritten]))
+        return _publish(table, stage)
 
 
 def finish_pending(table: Table) -> None:
-    """Complete a merge that was staged but stopped before all its dates were replaced."""
+    """Complete a merge that was staged but stopped before all of it reached the table."""
     stages = table.folder / _STAGES
     for name in stages.names():
         if (stages / f"{name}/{_PENDING}").exists():
             _publish(table, stages / name)
 
 
+def _winners(
+    table: Table, incoming: DataFrame, key: str, rank: Sequence[str], keep: str
+) -> DataFrame:
+    """The incoming rows that enter the table, with the `old_day` of the row each replaces."""
+    new_rank, old_rank = F.struct(*rank), F.col("old_rank")
+    wins = new_rank < old_rank if keep == "least" else new_rank > old_rank
+    rivals = _possible_rivals(table, incoming, key).select(key, new_rank, F.expr(_day(table)))
+    rivals = rivals.toDF("old_key", "old_rank", "old_day")
+    paired = incoming.join(rivals, F.col(key).eqNullSafe(F.col("old_key")), "left")
+    return paired.where(old_rank.isNull() | wins).drop("old_key", "old_rank")
+
+
 def _possible_rivals(table: Table, incoming: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key has the hash of an incoming one.
 
@@ -81,19 +82,42 @@ def _possible_rivals(table: Table, incoming: DataFrame, key: str) -> DataFrame:
     def matching(stored: DataFrame) -> DataFrame:
         return stored.join(hashes, F.xxhash64(key) == F.col("key_hash"), "left_semi")
 
-    return matching(table.read(table.on_days(_days_of(matching(table.read()), table))))
+    days = _distinct_dates(matching(table.read()), _day(table))
+    return matching(table.read(table.on_days(days)))
+
+
+def _stage_rewrites(
+    table: Table, winners: DataFrame, key: str, stage: Location
+) -> tuple[DataFrame, set[date]]:
+    """Stage the dates that lose a row. Return the winners left over, and the staged dates."""
+    days = _distinct_dates(winners, "old_day")
+    on_those_days = among_dates(_day(table), days)
+    if days:
+        replaced = winners.where("old_day IS NOT NULL").select(F.col(key).alias("old_key"))
+        stored = table.read(table.on_days(days))
+        staying = stored.join(replaced, F.col(key).eqNullSafe(F.col("old_key")), "left_anti")
+        arriving = winners.where(on_those_days).select(*staying.columns)
+        write_parquet(staying.unionByName(arriving), stage / _REWRITTEN)
+    return winners.where(~on_those_days), days
+
+
+def _publish(table: Table, stage: Location) -> list[date]:
+    """Apply a complete stage to the table. Every step can be repeated."""
+    rewritten = {date.fromisoformat(day) for day in json.loads((stage / _PENDING).read_text())}
+    if rewritten:
+        content = table.spark.read.schema(table.spec.schema).parquet(f"{stage}/{_REWRITTEN}")
+        table.replace_days(content)
+        for day in rewritten - _distinct_dates(content, _day(table)):
+            table.empty_day(day)
+    extended = table.adopt_files(stage / _ADDED)
+    (stage / _PENDING).move_to(stage / "published.json")
+    return sorted({*rewritten, *extended})
 
 
-def _days_of(rows: DataFrame, table: Table) -> set[date]:
-    return set(rows.agg(F.collect_set(F.to_date(table.spec.day.of))).first()[0])
+def _day(table: Table) -> str:
+    return f"to_date({table.spec.day.of})"
 
 
-def _publish(table: Table, stage: Location) -> None:
-    """Replace the staged dates. The pending note lists those that may have lost their last row."""
-    content = table.spark.read.schema(table.spec.schema).parquet(f"{stage}/rows")
-    table.replace_days(content)
-    shrunk = {date.fromisoformat(day) for day in json.loads((stage / _PENDING).read_text())}
-    if shrunk:
-        for day in shrunk - _days_of(content, table):
-            table.empty_day(day)
-    (stage / _PENDING).move_to(stage / "published.json")
+def _distinct_dates(rows: DataFrame, day: str) -> set[date]:
+    """The values of a date expression, whose number the calendar bounds."""
+    return set(rows.selectExpr(f"collect_set({day})").first()[0])

@@ -13,6 +13,7 @@ from cardsift.plans import batch, upkeep
 from cardsift.session import setting
 from cardsift.sources import tables, upsert
 from cardsift.sources.csv_files import Landing
+from cardsift.sources.files import Location
 from cardsift.sources.lake import Table
 from cardsift.sources.scratch import shared_folder, work_folder
 from tests.builders import LOADED, NOW, csv_line, frame, transaction, write_csv
@@ -140,8 +141,12 @@ def test_a_merge_rewrites_only_the_days_that_change(spark, lake, monkeypatch, br
     assert merge(silver, INCOMING) == [date(2020, 3, day) for day in (1, 3, 4, 5)]
     assert [path.parent.name[-10:] for path in before & data_files(silver)] == ["2020-03-02"]
     assert merge(silver, INCOMING) == []
+
+    before, inserted = data_files(silver), on_day("inserted", 2)
+    assert merge(silver, [inserted]) == [date(2020, 3, 2)]
+    assert before < data_files(silver)
     for table in (silver, in_new_catalog(lake).table(tables.SILVER)):
-        assert_same_result(table.read(), frame(spark, schemas.SILVER, MERGED))
+        assert_same_result(table.read(), frame(spark, schemas.SILVER, [*MERGED, inserted]))
 
 
 def test_a_merge_that_stops_halfway_is_finished_by_the_next(spark, lake, monkeypatch):
@@ -163,6 +168,25 @@ def test_a_merge_that_stops_halfway_is_finished_by_the_next(spark, lake, monkeyp
     assert_same_result(silver.read(), frame(spark, schemas.SILVER, [*MERGED, latest]))
 
 
+def test_inserts_that_stop_halfway_are_neither_lost_nor_doubled(spark, lake, monkeypatch):
+    silver = lake.table(tables.SILVER)
+    silver.replace(frame(spark, schemas.SILVER, STORED))
+    move = Location.move_to
+
+    def stop_at_the_last_day(source, target):
+        if "2020-03-05" in str(target):
+            raise InterruptedError
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", stop_at_the_last_day)
+        merge(silver, INCOMING)
+
+    assert merge(silver, INCOMING) == []
+    for table in (silver, in_new_catalog(lake).table(tables.SILVER)):
+        assert_same_result(table.read(), frame(spark, schemas.SILVER, MERGED))
+
+
 def test_labels_do_not_depend_on_the_order_of_loads(spark, lake):
     day = timedelta(days=1)
     loads = [
