@@ -19,8 +19,9 @@ log = logging.getLogger(__name__)
 
 def holdout_records(landing: Landing) -> DataFrame:
     """The sound records of the holdout files, with a `record_no` by file and row id."""
-    sound = materialize(landing.records(HOLDOUT).where("reason IS NULL"))
-    order = ["source_file", to_integer("row_id"), *schemas.SOURCE_COLUMNS]
+    sound = landing.records(HOLDOUT).where("reason IS NULL")
+    sound = materialize(sound.withColumn("copy_no", F.monotonically_increasing_id()))
+    order = ["source_file", to_integer("row_id"), *schemas.SOURCE_COLUMNS, "copy_no"]
     return with_position(sound, order, "record_no").select(*schemas.HOLDOUT.names)
 
 

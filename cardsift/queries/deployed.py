@@ -19,7 +19,10 @@ def served_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_label_merge(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
-    """The label table after all dispute outcomes have been merged into it, load by load."""
+    """The label table after all dispute outcomes have been merged into it, load by load.
+
+    Outcomes come days after a purchase and can overturn earlier ones.
+    """
     lake = Lake.scratch(spark)
     for load in consecutive_loads(read_table(spark, data_dir, "late_labels"), "labelled_at", loads):
         upkeep.merge_labels(lake, load)
@@ -51,7 +54,10 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact ROC curve of each deployed model."""
+    """The exact ROC curve of each deployed model.
+
+    It shows what each threshold would catch and how many honest purchases it would stop.
+    """
     return metrics.roc_curve(labelled_decisions(spark, data_dir))
 
 
@@ -63,7 +69,10 @@ def decision_bands(
 
 
 def daily_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deployed models day by day, with the share of decisions that have a label yet."""
+    """The deployed models day by day, with the number of decisions that have a label yet.
+
+    A transaction without a label is never taken for honest, so recent days are not misjudged.
+    """
     return feedback.daily_metrics(_decisions(spark, data_dir))
 
 
@@ -74,7 +83,10 @@ def live_fraud_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that serving logged against those the models define; the verdict is logged."""
+    """The features that serving logged against those the models define; the verdict is logged.
+
+    A mismatch means that a model is served other features than it was trained on.
+    """
     live = read_table(spark, data_dir, "stream_transactions")
     computed = encoding.feature_table(unified.first_arrivals(live, schemas.SCORING_INPUT.names))
     logged = read_table(spark, data_dir, "feature_log")

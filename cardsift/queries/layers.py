@@ -18,7 +18,11 @@ from cardsift.sources.scratch import materialize, scratch_folder
 
 
 def provision_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provision a lake, fill it, provision it again, and count the rows of each object."""
+    """Provision a lake, fill it, provision it again, and count the rows of each object.
+
+    Setup runs with every deployment, so it must leave stored rows alone, and the view must show
+    rows that were appended after it was defined.
+    """
     lake = Lake.scratch(spark)
     upkeep.provision(lake)
     batch.write_silver(lake, inputs.bronze(spark, data_dir))
@@ -40,7 +44,11 @@ def provision_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_bronze(
     spark: SparkSession, data_dir: str, loaded_at: datetime = inputs.LOADED_AT
 ) -> DataFrame:
-    """Load the history CSV files into bronze as text with lineage; the holdout stays sealed."""
+    """Load the history CSV files into bronze as text with lineage; the holdout stays sealed.
+
+    Nothing is trimmed or converted, so later layers can be rebuilt under new rules without the
+    files.
+    """
     records = materialize(inputs.landed_files(spark, data_dir).records())
     return batch.write_bronze(Lake.scratch(spark), records, loaded_at).read()
 
@@ -58,14 +66,22 @@ def canonical_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the silver table, log the verdicts of its gates, and read it back."""
+    """Write the silver table, log the verdicts of its gates, and read it back.
+
+    Silver is what everything else builds on: typed, valid, one row per transaction, and free of the
+    holder's name, address and job.
+    """
     silver = batch.write_silver(Lake.scratch(spark), inputs.bronze(spark, data_dir))
     batch.check_silver(silver, batch.Inspection())
     return silver.read()
 
 
 def gold_ml_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the model input table, log whether it has enough rows, and read it back."""
+    """Write the model input table, log whether it has enough rows, and read it back.
+
+    It holds no derived features. Those are stored in the models, so training and scoring cannot
+    drift apart.
+    """
     silver = inputs.silver(spark, data_dir)
     table = batch.write_ml_input(Lake.scratch(spark), silver)
     batch.check_ml_input(table, batch.Inspection())
@@ -73,14 +89,21 @@ def gold_ml_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_fraud_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write fraud counts, rates and amounts by category, hour and state, and read them back."""
+    """Write fraud counts, rates and amounts by category, hour and state, and read them back.
+
+    They show where and when fraud concentrates. The date is left out to keep groups large enough
+    for a rate to mean something.
+    """
     return batch.write_fraud_analytics(Lake.scratch(spark), inputs.silver(spark, data_dir)).read()
 
 
 def batch_refresh(
     spark: SparkSession, data_dir: str, loaded_at: datetime = inputs.LOADED_AT
 ) -> DataFrame:
-    """Run the batch path up to silver, start it again to finish, and report each layer's volume."""
+    """Run the batch path up to silver, start it again to finish, and report each layer's volume.
+
+    From silver on, all layers must agree in transactions and frauds, stop or no stop.
+    """
     landing, lake = inputs.landed_files(spark, data_dir), Lake.scratch(spark)
     batch.refresh(landing, lake, loaded_at, up_to="silver")
     batch.refresh(landing, lake, loaded_at)
@@ -90,7 +113,10 @@ def batch_refresh(
 def silver_incremental_merge(
     spark: SparkSession, data_dir: str, loaded_at: datetime = inputs.LOADED_AT
 ) -> DataFrame:
-    """The silver table after newly landed CSV files have been merged into it."""
+    """The silver table after newly landed CSV files have been merged into it.
+
+    A small delivery should not cost a rebuild of the whole history.
+    """
     lake = Lake.scratch(spark)
     silver = batch.write_silver(lake, inputs.bronze(spark, data_dir))
     upkeep.merge_landed_files(inputs.landed_files(spark, data_dir), lake, loaded_at)
@@ -120,7 +146,10 @@ def select_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all model inputs as JSON that scoring accepts, and read them back typed."""
+    """Export all model inputs as JSON that scoring accepts, and read them back typed.
+
+    The round trip proves that the text format loses nothing.
+    """
     path = f"{scratch_folder(spark, 'export')}/model_inputs"
     write_scoring_json(layers.scoring_input(inputs.silver(spark, data_dir)), path)
     return read_scoring_json(spark, path)

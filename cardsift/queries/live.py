@@ -27,7 +27,10 @@ def _once(lake: Lake) -> Run:
 
 
 def event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of every message, and the required ones that it lacks."""
+    """The fields of every message, and the required ones that it lacks.
+
+    Only valid UTF-8 that holds exactly one JSON object counts as an event.
+    """
     return events.parse_events(read_table(spark, data_dir, _MESSAGES), _DELIVERY)
 
 
@@ -45,26 +48,39 @@ def _ingested(messages: DataFrame, **constraints: Column) -> ingest.Routing:
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream table after the whole feed has been ingested."""
+    """The stream table after the whole feed has been ingested.
+
+    Repeats and late events are all stored, for audit; the unified view hides the repeats.
+    """
     return _ingested(stream_table(spark, data_dir, _MESSAGES)).accepted.read()
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error table after the whole feed has been ingested."""
+    """The error table after the whole feed has been ingested.
+
+    A bad message neither stops the stream nor disappears: it is kept with its reason and payload.
+    """
     return _ingested(stream_table(spark, data_dir, _MESSAGES)).errors.read()
 
 
 def stream_sink_rejects(
     spark: SparkSession, data_dir: str, days_back: int = 3650, days_ahead: int = 366
 ) -> DataFrame:
-    """The clean events that a stream table with a limited range of dates turns away."""
+    """The clean events that a stream table with a limited range of dates turns away.
+
+    They join the cleaning failures in the error table instead of failing the stream.
+    """
     constraints = events.purchase_date_within(days_back, days_ahead)
     errors = _ingested(stream_table(spark, data_dir, _MESSAGES), **constraints).errors.read()
     return errors.where("startswith(error_reason, 'sink_rejected:')")
 
 
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and messages per day in both tables, after an ingest was interrupted and resumed."""
+    """Rows and messages per day in both tables, after an ingest was interrupted and resumed.
+
+    The stop falls between writing a batch and recording it, where a careless sink would store that
+    batch twice.
+    """
     lake = Lake.scratch(spark)
     live, errors = lake.table(tables.LIVE), lake.table(tables.ERRORS)
     live.append(read_table(spark, data_dir, "stream_transactions"), "initial")
@@ -89,7 +105,10 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages left when re-sends within ten minutes are dropped from the feed."""
+    """The messages left when re-sends within ten minutes are dropped from the feed.
+
+    Delivery is at least once. Dropping quick re-sends first spares cleaning and storing them.
+    """
     lake = Lake.scratch(spark)
     kept, feed = lake.table(tables.FIRST_SENDS), Feed(spark, lake.root / "feed")
     for delivery in consecutive_loads(read_table(spark, data_dir, _MESSAGES), "publish_time", 2):
@@ -101,7 +120,11 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_first_arrival_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The duplicate-free table of live transactions after the feed has been merged into it."""
+    """The duplicate-free table of live transactions after the feed has been merged into it.
+
+    Readers of this table need not remove repeats themselves, as the unified view does on every
+    read.
+    """
     lake = Lake.scratch(spark)
     table = lake.table(tables.FIRST_ARRIVALS)
     table.replace(unified.first_arrivals(read_table(spark, data_dir, "stream_transactions")))
@@ -150,14 +173,20 @@ def order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_slices(spark: SparkSession, data_dir: str, slice_size: int = 200) -> DataFrame:
-    """The holdout cut into consecutive backfill slices."""
+    """The holdout cut into consecutive backfill slices.
+
+    Each tells its time range and the position at which the next one starts.
+    """
     return replay.slice_plan(read_table(spark, data_dir, "holdout_transactions"), slice_size)
 
 
 def holdout_replay(
     spark: SparkSession, data_dir: str, sent_at: datetime = inputs.SENT_AT
 ) -> DataFrame:
-    """The feed after a replay of the holdout that stops halfway and is resumed."""
+    """The feed after a replay of the holdout that stops halfway and is resumed.
+
+    Messages carry no label, because nobody knows at the time of a purchase whether it is a fraud.
+    """
     records = read_table(spark, data_dir, "holdout_transactions")
     feed = backfill.replay_feed(spark, scratch_folder(spark, "feed"))
     backfill.send(records, feed, sent_at, limit=records.count() // 2)
@@ -178,6 +207,10 @@ def replay_reconciliation(
 def fault_drill(
     spark: SparkSession, data_dir: str, sent_at: datetime = inputs.SENT_AT
 ) -> DataFrame:
-    """Replay the holdout with corrupted copies, and see each rejected for the expected reason."""
+    """Replay the holdout with corrupted copies, and see each rejected for the expected reason.
+
+    The copies have ids of their own, so the error path is tested without spoiling real
+    transactions.
+    """
     records = read_table(spark, data_dir, "holdout_transactions")
     return backfill.run_fault_drill(records, scratch_folder(spark, "feed"), sent_at)

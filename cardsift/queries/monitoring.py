@@ -35,7 +35,10 @@ def _unified_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History and live transactions as one table, also offered to SQL as `SESSION_VIEW`."""
+    """History and live transactions as one table, also offered to SQL as `SESSION_VIEW`.
+
+    Each live transaction appears once, as it first arrived, and has no label yet.
+    """
     inputs.both_origins(spark, data_dir).createOrReplaceTempView(SESSION_VIEW)
     return spark.table(SESSION_VIEW)
 
@@ -48,7 +51,10 @@ def origin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def seam_slice(
     spark: SparkSession, data_dir: str, start: datetime = SEAM_START, end: datetime = SEAM_END
 ) -> DataFrame:
-    """The transactions of both origins within a time range."""
+    """The transactions of both origins within a time range.
+
+    By default these are the minutes in which the live feed takes over from the history.
+    """
     bronze, live = inputs.bronze(spark, data_dir), _live(spark, data_dir)
     bought_at = to_timestamp("trans_date_trans_time")
     history = silver_rows(unified.copies_touching(bronze, "trans_num", bought_at, start, end))
@@ -68,7 +74,10 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latency(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Mean and 95th percentile of the delay over the last ten minutes."""
+    """Mean and 95th percentile of the delay over the last ten minutes.
+
+    The delay runs from publishing to processing, and grows when the stream falls behind.
+    """
     return monitoring.latency(_live(spark, data_dir), now)
 
 

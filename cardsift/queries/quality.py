@@ -15,17 +15,26 @@ from cardsift.sources.lake import Lake
 
 
 def silver_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bronze rows each validity rule costs."""
+    """How many bronze rows each validity rule costs.
+
+    Silver drops invalid rows without a trace; this is their account.
+    """
     return audits.rule_failures(inputs.bronze(spark, data_dir))
 
 
 def cleaning_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five raw rows beside their cleaned values."""
+    """The first five raw rows beside their cleaned values.
+
+    A quick look at the formats before paying for a full run.
+    """
     return audits.cleaning_preview(inputs.bronze(spark, data_dir))
 
 
 def lineage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which files fed bronze, with how many rows and when."""
+    """Which files fed bronze, with how many rows and when.
+
+    A holdout file in this list would mean that models are tested on data they were trained on.
+    """
     return audits.lineage_summary(inputs.bronze(spark, data_dir))
 
 
@@ -35,23 +44,36 @@ def label_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clock_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the two raw time columns disagree."""
+    """How far the two raw time columns disagree.
+
+    The epoch column runs years behind. Used for ages, it would make every holder younger without
+    causing any error.
+    """
     return audits.clock_skew_audit(inputs.bronze(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of each file's rows on the way to silver."""
+    """What became of each file's rows on the way to silver.
+
+    Invalid, duplicate and kept rows add up to the rows that were loaded.
+    """
     kept = inputs.silver(spark, data_dir, ["source_file"])
     return audits.load_reconciliation(inputs.bronze(spark, data_dir), kept)
 
 
 def validator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the batch, stream and scoring rules disagree about the holdout records."""
+    """Where the batch, stream and scoring rules disagree about the holdout records.
+
+    A record that one path accepts and another refuses makes live data differ from training data.
+    """
     return audits.validator_agreement(read_table(spark, data_dir, "holdout_transactions"))
 
 
 def age_formula_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the age feature with an equivalent formula and, as a control, with a wrong one."""
+    """Compare the age feature with an equivalent formula and, as a control, with a wrong one.
+
+    A feature formula may be replaced only by one that differs on no row of the history.
+    """
     years = F.expr("year(transaction_ts) - year(customer_dob)")
     early = F.expr("int(date_format(transaction_ts, 'MMdd') < date_format(customer_dob, 'MMdd'))")
     silver = inputs.silver(spark, data_dir, ["transaction_ts", "customer_dob"])
@@ -60,7 +82,10 @@ def age_formula_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source file's records against the count that its sender declared."""
+    """Each source file's records against the count that its sender declared.
+
+    A file that was cut short in transit still parses; only its count gives it away.
+    """
     records = read_table(spark, data_dir, "csv_records")
     return gates.row_count_gate(records.where("record_no != 0"), records.where("record_no = 0"))
 
@@ -78,7 +103,10 @@ def silver_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_gate(
     spark: SparkSession, data_dir: str, expect: gates.Expectations = gates.Expectations()
 ) -> DataFrame:
-    """The four checks that decide whether silver may feed gold."""
+    """The four checks that decide whether silver may feed gold.
+
+    The least number of rows is there because an empty table would pass the checks for flaws.
+    """
     columns = ["transaction_id", "transaction_ts", "merchant_name"]
     return gates.silver_gate(inputs.silver(spark, data_dir, columns), expect)
 

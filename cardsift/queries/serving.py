@@ -21,12 +21,18 @@ from cardsift.streaming.scoring import start_event_scoring, start_replies
 
 
 def request_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring requests as typed model inputs, with every time in UTC."""
+    """Scoring requests as typed model inputs, with every time in UTC.
+
+    The hour is a feature, so every spelling of an instant must give the same timestamp.
+    """
     return requests.normalize_requests(read_table(spark, data_dir, "score_requests"))
 
 
 def request_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every scoring request, with all its bad fields."""
+    """The verdict on every scoring request, with all its bad fields.
+
+    A caller can then mend a request in one go.
+    """
     judged = requests.validate_requests(read_table(spark, data_dir, "score_requests"))
     return judged.selectExpr("request_id", "violations IS NULL AS accepted", "violations")
 
@@ -89,7 +95,10 @@ def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def golden_sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The golden sample of the boosted model, as its JSON files hold it."""
+    """The golden sample of the boosted model, as its JSON files hold it.
+
+    It records inputs, features and scores, against which any later export can be checked.
+    """
     history = inputs.stored_silver(spark, data_dir)
     model = training.train_boosted(training.training_set(history))
     path = f"{scratch_folder(spark, 'release')}/golden_sample"
@@ -98,7 +107,11 @@ def golden_sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_parity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The release checks of an exported model against its golden sample; the verdict is logged."""
+    """The release checks of an exported model against its golden sample; the verdict is logged.
+
+    An export that computes a feature differently still returns plausible scores, so only a
+    comparison finds it.
+    """
     history = inputs.stored_silver(spark, data_dir)
     model = training.train_boosted(training.training_set(history))
     folder = scratch_folder(spark, "release")

@@ -17,12 +17,18 @@ _SPLIT_KEY = ["transaction_id", "transaction_ts"]
 
 
 def feature_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine model features of every silver row."""
+    """The nine model features of every silver row.
+
+    They come from the very definitions that the models store.
+    """
     return encoding.feature_table(inputs.silver(spark, data_dir))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silver row marked for training or, in the latest fifth, for evaluation."""
+    """Every silver row marked for training or, in the latest fifth, for evaluation.
+
+    A random split would let a model learn from the future of the rows it is measured on.
+    """
     return splits.temporal_split(inputs.stored_silver(spark, data_dir, [*_SPLIT_KEY, LABEL]))
 
 
@@ -32,7 +38,10 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the category vocabulary of the training rows, and encode all rows with it."""
+    """Store the category vocabulary of the training rows, and encode all rows with it.
+
+    A category that training never saw counts as missing, as it would at scoring time.
+    """
     rows = splits.temporal_split(inputs.stored_silver(spark, data_dir, [*_SPLIT_KEY, "category"]))
     vocabulary = Lake.scratch(spark).table(tables.VOCABULARY)
     vocabulary.replace(encoding.category_vocabulary(rows.where("split = 'train'")))
@@ -52,7 +61,10 @@ def validation_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of 25 frauds and 25 honest purchases from the validation window."""
+    """A repeatable sample of 25 frauds and 25 honest purchases from the validation window.
+
+    Frauds are so rare that a plain sample of this size would often hold none.
+    """
     return splits.balanced_sample(splits.validation_window(inputs.stored_silver(spark, data_dir)))
 
 
@@ -66,19 +78,28 @@ def _store_and_score(spark: SparkSession, model: FraudModel, held_out: DataFrame
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store the logistic baseline, and score the held-out fifth."""
+    """Train and store the logistic baseline, and score the held-out fifth.
+
+    It is easy to read, and the mark that the boosted model has to beat.
+    """
     data = _training_set(spark, data_dir)
     return _store_and_score(spark, training.train_logistic(data), data.held_out)
 
 
 def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store the boosted model, and score the held-out fifth."""
+    """Train and store the boosted model, and score the held-out fifth.
+
+    This is the model that serves all scoring.
+    """
     data = _training_set(spark, data_dir)
     return _store_and_score(spark, training.train_boosted(data), data.held_out)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both models, trained on the same rows and measured on the same held-out ones."""
+    """Both models, trained on the same rows and measured on the same held-out ones.
+
+    Read recall and precision first: calling everything honest already gives a high accuracy.
+    """
     data = _training_set(spark, data_dir)
     models = [training.train_logistic(data), training.train_boosted(data)]
     return scoring.compare_models(models, data.held_out)
@@ -107,7 +128,10 @@ def predict_top_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the boosted model's scores for the sealed later period, and read them back."""
+    """Store the boosted model's scores for the sealed later period, and read them back.
+
+    That period plays no part in training, vocabularies or early stopping.
+    """
     model = training.train_boosted(_training_set(spark, data_dir))
     table = Lake.scratch(spark).table(tables.HOLDOUT_SCORES)
     table.replace(scoring.score_holdout(model, read_table(spark, data_dir, "holdout_transactions")))

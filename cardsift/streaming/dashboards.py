@@ -16,7 +16,7 @@ from cardsift.streaming.ingest import cleaned_and_counted
 from cardsift.streaming.runner import Run, start
 
 # Tasks aggregate before the shuffle, so little reaches the state at any volume.
-STATE_PARTITIONS = 2
+STATE_PARTITIONS = 8
 
 
 def start_counters(messages: DataFrame, totals: Table, run: Run) -> StreamingQuery:

@@ -16,11 +16,16 @@ class PlannedStop(Exception):
     """Ends a stream between writing a batch and recording it as done."""
 
 
-def run_until_first_write(start_job: Callable[[Run], StreamingQuery], checkpoint: str) -> None:
+def run_until_first_write(
+    start_job: Callable[[Run], StreamingQuery],
+    checkpoint: str,
+    just_before: Callable[[], None] = lambda: None,
+) -> None:
     """Stop a stream at the worst moment: its first batch is stored, but Spark will repeat it."""
     written = []
 
     def stop(load_id: str) -> None:
+        just_before()
         written.append(load_id)
         raise PlannedStop(load_id)
 
@@ -36,12 +41,15 @@ def run_with_restart(
 ) -> None:
     """Feed all `recorded` rows to a job in the order received, with a stop in the middle.
 
-    The later half arrives while the job is down, and is still unread when it starts again.
+    At the stop, one third is written but not recorded, and one has arrived but is still unread. The
+    last third arrives while the job is down.
     """
     feed = Feed(recorded.sparkSession, folder / "feed", recorded.schema)
     checkpoint = f"{folder}/progress"
-    earlier, later = consecutive_loads(recorded, "received_at", 2)
-    feed.deliver(earlier)
-    run_until_first_write(lambda run: start_job(feed.stream(), run), checkpoint)
-    feed.deliver(later)
+    written, unread, during_stop = consecutive_loads(recorded, "received_at", 3)
+    feed.deliver(written)
+    run_until_first_write(
+        lambda run: start_job(feed.stream(), run), checkpoint, lambda: feed.deliver(unread)
+    )
+    feed.deliver(during_stop)
     start_job(feed.stream(), Run(checkpoint)).awaitTermination()
