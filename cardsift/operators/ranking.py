@@ -23,6 +23,7 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
             {"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         )
     )
+    # One row per shuffle partition, however many rows there are.
     ranges = sorted(ranged.groupBy("range_no").agg(F.min("serial"), F.count("*")).collect())
     shifts = [0] * (ranges[-1].range_no + 1 if ranges else 1)
     rows_before = 0

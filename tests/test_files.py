@@ -54,6 +54,15 @@ def test_plain_files(spark, tmp_path):
     assert_lines_were_read(Landing(spark, root), "raw/train/2020/a b+%41.csv")
 
 
+def test_what_an_open_quote_swallows_in_a_plain_file_is_reported(spark, tmp_path):
+    swallowed = [csv_line("a", street='"open'), csv_line("b"), csv_line("c", street='"x y"')]
+    write_csv(tmp_path / "raw/train/a.csv", [csv_line("before"), *swallowed, csv_line("after")])
+    read = Landing(spark, tmp_path).records()
+    assert bag(read.where("reason IS NULL").select("trans_num")) == [("after",), ("before",)]
+    rejected = read.where("reason IS NOT NULL").select("reason", "record_text")
+    assert tuples(rejected) == [("bad_quoting", "\n".join(swallowed))]
+
+
 def test_unpacked_files_are_read_in_pieces(spark, tmp_path):
     name = "raw/train/../_odd: name=%41+é.csv"
     halves = csv_line("two-records", street='"never\nclosed|never opened"').split("|")
