@@ -9,6 +9,9 @@ from cardsift.llm.lookups import broadcast_if_small
 from cardsift.session import prepare
 from cardsift.sources.scratch import materialize
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """`documents` (doc_id, text, lang, source, n_chars), `labels` or `benchmark`."""
@@ -21,20 +24,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def held_out(folds: int) -> Column:
-    """Whether a document is in the one of `folds` folds that is not learned from; a null id is not."""
+    """Whether a document is in the one fold of `folds` that is kept back; a null id is not."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(1)
 
 
-def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `docs` whose id is in `chosen`. Texts are shuffled only if that is large."""
-    return _by_id(docs, chosen, "left_semi")
+def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in the one column of `ids`. Texts are shuffled only if that is large."""
+    return _listed(docs, ids, F.col("doc_id"), "left_semi")
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs` that `among` would not return."""
-    return _by_id(docs, rejected, "left_anti")
+def without(docs: DataFrame, rejected: DataFrame, key: Column | None = None) -> DataFrame:
+    """The rows whose `key`, by default the id, is not in the one column of `rejected`."""
+    return _listed(docs, rejected, F.col("doc_id") if key is None else key, "left_anti")
 
 
-def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = broadcast_if_small(materialize(listed.select("doc_id")))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+def _listed(docs: DataFrame, keys: DataFrame, key: Column, how: str) -> DataFrame:
+    listed = broadcast_if_small(materialize(keys.toDF("listed").distinct()))
+    packed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return packed.join(listed, F.col("key").eqNullSafe(F.col("listed")), how).select("row.*")

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from cardsift.llm import arrays, tasks
 
@@ -37,18 +36,23 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 64) -> DataFr
 
 
 def join_hot_keys(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Column, row_bytes: Column | int = 64
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Column,
+    row_bytes: Column | int = 64,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join with a stored table, where a few keys may dominate `rows`.
+    """Inner or left join with a stored table, where a few keys may dominate `rows`.
 
     Beyond the broadcast limit, the rows of a key are salted by `spread_by`. A table row is copied
     only for the salts that occur with its key.
     """
     if _is_small(table, row_bytes):
-        return rows.join(F.broadcast(table), key)
+        return rows.join(F.broadcast(table), key, how)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"]).drop("salt")
+    return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
 class Lookup:
@@ -86,7 +90,7 @@ def map_with_table(
         return tasks.map_texts(docs, lambda text: compute(text, Lookup(shared.value)), added, carry)
 
     schema = tasks.result_schema(docs, carry, added)
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema = tasks.arrow_schema(schema)
 
     def ask(block: pa.Table) -> pa.Table:
         wanted = [np.unique(keys_of(chunk["text"])) for chunk in tasks.chunks(block.to_batches())]

@@ -7,10 +7,17 @@ from cardsift.llm import (
     corpus,
     credentials,
     decontamination,
+    jaccard_join,
     language_model,
     line_dedup,
+    quality_classifier,
     quality_rules,
+    sentence_pieces,
+    token_files,
+    toxicity,
 )
+from cardsift.llm.shingle_sets import Similarity
+from cardsift.sources.scratch import scratch_folder
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +60,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which texts pass the plain rules and resemble those that are labelled as good."""
     docs = corpus.read(spark, data_dir, "documents")
     good = corpus.read(spark, data_dir, "labels").where(F.col("quality") == 1)
-    return quality_rules.judge(docs, target=corpus.among(docs, good))
+    return quality_rules.judge(docs, target=corpus.among(docs, good.select("doc_id")))
+
+
+def site_aware_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is good, given its neighbours; learned from two thirds of the labels.
+
+    Documents have no URL, so their source stands for the host and their language for the path.
+    """
+    docs, labels = (corpus.read(spark, data_dir, name) for name in ("documents", "labels"))
+    model = quality_classifier.train(docs, labels.where(~corpus.held_out(3)))
+    docs = docs.withColumn("held_out", corpus.held_out(3))
+    return quality_classifier.classify(
+        docs, model, F.col("source"), F.col("lang"), carry=["doc_id", "held_out"]
+    )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +89,37 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each text, where texts link if they share 85% of their four-word shingles."""
+    docs = corpus.read(spark, data_dir, "documents")
+    groups = jaccard_join.components(docs, Similarity(width=4, percent=85))
+    return groups.select("doc_id", "n_shingles", "component_id", "class_id")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the runs of lines that occurred before, and how many lines it lost."""
     docs = corpus.read(spark, data_dir, "documents")
     return line_dedup.remove_repeated_runs(docs.select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is toxic, learned from two thirds of the labels."""
+    docs, labels = (corpus.read(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.train(docs, labels.where(~corpus.held_out(3)))
+    docs = docs.withColumn("held_out", corpus.held_out(3))
+    return toxicity.score(docs, model, carry=["doc_id", "held_out"])
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all texts as compressed token ids, then read back each one's place and checksum."""
+    docs, folder = corpus.read(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
+    tokenizer = corpus.tokenizer_file(corpus.WORD_TOKENIZER)
+    token_files.write_tokens(docs, folder, tokenizer, end_id=1, by_word=True)
+    stored = token_files.read_tokens(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text as SentencePiece ids, and whether they decode to the same text."""
+    docs = corpus.read(spark, data_dir, "documents")
+    return sentence_pieces.encode(docs, corpus.tokenizer_file(corpus.PIECE_MODEL))

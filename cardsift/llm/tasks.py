@@ -40,6 +40,10 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns), names=schema.names).cast(schema)
 
 
+def arrow_schema(columns: str | StructType) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
+
+
 def result_schema(rows: DataFrame, carry: Sequence[str], added: str) -> StructType:
     return StructType([*rows.select(*carry).schema, *StructType.fromDDL(added)])
 
@@ -56,11 +60,11 @@ def map_texts(
     `added` declares the new columns. With nothing to carry, they may have any number of rows.
     """
     schema = result_schema(docs, carry, added)
-    arrow_schema = to_arrow_schema(schema)
+    target = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, chunk_bytes):
-            yield record_batch([*chunk.columns[:-1], *compute(chunk["text"])], arrow_schema)
+            yield record_batch([*chunk.columns[:-1], *compute(chunk["text"])], target)
 
     return texts_of(docs, carry).mapInArrow(run, schema)
 
