@@ -22,10 +22,14 @@ from cardsift.sources.scratch import materialize
 
 
 class Kind(NamedTuple):
-    """A kind of part. Its span is `group`, which ends the match and has `min_chars` or more."""
+    """A kind of part. Its span is `group`, which ends the match and has `min_chars` or more.
+
+    `hint` is a cheaper pattern that every text with such a part matches.
+    """
 
     name: str
     role: str
+    hint: str
     pattern: str
     group: int = 0
     min_chars: int = 1
@@ -34,26 +38,32 @@ class Kind(NamedTuple):
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"""([^\s"',;&<>]+)"""
-_RANDOM = "[A-Za-z0-9+/_-]"
-_MIXED = "".join(f"(?={_RANDOM}*?[{needed}])" for needed in ("A-Z", "a-z", "0-9"))
-_SECRET_NAMES = "password|passwd|secret|token|api_?key"
-_USER_NAMES = "user(?:_?name|_?id)?|uid|login|account|(?:client|app|key)_?id"
-_HOST_NAMES = "host(?:_?name)?|server|endpoint"
+_BASE64 = "[A-Za-z0-9+/_-]"
+_MIXED = "".join(f"(?={_BASE64}*?[{needed}])" for needed in ("A-Z", "a-z", "0-9"))
+_ASSIGN = rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
+_PASSPHRASE = rf"(?i)(?<![a-z])(?:pass(?:word|wd)?|pwd|pin){_IS}{_VALUE}"
+_RANDOM = rf"(?<!{_BASE64})(?={_BASE64}{{20}}){_MIXED}{_BASE64}+={{0,2}}"
+_USER = rf"(?i)(?<![a-z])(?:user(?:_?name|_?id)?|uid|login|account|(?:client|app|key)_?id){_IS}"
+_HOST = rf"(?i)(?<![a-z])(?:host(?:_?name)?|server|endpoint){_IS}(?!\w+://)"
+_URL_HOST = r"://(?:[^\s/@]*+@)?([A-Za-z0-9.-]*[A-Za-z0-9](?::\d+)?)"
+_SIGN = "[:=]"
+# Twenty characters without a space, found by hopping from one space to the last within reach.
+_LONG_WORD = r"(?s)\A(?>.{0,19}\x20)*+.{20}"
 
 # Spans that start at the same place are listed in this order.
 KINDS = (
-    Kind("assign", "secret", rf"(?i)({_SECRET_NAMES}){_IS}([A-Za-z0-9+/_.=-]+)", 2, 6, strong=True),
-    Kind("access", "identifier", r"AKIA[A-Z0-9]{16,}", strong=True),
-    Kind("hex", "secret", r"[0-9a-f]{24,}", strong=True),
-    Kind("passphrase", "secret", rf"(?i)(?<![a-z])(?:pass(?:word|wd)?|pwd|pin){_IS}{_VALUE}", 1),
-    Kind("random", "secret", rf"(?<!{_RANDOM})(?={_RANDOM}{{20}}){_MIXED}{_RANDOM}+={{0,2}}"),
-    Kind("url_password", "secret", r"://[^\s:/@]*+:([^\s/@]++)(?=@)", 1),
-    Kind("url_user", "identifier", r"://([^\s:/@]++)(?=(?::[^\s/@]*+)?@)", 1),
-    Kind("user", "identifier", rf"(?i)(?<![a-z])(?:{_USER_NAMES}){_IS}{_VALUE}", 1),
-    Kind("url_host", "endpoint", r"://(?:[^\s/@]*+@)?([A-Za-z0-9.-]*[A-Za-z0-9](?::\d+)?)", 1),
-    Kind("host", "endpoint", rf"(?i)(?<![a-z])(?:{_HOST_NAMES}){_IS}(?!\w+://){_VALUE}", 1),
+    Kind("assign", "secret", _SIGN, _ASSIGN, group=2, min_chars=6, strong=True),
+    Kind("access", "identifier", _LONG_WORD, "AKIA[A-Z0-9]{16,}", strong=True),
+    Kind("hex", "secret", _LONG_WORD, "[0-9a-f]{24,}", strong=True),
+    Kind("passphrase", "secret", _SIGN, _PASSPHRASE, group=1),
+    Kind("random", "secret", _LONG_WORD, _RANDOM),
+    Kind("url_password", "secret", _SIGN, r"://[^\s:/@]*+:([^\s/@]++)(?=@)", group=1),
+    Kind("url_user", "identifier", _SIGN, r"://([^\s:/@]++)(?=(?::[^\s/@]*+)?@)", group=1),
+    Kind("user", "identifier", _SIGN, _USER + _VALUE, group=1),
+    Kind("url_host", "endpoint", _SIGN, _URL_HOST, group=1),
+    Kind("host", "endpoint", _SIGN, _HOST + _VALUE, group=1),
 )
-_SCOPE_END = Kind("scope_end", "none", r"\n[\x20\t\r]*+(?:\[[^\]\n]*+\]|---)?[\x20\t\r]*+(?=\n)")
+_SCOPE_END = Kind("scope_end", "none", "", r"\n[\x20\t]*+(?:\[[^\]\n]*+\]|---)?[\x20\t\r]*+(?=\n)")
 _SPANS = "array<struct<start:long,rank:int,end:long,kind:string,role:string,linked:boolean>>"
 
 
@@ -78,8 +88,15 @@ def find_credentials(docs: DataFrame, reach: int = 200, kinds: Sequence[Kind] =
 
 def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Every candidate, with its span and the number of its scope."""
-    found = F.array(*(matches("text", kind.pattern) for kind in kinds))
-    scanned = select_once(texts, ["document", "text"], {"found": found})
+    hints = list(dict.fromkeys(kind.hint for kind in kinds))
+    hinted = F.array(*(F.col("text").rlike(hint) for hint in hints))
+    texts = select_once(texts, texts.columns, {"hinted": hinted}).where(F.array_max("hinted"))
+
+    def search(kind: Kind) -> Column:
+        is_hinted = F.col("hinted")[hints.index(kind.hint)]
+        return F.when(is_hinted, matches("text", kind.pattern)).otherwise(F.array())
+
+    scanned = select_once(texts, ["document", "text"], {"found": F.array(*map(search, kinds))})
     suspects = scanned.where(F.exists("found", lambda hits: F.size(hits) > 0))
     measured = [_measured(kind, rank, F.col("found")[rank]) for rank, kind in enumerate(kinds)]
     measured.append(_measured(_SCOPE_END, len(kinds), matches("text", _SCOPE_END.pattern)))

@@ -10,17 +10,20 @@ documents are fingerprinted only at the scales that some item needs.
 Everything runs as Spark expressions, aggregates and joins.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.expressions import ascii_lower, indexes, matches, winnow
+from cardsift.llm.expressions import between_spaces, indexes, winnow
 from cardsift.llm.lookups import broadcast_if_small, document_key, join_hot_keys
 from cardsift.llm.tasks import texts_of, whole_text
 from cardsift.operators.shaping import select_once
+from cardsift.sources.files import Location
 from cardsift.sources.scratch import materialize, work_folder
 
-# After lower-casing: ASCII letters and digits, and all characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are made of ASCII letters and digits, and of all characters beyond ASCII.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 
 def find_contamination(
@@ -45,22 +48,16 @@ def find_contamination(
         items = items.withColumn("scale", _scale(F.col("needed"), window))
         scales = sorted(row.scale for row in items.select("scale").distinct().collect()) or [window]
         item_prints = materialize(_item_fingerprints(items, scales), folder)
-        known = materialize(item_prints.select("fingerprint").distinct(), folder)
-
-        hashed = select_once(texts, ["document"], {"hashes": _word_hashes(_words())})
-        prints = F.concat(*(_fingerprints(F.col("hashes"), scale) for scale in scales))
-        doc_prints = hashed.select("document", F.inline(prints))
-        seeds = join_hot_keys(doc_prints, known, "fingerprint", F.col("document"))
+        hits = materialize(_hits(texts, item_prints, scales, folder))
         seed = F.struct("fingerprint", "position", "scale")
-        seeds = seeds.groupBy("document").agg(F.collect_set(seed).alias("seeds"))
+        seeds = hits.where("scale > 0").groupBy("document").agg(F.collect_set(seed).alias("seeds"))
         seeds = broadcast_if_small(materialize(seeds, folder), 64 + 40 * F.size("seeds"))
-
         suspects = texts.join(seeds, "document")
         found = materialize(_extended(materialize(_surroundings(suspects), folder), item_prints))
 
-    counted = texts.select("document", "doc_id", _word_count().cast("long").alias("n_words"))
+    counted = hits.where("scale = 0").selectExpr("document", "bigint(position) AS n_words")
     result = counted.join(found, "document", "left").select(
-        "doc_id",
+        "document.doc_id",
         "n_words",
         *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")),
     )
@@ -70,12 +67,8 @@ def find_contamination(
 
 
 def _words() -> Column:
-    return matches(ascii_lower(whole_text()), _WORD)
-
-
-def _word_count() -> Column:
-    """The size of `_words`, without the cost of lower-casing."""
-    return F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    plain = string.ascii_lowercase + " " * len(_SEPARATORS)
+    return between_spaces(F.translate(whole_text(), string.ascii_uppercase + _SEPARATORS, plain))
 
 
 def _word_hashes(words: Column) -> Column:
@@ -137,6 +130,22 @@ def _item_fingerprints(items: DataFrame, scales: list[int]) -> DataFrame:
     ).distinct()
 
 
+def _hits(
+    texts: DataFrame, item_prints: DataFrame, scales: list[int], folder: Location
+) -> DataFrame:
+    """The fingerprints of the texts that some item has too.
+
+    Each text also leaves a mark of scale 0 at its end, which saves counting its words again.
+    """
+    mark = F.lit(0).cast("long").alias("fingerprint")
+    known = item_prints.select("fingerprint").union(texts.sparkSession.range(1).select(mark))
+    end = F.struct(mark, F.size("hashes").alias("position"), F.lit(0).alias("scale"))
+    prints = F.concat(F.array(end), *(_fingerprints(F.col("hashes"), scale) for scale in scales))
+    hashed = select_once(texts, ["document"], {"hashes": _word_hashes(_words())})
+    rows = hashed.select("document", F.inline(prints))
+    return join_hot_keys(rows, materialize(known.distinct(), folder), "fingerprint", rows.document)
+
+
 def _surroundings(suspects: DataFrame) -> DataFrame:
     split = select_once(suspects, ["document", "seeds"], {"words": _words()})
     return split.select("document", F.inline(F.transform("seeds", _in_context)))

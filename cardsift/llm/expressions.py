@@ -1,6 +1,5 @@
 """Column expressions on texts and sequences that several operators share."""
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -10,9 +9,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 _POSITION_BITS = 31
 
 
-def ascii_lower(text: Column) -> Column:
-    """A-Z in lower case; all other characters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def between_spaces(text: Column) -> Column:
+    """What stands between plain spaces. This is several times faster than matching each word."""
+    return F.array_remove(F.split(text, " "), "")
 
 
 def matches(text: Column | str, pattern: str, group: int = 0) -> Column:

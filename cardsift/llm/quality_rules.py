@@ -10,7 +10,7 @@ Everything runs as Spark expressions, aggregates and joins.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.expressions import WORD, indexes, let, matches
+from cardsift.llm.expressions import WORD, between_spaces, indexes, let
 from cardsift.llm.tasks import texts_of
 from cardsift.operators.shaping import select_once
 from cardsift.sources.scratch import materialize
@@ -21,8 +21,8 @@ MAX_BUCKETS = 1 << 21
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 _REPEAT_WIDTH = 3
-# A run of ASCII punctuation is a token of its own, so that markup stands out from its words.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+# A run of punctuation or layout is a token of its own, so that markup stands out from its words.
+_MARKUP = r"[\p{Punct}\x09-\x0D]+"
 
 
 def log_ratios(
@@ -90,9 +90,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def _statistics(texts: DataFrame, carry: list[str]) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     symbols = F.regexp_count("text", F.lit("[#*$%&|<>]"))
-    split = select_once(
-        texts, carry, {"words": matches("text", WORD), "lines": lines, "symbols": symbols}
-    )
+    words = between_spaces(F.regexp_replace("text", r"[\x09-\x0D]", " "))
+    split = select_once(texts, carry, {"words": words, "lines": lines, "symbols": symbols})
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -127,7 +126,8 @@ def _repeated_words(words: Column) -> Column:
 
 def _ngrams(texts: DataFrame, carry: list[str], buckets: int) -> DataFrame:
     """The `bucket` of each token, and of each token with the next one or with the end."""
-    split = select_once(texts, carry, {"tokens": matches("text", _TOKEN)})
+    tokens = between_spaces(F.regexp_replace("text", _MARKUP, " $0 "))
+    split = select_once(texts, carry, {"tokens": tokens})
     following = F.slice("tokens", 2, F.size("tokens"))
     zipped = F.arrays_zip(F.col("tokens").alias("token"), following.alias("following"))
     pairs = split.select(*carry, F.inline(zipped))

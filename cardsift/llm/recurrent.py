@@ -12,17 +12,22 @@ Weights = dict[str, np.ndarray]
 
 
 def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> Weights:
-    """Each direction stacks its update gate, reset gate and candidate. `heads` reads the states of
-    both: its first row gives a word's attention score, its second the word's vote."""
+    """Random weights, but for one lean: a high first input draws attention and raises the logit.
+
+    Each direction stacks its update gate, reset gate and candidate. `heads` reads the states of
+    both: its first row gives a word's attention score, its second the word's vote.
+    """
 
     def normal(*shape: int) -> np.ndarray:
         return (random.standard_normal(shape) / np.sqrt(shape[-1])).astype(np.float32)
 
+    of_inputs = normal(2, 3 * hidden, inputs)
+    of_inputs[:, :, 0] = 3 * np.abs(of_inputs[:, :, 0])
     return {
-        "input": normal(2, 3 * hidden, inputs),
+        "input": of_inputs,
         "recurrent": normal(2, 3 * hidden, hidden) / 2,
         "bias": np.zeros((2, 3 * hidden, 1), np.float32),
-        "heads": normal(2, 2 * hidden),
+        "heads": np.abs(normal(2, 2 * hidden)),
         "offset": np.zeros(1, np.float32),
     }
 

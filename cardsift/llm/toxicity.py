@@ -31,10 +31,10 @@ class Settings:
     hidden: int = 12
     window: int = 32
     stride: int = 24
-    steps: int = 240
+    steps: int = 150
     batch: int = 32
     rate: float = 0.02
-    embedding_rate: float = 0.5
+    embedding_rate: float = 0.02
     seed: int = 0
 
 
@@ -93,7 +93,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, settings: Settings = Settings()) ->
     vocabulary, evidence = word_features.choose_vocabulary(words, toxic, settings.features)
     # A few hundred labels cannot single out rare words by gradient alone, so the first component
     # of each embedding starts from the counted evidence.
-    embeddings = random.normal(0, 0.02, (len(vocabulary), settings.embedding)).astype(np.float32)
+    embeddings = random.normal(0, 0.005, (len(vocabulary), settings.embedding)).astype(np.float32)
     embeddings[:, 0] = evidence
     weights = recurrent.initial_weights(settings.embedding, settings.hidden, random)
     model = ToxicityModel(settings, vocabulary, embeddings, weights)

@@ -16,10 +16,12 @@ from cardsift.llm import arrays
 # Lengths in UTF-8 bytes. A word has a mark at each end, so prefixes and suffixes stand out.
 _GRAM_SIZES = (4, 5, 6, 7, 8)
 _MARK = 0x20
-# The share of a marker's occurrences that may lie in clean texts; the log odds that a feature
-# needs before it counts as one; and how many words of a toxic text may take the blame for it.
-_STRAY_SHARE = 0.002
-_MIN_EVIDENCE = 8.0
+# Prior beliefs: the share of a toxic word's uses that lie in clean texts, and the share of toxic
+# words among all words and among those with a marker, such as an insulting stem.
+_STRAY_SHARE = 0.01
+_TOXIC_WORDS, _TOXIC_MARKED_WORDS = 0.001, 0.7
+# The log odds that an n-gram needs to be a marker, and how many words of a text can be to blame.
+_MARKER_EVIDENCE = 9.0
 _BLAMED_WORDS = 5
 
 
@@ -69,11 +71,11 @@ def known_features(words: arrays.Spans, vocabulary: np.ndarray) -> tuple[np.ndar
 
 
 def choose_vocabulary(words: Words, toxic: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to `size` features, and for each the evidence, from 0 to 1, that it marks toxic texts.
+    """Up to `size` features, each with a weight of evidence.
 
-    Evidence compares "nearly only in toxic texts" with "anywhere alike". A feature must also belong
-    to one of the most suspicious words of some toxic text, so rare words are not blamed for
-    standing near an insult in a text that has many copies.
+    A word is suspect if it has a marker, or if it stands nearly only in toxic texts. The weights
+    of a suspect's features add up to the smoothed share of its texts that are toxic, which is about
+    a half for an unseen word with a marker. For all other words they add up to nothing.
     """
     count = len(words.distinct.sizes)
     codes, offsets = arrays.distinct_per_row(words.codes, words.offsets)
@@ -85,25 +87,48 @@ def choose_vocabulary(words: Words, toxic: np.ndarray, size: int) -> tuple[np.nd
     log_odds = in_toxic * np.log((1 - _STRAY_SHARE) / share)
     log_odds += (in_any - in_toxic) * np.log(_STRAY_SHARE / (1 - share))
 
+    markers, frequent = _markers_and_frequent(words.distinct, log_odds, in_any, size)
+    owners, places = known_features(words.distinct, markers)
+    marks = np.bincount(owners, minlength=count)
+    marker_weights = 0.5 * np.bincount(places) / np.bincount(places, marks[owners])
+    telling = (log_odds > -np.log(_TOXIC_WORDS)) & _blamed(codes, texts, log_odds)
+    suspects = np.flatnonzero(telling | (marks > 0))
+    suspects = suspects[np.argsort(-in_any[suspects], kind="stable")]
+    word_weights = (in_toxic + 0.5) / (in_any + 1)
+    word_weights -= np.bincount(owners, marker_weights[places], count)
+
+    keys = np.concatenate([markers, words.distinct.hashes()[suspects], frequent])
+    weights = np.concatenate([marker_weights, word_weights[suspects], np.zeros(len(frequent))])
+    chosen = np.sort(np.unique(keys, return_index=True)[1])[:size]
+    return keys[chosen], weights[chosen]
+
+
+def _markers_and_frequent(
+    words: arrays.Spans, log_odds: np.ndarray, uses: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The strongest markers and the most frequent features. No word alone can make a marker."""
+
+    def likelihood(prior: float) -> np.ndarray:
+        return np.logaddexp(np.log(prior) + log_odds, np.log(1 - prior))
+
+    votes = likelihood(_TOXIC_MARKED_WORDS) - likelihood(_TOXIC_WORDS)
     shortlist = []
-    for keys, owners in _features(words.distinct):
+    for keys, owners in _features(words):
         keys, places = np.unique(keys, return_inverse=True)
-        evidence, uses = (np.bincount(places, by[owners], len(keys)) for by in (log_odds, in_any))
-        listed = np.union1d(np.flatnonzero(evidence > _MIN_EVIDENCE), np.argsort(-uses)[:size])
-        shortlist.append((keys[listed], evidence[listed], uses[listed]))
-    keys, evidence, uses = map(np.concatenate, zip(*shortlist))
-
-    markers = np.flatnonzero(evidence > _MIN_EVIDENCE)
-    owners, places = known_features(words.distinct, keys[markers])
-    places = markers[places]
-    suspicion = np.zeros(count)
-    np.maximum.at(suspicion, owners, evidence[places])
-    order = np.lexsort((-suspicion[codes], texts))
-    place_in_text = np.arange(len(texts)) - np.searchsorted(texts, texts)
-    blamed = np.isin(owners, codes[order][place_in_text < _BLAMED_WORDS])
-    guilty = places[blamed & (evidence[places] == suspicion[owners])]
+        evidence, frequency = (np.bincount(places, by[owners], len(keys)) for by in (votes, uses))
+        best = [np.argsort(-by, kind="stable")[:size] for by in (evidence, frequency)]
+        shortlist.append([column[np.union1d(*best)] for column in (keys, evidence, frequency)])
+    keys, evidence, frequency = map(np.concatenate, zip(*shortlist))
+    markers = min(np.count_nonzero(evidence > _MARKER_EVIDENCE), size // 4)
+    by_evidence, by_frequency = (np.argsort(-by, kind="stable") for by in (evidence, frequency))
+    return keys[by_evidence[:markers]], keys[by_frequency[:size]]
+
+
+def _blamed(codes: np.ndarray, texts: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    """Which words are among the most suspicious of some toxic text.
 
-    strength = np.zeros(len(keys))
-    strength[guilty] = 1 - _MIN_EVIDENCE / evidence[guilty]
-    chosen = np.lexsort((keys, -uses, -strength))[:size]
-    return keys[chosen], strength[chosen]
+    Others may only have stood near an insult in a text that has many copies.
+    """
+    order = np.lexsort((-log_odds[codes], texts))
+    place_in_text = np.arange(len(texts)) - np.searchsorted(texts, texts)
+    return np.bincount(codes[order][place_in_text < _BLAMED_WORDS], minlength=len(log_odds)) > 0
