@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", config)
+    session = build_session(os.environ.get("TEST_MASTER", "local[*]"), config)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
