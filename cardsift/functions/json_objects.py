@@ -2,6 +2,9 @@
 
 `from_json` alone ignores text after the closing brace and rewrites numbers ('12000000.0' becomes
 '1.2E7'). Both gaps are closed here with built-in expressions, so parsing stays in the JVM.
+
+The limits of Spark's parser remain. A text is not taken for an object if it nests more than 998
+levels deep, or has a key of over 50,000 characters or a value of over 20 million.
 """
 
 from collections.abc import Sequence
@@ -10,52 +13,54 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?\d[\d.eE+-]*+"
-# Integers, and short decimals without a trailing zero, come out of `from_json` as they went in.
-_STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?:[1-9]\d{0,6}|0(?!\.000))\.\d{0,7}[1-9])"
-_UNSTABLE_VALUE = rf":\s*+(?={_NUMBER}[\s,}}])(?!{_STABLE_NUMBER}[\s,}}])"
-# Everything up to the next number outside a string, then that number.
-_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_VALUE_END = r"\s*+[,\]}]"
+# Short integers, and short decimals without a trailing zero, come out as they went in.
+_STABLE_NUMBER = r"(?:0|-?[1-9]\d{0,30}|-?(?:[1-9]\d{0,6}|0(?!\.000))\.\d{0,7}[1-9])"
+_UNSTABLE_VALUE = rf"[:,\[]\s*+(?={_NUMBER}{_VALUE_END})(?!{_STABLE_NUMBER}{_VALUE_END})"
+# Everything up to the next number outside a string, then that number if it is a whole value.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?={_VALUE_END})'
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'corrupt')"
-)
 
+def seal_of(text: Column) -> Column:
+    """A mark that the text cannot contain, because it holds the text's own hash."""
+    return F.concat(F.lit("<"), F.hex(F.xxhash64(text)), F.lit(">"))
 
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that evaluates `value` once and lets `body` refer to it by `name`."""
-    return f"transform(array({value}), {name} -> {body})[0]"
 
+def has_unstable_number(text: Column) -> Column:
+    """Whether parsing might rewrite or refuse one of the text's numbers."""
+    return text.rlike(_UNSTABLE_VALUE)
 
-def parse_object(text: str, keys: Sequence[str]) -> Column:
-    """A struct of the top-level `keys`, or null unless `text` is exactly one strict JSON object.
 
-    A string gives its content and any other non-null value its JSON text. Of a repeated key the
-    last counts.
+def parse_sealed(text: Column, seal: Column, unstable: Column, keys: Sequence[str]) -> Column:
+    """Parse the text as the middle of a three-element array, between two seals.
 
-    The text is parsed as the middle of a three-element array, between two seals that hold its own
-    hash. A text cannot forge those, so the array is intact only if the text is exactly one value.
-    The rare text with a number that would be rewritten is parsed again with its numbers in quotes.
+    The array is intact only if the text is exactly one value. Where numbers are `unstable`, they
+    first become strings between two seals, so that they keep their spelling at any depth.
     """
-    fields = f"STRUCT<{', '.join(f'`{key}` STRING' for key in keys)}, _seal STRING>"
-    seal = f"""'{{"_seal":"', xxhash64({text}), '"}}'"""
-    sealed = f"""from_json(
-        concat('{{"items":[', {seal}, ',', {text}, ',', {seal}, ']}}'),
-        'items ARRAY<{fields}>, corrupt STRING', {_STRICT})"""
-    intact = f"""sealed.corrupt IS NULL AND size(sealed.items) = 3
-        AND sealed.items[0]._seal = string(xxhash64({text}))
-        AND sealed.items[1] IS NOT NULL
-        AND sealed.items[2]._seal = sealed.items[0]._seal"""
-
-    def as_written(key: str) -> str:
-        plain = f"sealed.items[1].`{key}`"
-        return f"'{key}', if(left({plain}, 1) IN ('[', '{{'), {plain}, quoted.`{key}`)"
-
-    respelled = _let(
-        "quoted",
-        f"""from_json(regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"'), '{fields}')""",
-        f"named_struct({', '.join(map(as_written, keys))}, '_seal', string(NULL))",
-    )
-    values = f"if({text} RLIKE r'{_UNSTABLE_VALUE}', {respelled}, sealed.items[1])"
-    return F.expr(_let("sealed", sealed, f"if({intact}, {values}, NULL)"))
+    as_string = F.concat(F.lit('$1"'), seal, F.lit("$2"), seal, F.lit('"'))
+    text = F.when(unstable, F.regexp_replace(text, _NEXT_NUMBER, as_string)).otherwise(text)
+    opening, closing = F.lit('{"items":[{"_seal":"'), F.lit('"}]}')
+    sealed = F.concat(opening, seal, F.lit('"},'), text, F.lit(',{"_seal":"'), seal, closing)
+    fields = ", ".join(f"`{key}` STRING" for key in (*keys, "_seal"))
+    return F.from_json(sealed, f"items ARRAY<STRUCT<{fields}>>, corrupt STRING", _STRICT)
+
+
+def intact_object(parsed: str, seal: str) -> Column:
+    """The fields out of `parse_sealed`, or null unless its text was exactly one strict object."""
+    items = f"{parsed}.items"
+    sealed = " AND ".join(f"get({items}, {end})._seal = {seal}" for end in (0, 2))
+    intact = f"{parsed}.corrupt IS NULL AND size({items}) = 3 AND {sealed}"
+    return F.expr(f"if({intact}, get({items}, 1), NULL)")
+
+
+def as_written(value: str, seal: str, unstable: str) -> Column:
+    """A parsed value without the seals and quotes that were put around its numbers."""
+    unsealed = f"""regexp_replace({value}, '"?' || {seal} || '"?', '')"""
+    return F.expr(f"if({unstable}, {unsealed}, {value})")

@@ -3,16 +3,25 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cardsift.functions.json_objects import parse_object
+from cardsift.functions import json_objects
 from cardsift.operators.shaping import select_once
 
 
 def read_fields(rows: DataFrame, text: str, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """The `carry` columns, `is_object`, and one text column per top-level key.
 
-    Unless the column `text` holds exactly one strict JSON object, all fields are null.
+    Unless the column `text` holds exactly one strict JSON object, all fields are null. A string
+    gives its content, and any other non-null value its JSON text without white space, with numbers
+    spelled as sent. Of a repeated key the last counts.
     """
-    parsed = select_once(rows, carry, {"parsed": parse_object(text, keys)})
-    fields = (f"parsed.`{key}`" for key in keys)
-    return parsed.selectExpr(*carry, "parsed IS NOT NULL AS is_object", *fields)
+    body = F.col(text)
+    marks = {"seal": json_objects.seal_of(body), "unstable": json_objects.has_unstable_number(body)}
+    marked = select_once(rows, list(dict.fromkeys([*carry, text])), marks)
+    sealed = json_objects.parse_sealed(body, F.col("seal"), F.col("unstable"), keys)
+    parsed = select_once(marked, [*carry, *marks], {"parsed": sealed})
+    found = {"found": json_objects.intact_object("parsed", "seal")}
+    fields = {key: json_objects.as_written(f"found.`{key}`", *marks) for key in keys}
+    columns = {"is_object": F.isnotnull("found"), **fields}
+    return select_once(select_once(parsed, [*carry, *marks], found), carry, columns)

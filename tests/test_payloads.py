@@ -53,12 +53,26 @@ def test_values_are_read_as_written(spark):
         '{"a":12000000.0,"b":1e999}': ("12000000.0", "1e999"),
         '{"a":": 1.50, x","b":-0}': (": 1.50, x", "-0"),
         '{"a":{"b":[1,2]},"b":1.50}': ('{"b":[1,2]}', "1.50"),
+        '{"a":[1.50, 1e2, 12000000.0],"b":{"a":1e999}}': ("[1.50,1e2,12000000.0]", '{"a":1e999}'),
+        f'{{"a":{"7" * 1200},"z":[0.{"3" * 1200}],"b":"\\""}}': ("7" * 1200, '"'),
         '{"z":{"a":"inner"},"corrupt":"x","items":1,"_seal":2}': (None, None),
         json.dumps({"z": '\\"' * 100_000, "b": 1e22}): (None, "1e+22"),
     }
     assert parsed(spark, expected) == {text: (True, *pair) for text, pair in expected.items()}
 
 
+def test_the_parsers_limits_lie_where_they_are_documented(spark):
+    def nested(levels):
+        return '{"a":"1","z":' + "[" * (levels - 1) + "]" * (levels - 1) + "}"
+
+    def long_key(size):
+        return json.dumps({"a": "1", "k" * size: 0})
+
+    within, beyond = [nested(998), long_key(50_000)], [nested(999), long_key(50_001)]
+    expected = dict.fromkeys(within, (True, "1", None)) | dict.fromkeys(beyond, (False, None, None))
+    assert parsed(spark, expected) == expected
+
+
 def test_damaged_texts_are_judged_as_python_judges_them(spark):
     rng = random.Random(2)
     texts = set()
