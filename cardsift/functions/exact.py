@@ -2,6 +2,9 @@
 
 A sum of doubles depends on the order of its terms, and so on partitioning. Adding decimals makes
 published figures repeatable to the cent.
+
+No decimal spans the range of a double, so money is added in two steps: `money_parts` within each
+`magnitude`, which is exact and can be stored and added again, then `money_sum` or `money_mean`.
 """
 
 from decimal import Decimal
@@ -10,10 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MONEY = "decimal(38,18)"
+_WHOLE = "decimal(38,0)"
 _COUNT = "decimal(19,0)"
 
 
-def _rounded_quotient(total: Column, count: Column, digits: int) -> Column:
+def rounded_quotient(total: Column, count: Column, digits: int) -> Column:
+    """A decimal over a count, halves rounded away from zero; null if the count is 0."""
     # Decimal division rounds. Cutting the quotient off after one more digit first avoids
     # rounding twice.
     divisor = F.nullif(count, F.lit(0)).cast(_COUNT)
@@ -23,25 +28,62 @@ def _rounded_quotient(total: Column, count: Column, digits: int) -> Column:
 
 def percent(part: Column, whole: Column, digits: int) -> Column:
     """100 * part / whole for two counts, rounded half up; null if `whole` is 0."""
-    return _rounded_quotient(part.cast(_COUNT) * 100, whole, digits).cast("double")
+    return rounded_quotient(part.cast(_COUNT) * 100, whole, digits).cast("double")
+
+
+def integer_sum(value: Column) -> Column:
+    """Aggregate: the sum of an integer column as a decimal, which has room for it."""
+    return F.sum(value.cast(_COUNT))
 
 
 def integer_mean(value: Column, digits: int) -> Column:
     """Aggregate: the mean of an integer column as a decimal, halves rounded away from zero."""
-    return _rounded_quotient(F.sum(value.cast(_COUNT)), F.count(value), digits)
+    return rounded_quotient(integer_sum(value), F.count(value), digits)
+
+
+def magnitude(amount: Column) -> Column:
+    """A grouping key: the power of ten in whose units an amount is added. It is 0 below 1e20, and
+    beyond that small enough for all 17 digits of a double."""
+    shift = F.floor(F.log10(F.abs(amount)) / 5) * 5 - 17
+    return F.when(F.abs(amount) >= 1e20, shift).otherwise(0).cast("long")
+
+
+def money_parts(amount: Column) -> Column:
+    """Aggregate within a magnitude: the sums of the whole units and of the fractions."""
+    small = amount.try_cast(_MONEY)
+    large = (amount / F.pow(F.lit(10), magnitude(amount))).try_cast(_WHOLE)
+    whole = F.coalesce(F.floor(small).cast(_WHOLE), large)
+    return added_parts(F.struct(whole.alias("whole"), F.pmod(small, F.lit(1)).alias("fraction")))
+
+
+def added_parts(parts: Column) -> Column:
+    """Aggregate within a magnitude: several `money_parts` as one."""
+    fraction = F.sum(parts["fraction"].cast(_MONEY))
+    return F.struct(F.sum(parts["whole"]).alias("whole"), fraction.alias("fraction"))
+
+
+def _exact_total(parts: Column) -> Column:
+    """Null if any amount is huge. A fourth decimal of 5 stands for whatever follows the third,
+    which rounds as the true total does."""
+    total = added_parts(parts)
+    fraction = (F.floor(total["fraction"], 3) + F.ceil(total["fraction"], 3)) * Decimal("0.5")
+    exact = total["whole"].try_cast("decimal(33,0)") + fraction.cast("decimal(24,4)")
+    return F.when(F.count_if((F.col("magnitude") > 0) & parts["whole"].isNotNull()) == 0, exact)
 
 
-def _exact_total(amount: Column) -> Column:
-    exact = amount.try_cast(_MONEY)
-    return F.when(F.count(exact) == F.count(amount), F.try_sum(exact))
+def _huge_total(parts: Column) -> Column:
+    """The totals of at most 59 magnitudes, added in ascending order. Cents are beyond a double."""
+    units = parts["whole"].cast("double") + F.coalesce(parts["fraction"].cast("double"), F.lit(0.0))
+    terms = F.sort_array(F.collect_list(units * F.pow(F.lit(10), "magnitude")))
+    return F.when(F.size(terms) > 0, F.aggregate(terms, F.lit(0.0), lambda a, b: a + b))
 
 
-def money_sum(amount: Column) -> Column:
-    """Aggregate: the sum in cents. Totals too large for a decimal are added as doubles."""
-    return F.coalesce(F.round(_exact_total(amount), 2).cast("double"), F.sum(amount))
+def money_sum(parts: Column) -> Column:
+    """Aggregate over magnitudes: the sum, rounded to cents; null if there were no amounts."""
+    return F.coalesce(F.round(_exact_total(parts), 2).cast("double"), _huge_total(parts))
 
 
-def money_mean(amount: Column) -> Column:
-    """Aggregate: the mean in cents. Totals too large for a decimal are averaged as doubles."""
-    exact = _rounded_quotient(_exact_total(amount), F.count(amount), 2)
-    return F.coalesce(exact.cast("double"), F.round(F.avg(amount), 2))
+def money_mean(parts: Column, count: Column) -> Column:
+    """Aggregate over magnitudes: the mean of `count` amounts, rounded to cents."""
+    exact = rounded_quotient(_exact_total(parts), count, 2).cast("double")
+    return F.coalesce(exact, F.round(F.try_divide(_huge_total(parts), count), 2))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions import exact
 from cardsift.functions.conversions import MERCHANT_PREFIX
-from cardsift.functions.exact import integer_mean, money_mean, percent
+from cardsift.functions.exact import percent
 from cardsift.functions.features import feature, is_night
 from cardsift.functions.scores import fraud_count
 
@@ -41,11 +42,20 @@ def amount_bands(silver: DataFrame, edges: tuple[int, ...] = AMOUNT_EDGES) -> Da
 
 def class_profile(silver: DataFrame) -> DataFrame:
     """Mean amount, city size and hour of frauds beside those of honest purchases."""
-    profile = silver.groupBy("is_fraud").agg(
+    amount, transactions = F.col("amount"), F.sum("transactions")
+    totals = silver.groupBy("is_fraud", exact.magnitude(amount).alias("magnitude")).agg(
         F.count("*").alias("transactions"),
-        money_mean(F.col("amount")).alias("avg_amount"),
-        integer_mean(F.col("city_pop"), 0).cast("double").alias("avg_city_pop"),
-        integer_mean(feature("hour"), 2).cast("double").alias("avg_hour"),
+        exact.money_parts(amount).alias("amounts"),
+        F.count("city_pop").alias("cities"),
+        exact.integer_sum(F.col("city_pop")).alias("people"),
+        exact.integer_sum(feature("hour")).alias("hours"),
+    )
+    people, hours = (F.sum(name).cast("decimal(32,0)") for name in ("people", "hours"))
+    profile = totals.groupBy("is_fraud").agg(
+        transactions.alias("transactions"),
+        exact.money_mean(F.col("amounts"), transactions).alias("avg_amount"),
+        exact.rounded_quotient(people, F.sum("cities"), 0).cast("double").alias("avg_city_pop"),
+        exact.rounded_quotient(hours, transactions, 2).cast("double").alias("avg_hour"),
     )
     return profile.orderBy("is_fraud")
 

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift import schemas
+from cardsift.functions import exact
 from cardsift.functions.clock import SECONDS_FORMAT, instant
 from cardsift.functions.conversions import canonical_columns, to_integer
-from cardsift.functions.exact import money_mean, money_sum, percent
 from cardsift.functions.features import feature
 from cardsift.functions.rules import valid_for_batch
 from cardsift.functions.scores import fraud_count
@@ -19,6 +19,7 @@ from cardsift.operators.shaping import select_once
 # Which copy of a transaction survives: the first loaded. Its values settle remaining ties, so the
 # choice never depends on how the rows were stored.
 LOAD_ORDER = (*schemas.LINEAGE.names, "row_no", *schemas.CANONICAL.names[1:], "is_fraud")
+_GROUP = ("category", "hour", "customer_state")
 
 
 def with_load_time(records: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -63,16 +64,43 @@ def ml_input(silver: DataFrame) -> DataFrame:
 
 def fraud_analytics(silver: DataFrame) -> DataFrame:
     """Counts, fraud rate and amounts by category, hour of day and state."""
+    return _published(_fraud_totals(silver))
+
+
+def daily_fraud_totals(silver: DataFrame) -> DataFrame:
+    """The unrounded sums behind `fraud_analytics` for each date, so that dates can be exchanged."""
+    return _fraud_totals(silver, F.to_date("transaction_ts").alias("transaction_date"))
+
+
+def analytics_from_daily(totals: DataFrame) -> DataFrame:
+    """What `fraud_analytics` gives for the rows that `daily_fraud_totals` was given."""
+    counts = (F.sum(name).alias(name) for name in ("transactions", "frauds"))
+    money = (exact.added_parts(F.col(name)).alias(name) for name in ("amounts", "fraud_amounts"))
+    return _published(totals.groupBy(*_GROUP, "magnitude").agg(*counts, *money))
+
+
+def _fraud_totals(silver: DataFrame, *also_by: Column) -> DataFrame:
     amount = F.col("amount")
-    fraud_amount = F.when(F.col("is_fraud") == 1, amount)
-    return silver.groupBy("category", feature("hour").alias("hour"), "customer_state").agg(
+    rows = silver.withColumns({"hour": feature("hour"), "magnitude": exact.magnitude(amount)})
+    return rows.groupBy(*also_by, *_GROUP, "magnitude").agg(
         F.count("*").alias("transactions"),
         fraud_count().alias("frauds"),
-        percent(fraud_count(), F.count("*"), 4).alias("fraud_rate_pct"),
-        money_sum(amount).alias("total_amount"),
-        F.coalesce(money_sum(fraud_amount), F.lit(0.0)).alias("fraud_amount"),
-        money_mean(amount).alias("avg_ticket"),
-        money_mean(fraud_amount).alias("avg_ticket_fraud"),
+        exact.money_parts(amount).alias("amounts"),
+        exact.money_parts(F.when(F.col("is_fraud") == 1, amount)).alias("fraud_amounts"),
+    )
+
+
+def _published(totals: DataFrame) -> DataFrame:
+    transactions, frauds = F.sum("transactions"), F.sum("frauds")
+    amounts, fraud_amounts = F.col("amounts"), F.col("fraud_amounts")
+    return totals.groupBy(*_GROUP).agg(
+        transactions.alias("transactions"),
+        frauds.alias("frauds"),
+        exact.percent(frauds, transactions, 4).alias("fraud_rate_pct"),
+        exact.money_sum(amounts).alias("total_amount"),
+        F.coalesce(exact.money_sum(fraud_amounts), F.lit(0.0)).alias("fraud_amount"),
+        exact.money_mean(amounts, transactions).alias("avg_ticket"),
+        exact.money_mean(fraud_amounts, frauds).alias("avg_ticket_fraud"),
     )
 
 

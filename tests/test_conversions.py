@@ -1,5 +1,6 @@
 """Safe conversions, features and exact rounding, on values at their edges."""
 
+import math
 import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
@@ -102,6 +103,14 @@ def half_up(value: Decimal, digits: int) -> float:
     return float(value.quantize(Decimal(10) ** -digits, ROUND_HALF_UP))
 
 
+def money(rows, *keys):
+    amount, parts = F.col("amount"), F.col("parts")
+    totals = rows.groupBy(*keys, exact.magnitude(amount).alias("magnitude"))
+    totals = totals.agg(exact.money_parts(amount).alias("parts"), F.count(amount).alias("n"))
+    mean = exact.money_mean(parts, F.sum("n"))
+    return totals.groupBy(*keys).agg(exact.money_sum(parts).alias("total"), mean.alias("mean"))
+
+
 def test_sums_means_and_rates_equal_decimal_arithmetic(spark):
     rng = random.Random(1)
     groups = {
@@ -109,14 +118,12 @@ def test_sums_means_and_rates_equal_decimal_arithmetic(spark):
         for key in range(400)
     }
     rows = [(key, *pair) for key, pairs in groups.items() for pair in pairs]
-    amount, number = F.col("amount"), F.col("number")
-    found = frame(spark, "key int, amount double, number long", rows).groupBy("key").agg(
-        exact.money_sum(amount).alias("total"),
-        exact.money_mean(amount).alias("mean"),
+    rows, number = frame(spark, "key int, amount double, number long", rows), F.col("number")
+    found = rows.groupBy("key").agg(
         exact.integer_mean(number, 0).cast("double").alias("whole"),
         exact.percent(F.count_if(number > 0), F.count("*"), 0).alias("rate"),
     )
-    for key, *values in tuples(found):
+    for key, *values in tuples(money(rows, "key").join(found, "key")):
         pairs = groups[key]
         total = sum(Decimal(repr(value)) for value, _ in pairs)
         assert values == [
@@ -130,12 +137,22 @@ def test_sums_means_and_rates_equal_decimal_arithmetic(spark):
 def test_huge_values_neither_fail_nor_vanish(spark):
     rows = frame(spark, "amount double, number long", [(1e300, 2**63 - 1), (1.0, 2**63 - 1)])
     found = rows.agg(
-        exact.money_sum(F.col("amount")).alias("total"),
-        exact.money_mean(F.col("amount")).alias("mean"),
         exact.integer_mean(F.col("number"), 0).alias("whole"),
         exact.percent(F.lit(0), F.lit(0), 4).alias("rate"),
     )
-    assert tuples(found) == [(1e300, 5e299, 2**63 - 1, None)]
+    assert tuples(money(rows)) + tuples(found) == [(1e300, 5e299), (2**63 - 1, None)]
+
+
+def test_sums_of_any_size_ignore_the_order_of_rows(spark):
+    rng = random.Random(3)
+    groups = [[1e20] + [5000.0] * 99, [9e19] * 50, [rng.uniform(1, 9) * 10.0**n for n in range(60)]]
+    rows = [(key, amount) for key, amounts in enumerate(groups) for amount in amounts]
+    forward, backward = (
+        sorted(tuples(money(frame(spark, "key int, amount double", each), "key")))
+        for each in (rows, rows[::-1])
+    )
+    assert forward == backward
+    assert [total for _, total, _ in forward] == pytest.approx([*map(math.fsum, groups)], rel=5e-16)
 
 
 def test_fraud_probability_is_that_of_the_first_entry_labelled_one(spark):
