@@ -41,7 +41,9 @@ def feature_importance(spark: SparkSession, boosted: FraudModel) -> DataFrame:
 
 def logistic_weights(spark: SparkSession, logistic: FraudModel) -> DataFrame:
     """The intercept and the change in log-odds per unit of each numeric feature, largest first."""
-    weights = dict(zip(NUMERIC_FEATURES, logistic.classifier.coefficients.toArray().tolist()))
+    factors = logistic.pipeline.stages[-2].getScalingVec().toArray()
+    unscaled = logistic.classifier.coefficients.toArray() * factors
+    weights = dict(zip(NUMERIC_FEATURES, unscaled.tolist()))
     weights["intercept"] = logistic.classifier.intercept
     rows = _report(spark, [{"feature": name, "weight": value} for name, value in weights.items()])
     ranked = top(rows, len(weights), [F.abs("weight").desc(), "feature"])

@@ -6,26 +6,31 @@ from fractions import Fraction
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    ElementwiseProduct,
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.exact import integer_sum
 from cardsift.functions.features import FEATURE_SQL, NUMERIC_FEATURES
+from cardsift.functions.scores import fraud_count
 from cardsift.models.model import LABEL, FraudModel
-from cardsift.operators import splits
+from cardsift.operators import encoding, splits
 from cardsift.operators.layers import scoring_input
-from cardsift.sources.scratch import checkpoint
+from cardsift.sources.scratch import checkpoint, materialize
 
-# A model tells this many of the most frequent categories apart. Rarer ones share the slot of
-# unknown values, which keeps the model small whatever the data holds.
-MODEL_CATEGORIES = 255
-
-# Classifiers see amounts within these bounds, which no real purchase reaches. One absurd value
-# would otherwise dominate the scaling of both amount features, or overflow it.
-_BOUNDED_AMOUNT = "least(greatest(amount, 1e-9), 1e9)"
+# A model holds its whole vocabulary, at about 64 bytes an entry plus the name. More is refused.
+MAX_VOCABULARY_BYTES = 16 * 2**20
 
+# Learners pass over the rows hundreds of times, so tiny tasks would be mostly overhead.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_SMALL_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,7 @@ class Boosting:
 
     Training stops at the first tree that improves the held-out loss by less than `min_progress` of
     it; with None it never stops early. Large leaves keep the trees from memorising single frauds,
-    which weigh much; on a small table, a twentieth of the rows is enough for a leaf.
+    which weigh much.
     """
 
     max_trees: int = 50
@@ -55,6 +60,7 @@ class TrainingSet:
     train_rows: int
     categories: list[str]
     typical_city_pop: int
+    largest_amount: float
 
     @property
     def held_out(self) -> DataFrame:
@@ -63,32 +69,46 @@ class TrainingSet:
 
 
 def training_set(ml_input: DataFrame, eval_share: Fraction = splits.EVAL_SHARE) -> TrainingSet:
-    """Split stored model input by time and weight its classes. One class alone is refused."""
+    """Split stored model input by time, weight its classes and learn its vocabulary.
+
+    One class alone is refused, and so is a vocabulary that is too large for a model to hold.
+    """
     rows = splits.temporal_split(scoring_input(ml_input, LABEL), eval_share)
-    train = rows.where("split = 'train'")
-    classes = sorted(splits.class_weights(train).collect())
-    if len(classes) < 2:
+    by_category = rows.where("split = 'train'").groupBy("category").agg(
+        F.count("*").alias("rows"),
+        fraud_count().alias("frauds"),
+        F.count("city_pop").alias("cities"),
+        integer_sum(F.col("city_pop")).alias("people"),
+        F.max("amount").alias("largest"),
+    )
+    by_category = materialize(by_category)
+    train_rows, frauds, city_pop, largest, vocabulary_bytes = by_category.selectExpr(
+        "sum(rows)",
+        "sum(frauds)",
+        "coalesce(sum(people) DIV nullif(sum(cities), 0), 0)",
+        "max(largest)",
+        "coalesce(sum(octet_length(category) + 64), 0)",
+    ).first()
+    if not frauds or frauds == train_rows:
         raise ValueError("training needs both frauds and honest purchases among its rows")
-    honest, fraud = classes
-    weight = F.when(F.col(LABEL) == 1, fraud.weight).otherwise(honest.weight)
-
-    frequencies = train.where("category IS NOT NULL").groupBy("category").count()
-    frequent = frequencies.orderBy(F.desc("count"), "category").take(MODEL_CATEGORIES)
-
-    # Subsampling and binning depend on the order of rows. A fixed, checkpointed order makes them
-    # repeatable, also when a lost executor's share is read again halfway through training.
-    train_rows = honest.class_rows + fraud.class_rows
-    tasks = _task_count(rows, train_rows)
-    rows = rows.withColumn("weight", weight).repartition(tasks, "transaction_id")
+    if vocabulary_bytes > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"a vocabulary of {vocabulary_bytes} bytes is too large for a model")
+    vocabulary = encoding.category_vocabulary(by_category).select("category_index", "category")
+    categories = [category for _, category in sorted(vocabulary.collect())]
+
+    # Subsampling and binning depend on how rows are dealt and ordered. Fixing both by the rows alone
+    # makes a model the same on every cluster, also when a lost executor's share is read again.
+    weight = train_rows / 2 / F.when(F.col(LABEL) == 1, frauds).otherwise(train_rows - frauds)
+    rows = rows.withColumn("weight", weight).repartition(_task_count(train_rows), "transaction_id")
     rows = checkpoint(rows.sortWithinPartitions("transaction_id"))
-    median = rows.where("split = 'train'").agg(F.percentile_approx("city_pop", 0.5)).first()[0]
-    return TrainingSet(rows, train_rows, sorted(row.category for row in frequent), median or 0)
+    return TrainingSet(rows, train_rows, categories, city_pop, largest)
 
 
-def train_logistic(data: TrainingSet, regularization: float = 1e-3) -> FraudModel:
+def train_logistic(data: TrainingSet, regularization: float = 1e-5) -> FraudModel:
     """Fit the class-weighted logistic baseline. It never sees the held-out rows."""
-    classifier = LogisticRegression(regParam=regularization, tol=1e-4)
-    model = _fit("logistic", classifier, data, data.rows.where("split = 'train'"), one_hot=True)
+    # A penalty per standard deviation would let one absurd amount switch `log_amount` off.
+    classifier = LogisticRegression(regParam=regularization, standardization=False, tol=1e-5)
+    model = _fit("logistic", classifier, data, data.rows.where("split = 'train'"), linear=True)
     # The training summary refers to the session. Left in, it would be shipped with every scoring
     # task, which fails once that session has collected an Observation.
     no_summary = getattr(data.rows.sparkSession._jvm, "scala.Option").empty()
@@ -103,7 +123,7 @@ def train_boosted(data: TrainingSet, settings: Boosting = Boosting()) -> FraudMo
         maxDepth=settings.max_depth,
         subsamplingRate=settings.subsample,
         stepSize=settings.learning_rate,
-        minInstancesPerNode=min(settings.min_leaf_rows, math.ceil(data.train_rows / 20)),
+        minInstancesPerNode=settings.min_leaf_rows,
         maxBins=max(settings.bins, len(data.categories) + 1),
         seed=settings.seed,
     )
@@ -112,17 +132,15 @@ def train_boosted(data: TrainingSet, settings: Boosting = Boosting()) -> FraudMo
     else:
         rows = data.rows.withColumn("held_out", F.col("split") == "eval")
         classifier.setParams(validationIndicatorCol="held_out", validationTol=settings.min_progress)
-    return _fit("boosted", classifier, data, rows, one_hot=False)
+    return _fit("boosted", classifier, data, rows, linear=False)
 
 
 def _fit(
-    kind: str, classifier: Estimator, data: TrainingSet, rows: DataFrame, one_hot: bool
+    kind: str, classifier: Estimator, data: TrainingSet, rows: DataFrame, linear: bool
 ) -> FraudModel:
     """Fit a pipeline whose vector holds the numeric features, then is_night, then the category."""
     columns = {f"f_{name}": sql for name, sql in FEATURE_SQL.items()}
     adapted = {
-        "amount": _BOUNDED_AMOUNT,
-        "log_amount": f"ln({_BOUNDED_AMOUNT})",
         "city_pop": f"coalesce(city_pop, {data.typical_city_pop}L)",
         # Spark takes neither an empty label nor an empty vocabulary, hence the mark and "none".
         "category": "'=' || category",
@@ -134,18 +152,23 @@ def _fit(
         SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__"),
         StringIndexerModel.from_labels(labels, "adapted_category", "category_index", "keep"),
     ]
-    if one_hot:
+    if linear:
         stages.append(OneHotEncoder(inputCol="category_index", outputCol="category_flags"))
     inputs = [f"adapted_{name}" if name in adapted else f"f_{name}" for name in NUMERIC_FEATURES]
-    inputs += ["f_is_night", "category_flags" if one_hot else "category_index"]
+    inputs += ["f_is_night", "category_flags" if linear else "category_index"]
     # An incomplete row must not fail a whole job, so the assembler lets nulls through.
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
+    if linear:
+        # The square of an absurd amount would overflow. Scaling by a constant changes no score.
+        others = [1.0] * (len(inputs) - 2 + len(labels))
+        factors = [1 / max(data.largest_amount, 1.0), *others]
+        stages[-1].setOutputCol("unscaled")
+        scaling = ElementwiseProduct(scalingVec=factors, inputCol="unscaled", outputCol="features")
+        stages.append(scaling)
     stages.append(classifier.setLabelCol(LABEL).setWeightCol("weight"))
     return FraudModel(kind, Pipeline(stages=stages).fit(rows))
 
 
-def _task_count(rows: DataFrame, row_count: int) -> int:
-    """Learners pass over the rows hundreds of times, so tiny tasks would be mostly overhead."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK))
-    return max(busy_cores, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+def _task_count(row_count: int) -> int:
+    small = min(_SMALL_TASKS, math.ceil(row_count / _MIN_ROWS_PER_TASK))
+    return max(small, math.ceil(row_count / _MAX_ROWS_PER_TASK))
