@@ -12,19 +12,20 @@ from pyspark.sql.types import StructType
 from cardsift import schemas
 from cardsift.models import scoring, training
 from cardsift.models.registry import Registry
-from cardsift.operators import gates
-from cardsift.plans import backfill, batch, release, reports, upkeep
+from cardsift.operators import events, gates
+from cardsift.plans import backfill, batch, compaction, incremental, release, reports, upkeep
 from cardsift.queries import deployed, layers, live, monitoring, quality, serving
 from cardsift.queries import training as training_queries
 from cardsift.session import build_session
 from cardsift.sources import tables
-from cardsift.sources.csv_files import Landing
+from cardsift.sources.csv_files import HOLDOUT, Landing
 from cardsift.sources.feeds import Feed
 from cardsift.sources.files import Location
 from cardsift.sources.lake import Lake
 from cardsift.streaming import dashboards, ingest
+from cardsift.streaming.live import start_live_ingest
 from cardsift.streaming.runner import Run
-from cardsift.streaming.scoring import start_event_scoring, start_replies
+from cardsift.streaming.scoring import start_replies
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,6 @@ _FOLLOWERS = {
     "throughput": (dashboards.start_throughput, tables.THROUGHPUT_WINDOWS),
     "latency": (dashboards.start_latency, tables.LATENCY_WINDOWS),
 }
-_TRAINERS = {"boosted": training.train_boosted, "logistic": training.train_logistic}
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
@@ -81,13 +81,9 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge_files(spark: SparkSession, args: Namespace) -> None:
-    """Merge newly landed CSV files into silver, then rebuild gold."""
-    lake = _lake(spark, args)
-    changed = upkeep.merge_landed_files(_landing(spark, args), lake, args.now)
-    log.info("%d dates of silver changed", len(changed))
-    silver = lake.table(tables.SILVER).read()
-    batch.write_ml_input(lake, silver)
-    batch.write_fraud_analytics(lake, silver)
+    """Merge newly landed CSV files into silver, and update the changed dates of gold."""
+    changed = incremental.merge_and_refresh(_landing(spark, args), _lake(spark, args), args.now)
+    log.info("%d dates changed", len(changed))
 
 
 def merge_labels(spark: SparkSession, args: Namespace) -> None:
@@ -102,31 +98,35 @@ def expire_errors(spark: SparkSession, args: Namespace) -> None:
     log.info("expired: %s", ", ".join(map(str, expired)) or "nothing")
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the stream tables into one load per date, and expire old errors."""
+    lake = _lake(spark, args)
+    _emit(compaction.tidy_stream_tables(lake, args.now, args.days), args)
+    if args.list_obsolete:
+        for table in compaction.stream_tables(lake):
+            for folder in table.obsolete_folders():
+                print(folder)
+
+
 def replay(spark: SparkSession, args: Namespace) -> None:
-    """Send the holdout files into a feed, continuing where the last replay ended."""
-    records = backfill.holdout_records(_landing(spark, args))
-    backfill.send(records, backfill.replay_feed(spark, args.feed), args.now, args.limit, args.start)
+    """Send the unsent records of the holdout files into a feed, in file order."""
+    sent = backfill.replay_files(_landing(spark, args), args.feed, args.now, args.start, args.limit)
+    _emit(sent.malformed.orderBy("malformed_records", ascending=False), args)
 
 
 def fault_drill(spark: SparkSession, args: Namespace) -> None:
     """Send the holdout files with corrupted copies into a new feed, and judge the copies."""
-    records = backfill.holdout_records(_landing(spark, args))
+    records = backfill.in_file_order(_landing(spark, args).records(HOLDOUT))
     _emit(backfill.run_fault_drill(records, args.feed, args.now, args.every, args.faults), args)
 
 
 def ingest_feed(spark: SparkSession, args: Namespace) -> None:
     """Clean a feed into the stream and error tables."""
     lake, run = _lake(spark, args), Run(args.checkpoint, args.interval)
-    accepted = lake.table(tables.SCORED_LIVE if args.models else tables.LIVE)
-    feed, routing = _feed(spark, args), ingest.Routing(accepted, lake.table(tables.ERRORS))
-    if args.models:
-        stream = start_event_scoring(feed.stream(), Registry(spark, args.models), routing, run)
-    elif args.drop_resends:
-        kept = lake.table(tables.FIRST_SENDS)
-        stream = ingest.start_dedup(feed.stream(max_batch_bytes=None), kept, run, then=routing)
-    else:
-        stream = ingest.start_ingest(feed.stream(), routing, run)
-    stream.awaitTermination()
+    messages = _feed(spark, args).stream()
+    constraints = events.purchase_date_within(*args.purchase_days) if args.purchase_days else {}
+    model = Registry(spark, args.models).load(args.version) if args.models else None
+    start_live_ingest(messages, lake, run, args.drop_resends, constraints, model).awaitTermination()
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
@@ -140,13 +140,22 @@ def train(spark: SparkSession, args: Namespace) -> None:
     """Train a model on the gold model input, show its held-out metrics and export it."""
     ml_input = _lake(spark, args).table(tables.ML_INPUT).read()
     data = training.training_set(ml_input)
-    model = _TRAINERS[args.kind](data)
+    if args.kind == "boosted":
+        model = training.train_boosted(data, training.Boosting(min_leaf_rows=args.min_leaf_rows))
+    else:
+        model = training.train_logistic(data)
     scoring.compare_models([model], data.held_out).show()
     if args.golden_sample:
         release.export_golden_sample(model, ml_input, args.golden_sample)
     log.info("exported as version %d", Registry(spark, args.models).export(model))
 
 
+def model_report(spark: SparkSession, args: Namespace) -> None:
+    """Evaluate, explain and apply an exported model on the gold model input."""
+    ml_input = _lake(spark, args).table(tables.ML_INPUT).read()
+    _emit(release.model_report(args.models, args.version, ml_input), args)
+
+
 def check_release(spark: SparkSession, args: Namespace) -> None:
     """Check that an exported model reproduces its golden sample."""
     checks = release.release_checks(spark, args.models, args.golden_sample, args.version)
@@ -193,8 +202,8 @@ def _positive(text: str) -> int:
 
 
 def _parser() -> ArgumentParser:
-    lake, landing, clock, stream, registry, result = (
-        ArgumentParser(add_help=False) for _ in range(6)
+    lake, landing, clock, stream, registry, retention, result = (
+        ArgumentParser(add_help=False) for _ in range(7)
     )
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--prefix", default="", help="prefix of the lake's database names")
@@ -213,6 +222,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
     registry.add_argument("--models", required=True, help="folder of model exports")
     registry.add_argument("--version", type=_positive, help="by default the newest complete one")
+    retention.add_argument(
+        "--days", type=_positive, default=upkeep.ERROR_RETENTION_DAYS, help="days of errors to keep"
+    )
     result.add_argument("--output", help="new folder for the whole result, as Parquet")
     result.add_argument("--show", type=_positive, default=40, help="rows to print otherwise")
 
@@ -236,10 +248,11 @@ def _parser() -> ArgumentParser:
     command("merge-files", merge_files, landing, lake, clock)
     add = command("merge-labels", merge_labels, lake).add_argument
     add("--labels", required=True, help="Parquet file or folder")
-    add = command("expire-errors", expire_errors, lake, clock).add_argument
-    add("--days", type=_positive, default=upkeep.ERROR_RETENTION_DAYS, help="days to keep")
+    command("expire-errors", expire_errors, lake, clock, retention)
+    add = command("compact", compact, lake, clock, retention, result).add_argument
+    add("--list-obsolete", action="store_true", help="print the folders that may be deleted")
 
-    add = command("replay", replay, landing, clock).add_argument
+    add = command("replay", replay, landing, clock, result).add_argument
     add("--feed", required=True, help="folder of the feed")
     add("--limit", type=_positive, help="records to send; by default all that are left")
     add("--start", type=int, help="position from 0 to begin at; by default the first unsent")
@@ -248,15 +261,25 @@ def _parser() -> ArgumentParser:
     add("--every", type=_positive, default=25, help="records per corrupted copy")
     add("--faults", type=_positive, help="corrupted copies at most")
 
-    modes = command("ingest", ingest_feed, stream, lake).add_mutually_exclusive_group()
-    modes.add_argument("--drop-resends", action="store_true", help="those within ten minutes")
-    modes.add_argument("--models", help="score events with the newest model in this folder")
+    add = command("ingest", ingest_feed, stream, lake).add_argument
+    add("--drop-resends", action="store_true", help="those within ten minutes")
+    add(
+        "--purchase-days",
+        type=int,
+        nargs=2,
+        metavar=("BACK", "AHEAD"),
+        help="refuse purchases dated further than this from the day of processing",
+    )
+    add("--models", help="also score events with a model from this folder")
+    add("--version", type=_positive, help="of the model; by default the newest complete one")
     command("follow", follow, stream, lake).add_argument("table", choices=_FOLLOWERS)
 
     add = command("train", train, lake).add_argument
     add("--models", required=True, help="folder of model exports")
-    add("--kind", choices=_TRAINERS, default="boosted")
+    add("--kind", choices=("boosted", "logistic"), default="boosted")
+    add("--min-leaf-rows", type=_positive, default=training.Boosting.min_leaf_rows)
     add("--golden-sample", help="new folder for the model's golden sample")
+    command("model-report", model_report, registry, lake, result)
     add = command("check-release", check_release, registry).add_argument
     add("--golden-sample", required=True, help="folder of the golden sample")
     add = command("score", score, registry).add_argument

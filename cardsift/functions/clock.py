@@ -22,6 +22,10 @@ def instant(moment: datetime) -> Column:
     return F.lit(in_utc(moment))
 
 
+def epoch_micros(moment: datetime) -> int:
+    return (in_utc(moment) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
+
 def days_before(moment: datetime, days: int) -> date:
     """The UTC date that lies `days` before that of the moment."""
     return in_utc(moment).date() - timedelta(days=days)

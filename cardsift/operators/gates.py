@@ -42,9 +42,11 @@ def verdict(gate: str, checks: DataFrame, strict: bool = False) -> bool:
     if not failures:
         log.info("gate %s passed: %s", gate, shown)
         return True
+    total = len(failures) if len(failures) < CHECKS_LOGGED else checks.where("NOT passed").count()
+    message = f"gate {gate} failed {total} checks: {failures}{' ...' * (total > len(failures))}"
     if strict:
-        raise GateFailed(f"gate {gate} failed: {failures}")
-    log.warning("gate %s failed: %s", gate, failures)
+        raise GateFailed(message)
+    log.warning("%s", message)
     return False
 
 

@@ -1,5 +1,6 @@
 """Turning numbered source records into live messages: order checks, slices, encoding, faults."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,6 +13,9 @@ from cardsift.operators import events
 from cardsift.operators.ranking import with_position
 
 REPLAY_MESSAGE = schemas.struct(schemas.ENVELOPE, record_no=schemas.LONG)
+FILE_MESSAGE = schemas.struct(
+    REPLAY_MESSAGE, source_file=schemas.TEXT, out_of_order=schemas.BOOLEAN
+)
 DRILL_MESSAGE = schemas.struct(REPLAY_MESSAGE, fault_no=schemas.LONG, expected_reason=schemas.TEXT)
 
 
@@ -72,6 +76,14 @@ def order_audit(records: DataFrame) -> DataFrame:
     return compare_edges(runs, F.lit(0)).agg(*joined)
 
 
+def with_disorder(records: DataFrame) -> DataFrame:
+    """Mark the records that `order_audit` counts. Their numbers must have no gaps."""
+    previous = records.selectExpr("record_no + 1 AS record_no", "trans_date_trans_time AS previous")
+    steps_back = F.expr("(coalesce(trans_date_trans_time, '') < previous) IS TRUE")
+    paired = records.join(previous, "record_no", "left")
+    return paired.withColumn("out_of_order", steps_back).drop("previous")
+
+
 def slice_plan(records: DataFrame, limit: int) -> DataFrame:
     """Cut the records into slices of `limit` in file order, each with its ends and resume point."""
     times = records.selectExpr("record_no", "trans_date_trans_time AS time_text")
@@ -99,9 +111,9 @@ def select_slice(records: DataFrame, start: int, limit: int | None) -> DataFrame
     return records.where(F.col("record_no").between(F.lit(first), F.lit(last)))
 
 
-def _event_fields(records: DataFrame) -> DataFrame:
+def _event_fields(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     texts = (f"coalesce(`{name}`, '') AS `{name}`" for name in schemas.EVENT_FIELDS)
-    return records.selectExpr("record_no", *texts)
+    return records.selectExpr("record_no", *texts, *carry)
 
 
 def _body(sent_at: datetime) -> Column:
@@ -121,9 +133,10 @@ def _envelope(body: Column, source: str, sent_at: datetime) -> list[Column]:
     ]
 
 
-def encode_messages(records: DataFrame, sent_at: datetime) -> DataFrame:
+def encode_messages(records: DataFrame, sent_at: datetime, carry: Sequence[str] = ()) -> DataFrame:
     """One message per record, as a payment terminal would send it: unvalidated and unlabelled."""
-    return _event_fields(records).select(*_envelope(_body(sent_at), "replay", sent_at))
+    envelope = _envelope(_body(sent_at), "replay", sent_at)
+    return _event_fields(records, carry).select(*envelope, *carry)
 
 
 def encode_with_faults(

@@ -1,12 +1,14 @@
 """Dropping re-sends of a message that are published within a quiet period.
 
-A send is kept if it comes more than the period after the last kept send of its transaction. That
-rule is sequential, and one transaction id may carry a large share of a feed, so no task is shown
-all of an id's sends. Each pass looks only at the earliest few sends of each coming period, which
-every task can pick before the shuffle, and follows the chain until it would need a send it was not
-shown. Such ids continue in another pass. Nearly all are settled by the first.
+Sends take turns in a given order. One is dropped if a send of its transaction that was kept before
+it lies within the period, earlier or later. That rule is sequential, and one transaction id may
+carry a large share of a feed, so no task is shown all of an id's sends. Each pass looks only at the
+first few sends of each period, which every task can pick before the shuffle, and takes them in turn
+until it would need a send it was not shown. What is still open of such ids goes on to another pass.
+Nearly all are settled by the first.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -21,13 +23,14 @@ from cardsift.sources.scratch import materialize
 
 QUIET_PERIOD = timedelta(minutes=10)
 
-# What one pass sees of an id: this many sends of each period, for this many periods ahead.
+AS_PUBLISHED = ("publish_time", "message_id", "received_at")
+AS_RECEIVED = ("received_at", "message_id", "publish_time")
+
+# What one pass sees of an id: this many sends of each period, for this many periods either way.
 SENDS_PER_PERIOD = 1000
 PERIODS_PER_PASS = 256
-# Up to this many unsettled ids, of 40 bytes each, are broadcast; more are joined by a shuffle.
-MAX_BROADCAST_IDS = 500_000
-
-_NEVER = 2**63 - 1
+# Up to this many kept sends of unsettled ids are broadcast; more are joined by a shuffle.
+MAX_BROADCAST_SENDS = 500_000
 
 
 def _sender() -> Column:
@@ -41,6 +44,7 @@ def first_sends(
     already_kept: DataFrame,
     period: timedelta = QUIET_PERIOD,
     folder: Location | None = None,
+    order: Sequence[str] = AS_PUBLISHED,
 ) -> DataFrame:
     """The whole messages that are not re-sends of each other or of those `already_kept`.
 
@@ -52,61 +56,69 @@ def first_sends(
     sends = least_per_key(
         messages.select("*", _sender(), sent.alias("sent")),
         ["sender", "sent"],
-        ["message_id", "received_at", "publish_time", "attributes", "data"],
+        [*order, "attributes", "data"],
         ["sender", "sent", *schemas.ENVELOPE.names],
     )
     sends = materialize(sends, folder)
-    times = sends.select("sender", "sent")
-
-    chains = already_kept.select(_sender(), sent.alias("last_kept"))
-    pending = times.withColumn("last_kept", F.lit(None).cast("long"))
+    times = sends.select("sender", "sent", F.struct(*order).alias("turn"))
+    pending = _clear_of(times, already_kept.select(_sender(), sent.alias("sent")), quiet)
+    pending = pending.withColumn("last_kept", F.lit(None).cast("long"))
     kept = []
     while True:
-        walked = materialize(_follow_chains(chains, pending, quiet), folder)
+        walked = materialize(_take_turns(pending, quiet), folder)
         kept.append(walked.select("sender", F.explode("kept").alias("sent")))
-        chains = walked.where("unsettled").select("sender", "last_kept")
-        unsettled = chains.count()
-        if unsettled == 0:
+        unsettled = walked.where("unsettled").select("sender", "kept")
+        size = unsettled.agg(F.sum(F.size("kept"))).first()[0]
+        if not size:
             break
-        lookup = F.broadcast(chains) if unsettled <= MAX_BROADCAST_IDS else chains
-        pending = times.join(lookup, "sender").where(f"sent > last_kept + {quiet}")
+        lookup = F.broadcast(unsettled) if size <= MAX_BROADCAST_SENDS else unsettled
+        left = pending.join(lookup, "sender").where(f"NOT {_near('kept', 'sent', 'sent', quiet)}")
+        pending = materialize(left.selectExpr(*times.columns, "kept[0] AS last_kept"), folder)
 
     chosen = reduce(DataFrame.unionByName, kept)
     return sends.join(chosen, ["sender", "sent"], "left_semi").select(*schemas.ENVELOPE.names)
 
 
-def _follow_chains(chains: DataFrame, pending: DataFrame, quiet: int) -> DataFrame:
-    """One pass. Per sender: the send times `kept`, its `last_kept`, and whether it is `unsettled`.
+def _near(times: str, first: str, last: str, quiet: int) -> str:
+    """SQL for whether one of the `times` lies within the period of all from `first` to `last`."""
+    return f"exists({times}, time -> time - {quiet} <= {first} AND {last} <= time + {quiet})"
+
+
+def _clear_of(sends: DataFrame, kept: DataFrame, quiet: int) -> DataFrame:
+    """The sends that no kept one is near. Each meets only those of its own and adjacent periods."""
+    period = F.col("sent") - F.pmod("sent", F.lit(quiet + 1))
+    around = F.explode(F.array(period - quiet - 1, period, period + quiet + 1))
+    kept = kept.select("sender", "sent", around).toDF("kept_sender", "kept_at", "period")
+    meets = (F.col("sender") == F.col("kept_sender")) & (period == F.col("period"))
+    return sends.join(kept, meets & F.expr(f"abs(sent - kept_at) <= {quiet}"), "left_anti")
+
+
+def _take_turns(pending: DataFrame, quiet: int) -> DataFrame:
+    """One pass. Per sender: the send times `kept`, latest turn first, and whether it is `unsettled`.
 
     Periods are counted from the sender's last kept send, because in a dense feed the next kept
-    sends lie just after the start of each. The final period has no end.
+    sends lie just after the start of each. All that lies further away, and everything in the first
+    pass, is one period without bounds. The last send shown of a period hides the rest of it, so the
+    pass can go on only if a kept send is near the whole period.
     """
-    period_no = f"least((sent - last_kept - 1) DIV {quiet}, {PERIODS_PER_PASS})"
-    period_end = (
-        f"if(period_no < {PERIODS_PER_PASS}, last_kept + (period_no + 1) * {quiet}, {_NEVER})"
-    )
-    periods = pending.withColumn("period_no", F.expr(period_no))
-    earliest = top_per_group(periods, ["sender", "period_no"], SENDS_PER_PERIOD, ["sent"])
-    shown = earliest.selectExpr(
-        "sender",
-        f"struct(sent, if(place = {SENDS_PER_PERIOD}, {period_end}, sent) AS hides_until) AS send",
-    )
-    senders = shown.unionByName(chains, allowMissingColumns=True).groupBy("sender")
+    offset = "(sent - last_kept - 1)"
+    period_no = f"({offset} - pmod({offset}, {quiet + 1})) DIV {quiet + 1}"
+    bounded = f"if(abs({period_no}) < {PERIODS_PER_PASS}, {period_no}, NULL)"
+    periods = pending.withColumn("start", F.expr(f"last_kept + 1 + {bounded} * {quiet + 1}"))
+    shown = top_per_group(periods, ["sender", "start"], SENDS_PER_PERIOD, ["turn"])
+
+    is_resend = _near("so_far.kept", "send.sent", "send.sent", quiet)
+    covered = _near("so_far.kept", "send.start", f"send.start + {quiet}", quiet)
     walk = f"""aggregate(
-        sort_array(collect_list(send)),
-        named_struct(
-            'kept', CAST(array() AS ARRAY<BIGINT>),
-            'last_kept', max(last_kept),
-            'unsettled', false),
-        (chain, next) -> CASE
-            WHEN chain.unsettled THEN chain
-            WHEN next.sent <= chain.last_kept + {quiet} THEN named_struct(
-                'kept', chain.kept,
-                'last_kept', chain.last_kept,
-                'unsettled', next.hides_until > chain.last_kept + {quiet})
+        sort_array(collect_list(struct(turn, sent, start, place = {SENDS_PER_PERIOD} AS hides))),
+        named_struct('kept', CAST(array() AS ARRAY<BIGINT>), 'unsettled', false),
+        (so_far, send) -> CASE
+            WHEN so_far.unsettled THEN so_far
+            WHEN {is_resend} THEN named_struct(
+                'kept', so_far.kept,
+                'unsettled', send.hides AND {covered} IS NOT TRUE)
             ELSE named_struct(
-                'kept', array_append(chain.kept, next.sent),
-                'last_kept', next.sent,
-                'unsettled', next.hides_until > next.sent + {quiet})
+                'kept', concat(array(send.sent), so_far.kept),
+                'unsettled', send.hides AND send.start IS NULL)
             END)"""
-    return senders.agg(F.expr(walk).alias("chain")).select("sender", "chain.*")
+    return shown.groupBy("sender").agg(F.expr(walk).alias("result")).select("sender", "result.*")

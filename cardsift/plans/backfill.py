@@ -1,13 +1,13 @@
 """Sending held-back records into the live feed, as a backfill or as a drill with faults."""
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift import schemas
-from cardsift.functions.conversions import to_integer
 from cardsift.operators import replay
 from cardsift.operators.ranking import with_position
 from cardsift.sources.csv_files import HOLDOUT, Landing
@@ -17,12 +17,52 @@ from cardsift.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def holdout_records(landing: Landing) -> DataFrame:
-    """The sound records of the holdout files, with a `record_no` by file and row id."""
-    sound = landing.records(HOLDOUT).where("reason IS NULL")
-    sound = materialize(sound.withColumn("copy_no", F.monotonically_increasing_id()))
-    order = ["source_file", to_integer("row_id"), *schemas.SOURCE_COLUMNS, "copy_no"]
-    return with_position(sound, order, "record_no").select(*schemas.HOLDOUT.names)
+@dataclass(frozen=True)
+class ReplayReport:
+    """What one run sent, where the next resumes, and the `malformed` records of each file."""
+
+    sent: int
+    first_time: str | None
+    last_time: str | None
+    out_of_order: int
+    resume_position: int
+    malformed: DataFrame
+
+
+def in_file_order(records: DataFrame) -> DataFrame:
+    """The sound records of a landing folder, numbered from 0 by file name and place in the file."""
+    sound = with_position(records.where("reason IS NULL"), ["source_file", "place"], "record_no")
+    return sound.select(*schemas.HOLDOUT.names, "source_file")
+
+
+def replay_files(
+    landing: Landing,
+    feed_path: object,
+    sent_at: datetime,
+    start: int | None = None,
+    limit: int | None = None,
+) -> ReplayReport:
+    """Send the holdout files into a feed as `send` does, and warn of what is wrong with them."""
+    found = landing.records(HOLDOUT)
+    malformed = found.groupBy("source_file").agg(F.count("reason").alias("malformed_records"))
+    if unsendable := found.where("reason IS NOT NULL").count():
+        log.warning("%d malformed records in %s are not sent", unsendable, landing.folder)
+
+    records, feed = in_file_order(found), Feed(landing.spark, feed_path, replay.FILE_MESSAGE)
+    chosen = materialize(_chosen(replay.with_disorder(records), feed, limit, start))
+    feed.deliver(replay.encode_messages(chosen, sent_at, ["source_file", "out_of_order"]))
+    summary = chosen.agg(
+        F.count("*"),
+        F.min_by("trans_date_trans_time", "record_no"),
+        F.max_by("trans_date_trans_time", "record_no"),
+        F.count_if("out_of_order"),
+    ).first()
+    report = ReplayReport(*summary, resume_position(records, feed), malformed)
+    log.info("sent %d records, from %s to %s", *summary[:3])
+    if report.out_of_order:
+        log.warning("%d of the records sent are out of time order", report.out_of_order)
+    log.info("the replay resumes at position %d", report.resume_position)
+    return report
 
 
 def replay_feed(spark: SparkSession, path: object) -> Feed:
@@ -30,15 +70,20 @@ def replay_feed(spark: SparkSession, path: object) -> Feed:
     return Feed(spark, path, replay.REPLAY_MESSAGE)
 
 
-def _already_sent(feed: Feed) -> Column:
-    """The feed itself tells how far a replay has come, so no separate note can disagree with it."""
-    last_sent = feed.read().agg(F.max("record_no")).first()[0] if feed.deliveries() else None
-    return F.lit(False) if last_sent is None else F.col("record_no") <= last_sent
+def _unsent(records: DataFrame, feed: Feed) -> DataFrame:
+    """The feed itself tells what has been sent, so no separate note can disagree with it."""
+    return records.join(feed.read().select("record_no"), "record_no", "left_anti")
+
+
+def _chosen(records: DataFrame, feed: Feed, limit: int | None, start: int | None) -> DataFrame:
+    chosen = _unsent(records, feed) if start is None else records
+    return replay.select_slice(chosen, start or 0, limit) if start or limit is not None else chosen
 
 
 def resume_position(records: DataFrame, feed: Feed) -> int:
-    """The position in the file of the record after the last one that was sent."""
-    return records.where(_already_sent(feed)).count()
+    """The position in the file of the first record that has not been sent."""
+    first = _unsent(records, feed).agg(F.min("record_no")).first()[0]
+    return (records if first is None else records.where(F.col("record_no") < first)).count()
 
 
 def send(
@@ -50,12 +95,10 @@ def send(
 ) -> int:
     """Send `limit` records, or all that are left, and return the position at which to resume.
 
-    A replay continues at the first unsent record, unless it is given a `start` position.
+    A replay continues at the first unsent record and skips those already sent, so it fills the gaps
+    that slices have left. Given a `start` position, it sends that slice whether sent before or not.
     """
-    chosen = records.where(~_already_sent(feed)) if start is None else records
-    if start or limit is not None:
-        chosen = replay.select_slice(chosen, start or 0, limit)
-    feed.deliver(replay.encode_messages(chosen, sent_at))
+    feed.deliver(replay.encode_messages(_chosen(records, feed, limit, start), sent_at))
     position = resume_position(records, feed)
     log.info("the replay resumes at position %d", position)
     return position

@@ -14,35 +14,42 @@ from cardsift.operators import gates, layers
 from cardsift.sources import tables
 from cardsift.sources.csv_files import HISTORY, Landing
 from cardsift.sources.lake import Lake, Table
-from cardsift.sources.scratch import materialize, work_folder
+from cardsift.sources.scratch import work_folder
 
 log = logging.getLogger(__name__)
 
 _BUILT_FROM = ".built_from"
+_BY_DAY = ".built_by_day"
 
 
 @dataclass
 class Inspection:
-    """What the gates of a run expect, whether a failure ends it, and the verdicts so far."""
+    """What the gates of a run expect, whether a failure ends it, and the verdicts so far.
+
+    With a `record`, every check of each gate's latest run is stored there.
+    """
 
     expect: gates.Expectations = gates.Expectations()
     strict: bool = False
     verdicts: dict[str, bool] = field(default_factory=dict)
+    record: Table | None = None
 
     def apply(self, gate: str, checks: DataFrame) -> None:
+        if self.record:
+            details = F.to_json(F.struct(*checks.drop("passed").columns)).alias("details")
+            self.record.append(checks.select(F.lit(gate).alias("gate"), "passed", details), gate)
+            checks = self.record.read(F.col(tables.LOAD_ID) == gate).drop("gate")
         self.verdicts[gate] = gates.verdict(gate, checks, self.strict)
 
 
 def write_bronze(lake: Lake, records: DataFrame, loaded_at: datetime) -> Table:
-    """Replace bronze by the sound CSV records, and the table of rejected records by the others.
-
-    `records` is read twice, so it should be materialized.
-    """
+    """Replace bronze by the sound CSV records, and the table of rejected records by the others."""
     stamped = layers.with_load_time(records, loaded_at)
     rejected = lake.table(tables.BRONZE_REJECTS)
     rejected.replace(stamped.where("reason IS NOT NULL"))
-    if count := rejected.read().count():
-        log.warning("%d CSV records cannot be loaded; see %s", count, rejected.name)
+    count, lines = rejected.read().agg(F.count("*"), F.sum("lines")).first()
+    if count:
+        log.warning("%d CSV records of %d lines are not loaded; see %s", count, lines, rejected.name)
     bronze = lake.table(tables.BRONZE)
     bronze.replace(stamped.where("reason IS NULL"))
     return bronze
@@ -69,6 +76,22 @@ def write_fraud_analytics(lake: Lake, silver: DataFrame) -> Table:
     return table
 
 
+def write_analytics_by_day(lake: Lake, daily_totals: DataFrame) -> None:
+    """Like `write_fraud_analytics`, but keep the totals of each date for later merges."""
+    totals, analytics = lake.table(tables.DAILY_FRAUD_TOTALS), lake.table(tables.FRAUD_ANALYTICS)
+    totals.replace(daily_totals)
+    (totals.folder / _BY_DAY).touch()
+    analytics.replace(layers.analytics_from_daily(totals.read()))
+    (analytics.folder / _BY_DAY).touch()
+
+
+def stored_daily_totals(lake: Lake) -> DataFrame | None:
+    """The totals that the analytics table was built from, or None if they were not kept whole."""
+    specs = tables.DAILY_FRAUD_TOTALS, tables.FRAUD_ANALYTICS
+    kept = all((lake.folder_of(spec) / _BY_DAY).exists() for spec in specs)
+    return lake.table(tables.DAILY_FRAUD_TOTALS).read() if kept else None
+
+
 def stored_schema_gate(table: Table, name: str) -> DataFrame:
     """The schema gate, on the columns and the partitioning that the catalog reports."""
     partitions = table.describe().get("partition_columns", [])
@@ -105,12 +128,14 @@ def refresh(
     """Build the layers from the landing folder, `up_to` the one named; return the gates' verdicts.
 
     Each finished table is stamped with the files and the load time it came from. Starting again
-    with the same ones builds only what is missing, and runs all gates again.
+    with the same ones builds only what is missing, and runs all gates again. All their checks are
+    kept in `gold.gate_checks`.
     """
     if up_to not in tables.LAYERS:
         raise ValueError(f"up_to must be one of {tables.LAYERS}")
     inspection = inspection or Inspection()
     inspection.verdicts.clear()
+    inspection.record = lake.table(tables.GATE_CHECKS)
     files = landing.files()
     inspection.apply("source_layout", gates.source_layout_gate(files))
     fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
@@ -128,7 +153,7 @@ def refresh(
 
     def load() -> None:
         with work_folder(lake.spark) as folder:
-            records = materialize(landing.records(), folder)
+            records = landing.records(folder=folder)
             check_row_counts(landing, records, inspection)
             write_bronze(lake, records, loaded_at)
 
@@ -146,7 +171,8 @@ def refresh(
         return inspection.verdicts
 
     check_ml_input(build(tables.ML_INPUT, lambda: write_ml_input(lake, silver.read())), inspection)
-    build(tables.FRAUD_ANALYTICS, lambda: write_fraud_analytics(lake, silver.read()))
+    daily_totals = layers.daily_fraud_totals(silver.read())
+    build(tables.FRAUD_ANALYTICS, lambda: write_analytics_by_day(lake, daily_totals))
     return inspection.verdicts
 
 

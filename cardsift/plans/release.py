@@ -1,18 +1,57 @@
-"""Taking a model into service: its golden sample, the release gate and bulk scoring."""
+"""Taking a model into service: its report, golden sample, release gate and bulk scoring."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from cardsift.models import scoring
-from cardsift.models.model import FraudModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardsift.models import explain, scoring
+from cardsift.models.model import LABEL, FraudModel
 from cardsift.models.registry import Registry
-from cardsift.operators import parity, splits
+from cardsift.operators import layers, parity, splits
 from cardsift.operators.ranking import with_position
+from cardsift.operators.shaping import fan_out
 from cardsift.session import prepare
 from cardsift.sources.files import write_parquet
 from cardsift.sources.json_files import read_scoring_json, write_scoring_json
 from cardsift.sources.scratch import materialize
 
 
+def model_report(model_folder: str, version: int | None, ml_input: DataFrame) -> DataFrame:
+    """Evaluate, explain and apply a stored model without training or changing anything.
+
+    There is a `value` for each `section` and `item`: the metrics on the latest fifth, the weights
+    or the importance of the features, and the scores of the most suspicious transactions.
+    """
+    spark, labelled = ml_input.sparkSession, layers.scoring_input(ml_input, LABEL)
+    model = Registry(spark, model_folder).load(version)
+
+    def entry(section: str, item: Column | str, value: str, of: Column | None = None) -> dict:
+        return {
+            "model_version": F.lit(model.version).cast("long"),
+            "model_name": model.kind,
+            "section": section,
+            "item": F.lit(item).cast("string"),
+            "transaction_id": F.lit(of).cast("string"),
+            "value": F.col(value).cast("double"),
+        }
+
+    held_out = splits.temporal_split(labelled).where("split = 'eval'")
+    metrics = scoring.compare_models([model], held_out).drop("model_name")
+    top = scoring.most_suspicious(model, splits.validation_window(labelled))
+    parts = [
+        fan_out(metrics, [entry("metric", name, name) for name in metrics.columns]),
+        fan_out(top, [entry("top", F.col("place"), "fraud_score", F.col("transaction_id"))]),
+    ]
+    if model.kind == "logistic":
+        features = explain.logistic_weights(spark, model)
+    else:
+        features = explain.feature_importance(spark, model)
+    measures = features.drop("feature", "place").columns
+    parts.append(fan_out(features, [entry(name, F.col("feature"), name) for name in measures]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def export_golden_sample(
     model: FraudModel, ml_input: DataFrame, path: str, per_class: int = splits.SAMPLE_PER_CLASS
 ) -> None:

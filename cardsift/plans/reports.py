@@ -1,7 +1,7 @@
-"""Reports on a stored lake. Those about a period read only that period's partitions."""
+"""Reports on a stored lake. Those about a period open only that period's dates or loads."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +54,13 @@ def _over(operator: Callable[..., DataFrame], *sources: TableSpec | str) -> Repo
     return lambda lake, _: operator(*(_read(lake, source) for source in sources))
 
 
-def _as_of_now(operator: Callable[..., DataFrame], *sources: TableSpec) -> Report:
-    return lambda lake, now: operator(*(_read(lake, source) for source in sources), now)
+def _recent(operator: Callable[..., DataFrame], minutes: int, *sources: TableSpec) -> Report:
+    def report(lake: Lake, now: datetime) -> DataFrame:
+        span = timedelta(minutes=minutes)
+        inputs = (table.read(table.recent(now - span)) for table in map(lake.table, sources))
+        return operator(*inputs, now, span=span)
+
+    return report
 
 
 REPORTS: dict[str, Report] = {
@@ -75,9 +80,9 @@ REPORTS: dict[str, Report] = {
     "seam_continuity": _over(unified.seam_continuity, UNIFIED_VIEW),
     "duplicate_audit": _over(unified.duplicate_audit, LIVE, UNIFIED_VIEW),
     "live_fraud_analytics": _over(analytics.live_fraud_analytics, UNIFIED_VIEW, LABELS),
-    "stream_latency": _as_of_now(monitoring.latency, LIVE),
-    "throughput_per_minute": _as_of_now(monitoring.throughput_per_minute, LIVE),
-    "latest_arrivals": _as_of_now(monitoring.latest_arrivals, LIVE),
-    "stream_freshness": _as_of_now(monitoring.freshness, LIVE, ERRORS),
+    "stream_latency": _recent(monitoring.latency, 10, LIVE),
+    "throughput_per_minute": _recent(monitoring.throughput_per_minute, 30, LIVE),
+    "latest_arrivals": _recent(monitoring.latest_arrivals, 5, LIVE),
+    "stream_freshness": _recent(monitoring.freshness, 5, LIVE, ERRORS),
     "errors_by_reason": recent_errors,
 }

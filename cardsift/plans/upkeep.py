@@ -1,6 +1,7 @@
 """Keeping a lake in shape: provisioning, incremental merges and retention."""
 
 import logging
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from cardsift.operators import feedback, layers, unified
 from cardsift.sources import tables
 from cardsift.sources.csv_files import Landing
 from cardsift.sources.lake import Lake
-from cardsift.sources.scratch import materialize
+from cardsift.sources.scratch import work_folder
 from cardsift.sources.upsert import upsert
 
 log = logging.getLogger(__name__)
@@ -24,21 +25,28 @@ def provision(lake: Lake) -> None:
     for layer in tables.LAYERS:
         lake.create_layer(layer)
     lake.table(tables.ERRORS)
-    query = unified.unified_view_sql(lake.table(tables.SILVER).name, lake.table(tables.LIVE).name)
+    live = f"({lake.table(tables.LIVE).visible_sql()})"
+    query = unified.unified_view_sql(lake.table(tables.SILVER).name, live)
     lake.spark.sql(f"CREATE OR REPLACE VIEW {lake.catalog_name(tables.UNIFIED_VIEW)} AS {query}")
 
 
-def merge_landed_files(landing: Landing, lake: Lake, loaded_at: datetime) -> list[date]:
+def merge_landed_files(
+    landing: Landing,
+    lake: Lake,
+    loaded_at: datetime,
+    before_change: Callable[[set[date]], None] | None = None,
+) -> list[date]:
     """Merge new CSV files into the stored silver table, and return the dates that changed.
 
     As in a full rebuild, the copy of a transaction that was loaded first is the one that stays.
     """
-    records = materialize(landing.records())
-    if rejected := records.where("reason IS NOT NULL").count():
-        log.warning("%d CSV records in %s cannot be loaded", rejected, landing.folder)
-    incoming = layers.silver_rows(layers.with_load_time(records.where("reason IS NULL"), loaded_at))
-    silver = lake.table(tables.SILVER)
-    return upsert(silver, incoming, "transaction_id", schemas.LINEAGE.names, keep="least")
+    with work_folder(lake.spark) as folder:
+        records = layers.with_load_time(landing.records(folder=folder), loaded_at)
+        if rejected := records.where("reason IS NOT NULL").count():
+            log.warning("%d CSV records in %s cannot be loaded", rejected, landing.folder)
+        incoming = layers.silver_rows(records.where("reason IS NULL"))
+        silver, rank = lake.table(tables.SILVER), schemas.LINEAGE.names
+        return upsert(silver, incoming, "transaction_id", rank, "least", before_change)
 
 
 def merge_labels(lake: Lake, load: DataFrame) -> list[date]:

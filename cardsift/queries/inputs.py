@@ -6,7 +6,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift import schemas
+from cardsift.models import training
 from cardsift.models.model import LABEL
+from cardsift.models.registry import Registry
 from cardsift.operators import layers, unified
 from cardsift.sources.csv_files import Landing
 from cardsift.sources.datasets import read_table
@@ -45,8 +47,16 @@ def both_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return unified.unified_transactions(silver(spark, data_dir), live)
 
 
-def landed_files(spark: SparkSession, data_dir: str) -> Landing:
-    """The dataset's CSV records, laid out as files in a new landing folder."""
+def landed_files(spark: SparkSession, data_dir: str, table: str = "csv_records") -> Landing:
+    """A table of CSV records, laid out as files in a new landing folder."""
     landing = Landing(spark, scratch_folder(spark, "landing"))
-    landing.unpack(read_table(spark, data_dir, "csv_records"))
+    landing.unpack(read_table(spark, data_dir, table))
     return landing
+
+
+def deployed(spark: SparkSession, data_dir: str) -> Registry:
+    """A new registry whose version 1 is the boosted model of the dataset's history."""
+    data = training.training_set(stored_silver(spark, data_dir))
+    registry = Registry(spark, scratch_folder(spark, "models"))
+    registry.export(training.train_boosted(data))
+    return registry

@@ -1,18 +1,12 @@
-"""DuckDB SQL that several queries' statements share. It is independent of the Spark code.
+"""DuckDB SQL for several queries' statements. It has only names in common with the Spark code.
 
 All timestamps come out without a zone and mean UTC.
 """
 
+from cardsift.schemas import SOURCE_COLUMNS
+
 NOW = "TIMESTAMP '2026-03-16 12:00:00'"
 
-SOURCE_COLUMNS = (
-    "row_id trans_date_trans_time cc_num merchant category amt first last gender street city state"
-    " zip lat long city_pop job dob trans_num unix_time merch_lat merch_long is_fraud"
-).split()
-EVENT_FIELDS = (
-    "trans_num trans_date_trans_time cc_num merchant category amt lat long state city_pop dob"
-    " merch_lat merch_long"
-).split()
 CANONICAL = """transaction_id, card_id, transaction_ts, amount, category, merchant_name,
     customer_dob, customer_lat, customer_long, customer_state, city_pop, merchant_lat,
     merchant_long"""
@@ -131,6 +125,21 @@ def first_arrivals_of(live: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY {order}) = 1"""
 
 
+def csv_fields(table: str, area: str) -> str:
+    """The data records of one area of a table of CSV records, with `well_quoted` and `fields`."""
+    field = """(?:"(?:[^"]|"")*"|[^",\\n]*)"""
+    return f"""
+    SELECT file_path, record_no,
+        regexp_full_match(record_text, '{field}(,{field})*') AS well_quoted,
+        list_transform(
+            regexp_extract_all(record_text || ',', '({field}),', 1),
+            lambda f: nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '')) AS fields
+    FROM {table} WHERE starts_with(file_path, '{area}') AND record_no <> 0"""
+
+
+NAMED_FIELDS = ", ".join(f'fields[{i}] AS "{name}"' for i, name in enumerate(SOURCE_COLUMNS, 1))
+
+
 def json_fields(rows: str, keys: list[str]) -> str:
     """`is_object` and the last value of each key in the column `body`, beside the other columns."""
     fields = ", ".join(f"vals[-list_position(list_reverse(names), '{k}')] AS {k}" for k in keys)

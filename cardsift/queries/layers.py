@@ -1,20 +1,24 @@
 """Building and maintaining the bronze, silver and gold tables, and reports on the history."""
 
+from contextlib import suppress
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsift import schemas
+from cardsift.functions.features import feature
 from cardsift.operators import analytics, layers
 from cardsift.operators.keys import prefilter
-from cardsift.plans import batch, upkeep
+from cardsift.plans import batch, incremental, upkeep
 from cardsift.queries import inputs
 from cardsift.sources import tables
 from cardsift.sources.datasets import read_table
 from cardsift.sources.json_files import read_scoring_json, write_scoring_json
 from cardsift.sources.lake import Lake
-from cardsift.sources.scratch import materialize, scratch_folder
+from cardsift.sources.scratch import scratch_folder
+from cardsift.streaming import drills
 
 
 def provision_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def csv_to_bronze(
     Nothing is trimmed or converted, so later layers can be rebuilt under new rules without the
     files.
     """
-    records = materialize(inputs.landed_files(spark, data_dir).records())
+    records = inputs.landed_files(spark, data_dir).records()
     return batch.write_bronze(Lake.scratch(spark), records, loaded_at).read()
 
 
@@ -123,6 +127,28 @@ def silver_incremental_merge(
     return silver.read()
 
 
+def gold_incremental_refresh(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = inputs.LOADED_AT
+) -> DataFrame:
+    """The analytics table after new files have been carried to gold, with a stop on the way.
+
+    As a cross-check, `ml_input_rows` counts the model input's rows of the same category and hour.
+    """
+    landing, lake = inputs.landed_files(spark, data_dir), Lake.scratch(spark)
+    silver = batch.write_silver(lake, inputs.bronze(spark, data_dir)).read()
+    ml_input = batch.write_ml_input(lake, silver)
+    batch.write_analytics_by_day(lake, layers.daily_fraud_totals(silver))
+    with suppress(drills.PlannedStop):
+        incremental.merge_and_refresh(landing, lake, loaded_at, after_silver=drills.stop_now)
+    incremental.merge_and_refresh(landing, lake, loaded_at)
+
+    cell = F.struct("category", "hour").alias("cell")
+    hours = ml_input.read().withColumn("hour", feature("hour"))
+    counts = hours.groupBy(cell).agg(F.count("*").alias("ml_input_rows"))
+    stored = lake.table(tables.FRAUD_ANALYTICS).read().select("*", cell)
+    return stored.join(counts, "cell", "left").drop("cell").fillna({"ml_input_rows": 0})
+
+
 def night_vs_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate at night and by day, rolled up from the gold aggregates."""
     return analytics.night_vs_day(layers.fraud_analytics(inputs.silver(spark, data_dir)))

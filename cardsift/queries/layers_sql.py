@@ -3,13 +3,7 @@
 from cardsift.queries import inputs_sql as sql
 from cardsift.queries.inputs_sql import FRAUDS, MODEL_INPUTS, SILVER, picocents, rounded
 
-_FIELD = """(?:"(?:[^"]|"")*"|[^",\\n]*)"""
-_HISTORY_RECORDS = f"""
-    SELECT file_path, regexp_full_match(record_text, '{_FIELD}(,{_FIELD})*') AS well_quoted,
-        list_transform(
-            regexp_extract_all(record_text || ',', '({_FIELD}),', 1),
-            lambda f: nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '')) AS fields
-    FROM csv_records WHERE starts_with(file_path, 'raw/train/') AND record_no <> 0"""
+_HISTORY_RECORDS = sql.csv_fields("csv_records", "raw/train/")
 _FRAUD_RATE = rounded(f"100 * {FRAUDS}", "count(*)", 4)
 
 
@@ -36,7 +30,7 @@ PROVISION_TABLES = f"""
     UNION ALL SELECT 'gold.vw_transactions_unified', 'view', count(*) FROM ({sql.UNIFIED})"""
 
 CSV_TO_BRONZE = f"""
-    SELECT {", ".join(f'fields[{i}] AS "{name}"' for i, name in enumerate(sql.SOURCE_COLUMNS, 1))},
+    SELECT {sql.NAMED_FIELDS},
         TIMESTAMP '2026-02-01 00:00:00' AS ingestion_timestamp, file_path AS source_file
     FROM ({_HISTORY_RECORDS}) WHERE well_quoted AND len(fields) = 23"""
 
@@ -77,6 +71,10 @@ SILVER_INCREMENTAL_MERGE = f"""
     QUALIFY row_number() OVER (
         PARTITION BY transaction_id ORDER BY ingestion_timestamp, source_file, is_new) = 1"""
 
+GOLD_INCREMENTAL_REFRESH = f"""
+    SELECT *, sum(transactions) OVER (PARTITION BY category, hour)::BIGINT AS ml_input_rows
+    FROM ({_analytics_of(SILVER_INCREMENTAL_MERGE)})"""
+
 NIGHT_VS_DAY = f"""
     SELECT if(hour(transaction_ts) BETWEEN 4 AND 21, 'day', 'night') AS period,
         count(*) AS transactions, {FRAUDS} AS frauds, {_FRAUD_RATE} AS fraud_rate_pct

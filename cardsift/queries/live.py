@@ -1,16 +1,19 @@
 """The live feed: replaying into it, judging its messages, and the streams that store them."""
 
 from collections.abc import Callable
-from datetime import datetime
+from contextlib import suppress
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from cardsift.operators import events, replay, unified
+from cardsift.operators import events, replay, resends, unified
 from cardsift.operators.splits import consecutive_loads
-from cardsift.plans import backfill, upkeep
+from cardsift.plans import backfill, compaction, upkeep
 from cardsift.queries import inputs
 from cardsift.sources import tables
+from cardsift.sources.csv_files import HOLDOUT
 from cardsift.sources.datasets import read_table, stream_table
 from cardsift.sources.feeds import Feed
 from cardsift.sources.lake import Lake
@@ -75,6 +78,24 @@ def stream_sink_rejects(
     return errors.where("startswith(error_reason, 'sink_rejected:')")
 
 
+def _filled(lake: Lake, data_dir: str) -> ingest.Routing:
+    """Both stream tables, holding what was ingested earlier."""
+    live, errors = lake.table(tables.LIVE), lake.table(tables.ERRORS)
+    live.append(read_table(lake.spark, data_dir, "stream_transactions"), "initial")
+    errors.append(read_table(lake.spark, data_dir, "stream_errors"), "initial")
+    return ingest.Routing(live, errors)
+
+
+def _both_tables(lake: Lake) -> DataFrame:
+    valid, rejected = (
+        lake.table(spec).read().selectExpr(
+            f"'{name}' AS table_name", f"to_date({spec.day.of}) AS partition_date", "*"
+        )
+        for name, spec in (("valid", tables.LIVE), ("errors", tables.ERRORS))
+    )
+    return valid.unionByName(rejected, allowMissingColumns=True)
+
+
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and messages per day in both tables, after an ingest was interrupted and resumed.
 
@@ -82,28 +103,47 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     batch twice.
     """
     lake = Lake.scratch(spark)
-    live, errors = lake.table(tables.LIVE), lake.table(tables.ERRORS)
-    live.append(read_table(spark, data_dir, "stream_transactions"), "initial")
-    errors.append(read_table(spark, data_dir, "stream_errors"), "initial")
+    routing = _filled(lake, data_dir)
     drills.run_with_restart(
-        lambda messages, run: ingest.start_ingest(messages, ingest.Routing(live, errors), run),
+        lambda messages, run: ingest.start_ingest(messages, routing, run),
         read_table(spark, data_dir, _MESSAGES),
         lake.root,
     )
-    valid, rejected = (
-        table.read().selectExpr(
-            f"'{name}' AS table_name",
-            f"to_date({table.spec.day.of}) AS partition_date",
-            "message_id",
-        )
-        for name, table in (("valid", live), ("errors", errors))
-    )
-    days = valid.unionByName(rejected).groupBy("table_name", "partition_date")
-    return days.agg(
+    return _both_tables(lake).groupBy("table_name", "partition_date").agg(
         F.count("*").alias("row_count"), F.count_distinct("message_id").alias("message_count")
     )
 
 
+def stream_table_compaction(
+    spark: SparkSession, data_dir: str, now: datetime = inputs.NOW + timedelta(days=1)
+) -> DataFrame:
+    """The rows of both stream tables after three batches, expiry and folding, read afresh.
+
+    The upkeep is stopped once. Afterwards the last batch is handled again, as after a crash, and
+    must not double what has been folded.
+    """
+    lake = Lake.scratch(spark)
+    routing, feed = _filled(lake, data_dir), Feed(spark, lake.root / "feed")
+
+    def start(run: Run) -> StreamingQuery:
+        return ingest.start_ingest(feed.stream(), routing, run)
+
+    *earlier, last = consecutive_loads(read_table(spark, data_dir, _MESSAGES), "received_at", 3)
+    for delivery in earlier:
+        feed.deliver(delivery)
+        start(_once(lake)).awaitTermination()
+    feed.deliver(last)
+    drills.run_until_first_write(start, _once(lake).checkpoint)
+
+    with suppress(drills.PlannedStop):
+        compaction.tidy_stream_tables(lake, now, before_commit=drills.stop_now)
+    compaction.tidy_stream_tables(lake, now)
+    start(_once(lake)).awaitTermination()
+    for table in (routing.accepted, routing.errors):
+        table.unregister()
+    return _both_tables(lake)
+
+
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages left when re-sends within ten minutes are dropped from the feed.
 
@@ -112,8 +152,8 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     kept, feed = lake.table(tables.FIRST_SENDS), Feed(spark, lake.root / "feed")
     for delivery in consecutive_loads(read_table(spark, data_dir, _MESSAGES), "publish_time", 2):
-        feed.deliver(delivery)
-        ingest.start_dedup(feed.stream(max_batch_bytes=None), kept, _once(lake)).awaitTermination()
+        feed.deliver(delivery, resends.AS_PUBLISHED)
+        ingest.start_dedup(feed.stream(), kept, _once(lake)).awaitTermination()
     return kept.read().select(
         "message_id", "attributes.transaction_id", "publish_time", "received_at"
     )
@@ -194,6 +234,28 @@ def holdout_replay(
     return feed.read().selectExpr("record_no", "attributes.*", "string(data) AS body")
 
 
+def holdout_file_replay(
+    spark: SparkSession, data_dir: str, start: int | None = None, limit: int | None = None
+) -> DataFrame:
+    """The feed after a slice of the damaged holdout files, and a second run that fills the gaps.
+
+    The slice is by default the middle third of the sound records.
+    """
+    landing = inputs.landed_files(spark, data_dir, "damaged_csv_records")
+    third = landing.records(HOLDOUT).where("reason IS NULL").count() // 3
+    start, limit = (third if bound is None else bound for bound in (start, limit))
+    feed = Feed(spark, scratch_folder(spark, "feed"), replay.FILE_MESSAGE)
+    backfill.replay_files(landing, feed.folder, inputs.SENT_AT, start, limit)
+    backfill.replay_files(landing, feed.folder, inputs.SENT_AT + timedelta(hours=1))
+    return feed.read().selectExpr(
+        "record_no AS position",
+        "source_file",
+        "attributes.transaction_id",
+        "string(data) AS body",
+        "out_of_order",
+    )
+
+
 def replay_reconciliation(
     spark: SparkSession, data_dir: str, sent_at: datetime = inputs.SENT_AT
 ) -> DataFrame:

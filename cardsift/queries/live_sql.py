@@ -1,7 +1,8 @@
 """The results of the live-feed queries, stated in DuckDB's SQL."""
 
 from cardsift.queries import inputs_sql as sql
-from cardsift.queries.inputs_sql import CANONICAL, ERRORS, EVENT_FIELDS, LIVE, count_where, utc
+from cardsift.queries.inputs_sql import CANONICAL, ERRORS, LIVE, count_where, utc
+from cardsift.schemas import EVENT_FIELDS
 
 
 def _parsed(bodies: str) -> str:
@@ -162,6 +163,18 @@ HOLDOUT_REPLAY = f"""
         {replay_body()} AS body
     FROM holdout_transactions"""
 
+HOLDOUT_FILE_REPLAY = f"""
+    SELECT position, file_path AS source_file, coalesce(trans_num, '') AS transaction_id,
+        if(position >= third AND position < 2 * third, {replay_body()},
+            regexp_replace({replay_body()}, 'T00(:00:00.000.00:00"}})$', 'T01\\1')) AS body,
+        coalesce(coalesce(trans_date_trans_time, '') < previous, false) AS out_of_order
+    FROM (
+        SELECT file_path, {sql.NAMED_FIELDS}, row_number() OVER in_order - 1 AS position,
+            lag(fields[2]) OVER in_order AS previous, count(*) OVER () // 3 AS third
+        FROM ({sql.csv_fields("damaged_csv_records", "holdout/")})
+        WHERE well_quoted AND len(fields) = 23
+        WINDOW in_order AS (ORDER BY file_path, record_no))"""
+
 REPLAY_RECONCILIATION = f"""
     SELECT coalesce(error_reason, if(copy_no = 1, 'first_arrival', 'resend')) AS outcome,
         count(*) AS messages

@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from cardsift.models import scoring, training
 from cardsift.models.registry import Registry
-from cardsift.operators import gates, layers, requests, splits
+from cardsift.operators import events, gates, layers, requests, resends, splits
 from cardsift.operators.parity import SCORE_TOLERANCE
-from cardsift.plans import release
+from cardsift.plans import release, upkeep
 from cardsift.queries import inputs
 from cardsift.sources import tables
 from cardsift.sources.datasets import read_table, stream_table
+from cardsift.sources.feeds import Feed
 from cardsift.sources.json_files import read_scoring_json
 from cardsift.sources.lake import Lake
 from cardsift.sources.scratch import materialize, scratch_folder
 from cardsift.streaming import drills
-from cardsift.streaming.ingest import Routing
+from cardsift.streaming.live import start_live_ingest
 from cardsift.streaming.runner import Run
-from cardsift.streaming.scoring import start_event_scoring, start_replies
+from cardsift.streaming.scoring import start_replies
 
 
 def request_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +38,6 @@ def request_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr("request_id", "violations IS NULL AS accepted", "violations")
 
 
-def _deployed(spark: SparkSession, data_dir: str) -> Registry:
-    """A new registry whose version 1 is the boosted model of the dataset's history."""
-    data = training.training_set(inputs.stored_silver(spark, data_dir))
-    registry = Registry(spark, scratch_folder(spark, "models"))
-    registry.export(training.train_boosted(data))
-    return registry
-
-
 def model_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the model twice, load the newest version, and compare the scores before and after."""
     data = training.training_set(inputs.stored_silver(spark, data_dir))
@@ -67,7 +60,7 @@ def model_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replies of the stored model to a file of scoring requests."""
     return release.score_requests(
-        str(_deployed(spark, data_dir).folder),
+        str(inputs.deployed(spark, data_dir).folder),
         read_table(spark, data_dir, "score_requests"),
         f"{scratch_folder(spark, 'scoring')}/replies",
     )
@@ -75,7 +68,7 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply table of a scoring stream that was interrupted once and resumed."""
-    registry, lake = _deployed(spark, data_dir), Lake.scratch(spark)
+    registry, lake = inputs.deployed(spark, data_dir), Lake.scratch(spark)
     replies = lake.table(tables.REPLIES)
     drills.run_with_restart(
         lambda arriving, run: start_replies(arriving, registry, replies, run),
@@ -87,11 +80,59 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed, cleaned and scored by one stream."""
-    registry, lake = _deployed(spark, data_dir), Lake.scratch(spark)
-    routing = Routing(lake.table(tables.SCORED_LIVE), lake.table(tables.ERRORS))
+    model, lake = inputs.deployed(spark, data_dir).load(), Lake.scratch(spark)
     messages, run = stream_table(spark, data_dir, "broker_messages"), Run(f"{lake.root}/progress")
-    start_event_scoring(messages, registry, routing, run).awaitTermination()
-    return routing.accepted.read()
+    start_live_ingest(messages, lake, run, model=model).awaitTermination()
+    return lake.table(tables.SCORED_LIVE).read()
+
+
+def live_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each first send in the job that dedupes, cleans, refuses, stores and scores.
+
+    The feed comes in two batches, and one write fails once. A stored row also shows when the
+    unified view says its transaction first arrived.
+    """
+    model, lake = inputs.deployed(spark, data_dir).load(), Lake.scratch(spark)
+    upkeep.provision(lake)
+    feed, run = Feed(spark, lake.root / "feed"), Run(f"{lake.root}/progress")
+    messages = read_table(spark, data_dir, "broker_messages")
+    targets = drills.UnreliableLake(spark, lake.root, lake.prefix), lake
+    for target, delivery in zip(targets, splits.consecutive_loads(messages, "received_at", 2)):
+        feed.deliver(delivery, resends.AS_RECEIVED)
+        options = {"drop_resends": True, "constraints": events.purchase_date_within()}
+        start_live_ingest(feed.stream(), target, run, model=model, **options).awaitTermination()
+
+    view = spark.table(lake.catalog_name(tables.UNIFIED_VIEW)).where("origin = 'stream'")
+    arrivals = view.selectExpr("transaction_id", "arrived_at AS first_arrived_at")
+    delivery = ["message_id", "processed_at"]
+    scores = lake.table(tables.SCORED_LIVE).read().select(*delivery, "fraud_score", "decision")
+    stored = lake.table(tables.LIVE).read().join(scores, delivery).join(arrivals, "transaction_id")
+    stored = stored.selectExpr(
+        *delivery,
+        "transaction_id",
+        "'stored' AS outcome",
+        "string(NULL) AS error_reason",
+        "first_arrived_at",
+        "fraud_score",
+        "decision",
+    )
+    outcome = F.expr("if(startswith(error_reason, 'sink_rejected:'), 'refused', 'invalid')")
+    errors = lake.table(tables.ERRORS).read().drop("raw_payload").withColumn("outcome", outcome)
+    return stored.unionByName(errors, allowMissingColumns=True)
+
+
+def stored_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both models, then evaluate, explain and apply each from its export alone.
+
+    A model in service must be open to questions without being trained again.
+    """
+    ml_input = materialize(layers.ml_input(inputs.silver(spark, data_dir)))
+    data = training.training_set(ml_input)
+    registry = Registry(spark, scratch_folder(spark, "models"))
+    models = training.train_logistic(data), training.train_boosted(data)
+    versions = [registry.export(model) for model in models]
+    logistic, boosted = (release.model_report(str(registry.folder), v, ml_input) for v in versions)
+    return logistic.unionByName(boosted)
 
 
 def golden_sample_export(spark: SparkSession, data_dir: str) -> DataFrame:

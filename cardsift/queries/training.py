@@ -128,11 +128,11 @@ def predict_top_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the boosted model's scores for the sealed later period, and read them back.
+    """Score the sealed later period with the stored boosted model, and read the scores back.
 
     That period plays no part in training, vocabularies or early stopping.
     """
-    model = training.train_boosted(_training_set(spark, data_dir))
+    model = inputs.deployed(spark, data_dir).load()
     table = Lake.scratch(spark).table(tables.HOLDOUT_SCORES)
     table.replace(scoring.score_holdout(model, read_table(spark, data_dir, "holdout_transactions")))
     return table.read()

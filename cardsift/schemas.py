@@ -49,7 +49,7 @@ SOURCE = texts(*SOURCE_COLUMNS)
 LINEAGE = struct(ingestion_timestamp=TIME, source_file=TEXT)
 BRONZE = struct(SOURCE, LINEAGE)
 CSV_RECORDS = struct(file_path=TEXT, record_no=LONG, record_text=TEXT, declared_rows=LONG)
-CSV_REJECTS = struct(texts("reason", "record_text"), LINEAGE)
+CSV_REJECTS = struct(texts("reason", "record_text"), struct(lines=LONG), LINEAGE)
 HOLDOUT = struct(struct(record_no=LONG), SOURCE)
 
 CANONICAL = struct(
@@ -82,6 +82,17 @@ FRAUD_ANALYTICS = struct(
     avg_ticket=DOUBLE,
     avg_ticket_fraud=DOUBLE,
 )
+MONEY_PARTS = struct(whole=T.DecimalType(38, 0), fraction=T.DecimalType(38, 18))
+DAILY_FRAUD_TOTALS = struct(
+    struct(transaction_date=DATE),
+    pick(FRAUD_ANALYTICS, "category", "hour", "customer_state"),
+    magnitude=LONG,
+    transactions=LONG,
+    frauds=LONG,
+    amounts=MONEY_PARTS,
+    fraud_amounts=MONEY_PARTS,
+)
+GATE_CHECKS = struct(gate=TEXT, passed=BOOLEAN, details=TEXT)
 
 ENVELOPE = struct(
     message_id=TEXT,
@@ -96,6 +107,7 @@ ERRORS = struct(
     processed_at=TIME, error_reason=TEXT, transaction_id=TEXT, raw_payload=TEXT, message_id=TEXT
 )
 EVENT_COUNTS = struct(valid_events=LONG, invalid_events=LONG)
+BATCH_COUNTS = struct(struct(batch=TEXT, processed_at=TIME), EVENT_COUNTS)
 THROUGHPUT_WINDOWS = struct(struct(minute_start=TIME), EVENT_COUNTS)
 LATENCY_WINDOWS = struct(window_start=TIME, events=LONG, mean_delay_ms=LONG, p95_delay_ms=LONG)
 

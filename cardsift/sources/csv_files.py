@@ -6,35 +6,28 @@ sender's record counts.
 """
 
 import re
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift import schemas
-from cardsift.session import prepare
-from cardsift.sources import csv_pieces
-from cardsift.sources.csv_pieces import PIECE_FILES, RECORDS_PER_PIECE, WELL_FORMED, WELL_QUOTED
+from cardsift.session import prepare, setting
+from cardsift.sources import csv_pieces, csv_records
+from cardsift.sources.csv_pieces import PIECE_FILES, PIECE_PATH, RECORDS_PER_PIECE
 from cardsift.sources.files import Location
 from cardsift.sources.scratch import scratch_folder
 
 HISTORY = "raw/train/"
 HOLDOUT = "holdout/"
-# A larger plain file is cut into pieces instead of being read by one task.
-MAX_WHOLE_FILE_BYTES = 512 * 2**20
 
-# Spark's parser repairs bad quoting silently, and shows the text of a record only when its fields
-# do not fit the schema. One spare column makes it show the text of every record that might load.
-_PARSED = schemas.struct(schemas.SOURCE, schemas.texts("spare", "record_text"))
-_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "record_text", "columnPruning": False}
 _MANIFEST = schemas.pick(schemas.CSV_RECORDS, "file_path", "declared_rows")
 
 
 class Landing:
     """The source files below one folder.
 
-    If no field of the plain files holds a line break, pass `quoted_line_breaks=False`. Spark then
-    splits even the largest as it reads them, which saves cutting them first.
+    If no field holds a line break, pass `quoted_line_breaks=False`. Every line is then a record, so
+    an unclosed quote costs only its own line.
     """
 
     def __init__(self, spark: SparkSession, path: object, quoted_line_breaks: bool = True):
@@ -53,7 +46,8 @@ class Landing:
     def files(self) -> DataFrame:
         """`file_path`, `bytes` and `modified_at` of the files in both areas; none is opened."""
         listing = self._reader("*").format("binaryFile").load(self._existing(HISTORY, HOLDOUT))
-        return listing.groupBy(self._file_path().alias("file_path")).agg(
+        file_path = self._file_path(F.col("_metadata.file_path"))
+        return listing.groupBy(file_path.alias("file_path")).agg(
             F.sum("length").alias("bytes"), F.max("modificationTime").alias("modified_at")
         )
 
@@ -62,54 +56,30 @@ class Landing:
         manifest = self.folder / "manifest"
         return self.spark.read.schema(_MANIFEST).json(str(manifest)) if manifest.exists() else None
 
-    def records(self, area: str = HISTORY) -> DataFrame:
-        """Every data record of one area's files: the 23 source columns and `source_file`.
+    def records(self, area: str = HISTORY, folder: Location | None = None) -> DataFrame:
+        """Read every data record of one area's files, and keep them in `folder` or a new one.
 
-        A record that is not exactly 23 well-quoted fields has a `reason` and its `record_text`.
+        They have the 23 source columns, `source_file`, and a `place` that sorts in file order.
+        A record that is not exactly 23 well-quoted fields has a `reason` and its `record_text`
+        instead; if it is badly quoted, that is the first of its `lines`.
         """
-        folders = self._existing(area)
-        scans = [*self._plain_scans(folders), *self._unpacked_scans(folders)]
-        source_file = self._file_path().alias("source_file")
-        union = partial(DataFrame.unionByName, allowMissingColumns=True)
-        records = reduce(union, (scan.select("*", source_file) for scan in scans))
-
-        text = F.col("record_text")
-        reason = (
-            F.when(F.isnull("spare") & text.rlike(WELL_FORMED), None)
-            .when(~text.rlike(WELL_QUOTED), "bad_quoting")
-            .otherwise("wrong_field_count")
+        scan = self._reader(f"{{*.csv,{PIECE_FILES}}}").text(self._existing(area), lineSep="\n")
+        lines = scan.selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS serial",
+            "value AS line",
         )
-        rebuilt = F.to_csv(F.struct(*schemas.SOURCE_COLUMNS, "spare"), {"escape": '"'})
-        return (
-            records.withColumn("reason", reason)
-            .withColumn("record_text", F.when(F.isnotnull("reason"), F.coalesce(text, rebuilt)))
-            .drop("spare")
-        )
-
-    def _plain_scans(self, folders: list[str]) -> list[DataFrame]:
-        whole = self._csv(folders, "*.csv", header=True, multiLine=self.quoted_line_breaks)
-        large = F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES
-        lines = self._reader("*.csv").text(folders, lineSep="\n").where(large)
-        if not self.quoted_line_breaks or lines.isEmpty():
-            return [whole]
-
-        pieces = f"{scratch_folder(self.spark, 'csv')}/pieces"
-        lines = lines.select(self._file_path(), "_metadata.file_block_start", "value")
-        csv_pieces.cut_lines(lines.toDF("file_path", "block", "line"), pieces)
-        return [whole.where(~large), self._csv([pieces], PIECE_FILES, header=True, multiLine=True)]
-
-    def _unpacked_scans(self, folders: list[str]) -> list[DataFrame]:
-        path = F.col("_metadata.file_path")
-        sound = self._csv(folders, PIECE_FILES, multiLine=True, lineSep="\n")
-        broken = self._reader(PIECE_FILES).schema("record_text STRING").text(folders, lineSep="\n")
-        return [
-            sound.where(path.rlike(r"/piece=[1-9]\d*/[^/]+\z")),
-            broken.where(path.rlike(r"/piece=-\d+/[^/]+\z")),
-        ]
-
-    def _csv(self, folders: list[str], file_pattern: str, **options: object) -> DataFrame:
-        reader = self._reader(file_pattern).options(**_CSV_OPTIONS, **options)
-        return reader.schema(_PARSED).csv(folders)
+        path = F.col("path")
+        plain = path.endswith(".csv")
+        piece = F.when(plain, 0).otherwise(F.regexp_extract(path, PIECE_PATH, 2).try_cast("long"))
+        source = {"source_file": F.when(piece.isNotNull(), self._file_path(path)), "piece": piece}
+        may_continue = F.lit(self.quoted_line_breaks) & (plain | ~path.contains("/piece=-"))
+        folder = folder or scratch_folder(self.spark, "csv")
+        # Both passes must cut the files alike, even if executors come or go between them.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with setting(self.spark, "spark.sql.files.minPartitionNum", tasks):
+            return csv_records.assemble(lines, source, may_continue, folder)
 
     def _reader(self, file_pattern: str) -> DataFrameReader:
         return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=file_pattern)
@@ -120,12 +90,12 @@ class Landing:
             raise FileNotFoundError(f"there is no landing folder {self.folder}")
         return [f"{self.folder}/{area}" for area in areas if (self.folder / area).exists()]
 
-    def _file_path(self) -> Column:
-        """The name of the source file being read, relative to the landing folder."""
-        path = _unescape(F.col("_metadata.file_path"))
+    def _file_path(self, uri: Column) -> Column:
+        """The name of the source file that a stored file is, or is a piece of."""
+        path = _unescape(uri)
         root = re.escape(self.folder.uri_path.rstrip("/"))
         relative = F.regexp_replace(path, rf"\A[^/]*(?://[^/]*)?{root}/", "")
-        pieces_of = F.regexp_extract(path, r"/file_path=([^/]+)/piece=-?\d+/[^/]+\z", 1)
+        pieces_of = F.regexp_extract(path, PIECE_PATH, 1)
         return F.when(pieces_of != "", _unescape(pieces_of)).otherwise(relative)
 
 

@@ -1,64 +1,30 @@
-"""Writing large CSV files as pieces of whole records, which many tasks can then read at once.
+"""Laying a table of CSV records out as files, each in pieces so that many tasks can write it.
 
-Spark cannot split a file that may hold line breaks inside quotes. Its pieces lie in folders named
-`file_path=<the file's name>/piece=<number>`.
+The pieces lie in folders named `file_path=<the file's name>/piece=<number>`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.schemas import SOURCE_COLUMNS
-from cardsift.sources.scratch import materialize
+from cardsift.sources.csv_records import ENDS_IN_QUOTES, WELL_QUOTED
 
 PIECE_FILES = "part-*.txt"
+PIECE_PATH = r"/file_path=([^/]+)/piece=(-?\d+)/[^/]+\z"
 RECORDS_PER_PIECE = 250_000
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
-WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-WELL_FORMED = rf"\A\n*+{_FIELD}(?:,{_FIELD}){{{len(SOURCE_COLUMNS) - 1}}}+\r?\z"
-
 
 def write_records(records: DataFrame, path: str, records_per_piece: int) -> None:
     """Write numbered records as pieces, with each header alone in piece 0.
 
-    An open quote would swallow the records after it. Records with broken quoting therefore go to
-    pieces with negative numbers, on one line each. The pieces of a file add up to its exact size.
+    No reader could tell where a record ends that leaves a quote open or breaks a line outside
+    quotes. Such records go to pieces with negative numbers, on one line each. The pieces of a file
+    add up to its exact size.
     """
+    text = F.col("record_text")
+    has_clear_end = text.rlike(WELL_QUOTED) | ~(text.contains("\n") | text.rlike(ENDS_IN_QUOTES))
     number = F.expr(f"if(record_no = 0, 0, abs(record_no DIV {records_per_piece}) + 1)")
-    piece = F.when(F.col("record_text").rlike(WELL_QUOTED), number).otherwise(-number)
-    line = F.expr(r"if(piece < 0, replace(record_text, '\n', ' '), record_text)")
-    _write(records.withColumn("piece", piece).withColumn("line", line), path, "record_no")
-
-
-def cut_lines(lines: DataFrame, path: str) -> None:
-    """Cut files, read as text with `file_path`, `block` and `line`, into one piece per block.
-
-    A piece begins at the first line of its block that is a whole 23-field record by itself; the
-    lines before that end the previous piece. The first line is written twice, so that every piece
-    opens with a line to skip, as the file does. Only a quoted field that holds a whole record on a
-    line of its own could mislead the cut, and its halves would then show up as rejected records.
-    """
-    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
-    can_begin = (F.col("block") == 0) | F.col("line").rlike(WELL_FORMED)
-    earlier = (
-        Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    cuts = (
-        lines.groupBy("file_path", "block")
-        .agg(F.min(F.when(can_begin, F.col("serial"))).alias("cut"))
-        .withColumn("open_piece", F.expr("max(if(cut IS NULL, NULL, block))").over(earlier))
-    )
-    placed = lines.join(cuts, ["file_path", "block"]).selectExpr(
-        "file_path",
-        "block",
-        "serial",
-        "if(serial >= cut, block, open_piece) AS piece",
-        "explode(array_repeat(line, if(serial = cut AND block > 0, 2, 1))) AS line",
-    )
-    _write(placed, path, "block", "serial")
-
-
-def _write(lines: DataFrame, path: str, *order: str) -> None:
+    line = F.expr(r"if(piece < 0, replace(record_text, '\n', ' '), record_text) AS line")
     piece = ["file_path", "piece"]
-    arranged = lines.repartition(*piece).sortWithinPartitions(*piece, *order)
-    arranged.select(*piece, "line").write.partitionBy(*piece).text(path)
+    numbered = records.withColumn("piece", F.when(has_clear_end, number).otherwise(-number))
+    arranged = numbered.repartition(*piece).sortWithinPartitions(*piece, "record_no")
+    arranged.select(*piece, line).write.partitionBy(*piece).text(path)

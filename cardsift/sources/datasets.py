@@ -10,6 +10,7 @@ from cardsift.sources.files import Location
 TABLES = {
     "bronze_transactions": schemas.BRONZE,
     "csv_records": schemas.CSV_RECORDS,
+    "damaged_csv_records": schemas.CSV_RECORDS,
     "holdout_transactions": schemas.HOLDOUT,
     "review_ids": schemas.REVIEW_IDS,
     "broker_messages": schemas.ENVELOPE,

@@ -1,6 +1,8 @@
-"""A feed is a folder of numbered Parquet deliveries that a stream can follow."""
+"""A feed is a folder of Parquet deliveries that a stream can follow."""
 
+import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,8 +14,6 @@ from cardsift.sources.files import Location, write_parquet
 # A backlog is worked off in micro-batches of about this much input.
 MAX_BATCH_BYTES = 64 * 2**30
 
-_DELIVERY = "delivery-"
-
 
 class Feed:
     """An append-only feed with one sender. Readers see a delivery whole or not at all."""
@@ -23,25 +23,30 @@ class Feed:
         self.folder = Location(spark, path).make_folder()
         self.schema = schema
 
-    def deliveries(self) -> int:
-        return sum(name.startswith(_DELIVERY) for name in self.folder.names())
+    def deliver(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Write rows out of sight, then publish them with one rename.
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Write rows out of sight, then publish them with one rename."""
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        write_parquet(rows.select(*self.schema.names), draft)
-        draft.move_to(self.folder / f"{_DELIVERY}{self.deliveries():09d}")
+        A stream takes files by their time. With an `order`, they are cut and stamped so that it
+        meets the rows in that order even if it needs several micro-batches for them.
+        """
+        began = time.time_ns() // 1_000_000
+        name = f"{began}-{uuid.uuid4().hex}"
+        draft, rows = self.folder / f"_draft-{name}", rows.select(*self.schema.names)
+        write_parquet(rows.repartitionByRange(*order) if order else rows, draft)
+        if order:
+            for place, file in enumerate(draft.names()):
+                (draft / file).set_modified(began + place)
+        draft.move_to(self.folder / f"delivery-{name}")
 
     def read(self) -> DataFrame:
         """All that has been delivered so far."""
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(str(self.folder), recursiveFileLookup=True)
 
-    def stream(self, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
-        """Follow the feed. Without a size limit, a micro-batch never splits a delivery."""
+    def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+        """Follow the feed in micro-batches of about the given size at most."""
         reader = self.spark.readStream.schema(self.schema)
-        if max_batch_bytes is not None:
-            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(str(self.folder), recursiveFileLookup=True)
 
 

@@ -82,6 +82,14 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def touch(self) -> None:
+        """Create this file, empty, unless it exists."""
+        if not self.exists():
+            self._fs.create(self._path, False).close()
+
+    def set_modified(self, millis: int) -> None:
+        self._fs.setTimes(self._path, millis, -1)
+
     def move_to(self, target: "Location") -> None:
         """Rename to a name that must still be free."""
         if target.exists():

@@ -5,19 +5,22 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
+from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift import schemas
-from cardsift.functions.clock import among_dates
+from cardsift.functions.clock import among_dates, epoch_micros
 from cardsift.session import prepare, setting, timestamp_statistics
 from cardsift.sources.files import Location
+from cardsift.sources.loads import FOLD_PREFIX, Loads
 from cardsift.sources.scratch import scratch_folder
 from cardsift.sources.tables import LAYERS, LOAD_ID, TableSpec
 
-_EXPIRED_BEFORE = ".expired_before"
+_PARTITIONS_PER_STATEMENT = 500
 
 
 class Lake:
@@ -63,12 +66,14 @@ class Lake:
             {"folder": f"{self.root}/{layer}"},
         )
 
+    def folder_of(self, spec: TableSpec) -> Location:
+        return self.root / spec.name.replace(".", "/")
+
     def table(self, spec: TableSpec) -> "Table":
         """Open a table. If the catalog lacks it, it is created over whatever its folder holds."""
-        layer, name = spec.name.split(".")
-        table = Table(spec, self.catalog_name(spec.name), self.root / f"{layer}/{name}")
+        table = Table(spec, self.catalog_name(spec.name), self.folder_of(spec))
         if not self.spark.catalog.tableExists(table.name):
-            self.create_layer(layer)
+            self.create_layer(spec.name.split(".")[0])
             table.register()
         elif str(Location(self.spark, table.describe()["location"])) != str(table.folder):
             raise ValueError(f"{table.name} belongs to another lake; give this one its own prefix")
@@ -84,8 +89,12 @@ class Table:
         self.folder = folder
         self.spark = folder.spark
 
+    @cached_property
+    def loads(self) -> Loads:
+        return Loads(self.spec, self.folder)
+
     def register(self) -> None:
-        """Enter the table in the catalog, with the partitions that are stored and not expired."""
+        """Enter the table in the catalog, with the stored partitions that still count."""
         had_files = self.folder.exists()
         partitions = ", ".join(self.spec.partitions.names)
         columns = schemas.struct(self.spec.schema, self.spec.partitions).toDDL()
@@ -97,17 +106,27 @@ class Table:
         )
         if had_files and partitions:
             self.spark.catalog.recoverPartitions(self.name)
-            limits = [name for name in (self.folder / _EXPIRED_BEFORE).names() if name[0] != "."]
-            if limits:
-                self.expire_before(date.fromisoformat(limits[-1]))
+            if self.loads.hides_any():
+                self.drop_hidden()
+
+    def unregister(self) -> None:
+        """Take the table out of the catalog. Its files stay, and opening it enters it again."""
+        self.spark.sql(f"DROP TABLE {self.name}")
 
     def describe(self) -> dict:
         """What the catalog knows about the table."""
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
 
+    def partitions(self) -> DataFrame:
+        """The `partition` path and column values of all that the catalog lists, hidden or not."""
+        values = F.str_to_map("partition", F.lit("/"), F.lit("="))
+        columns = (values[c.name].cast(c.dataType).alias(c.name) for c in self.spec.partitions)
+        return self.spark.sql(f"SHOW PARTITIONS {self.name}").select("partition", *columns)
+
     def days(self) -> list[date]:
         """The dates that have a partition, in ascending order."""
-        return sorted(set(self._partitions().values()))
+        days = self.partitions().where(self.loads.visible()).select(self.spec.day.name)
+        return sorted(day for day, in (days.distinct() if self.spec.appended else days).collect())
 
     def on_days(self, days: Iterable[date]) -> Column:
         """A filter for `read` that touches only the partitions of these dates."""
@@ -119,10 +138,22 @@ class Table:
         inside = (day >= F.to_date(start)) & (time >= start)
         return inside if end is None else inside & (day <= F.to_date(end)) & (time <= end)
 
+    def recent(self, since: datetime) -> Column:
+        """A filter for `read` that opens only the loads whose clock reaches `since`, or the newest."""
+        load_ids = self.loads.reaching(epoch_micros(since))
+        return F.lit(True) if load_ids is None else F.col(LOAD_ID).isin(load_ids)
+
+    def visible_sql(self) -> str:
+        """A query for the rows that count now, with their partition columns."""
+        return f"SELECT * FROM {self.name} WHERE {self.loads.visible()}"
+
+    def with_partitions(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.sql(self.visible_sql())
+
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored now. `where` may use the partition columns."""
-        self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
+        rows = self.with_partitions()
         if where is not None:
             rows = rows.where(where)
         return rows.selectExpr(*self.spec.schema.names)
@@ -137,34 +168,55 @@ class Table:
             raise ValueError(f"{self.name} is not partitioned by date alone")
         self._overwrite(rows, "dynamic")
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add a load of rows. Writing the same load again stores it once."""
+    def rewrite_days(self, rows: DataFrame, days: Iterable[date]) -> None:
+        """Like `replace_days` for stored rows, but also empty those of `days` that have none."""
+        self.replace_days(rows)
+        filled = rows.select(F.collect_set(F.to_date(self.spec.day.of))).first()[0]
+        for day in set(days) - set(filled):
+            self.empty_day(day)
+
+    def append(self, rows: DataFrame, load_id: str, latest_micros: int | None = None) -> None:
+        """Add a load of rows. Writing the same load again stores it once, also after folding.
+
+        A caller that knows the rows' latest time on the table's clock can save a pass by giving it.
+        """
         if not self.spec.appended:
             raise ValueError(f"{self.name} is not partitioned by load, so it takes no appends")
-        if not re.fullmatch(r"[\w.-]+", load_id):
-            raise ValueError(f"a load id has only letters, digits, '_', '.' and '-': {load_id!r}")
+        if not re.fullmatch(rf"(?!{FOLD_PREFIX})\w[\w.-]*", load_id):
+            raise ValueError(f"a load id is a plain name that is not a fold's: {load_id!r}")
+        self.write_load(rows, load_id, latest_micros)
+
+    def write_load(self, rows: DataFrame, load_id: str, latest_micros: int | None = None) -> None:
+        """Write a load or a fold, and note that it is complete."""
         self._overwrite(rows.withColumn(LOAD_ID, F.lit(load_id)), "dynamic")
+        if self.spec.clock and latest_micros is None:
+            latest_micros = rows.agg(F.unix_micros(F.max(self.spec.clock))).first()[0]
+        self.loads.record(load_id, latest_micros)
 
     def stage_files(self, rows: DataFrame, folder: Location) -> None:
         """Write rows to a new folder in the table's layout, for `adopt_files`."""
         with self._arranged(rows) as arranged:
             arranged.write.partitionBy(self.spec.day.name).parquet(str(folder))
 
+    def staged_days(self, folder: Location) -> list[date]:
+        prefix = f"{self.spec.day.name}="
+        names = (name for name in folder.names() if name.startswith(prefix))
+        return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
+
     def adopt_files(self, folder: Location) -> list[date]:
         """Move staged files into the table and return their dates.
 
         Unlike an insert, this can be resumed after a stop without doubling rows.
         """
-        prefix = f"{self.spec.day.name}="
-        days = [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
-        for day in days:
-            staged, target = folder / (prefix + day), (self.folder / (prefix + day)).make_folder()
-            for name in staged.names():
-                (staged / name).move_to(target / name)
+        prefix, days = f"{self.spec.day.name}=", self.staged_days(folder)
+        for name in (f"{prefix}{day}" for day in days):
+            staged, target = folder / name, (self.folder / name).make_folder()
+            for file in staged.names():
+                (staged / file).move_to(target / file)
         if days:
             clauses = " ".join(f"PARTITION ({prefix}'{day}')" for day in days)
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
-        return [date.fromisoformat(day) for day in days]
+        return days
 
     def empty_day(self, day: date) -> None:
         """Replace one date by no rows."""
@@ -175,27 +227,31 @@ class Table:
         )
 
     def expire_before(self, first_kept: date) -> list[date]:
-        """Drop the partitions of earlier dates from the table, and return those dates.
+        """Remove the earlier dates of an appended table for good, and return them.
 
-        The table is external, so their files stay for the storage's own lifecycle rules. The limit
-        is noted beside them to keep them out when the table is entered in another catalog.
+        The limit is noted beside the table and applied by every read, so neither a repair of the
+        catalog nor a late append revives a day. The files stay; see `obsolete_folders`.
         """
-        note = self.folder / f"{_EXPIRED_BEFORE}/{first_kept}"
-        if not note.exists():
-            note.create()
-        expired = {clause: day for clause, day in self._partitions().items() if day < first_kept}
-        if expired:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(expired)}")
-        return sorted(set(expired.values()))
-
-    def _partitions(self) -> dict[str, date]:
-        """The date of each partition, under the SQL clause that names the partition."""
-        found = {}
-        for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            values = dict(level.split("=") for level in row.partition.split("/"))
-            clause = ", ".join(f"{name} = '{value}'" for name, value in values.items())
-            found[f"PARTITION ({clause})"] = date.fromisoformat(values[self.spec.day.name])
-        return found
+        expired = [day for day in self.days() if day < first_kept]
+        self.loads.expire_before(first_kept)
+        self.drop_hidden()
+        return expired
+
+    def drop_hidden(self) -> list[str]:
+        """Take the partitions that no longer count out of the catalog, and return their folders."""
+        hidden = self.partitions().where(f"NOT ({self.loads.visible()})").select("partition")
+        paths = [path for path, in hidden.collect()]
+        for some in batched(paths, _PARTITIONS_PER_STATEMENT):
+            specs = (path.replace("=", " = '").replace("/", "', ") for path in some)
+            clauses = ", ".join(f"PARTITION ({spec}')" for spec in specs)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+        return [f"{self.folder}/{path}" for path in paths]
+
+    def obsolete_folders(self) -> list[str]:
+        """The expired and folded partitions that are still stored. The storage's owner may delete
+        them while no fold is under way; this library never does."""
+        self.spark.catalog.recoverPartitions(self.name)
+        return self.drop_hidden()
 
     def _insert(self, mode: str) -> str:
         return f"INSERT OVERWRITE TABLE {self.name} WITH ('partitionOverwriteMode' = '{mode}')"

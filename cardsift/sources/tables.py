@@ -23,7 +23,8 @@ class TableSpec:
     """How a table is stored.
 
     A table that is `appended` to is also partitioned by load, so that writing a load again replaces
-    it instead of doubling it. Streams refuse rows in which a `required` column is null.
+    it instead of doubling it. Streams refuse rows in which a `required` column is null. Each load
+    notes its latest value of the `clock` column, and merges into an `indexed` table use a key index.
     """
 
     name: str
@@ -32,6 +33,8 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     appended: bool = False
     required: tuple[str, ...] = ()
+    clock: str | None = None
+    indexed: bool = False
 
     @property
     def partitions(self) -> StructType:
@@ -42,6 +45,7 @@ class TableSpec:
 
 
 TRANSACTION_DAY = Day("transaction_date", of="transaction_ts")
+_PROCESSED_DAY = Day("processed_date", of="processed_at")
 _LIVE_LAYOUT = {
     "day": TRANSACTION_DAY,
     "cluster_by": ("category",),
@@ -55,23 +59,29 @@ FIRST_SENDS = TableSpec(
 )
 
 SILVER = TableSpec("silver.transactions", schemas.SILVER, TRANSACTION_DAY, ("category",))
-LIVE = TableSpec("silver.transactions_stream", schemas.LIVE, appended=True, **_LIVE_LAYOUT)
+LIVE = TableSpec(
+    "silver.transactions_stream", schemas.LIVE, appended=True, clock="processed_at", **_LIVE_LAYOUT
+)
 ERRORS = TableSpec(
     "silver.transactions_stream_errors",
     schemas.ERRORS,
-    Day("processed_date", of="processed_at"),
+    _PROCESSED_DAY,
     appended=True,
+    clock="processed_at",
 )
-FIRST_ARRIVALS = TableSpec("silver.first_arrivals", schemas.LIVE, **_LIVE_LAYOUT)
+FIRST_ARRIVALS = TableSpec("silver.first_arrivals", schemas.LIVE, indexed=True, **_LIVE_LAYOUT)
 LABELS = TableSpec("silver.labels", schemas.LABELS, Day("labelled_date", of="labelled_at"))
 
 ML_INPUT = TableSpec("gold.ml_input", schemas.ML_INPUT, TRANSACTION_DAY)
 FRAUD_ANALYTICS = TableSpec("gold.fraud_analytics", schemas.FRAUD_ANALYTICS)
+DAILY_FRAUD_TOTALS = TableSpec("gold.daily_fraud_totals", schemas.DAILY_FRAUD_TOTALS)
+GATE_CHECKS = TableSpec("gold.gate_checks", schemas.GATE_CHECKS, appended=True)
 VOCABULARY = TableSpec("gold.category_vocabulary", schemas.VOCABULARY)
 HOLDOUT_SCORES = TableSpec("gold.holdout_scores", schemas.HOLDOUT_SCORES)
 REPLIES = TableSpec("gold.score_replies", schemas.REPLIES, appended=True)
 SCORED_LIVE = TableSpec("gold.scored_stream", schemas.SCORED_LIVE, appended=True, **_LIVE_LAYOUT)
 EVENT_COUNTS = TableSpec("gold.stream_counters", schemas.EVENT_COUNTS)
+BATCH_COUNTS = TableSpec("gold.batch_counts", schemas.BATCH_COUNTS, _PROCESSED_DAY, appended=True)
 THROUGHPUT_WINDOWS = TableSpec(
     "gold.stream_throughput", schemas.THROUGHPUT_WINDOWS, Day("window_date", of="minute_start")
 )

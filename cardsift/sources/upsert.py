@@ -1,7 +1,7 @@
 """Merging keyed rows into a date-partitioned table, touching only the dates that change."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Literal
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import among_dates
 from cardsift.operators.keys import MAX_BROADCAST_KEYS
 from cardsift.sources.files import Location, write_parquet
+from cardsift.sources.key_index import KeyIndex
 from cardsift.sources.lake import Table
 from cardsift.sources.scratch import materialize, work_folder
 
@@ -28,6 +29,7 @@ def upsert(
     key: str,
     rank: Sequence[str],
     keep: Literal["least", "greatest"],
+    before_change: Callable[[set[date]], None] | None = None,
 ) -> list[date]:
     """Merge rows with unique keys into a table, and return the dates that changed.
 
@@ -37,15 +39,21 @@ def upsert(
 
     Only a date that loses a row is rewritten; others just receive new files. Everything is staged
     before the table is touched. If a merge stops halfway, the next one finishes it first.
+    `before_change` is told the dates while the table is still as it was.
     """
     finish_pending(table)
     with (table.folder / _STAGES).new_work_folder("merge") as stage:
         with work_folder(table.spark) as folder:
-            added, rewritten = incoming, set()
+            winners, added, rewritten = incoming, incoming, set()
             if table.days():
                 winners = _winners(table, materialize(incoming, folder), key, rank, keep)
-                added, rewritten = _stage_rewrites(table, materialize(winners, folder), key, stage)
+                winners = materialize(winners, folder)
+                added, rewritten = _stage_rewrites(table, winners, key, stage)
             table.stage_files(added, stage / _ADDED)
+            if table.spec.indexed:
+                KeyIndex(table, key).add(winners)
+        if before_change and (changed := {*rewritten, *table.staged_days(stage / _ADDED)}):
+            before_change(changed)
         (stage / _PENDING).create(json.dumps([str(day) for day in rewritten]))
         return _publish(table, stage)
 
@@ -71,19 +79,24 @@ def _winners(
 
 
 def _possible_rivals(table: Table, incoming: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key has the hash of an incoming one.
-
-    Of the whole table only key and time are read, to find the few dates worth reading in full.
-    """
+    """The stored rows whose key has the hash of an incoming one, from the few dates that have any."""
     hashes = incoming.select(F.xxhash64(key).alias("key_hash"))
     if incoming.count() <= MAX_BROADCAST_KEYS:
         hashes = F.broadcast(hashes)
+    stored = table.read(table.on_days(_distinct_dates(known_keys(table, key, hashes), "day")))
+    return stored.join(hashes, F.xxhash64(key) == F.col("key_hash"), "left_semi")
 
-    def matching(stored: DataFrame) -> DataFrame:
-        return stored.join(hashes, F.xxhash64(key) == F.col("key_hash"), "left_semi")
 
-    days = _distinct_dates(matching(table.read()), _day(table))
-    return matching(table.read(table.on_days(days)))
+def known_keys(table: Table, key: str, hashes: DataFrame) -> DataFrame:
+    """Those of `hashes` that a stored key may have, each with its `day`.
+
+    A table that is merged into often has an index for this. Of any other, key and time are read.
+    """
+    if table.spec.indexed:
+        entries = KeyIndex(table, key).entries()
+    else:
+        entries = table.read().select(F.xxhash64(key), F.expr(_day(table))).toDF("key_hash", "day")
+    return entries.join(hashes, "key_hash", "left_semi")
 
 
 def _stage_rewrites(
@@ -106,9 +119,7 @@ def _publish(table: Table, stage: Location) -> list[date]:
     rewritten = {date.fromisoformat(day) for day in json.loads((stage / _PENDING).read_text())}
     if rewritten:
         content = table.spark.read.schema(table.spec.schema).parquet(f"{stage}/{_REWRITTEN}")
-        table.replace_days(content)
-        for day in rewritten - _distinct_dates(content, _day(table)):
-            table.empty_day(day)
+        table.rewrite_days(content, rewritten)
     extended = table.adopt_files(stage / _ADDED)
     (stage / _PENDING).move_to(stage / "published.json")
     return sorted({*rewritten, *extended})

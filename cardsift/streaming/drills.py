@@ -9,11 +9,35 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsift.operators.splits import consecutive_loads
 from cardsift.sources.feeds import Feed
 from cardsift.sources.files import Location
+from cardsift.sources.lake import Lake, Table
+from cardsift.sources.tables import ERRORS, TableSpec
 from cardsift.streaming.runner import Run
 
 
 class PlannedStop(Exception):
-    """Ends a stream between writing a batch and recording it as done."""
+    """Ends a job at an awkward moment, such as between writing a batch and recording it."""
+
+
+def stop_now(*_: object) -> None:
+    raise PlannedStop
+
+
+class UnreliableLake(Lake):
+    """A lake whose error table fails its first append, when half of a batch is stored already."""
+
+    def table(self, spec: TableSpec) -> Table:
+        table = super().table(spec)
+        return _FailsOnce(spec, table.name, table.folder) if spec == ERRORS else table
+
+
+class _FailsOnce(Table):
+    failed = False
+
+    def append(self, rows: DataFrame, load_id: str, latest_micros: int | None = None) -> None:
+        if not self.failed:
+            self.failed = True
+            raise OSError(f"a planned failure to write {self.name}")
+        super().append(rows, load_id, latest_micros)
 
 
 def run_until_first_write(

@@ -1,6 +1,7 @@
 """Streams that take in the live feed: cleaning it, dropping re-sends, keeping first arrivals."""
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.operators import events, resends, unified
+from cardsift.operators.shaping import named
 from cardsift.sources.lake import Table
 from cardsift.sources.scratch import work_folder
 from cardsift.sources.tables import LOAD_ID
 from cardsift.sources.upsert import upsert
 from cardsift.streaming.runner import Run, start
 
+log = logging.getLogger(__name__)
+
 # The name under which every batch's counts appear in `observedMetrics` of the stream's progress.
 CLEANING_METRICS = "cleaning"
 
@@ -24,23 +28,45 @@ class Routing:
     """Where cleaned events go: each to exactly one of two tables.
 
     Those that fail cleaning, a required column or one of the named `constraints` go to `errors`
-    with their reason. The others pass through `enrich` into `accepted`.
+    with their reason. The others go to `accepted`, and through its function to each `derived` table.
+    The valid and invalid events of every batch are logged, and stored in `counts` if that is given;
+    refused rows count as valid.
     """
 
     accepted: Table
     errors: Table
     constraints: Mapping[str, Column] = field(default_factory=dict)
-    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    derived: Mapping[Table, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    counts: Table | None = None
 
     def write(self, cleaned: DataFrame, load_id: str) -> None:
         rules = {**events.not_null(self.accepted.spec.required), **self.constraints}
-        judged = events.enforce(cleaned, rules).persist()
+        judged = events.enforce(cleaned.withColumn("valid", F.isnull("error_reason")), rules)
         try:
-            self.accepted.append(self.enrich(events.accepted_rows(judged)), load_id)
-            self.errors.append(events.dead_letters(judged), load_id)
+            self._store(judged.persist(), load_id)
         finally:
             judged.unpersist()
 
+    def _store(self, judged: DataFrame, load_id: str) -> None:
+        valid, invalid, last_accepted, last_error = judged.selectExpr(
+            "count_if(valid)",
+            "count_if(NOT valid)",
+            "unix_micros(max(processed_at) FILTER (WHERE error_reason IS NULL))",
+            "unix_micros(max(processed_at) FILTER (WHERE error_reason IS NOT NULL))",
+        ).first()
+        accepted = events.accepted_rows(judged)
+        self.accepted.append(accepted, load_id, last_accepted)
+        self.errors.append(events.dead_letters(judged), load_id, last_error)
+        for table, derive in self.derived.items():
+            table.append(derive(accepted), load_id)
+
+        log.info("batch %s: %d valid and %d invalid events", load_id, valid, invalid)
+        times = [time for time in (last_accepted, last_error) if time is not None]
+        if self.counts and times:
+            values = load_id, F.timestamp_micros(F.lit(max(times))), valid, invalid
+            row = named(dict(zip(self.counts.spec.schema.names, values)))
+            self.counts.append(judged.sparkSession.range(1, numPartitions=1).select(row), load_id)
+
 
 def cleaned_and_counted(messages: DataFrame) -> DataFrame:
     """Clean a stream of messages, reporting valid and invalid events for every batch."""
@@ -70,26 +96,34 @@ def start_dedup(
     kept: Table,
     run: Run,
     period: timedelta = resends.QUIET_PERIOD,
+    order: Sequence[str] = resends.AS_PUBLISHED,
     then: Routing | None = None,
 ) -> StreamingQuery:
-    """Append whole messages to `kept`, without the re-sends that follow within `period`.
+    """Append whole messages to `kept`, unless a kept one was published within `period` of them.
 
-    If `then` is given, the kept messages are also cleaned and stored there.
+    If `then` is given, the kept messages are also cleaned, stored and counted there.
 
-    Batches must come in publishing order. Each looks back one period into the table and no further,
-    which is how ids are forgotten. Spark's `dropDuplicatesWithinWatermark` would not do: its period
-    depends on where batches end, and it discards first sends that arrive behind the watermark.
+    Lateness alone drops nothing, and if batches come in `order`, their boundaries do not matter.
+    Each batch looks into the table only one period around its own messages, which is how ids are
+    forgotten. Spark's `dropDuplicatesWithinWatermark` would not do: its period depends on where
+    batches end, and it discards first sends that arrive behind the watermark.
     """
+    low, high = F.col("publish_time") - period, F.col("publish_time") + period
 
     def write(batch: DataFrame, load_id: str) -> None:
-        earliest = batch.agg(F.unix_micros(F.min("publish_time"))).first()[0]
+        earliest, latest, days = batch.agg(
+            F.unix_micros(F.min(low)),
+            F.unix_micros(F.max(high)),
+            F.flatten(F.collect_set(F.sequence(F.to_date(low), F.to_date(high)))),
+        ).first()
         if earliest is None:
             return
-        since = F.timestamp_micros(F.lit(earliest)) - period
-        recent = kept.read(kept.during(since) & (F.col(LOAD_ID) != load_id))
+        around = kept.during(*(F.timestamp_micros(F.lit(end)) for end in (earliest, latest)))
+        near = kept.read(around & kept.on_days(set(days)) & (F.col(LOAD_ID) != load_id))
         with work_folder(kept.spark) as folder:
-            kept.append(resends.first_sends(batch, recent, period, folder), load_id)
+            kept.append(resends.first_sends(batch, near, period, folder, order), load_id)
         if then is not None:
-            then.write(events.clean_events(kept.read(F.col(LOAD_ID) == load_id)), load_id)
+            stored = kept.read(around & (F.col(LOAD_ID) == load_id))
+            then.write(events.clean_events(stored), load_id)
 
     return start(messages, write, run)

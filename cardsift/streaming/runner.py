@@ -1,14 +1,24 @@
 """Running a stream into sinks that store each micro-batch exactly once."""
 
+import logging
+import re
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.sources.files import Location
 
+log = logging.getLogger(__name__)
+
+# How a write fails when its stream is being stopped.
+_STOPPING = re.compile("InterruptedException|ClosedByInterrupt|InterruptedIO|SPARK_JOB_CANCELLED")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -16,12 +26,14 @@ class Run:
 
     With an `interval` such as '1 minute' it runs until stopped; without one it works off what has
     arrived and ends. `after_write` is told the load id of each batch that has been written, before
-    that batch is recorded as done.
+    that batch is recorded as done. A write that fails is tried again after each of `retry_waits`
+    seconds before it ends the stream.
     """
 
     checkpoint: str
     interval: str | None = None
     after_write: Callable[[str], None] | None = None
+    retry_waits: tuple[float, ...] = (0.5, 2, 8)
 
 
 def start(
@@ -39,7 +51,7 @@ def start(
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         load_id = f"{stream_id}_{batch_no}"
-        write(batch, load_id)
+        _with_retries(lambda: write(batch, load_id), run.retry_waits)
         if run.after_write:
             run.after_write(load_id)
 
@@ -48,6 +60,19 @@ def start(
     return writer.option("checkpointLocation", run.checkpoint).start()
 
 
+def _with_retries(write: Callable[[], None], waits: tuple[float, ...]) -> None:
+    """Every sink stores a repeated batch once, so trying again doubles nothing."""
+    for wait in waits:
+        try:
+            return write()
+        except (OSError, Py4JJavaError, PySparkException) as error:
+            if _STOPPING.search(str(error)):
+                raise
+            log.warning("a write failed and is tried again in %g s: %.300s", wait, error)
+            time.sleep(wait)
+    return write()
+
+
 def _stream_id(checkpoint: Location) -> str:
     note = checkpoint / "stream_id"
     if not note.exists():

@@ -1,7 +1,4 @@
-"""Streams that score. Each loads its model once, when it starts."""
-
-from dataclasses import replace
-from functools import partial
+"""The stream that answers scoring requests. It loads its model once, when it starts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsift.models import scoring
 from cardsift.models.registry import Registry
 from cardsift.sources.lake import Table
-from cardsift.streaming.ingest import Routing, start_ingest
 from cardsift.streaming.runner import Run, start
 
 
@@ -18,11 +14,3 @@ def start_replies(
 ) -> StreamingQuery:
     """Append one reply to `replies` for every scoring request that arrives."""
     return start(scoring.answer_requests(registry.load(version), requests), replies.append, run)
-
-
-def start_event_scoring(
-    messages: DataFrame, registry: Registry, routing: Routing, run: Run, version: int | None = None
-) -> StreamingQuery:
-    """Ingest the live feed, storing each accepted transaction with its score and decision."""
-    score = partial(scoring.score_events, registry.load(version))
-    return start_ingest(messages, replace(routing, enrich=score), run)

@@ -1,37 +1,195 @@
-"""The command line, from CSV files to a report on history and live data."""
+"""Every command of the command line, from CSV files to models, live data and reports."""
+
+from datetime import datetime, timedelta
+from itertools import count
+from pathlib import Path
 
 import pytest
 
-from cardsift import cli
+from cardsift import Lake, cli, schemas
 from cardsift.plans.reports import REPORTS
-from tests.builders import NOW, csv_line, write_csv
-from tests.comparing import bag
+from cardsift.sources import tables
+from cardsift.sources.feeds import Feed
+from tests.builders import NOW, csv_line, frame, record, request, write_csv
+from tests.comparing import bag, records, tuples
+
+AFTER_HISTORY = "2020-08-01 10:00:00"
 
 
-def test_files_reach_the_unified_view(spark, lake, tmp_path):
-    write_csv(tmp_path / "in/raw/train/a.csv", [csv_line(f"old{n}") for n in range(9)])
-    later = [csv_line(f"new{n}", row_id=str(n)) for n in (10, 9, 11)]
-    write_csv(tmp_path / "in/holdout/b.csv", later)
-    in_lake = ["--lake", lake.root, "--prefix", lake.prefix]
-    landing, feed = ["--landing", tmp_path / "in"], ["--feed", tmp_path / "feed"]
+class Shell:
+    """Runs commands on one lake, landing folder, feed and model folder."""
 
-    def run(*words):
+    def __init__(self, lake: Lake, folder: Path):
+        self.lake, self.folder, self._outputs = lake, folder, count()
+        self.in_lake = ["--lake", lake.root, "--prefix", lake.prefix]
+        self.landing, self.feed = ["--landing", folder / "in"], ["--feed", folder / "feed"]
+        self.models, self.now = ["--models", folder / "models"], ["--now", NOW]
+
+    def run(self, *words: object) -> int:
         return cli.main([str(word) for word in words])
 
-    assert run("report", "origin_summary", *in_lake) == 1
-    assert run("provision", *in_lake) == 0
-    assert run("refresh", *landing, *in_lake, "--now", NOW, "--strict") == 1
-    assert run("refresh", *landing, *in_lake, "--now", NOW, "--strict", "--min-rows", 8) == 0
-    assert run("ingest", *feed, *in_lake, "--checkpoint", tmp_path / "progress") == 1
-    assert run("replay", *landing, *feed, "--limit", 2) == 0
-    assert run("ingest", *feed, *in_lake, "--checkpoint", tmp_path / "progress") == 0
-    assert run("report", "origin_summary", *in_lake, "--output", tmp_path / "report") == 0
-
-    report = spark.read.parquet(str(tmp_path / "report"))
-    assert bag(report.select("origin", "transactions")) == [("batch", 9), ("stream", 2)]
-    view = spark.table(lake.catalog_name("gold.vw_transactions_unified"))
-    assert bag(view.where("origin = 'stream'").select("transaction_id")) == [("new10",), ("new9",)]
-    assert all(build(lake, NOW).columns for build in REPORTS.values())
+    def output(self, *words: object):
+        path = self.folder / f"output{next(self._outputs)}"
+        assert self.run(*words, "--output", path) == 0
+        return self.lake.spark.read.parquet(str(path))
+
+    def progress(self, name: str) -> list:
+        return [*self.in_lake, "--checkpoint", self.folder / f"progress-{name}"]
+
+    def stored(self, spec: tables.TableSpec, *columns: str) -> list[tuple]:
+        return bag(self.lake.table(spec).read().select(*columns))
+
+
+@pytest.fixture(scope="module")
+def shell(spark, tmp_path_factory):
+    """A lake with 200 purchases, a model, and a feed that has been ingested with every option."""
+    sh = Shell(Lake.scratch(spark), tmp_path_factory.mktemp("shell"))
+    history = [
+        csv_line(
+            f"old{n}",
+            trans_date_trans_time=str(datetime(2020, 3, 1, 10) + timedelta(seconds=n)),
+            amt="900" if n % 4 == 0 else "10",
+            is_fraud=str(int(n % 4 == 0)),
+        )
+        for n in range(200)
+    ]
+    later = [
+        csv_line("large", row_id="10", amt="900", trans_date_trans_time=AFTER_HISTORY),
+        csv_line("small", row_id="9", amt="10", trans_date_trans_time=AFTER_HISTORY),
+        "cut,short",
+        csv_line("small", row_id="8"),
+        csv_line("invalid", row_id="7", amt="-1"),
+        csv_line("stray", row_id="6", trans_date_trans_time="2001-01-01 10:00:00"),
+        csv_line("unsent", row_id="0"),
+    ]
+    write_csv(sh.folder / "in/raw/train/a.csv", history)
+    write_csv(sh.folder / "in/holdout/b.csv", later)
+
+    assert sh.run("report", "origin_summary", *sh.in_lake) == 1
+    assert sh.run("provision", *sh.in_lake) == 0
+    assert sh.run("refresh", *sh.landing, *sh.in_lake, *sh.now, "--strict") == 1
+    assert sh.run("refresh", *sh.landing, *sh.in_lake, *sh.now, "--strict", "--min-rows", 8) == 0
+    golden = ["--golden-sample", sh.folder / "golden"]
+    assert sh.run("train", *sh.in_lake, *sh.models, *golden, "--min-leaf-rows", 10) == 0
+    assert sh.run("ingest", *sh.feed, *sh.progress("ingest")) == 1
+    malformed = sh.output("replay", *sh.landing, *sh.feed, *sh.now, "--limit", 5)
+    assert tuples(malformed) == [("holdout/b.csv", 1)]
+    options = ["--drop-resends", "--purchase-days", 3650, 366, *sh.models]
+    assert sh.run("ingest", *sh.feed, *sh.progress("ingest"), *options) == 0
+    return sh
+
+
+def test_one_ingest_dedupes_refuses_scores_counts_and_feeds_the_view(spark, shell):
+    view = spark.table(shell.lake.catalog_name(tables.UNIFIED_VIEW)).where("origin = 'stream'")
+    assert bag(view.select("transaction_id")) == [("large",), ("small",)]
+    assert shell.stored(tables.SCORED_LIVE, "transaction_id", "decision") == [
+        ("large", "FRAUD"),
+        ("small", "LEGIT"),
+    ]
+    assert shell.stored(tables.ERRORS, "transaction_id", "error_reason") == [
+        ("invalid", "non_positive_amount"),
+        ("stray", "sink_rejected:date_out_of_range"),
+    ]
+    assert shell.stored(tables.BATCH_COUNTS, "valid_events", "invalid_events") == [(3, 1)]
+
+
+# For each report, a measure over its rows and the value that it has on the lake above.
+EXPECTED = {
+    "layer_volumes": ("sum(transactions)", 800),
+    "lineage_summary": ("max(source_file)", "raw/train/a.csv"),
+    "label_domain": ("min(row_count)", 50),
+    "cleaning_preview": ("max(merchant_name)", "Corner Shop"),
+    "clock_skew_audit": ("sum(distinct_skews)", 200),
+    "silver_rule_failures": ("sum(failing_rows)", 0),
+    "load_reconciliation": ("sum(kept_rows)", 200),
+    "silver_quality": ("sum(frauds)", 50),
+    "amount_bands": ("max_by(band, fraud_rate_pct)", "500_to_1000"),
+    "class_profile": ("sum(avg_amount)", 910),
+    "ml_input_summary": ("sum(fraud_rate_pct)", 25),
+    "night_vs_day": ("max(period)", "day"),
+    "origin_summary": ("sum(transactions)", 202),
+    "seam_continuity": ("string(max(next_stream_ts))", AFTER_HISTORY),
+    "duplicate_audit": ("sum(view_rows)", 2),
+    "live_fraud_analytics": ("sum(transactions - labelled)", 2),
+    "stream_latency": ("sum(events)", 2),
+    "throughput_per_minute": ("sum(events)", 2),
+    "latest_arrivals": ("sum(amount)", 910),
+    "stream_freshness": ("sum(valid_recent * 10 + errors_recent)", 22),
+    "errors_by_reason": ("sum(events_today)", 2),
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports(shell, name):
+    measure, value = EXPECTED[name]
+    report = shell.output("report", name, *shell.in_lake, *shell.now)
+    assert tuples(report.selectExpr(measure)) == [(value,)]
+
+
+def test_transactions_of_a_time_range(shell):
+    found = shell.output("transactions", "2020-03-01 10:03:19", AFTER_HISTORY, *shell.in_lake)
+    assert bag(found.select("origin", "amount")) == [("batch", 10), ("stream", 10), ("stream", 900)]
+
+
+def test_follow_and_fault_drill(shell):
+    assert shell.run("follow", "counters", *shell.feed, *shell.progress("counters")) == 0
+    assert shell.stored(tables.EVENT_COUNTS, "*") == [(4, 1)]
+    drill = ["--feed", shell.folder / "drill", "--every", 1, "--faults", 2]
+    assert tuples(shell.output("fault-drill", *shell.landing, *drill)[["matched"]]) == [(True,)] * 2
+
+
+def test_a_stored_model_is_reported_on_and_checked(shell, caplog):
+    report = shell.output("model-report", *shell.models, *shell.in_lake, "--version", 1)
+    metrics = dict(tuples(report.where("section = 'metric'").select("item", "value")))
+    assert (metrics["eval_rows"], metrics["tp"], metrics["roc_auc"]) == (40, 10, 1)
+    assert shell.run("model-report", *shell.models, *shell.in_lake, "--version", 2) == 1
+    # The window has only ten frauds, so the sample is too small; its scores and features agree.
+    assert shell.run("check-release", *shell.models, "--golden-sample", shell.folder / "golden") == 1
+    assert "failed 2 checks" in caplog.text and "mismatches" not in caplog.text
+
+
+def test_requests_are_scored_from_a_file_and_from_a_feed(spark, shell):
+    bodies, lines = [request(amount=900), request(amount=0)], shell.folder / "requests.jsonl"
+    lines.write_text("\n".join(bodies))
+    replies = shell.folder / "replies"
+    from_file = ["--requests", lines, "--json-lines", "--replies", replies]
+    assert shell.run("score", *shell.models, *from_file) == 0
+    scored, rejected = records(spark.read.parquet(str(replies)).orderBy("request_id"))
+    assert scored["fraud_score"] > 0.5 and rejected["violations"] == "amount"
+
+    feed = Feed(spark, shell.folder / "requests", schemas.REQUESTS)
+    feed.deliver(frame(spark, schemas.REQUESTS, [(n, NOW, body) for n, body in enumerate(bodies)]))
+    assert shell.run("score-feed", *shell.models, "--feed", feed.folder, *shell.progress("ask")) == 0
+    assert shell.stored(tables.REPLIES, "*") == bag(spark.read.parquet(str(replies)))
+
+
+def test_a_query_runs_on_a_dataset_folder(spark, shell):
+    bronze = frame(spark, schemas.BRONZE, [record("a"), record("b", is_fraud="1")])
+    bronze.write.parquet(f"{shell.folder}/set/bronze_transactions.parquet")
+    found = shell.output("query", "night_vs_day", "--data-dir", shell.folder / "set")
+    assert tuples(found) == [("day", 2, 1, 50)]
+
+
+def test_merges_and_upkeep(spark, lake, tmp_path, capsys):
+    sh = Shell(lake, tmp_path)
+    assert sh.run("provision", *sh.in_lake) == 0
+    write_csv(tmp_path / "in/raw/train/new.csv", [csv_line("new")])
+    assert sh.run("merge-files", *sh.landing, *sh.in_lake) == 0
+    assert sh.stored(tables.ML_INPUT, "transaction_id") == [("new",)]
+    assert sh.stored(tables.FRAUD_ANALYTICS, "total_amount") == [(12.5,)]
+
+    frame(spark, schemas.LABELS, [("new", 1, NOW)]).write.parquet(str(tmp_path / "labels"))
+    assert sh.run("merge-labels", *sh.in_lake, "--labels", tmp_path / "labels") == 0
+    assert sh.stored(tables.LABELS, "*") == [("new", 1, NOW)]
+
+    errors = frame(spark, schemas.ERRORS, [(NOW - timedelta(days=n), f"{n}") for n in (0, 3, 40)])
+    for load_id in ("first", "second"):
+        lake.table(tables.ERRORS).append(errors, load_id)
+    assert sh.run("expire-errors", *sh.in_lake, *sh.now) == 0
+    assert sh.stored(tables.ERRORS, "error_reason") == [("0",), ("0",), ("3",), ("3",)]
+    report = sh.output("compact", *sh.in_lake, *sh.now, "--days", 1, "--list-obsolete")
+    assert tuples(report) == [(tables.ERRORS.name, NOW.date(), 2, 2, 2, 1)]
+    assert capsys.readouterr().out.count("/load_id=") == 6
 
 
 @pytest.mark.parametrize("words", [[], ["query", "nonsense", "--data-dir", "x"], ["refresh"]])

@@ -10,7 +10,6 @@ from cardsift import schemas
 from cardsift.operators import gates
 from cardsift.plans.release import read_request_lines
 from cardsift.session import setting
-from cardsift.sources import csv_files
 from cardsift.sources.csv_files import Landing
 from cardsift.sources.json_files import read_scoring_json, write_scoring_json
 from tests.builders import CSV_HEADER, csv_line, frame, transaction, write_csv
@@ -59,8 +58,23 @@ def test_what_an_open_quote_swallows_in_a_plain_file_is_reported(spark, tmp_path
     write_csv(tmp_path / "raw/train/a.csv", [csv_line("before"), *swallowed, csv_line("after")])
     read = Landing(spark, tmp_path).records()
     assert bag(read.where("reason IS NULL").select("trans_num")) == [("after",), ("before",)]
-    rejected = read.where("reason IS NOT NULL").select("reason", "record_text")
-    assert tuples(rejected) == [("bad_quoting", "\n".join(swallowed))]
+    rejected = read.where("reason IS NOT NULL").select("reason", "record_text", "lines")
+    assert tuples(rejected) == [("bad_quoting", swallowed[0], 3)]
+
+
+def test_every_unpacked_record_is_loaded_or_rejected(spark, tmp_path):
+    bad = [csv_line("broken", street="a\nb"), csv_line("cr", is_fraud='"1"\r'), ""]
+    lines = [CSV_HEADER, csv_line("a", row_id="#1"), *bad, csv_line("b")]
+    landing = Landing(spark, tmp_path)
+    rows = [("raw/train/a.csv", number, line) for number, line in enumerate(lines)]
+    landing.unpack(frame(spark, schemas.CSV_RECORDS, rows))
+    assert bag(landing.records().select("trans_num", "reason")) == [
+        ("a", None),
+        ("b", None),
+        (None, "bad_quoting"),
+        (None, "bad_quoting"),
+        (None, "wrong_field_count"),
+    ]
 
 
 def test_unpacked_files_are_read_in_pieces(spark, tmp_path):
@@ -88,27 +102,32 @@ def test_line_ends_and_splittable_reading(spark, tmp_path, quoted_line_breaks, l
         ("a", "0"),
         ("b", "1"),
     ]
-    assert read.count() == 2 + len(BROKEN)
+    assert read.count() == len(lines)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_is_cut_between_records(spark, tmp_path, monkeypatch, line_end):
+def test_a_large_file_is_cut_between_records(spark, tmp_path, line_end):
     rng = random.Random(9)
     streets = ["plain", '"a, b"', '"two\nlines"', '"\r\n""x""\n"', '"' + "many\n" * 1500 + '"']
+    streets += [f'"\n{csv_line("not-a-record")}\n"', '"a,\n"']
+    flags = ["0", '"1"']
+    chosen = rng.choices(streets, [20, 20, 30, 29, 1, 30, 20], k=400)
     lines = [
-        csv_line(str(n), street=street, is_fraud=rng.choice(["0", '"1"']))
-        for n, street in enumerate(rng.choices(streets, [20, 20, 30, 29, 1], k=400))
+        csv_line(str(n), street=street, job=rng.choice(["x", '"y\n"']), is_fraud=rng.choice(flags))
+        for n, street in enumerate(chosen)
     ]
     write_csv(tmp_path / "raw/train/big file.csv", [*lines[:200], *BROKEN, *lines[200:]], line_end)
     write_csv(tmp_path / "raw/train/small.csv", [csv_line("small")], line_end)
     in_one_task = Landing(spark, tmp_path).records()
 
-    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 1000)
     with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
         in_pieces = Landing(spark, tmp_path).records()
-    assert sum("piece=" in path for path in in_pieces.inputFiles()) > 20
-    assert in_pieces.where("reason IS NULL").count() == 401
-    assert_same_result(in_pieces, in_one_task)
+    assert in_pieces.select("place.block").distinct().count() > 20
+    sound = in_pieces.where("reason IS NULL").orderBy("source_file", "place")
+    meant = [text[1:-1].replace('""', '"') if text[0] == '"' else text for text in chosen]
+    expected = [*((str(n), text) for n, text in enumerate(meant)), ("small", "x")]
+    assert tuples(sound.select("trans_num", "street")) == expected
+    assert_same_result(in_pieces.drop("place"), in_one_task.drop("place"))
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Stored tables: layout, repeatable writes, merges, retention and recovery after a stop."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from cardsift import Lake, schemas
 from cardsift.operators import feedback, gates, unified
 from cardsift.plans import batch, upkeep
 from cardsift.session import setting
-from cardsift.sources import tables, upsert
+from cardsift.sources import key_index, tables, upsert
 from cardsift.sources.csv_files import Landing
 from cardsift.sources.files import Location
 from cardsift.sources.lake import Table
@@ -111,6 +112,8 @@ def test_retention_drops_whole_days_for_good(spark, lake):
 
     assert upkeep.expire_errors(lake, NOW) == [date(2026, 2, 13)]
     assert upkeep.expire_errors(lake, NOW) == []
+    spark.catalog.recoverPartitions(errors.name)
+    errors.append(frame(spark, schemas.ERRORS, [(at(times[0]), "reason")]), "late")
     for table in (errors, in_new_catalog(lake).table(tables.ERRORS)):
         assert bag(table.read().select("processed_at")) == bag([(at(t),) for t in times[2:] * 2])
 
@@ -223,7 +226,7 @@ def test_refresh_stops_at_a_gate_resumes_and_notices_new_files(spark, lake, tmp_
         refresh(min_rows=5)
     assert row_counts() == [2, 1, 0, 0]
     assert tuples(lake.table(tables.BRONZE_REJECTS).read()) == [
-        ("wrong_field_count", "cut,short", LOADED, "raw/train/a.csv")
+        ("wrong_field_count", "cut,short", 1, LOADED, "raw/train/a.csv")
     ]
 
     silver_files = data_files(lake.table(tables.SILVER))
@@ -248,6 +251,34 @@ def test_a_truncated_file_ends_a_strict_refresh_before_bronze(spark, lake, tmp_p
     assert lake.table(tables.BRONZE).read().isEmpty()
 
 
+def test_every_failed_check_of_a_gate_is_stored_and_counted(spark, lake):
+    checks = spark.range(500).selectExpr("string(id) AS file_path", "id < 3 AS passed")
+    inspection = batch.Inspection(strict=True, record=lake.table(tables.GATE_CHECKS))
+    with pytest.raises(gates.GateFailed, match="failed 497 checks"):
+        inspection.apply("row_counts", checks)
+    assert inspection.record.read().where("NOT passed").select("details").distinct().count() == 497
+
+
+def test_an_indexed_merge_shuffles_nothing_that_is_stored(spark, lake, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(key_index, "MAX_WRITES", 2)
+    table = lake.table(replace(tables.SILVER, indexed=True))
+    table.replace(frame(spark, schemas.SILVER, STORED))
+    moved_again = on_day("new", 6, **EARLIER)
+    for rows in (INCOMING, [moved_again], INCOMING):
+        merge(table, rows)
+    assert_same_result(table.read(), frame(spark, schemas.SILVER, [*MERGED[:-1], moved_again]))
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = upsert.known_keys(table, "transaction_id", spark.range(9).toDF("key_hash"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert plan.index("Bucketed: true") < plan.index("Exchange")
+
+    table.replace(frame(spark, schemas.SILVER, [on_day("other", 9)]))
+    assert merge(table, [on_day("other", 8, **EARLIER)]) == [date(2020, 3, 8), date(2020, 3, 9)]
+
+
 def test_scratch_space_lies_in_the_configured_folder_and_is_tidied(spark):
     with work_folder(spark) as folder:
         assert folder.exists()

@@ -61,7 +61,8 @@ def statements(dataset):
 def trained_once(spark, dataset):
     """Training is repeatable, so the queries of this module can share one run of it."""
     data = learners.training_set(inputs.stored_silver(spark, dataset))
-    logistic, boosted = learners.train_logistic(data), learners.train_boosted(data)
+    logistic = learners.train_logistic(data)
+    boosted = learners.train_boosted(data, learners.Boosting(min_leaf_rows=35))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(learners, "training_set", lambda _: data)
         patch.setattr(learners, "train_logistic", lambda _: logistic)
@@ -137,6 +138,35 @@ def test_stream_score_events(spark, dataset, statements):
     assert bag(decisions) == [("a", "LEGIT", 1), ("a", "LEGIT", 1), ("b", "FRAUD", 1)]
 
 
+def test_live_ingest_job(spark, dataset):
+    rows = serving.live_ingest_job(spark, dataset)
+    assert bag(rows.drop("processed_at", "fraud_score")) == [
+        ("0", "a", "stored", None, NOW, "LEGIT"),
+        ("1", "a", "stored", None, NOW, "LEGIT"),
+        ("2", "b", "stored", None, NOW, "FRAUD"),
+        ("3", None, "invalid", "invalid_json", None, None),
+    ]
+
+
+def test_a_stored_model_reports_what_it_did_before_export(spark, dataset):
+    rows = records(serving.stored_model_report(spark, dataset))
+    values = {(row["model_name"], row["section"], row["item"]): row["value"] for row in rows}
+    assert len(values) == len(rows) == 2 * (11 + 20) + 8 + 3 * 9
+    assert {(row["model_version"], row["model_name"]) for row in rows} == {
+        (1, "logistic"),
+        (2, "boosted"),
+    }
+    for row in records(training.model_comparison(spark, dataset)):
+        name = row.pop("model_name")
+        assert row == {item: values[name, "metric", item] for item in row}
+    for feature, _, weight in tuples(training.logistic_weights(spark, dataset)):
+        assert values["logistic", "weight", feature] == weight
+    for feature, _, *measures in tuples(training.feature_importance(spark, dataset)):
+        assert [values["boosted", m, feature] for m in ("gain", "split_count", "cover")] == measures
+    for row in records(training.predict_top_scored(spark, dataset)):
+        assert values["boosted", "top", str(row["place"])] == row["fraud_score"]
+
+
 def test_golden_sample_export(spark, dataset, statements):
     golden = serving.golden_sample_export(spark, dataset)
     expected = statements.sql(training_sql.BALANCED_SAMPLE).select(

@@ -1,11 +1,13 @@
 """Training, explaining, storing and serving the models, judged on held-out rows."""
 
 import math
+import os
 import random
 from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -22,9 +24,9 @@ from cardsift.sources import tables
 from cardsift.sources.datasets import read_table, stream_table
 from cardsift.sources.json_files import read_scoring_json
 from cardsift.streaming import drills
-from cardsift.streaming.ingest import Routing
+from cardsift.streaming.live import start_live_ingest
 from cardsift.streaming.runner import Run
-from cardsift.streaming.scoring import start_event_scoring, start_replies
+from cardsift.streaming.scoring import start_replies
 from tests.builders import NOW, frame, request, transaction
 from tests.comparing import assert_same_result, bag, records, tuples
 
@@ -113,7 +115,7 @@ def test_training_ignores_input_order_and_held_out_labels(spark):
     relabelled = rows[:320] + [row | {"is_fraud": 1 - row["is_fraud"]} for row in rows[320:]]
     stored = [frame(spark, schemas.SILVER, version) for version in (rows, relabelled[::-1])]
     sets = list(map(training.training_set, stored))
-    short = training.Boosting(max_trees=2, max_depth=2, min_progress=None)
+    short = training.Boosting(max_trees=2, max_depth=2, min_progress=None, min_leaf_rows=16)
     for train in (training.train_logistic, lambda data: training.train_boosted(data, short)):
         first, second = (scores_of(spark, train(data), rows[320:]) for data in sets)
         assert first == second
@@ -128,28 +130,51 @@ def test_one_class_is_refused(spark, count):
         training.training_set(frame(spark, schemas.SILVER, rows))
 
 
-def test_the_model_vocabulary_is_bounded_but_no_row_is_lost(spark):
-    rows = [row | {"category": f"c{n}"} for n, row in enumerate(made_up_history())]
-    frequent = ["", "__unknown", "zoo"]
-    for row, category in zip(rows, frequent * 2):
-        row["category"] = category
-    data = training.training_set(frame(spark, schemas.SILVER, rows))
-    assert len(data.categories) == training.MODEL_CATEGORIES
-    assert set(frequent) <= set(data.categories)
-    assert data.rows.count() == len(rows)
-    short = training.Boosting(max_trees=1, max_depth=2)
-    for model in (training.train_logistic(data), training.train_boosted(data, short)):
-        assert all(0 <= score <= 1 for score in scores_of(spark, model, rows))
-
+def test_every_training_category_has_its_own_slot(spark, monkeypatch):
+    names = [None, "", "__unknown", *(f"c{n}" for n in range(297))]
+    rows = [row | {"category": names[n % 300]} for n, row in enumerate(made_up_history(3000))]
+    for row in rows[1:2400:400]:
+        row.update(category="rare", amount=10.0, is_fraud=1)
+    history = frame(spark, schemas.SILVER, rows)
+    data = training.training_set(history)
+    vocabulary = encoding.category_vocabulary(data.rows.where("split = 'train'"))
+    assert sorted(tuples(vocabulary)) == [(name, n) for n, name in enumerate(data.categories)]
+    assert len(data.categories) == 300
 
-def test_logistic_weights_explain_differences_in_log_odds(spark, logistic):
+    probes = [transaction(category=name, amount=10.0, transaction_ts=NOW) for name in ("rare", "new")]
+    short = training.Boosting(max_trees=1, max_depth=2, min_leaf_rows=2, bins=8)
+    for model in (training.train_logistic(data), training.train_boosted(data, short)):
+        rare, unseen = scores_of(spark, model, probes)
+        assert rare > 0.5 > unseen
+
+    monkeypatch.setattr(training, "MAX_VOCABULARY_BYTES", 1000)
+    with pytest.raises(ValueError, match="too large"):
+        training.training_set(history)
+
+
+def test_models_meet_their_bars_on_a_larger_history_whatever_the_cores(spark, monkeypatch):
+    history = inputs.stored_silver(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    scores = []
+    for cores in (2, 400):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        data = training.training_set(history.repartition(min(cores, 5)))
+        boosted = training.train_boosted(data)
+        scores.append(bag(boosted.score(data.held_out).select("transaction_id", "fraud_score")))
+    assert scores[0] == scores[1]
+    models = [training.train_logistic(data), boosted]
+    for row in records(scoring.compare_models(models, data.held_out)):
+        assert row["roc_auc"] >= 0.9 and row["recall"] >= 0.7
+
+
+@pytest.mark.parametrize("amount", [90.0, 1e-12])
+def test_logistic_weights_explain_differences_in_log_odds(spark, logistic, amount):
     report = records(explain.logistic_weights(spark, logistic))
     assert [row["place"] for row in report] == list(range(1, 9))
     sizes = [abs(row["weight"]) for row in report]
     assert sizes == sorted(sizes, reverse=True)
 
     weight = {row["feature"]: row["weight"] for row in report}
-    rows = [transaction(), transaction(amount=90.0, merchant_lat=30.9, transaction_ts=NOW)]
+    rows = [transaction(), transaction(amount=amount, merchant_lat=30.9, transaction_ts=NOW)]
     one, other = records(encoding.feature_table(frame(spark, schemas.SILVER, rows)))
     odds = [math.log(score / (1 - score)) for score in scores_of(spark, logistic, rows)]
     explained = sum(weight[name] * (other[name] - one[name]) for name in NUMERIC_FEATURES)
@@ -227,15 +252,14 @@ def test_a_restarted_scoring_stream_equals_the_batch(spark, data_dir, lake, regi
 
 
 def test_scored_events_equal_the_batch(spark, data_dir, lake, registry, boosted):
-    routing = Routing(lake.table(tables.SCORED_LIVE), lake.table(tables.ERRORS))
     messages, run = stream_table(spark, data_dir, "broker_messages"), Run(f"{lake.root}/progress")
-    start_event_scoring(messages, registry, routing, run).awaitTermination()
+    start_live_ingest(messages, lake, run, model=registry.load()).awaitTermination()
 
     cleaned = events.clean_events(read_table(spark, data_dir, "broker_messages"))
     expected = scoring.score_events(replace(boosted, version=1), events.accepted_rows(cleaned))
-    assert_same_result(routing.accepted.read(), expected)
+    assert_same_result(lake.table(tables.SCORED_LIVE).read(), expected)
     assert expected.where("fraud_score IS NULL OR isnan(fraud_score)").isEmpty()
-    assert routing.errors.read().count() == events.dead_letters(cleaned).count()
+    assert lake.table(tables.ERRORS).read().count() == events.dead_letters(cleaned).count()
 
 
 def test_the_most_suspicious_are_the_highest_scores(history, boosted):

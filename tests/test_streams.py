@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import defaultdict
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -11,11 +12,14 @@ from cardsift import schemas
 from cardsift.operators import events, replay, resends
 from cardsift.plans import backfill
 from cardsift.queries import live, live_sql
+from cardsift.session import setting
 from cardsift.sources import tables
+from cardsift.sources.csv_files import Landing
 from cardsift.sources.feeds import Feed
 from cardsift.streaming import dashboards, drills, ingest
+from cardsift.streaming.live import start_live_ingest
 from cardsift.streaming.runner import Run
-from tests.builders import NOW, event, frame, message, record
+from tests.builders import NOW, csv_line, event, frame, message, record, write_csv
 from tests.comparing import assert_same_result, bag, records, tuples
 
 SENT = NOW.isoformat()
@@ -140,18 +144,40 @@ def test_resends_are_dropped_across_batches_before_cleaning(lake):
     assert (routing.accepted.read().count(), routing.errors.read().count()) == (4, 3)
 
 
-def kept_one_by_one(messages):
-    last_kept, kept = {}, []
-    for sent in sorted(messages, key=lambda m: (m["publish_time"], m["message_id"])):
+def test_lateness_drops_nothing_and_a_failed_write_doubles_nothing(spark, lake):
+    def send(name, published, received, body=None):
+        sent = message(f"{name}@{published}", body or event(name), published * 60, sender=name)
+        return sent | {"received_at": NOW + timedelta(minutes=received)}
+
+    sends = [send("a", 120, 120), send("a", 0, 121), send("a", 110, 122), send("a", 5, 123)]
+    sends += [send("b", 0, 0, "junk"), send("b", 1, 124)]
+    feed = Feed(spark, lake.root / "feed")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        with setting(spark, "spark.sql.shuffle.partitions", "2"):
+            feed.deliver(frame(spark, schemas.ENVELOPE, sends), resends.AS_RECEIVED)
+    unreliable, run = drills.UnreliableLake(spark, lake.root, lake.prefix), Run(f"{lake.root}/done")
+    start_live_ingest(feed.stream(max_batch_bytes=1), unreliable, run, True).awaitTermination()
+
+    assert bag(lake.table(tables.LIVE).read().select("message_id")) == [("a@0",), ("a@120",)]
+    assert bag(lake.table(tables.ERRORS).read().select("message_id")) == [("b@0",)]
+    counts = lake.table(tables.BATCH_COUNTS).read()
+    assert tuples(counts.groupBy().sum("valid_events", "invalid_events")) == [(2, 1)]
+    assert len((lake.root / "done/commits").names()) == 2
+
+
+def kept_one_by_one(messages, order=resends.AS_PUBLISHED):
+    times, kept = defaultdict(list), []
+    for sent in sorted(messages, key=lambda each: [each[name] for name in order]):
         sender, time = sent["attributes"]["transaction_id"], sent["publish_time"]
-        if sender not in last_kept or time - last_kept[sender] > resends.QUIET_PERIOD:
-            last_kept[sender] = time
+        if all(abs(time - other) > resends.QUIET_PERIOD for other in times[sender]):
+            times[sender].append(time)
             kept.append(sent)
     return kept
 
 
+@pytest.mark.parametrize("order", [resends.AS_PUBLISHED, resends.AS_RECEIVED], ids=lambda o: o[0])
 @pytest.mark.parametrize("sends, periods", [(1000, 256), (6, 3), (1, 1)])
-def test_hot_ids_give_the_result_of_a_sequential_walk(spark, monkeypatch, sends, periods):
+def test_hot_ids_give_the_result_of_a_sequential_walk(spark, monkeypatch, sends, periods, order):
     monkeypatch.setattr(resends, "SENDS_PER_PERIOD", sends)
     monkeypatch.setattr(resends, "PERIODS_PER_PASS", periods)
     rng = random.Random(7)
@@ -166,14 +192,16 @@ def test_hot_ids_give_the_result_of_a_sequential_walk(spark, monkeypatch, sends,
         for name, times in seconds.items()
         for number, second in enumerate(times)
     ]
-    cut = NOW + timedelta(seconds=400)
-    expected = kept_one_by_one(messages)
+    for each in messages:
+        each["received_at"] += timedelta(seconds=rng.choice([0, rng.uniform(-4000, 4000)]))
+    cut = sorted(each[order[0]] for each in messages)[200 if order == resends.AS_PUBLISHED else 2]
+    expected = kept_one_by_one(messages, order)
 
     def envelopes(rows, earlier):
-        chosen = [row for row in rows if (row["publish_time"] < cut) == earlier]
+        chosen = [row for row in rows if (row[order[0]] < cut) == earlier]
         return frame(spark, schemas.ENVELOPE, chosen)
 
-    found = resends.first_sends(envelopes(messages, False), envelopes(expected, True))
+    found = resends.first_sends(envelopes(messages, False), envelopes(expected, True), order=order)
     assert_same_result(found, envelopes(expected, False))
 
 
@@ -224,6 +252,24 @@ def test_a_replay_resumes_and_sends_each_record_once_without_its_label(spark, tm
     assert sorted(tuples(twice)) == [(-2, 2), (1, 2)]
 
 
+def test_files_are_replayed_in_their_own_order_and_a_resume_fills_the_gaps(spark, tmp_path):
+    times = dict(zip("abcdef", "135246"))
+    lines = [csv_line(n, row_id=str(-ord(n)), trans_date_trans_time=t) for n, t in times.items()]
+    write_csv(tmp_path / "holdout/1.csv", [*lines[:2], "cut,short", lines[2]])
+    write_csv(tmp_path / "holdout/2.csv", lines[3:])
+    write_csv(tmp_path / "raw/train/0.csv", [csv_line("history")])
+    landing, feed = Landing(spark, tmp_path), Feed(spark, tmp_path / "feed", replay.FILE_MESSAGE)
+
+    runs = [backfill.replay_files(landing, feed.folder, NOW, *cut) for cut in ((3, 2), (), ())]
+    assert [(r.sent, r.first_time, r.last_time, r.out_of_order, r.resume_position) for r in runs] == [
+        (2, "2", "4", 1, 0),
+        (4, "1", "6", 0, 6),
+        (0, None, None, 0, 6),
+    ]
+    assert bag(runs[0].malformed) == [("holdout/1.csv", 1), ("holdout/2.csv", 0)]
+    assert bag(feed.read().select("record_no", "attributes.transaction_id")) == [*enumerate(times)]
+
+
 def test_six_faults_give_six_reasons_and_leave_real_messages_alone(spark):
     holdout = frame(spark, schemas.HOLDOUT, [record(f"t{n}", record_no=2 * n) for n in range(200)])
     feed = replay.encode_with_faults(holdout, NOW, max_faults=6)
