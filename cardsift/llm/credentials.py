@@ -46,7 +46,9 @@ _RANDOM = rf"(?<!{_BASE64})(?={_BASE64}{{20}}){_MIXED}{_BASE64}+={{0,2}}"
 _USER = rf"(?i)(?<![a-z])(?:user(?:_?name|_?id)?|uid|login|account|(?:client|app|key)_?id){_IS}"
 _HOST = rf"(?i)(?<![a-z])(?:host(?:_?name)?|server|endpoint){_IS}(?!\w+://)"
 _URL_HOST = r"://(?:[^\s/@]*+@)?([A-Za-z0-9.-]*[A-Za-z0-9](?::\d+)?)"
-_SIGN = "[:=]"
+_EMAIL = r"(?<![\w.+:/-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++"
+_ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?(?!\.?\d)"
+_SIGN = "[:=@]"
 # Twenty characters without a space, found by hopping from one space to the last within reach.
 _LONG_WORD = r"(?s)\A(?>.{0,19}\x20)*+.{20}"
 
@@ -60,8 +62,10 @@ KINDS = (
     Kind("url_password", "secret", _SIGN, r"://[^\s:/@]*+:([^\s/@]++)(?=@)", group=1),
     Kind("url_user", "identifier", _SIGN, r"://([^\s:/@]++)(?=(?::[^\s/@]*+)?@)", group=1),
     Kind("user", "identifier", _SIGN, _USER + _VALUE, group=1),
+    Kind("email", "identifier", _SIGN, _EMAIL),
     Kind("url_host", "endpoint", _SIGN, _URL_HOST, group=1),
     Kind("host", "endpoint", _SIGN, _HOST + _VALUE, group=1),
+    Kind("address", "endpoint", r"\.\d", _ADDRESS),
 )
 _SCOPE_END = Kind("scope_end", "none", "", r"\n[\x20\t]*+(?:\[[^\]\n]*+\]|---)?[\x20\t\r]*+(?=\n)")
 _SPANS = "array<struct<start:long,rank:int,end:long,kind:string,role:string,linked:boolean>>"
@@ -73,7 +77,7 @@ def find_credentials(docs: DataFrame, reach: int = 200, kinds: Sequence[Kind] =
     A span has `start` and `end` (code points from 0, end exclusive), `kind`, its `rank` in `kinds`,
     `role`, and `linked`: whether a complementary part lies at most `reach` characters away.
     Matches of one kind are leftmost and do not overlap; those of different kinds may. A weak span
-    that only repeats a strong one is left out.
+    that only repeats one of an earlier kind is left out.
 
     A null or empty text has no spans. Rows with a repeated or null id each get those of their text.
     """
@@ -105,15 +109,15 @@ def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     end = F.sum("advance").over(Window.partitionBy("document", "rank").orderBy("serial"))
     is_scope_end = F.col("rank") == len(kinds)
     scope = F.count_if(is_scope_end).over(Window.partitionBy("document").orderBy("start"))
-    has_strong = F.max("strong").over(Window.partitionBy("document", "start", "end"))
+    is_first = F.col("rank") == F.min("rank").over(Window.partitionBy("document", "start", "end"))
     return (
         rows.distinct()
         .repartition("document")
         .withColumn("end", end)
         .withColumn("start", F.col("end") - F.col("chars"))
         .where("chars >= min_chars")
-        .withColumns({"scope": scope, "has_strong": has_strong})
-        .where(~is_scope_end & (F.col("strong") | ~F.col("has_strong")))
+        .withColumns({"scope": scope, "is_first": is_first})
+        .where(~is_scope_end & (F.col("strong") | F.col("is_first")))
         .select("document", "scope", "start", "end", "rank", "kind", "role", "strong")
     )
 

@@ -50,9 +50,10 @@ def judge(
 ) -> DataFrame:
     """One row for each row of `docs`, which is also the raw corpus.
 
-    It has the columns of `text_statistics`, the mean `log_ratio` of its n-grams, and `kept`: the
-    plain rules hold and the ratio, rounded to nine digits, is `min_log_ratio` or more. The default
-    lets an n-gram be about a fifth less likely in trusted text, which leaves room for noise.
+    It has the columns of `text_statistics`, then `kept` and the mean `log_ratio` of its n-grams. A
+    text is kept if the plain rules hold and the ratio, rounded to nine digits, is `min_log_ratio`
+    or more. The default lets an n-gram be about a fifth less likely in trusted text, which leaves
+    room for noise.
 
     A null or empty text has ratio 0 and fails the plain rules. Repeated rows each count in the
     corpus and get the same verdict; a null id is like any other.
@@ -72,7 +73,8 @@ def judge(
     )
     judged = _statistics(texts, keys).select("*", document).join(scores, "document", "left")
     judged = judged.drop("document", "digest").fillna({"log_ratio": 0.0})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
+    kept = ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio)
+    return judged.select(*judged.drop("log_ratio").columns, kept.alias("kept"), "log_ratio")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

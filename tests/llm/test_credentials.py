@@ -58,11 +58,18 @@ def test_weak_parts_are_reported_only_with_their_complement(spark):
         f"{ACCESS_ID}\n{RANDOM_KEY}": [("access", ACCESS_ID, True), ("random", RANDOM_KEY, True)],
         f"{ACCESS_ID}\n\n{RANDOM_KEY}": [("access", ACCESS_ID, False)],
         "user=alice\n[other]\npwd=abc": [],
-        "user=alice" + " " * 196 + "pwd=abc": [("user", "alice", True), ("passphrase", "abc", True)],
-        "user=alice" + " " * 197 + "pwd=abc": [],
+        "user=al" + " " * 196 + "pwd=abc": [("user", "al", True), ("passphrase", "abc", True)],
+        "user=al" + " " * 197 + "pwd=abc": [],
         "pwd=abc" + " " * 195 + "host=h": [("passphrase", "abc", True), ("host", "h", True)],
         "pwd=abc" + " " * 196 + "host=h": [],
         "login: bo password: hunter22": [("user", "bo", True), ("assign", "hunter22", True)],
+        "al@example.com on 192.0.2.1": [],
+        "al@example.com pwd=x host=192.0.2.1 or 192.0.2.2:22.": [
+            ("email", "al@example.com", True),
+            ("passphrase", "x", True),
+            ("host", "192.0.2.1", True),
+            ("address", "192.0.2.2:22", True),
+        ],
         "see db://al:pw@db.example.com:5432/x": [
             ("url_user", "al", True),
             ("url_password", "pw", True),
