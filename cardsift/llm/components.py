@@ -24,8 +24,8 @@ def smallest_reachable(links: DataFrame, folder: Location) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_larger", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_larger").alias("is_larger"), F.count("*").alias("n"))
-    return degrees.where("is_larger = 1 AND n > 1").count() == 0
+    degrees = ends.groupBy("end").agg(F.max("is_larger").alias("larger"), F.count("*").alias("n"))
+    return degrees.where("larger = 1 AND n > 1").count() == 0
 
 
 def _least_neighbours(edges: DataFrame, folder: Location) -> DataFrame:

@@ -17,7 +17,8 @@ def sample(
     Ids are taken in the order of their hash; a text that no longer fits is passed over. Only labels
     of 0 or 1 count, 1 wins where an id has both, and copies of a text count once.
     """
-    usable = labels.where(F.col(label).isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    usable = labels.where(F.col(label).isin(0, 1))
+    usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     flags = usable.groupBy("doc_id").agg((F.max(label) == 1).alias("flag"))
     chosen = flags.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot").limit(max_examples)
     texts = texts_of(docs).join(F.broadcast(chosen), "doc_id")

@@ -86,9 +86,8 @@ def classify(
     """
     host, path = (F.coalesce(part.cast("string"), F.lit("")) for part in (host, path))
     sited = docs.select(*carry, "text", host.alias("host"), path.alias("path"))
-    scored = tasks.map_texts(
-        sited, lambda text: [model.probabilities(text)], "text_score double", [*carry, "host", "path"]
-    )
+    carried, added = [*carry, "host", "path"], "text_score double"
+    scored = tasks.map_texts(sited, lambda texts: [model.probabilities(texts)], added, carried)
     return pool(materialize(scored)).withColumn("kept", F.col("score") >= threshold)
 
 
@@ -172,7 +171,7 @@ def _features(texts: pa.Array) -> np.ndarray:
     the logarithms of bytes a word and of words, and a constant."""
     data, offsets = arrays.utf8(texts)
     sizes = np.diff(offsets)
-    counts = [np.bincount(data[start:end], minlength=256) for start, end in zip(offsets, offsets[1:])]
+    counts = [np.bincount(text, minlength=256) for text in np.split(data, offsets[1:-1])]
     words = arrays.split_words(texts)
     n_words = np.diff(words.offsets)
 

@@ -10,7 +10,8 @@ _ALPHANUMERIC_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 TEXT_STATISTICS = f"""
     WITH split AS (
         SELECT doc_id, {_TEXT} AS text, regexp_extract_all({_TEXT}, {_WORD}) AS words,
-            list_filter(string_split({_TEXT}, chr(10)), lambda l: regexp_matches(l, {_WORD})) AS lines
+            list_filter(string_split({_TEXT}, chr(10)), lambda l: regexp_matches(l, {_WORD}))
+                AS lines
         FROM documents),
     placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM split),
     triples AS (

@@ -20,7 +20,8 @@ MAX_ALPHABET = 1 << (_COUNT_BITS - 1)
 # A lane's range has up to 62 bits. When it falls below 30, a word of 32 bits is shifted out.
 _KEPT_BITS, _WORD_BITS = 30, 32
 _LANE_IDS, _MAX_LANES = 512, 4096
-_PAIR_SLOTS = 1 << 17
+# Pairs of ids are hashed into this many slots, with this odd factor.
+_PAIR_SLOTS, _PAIR_FACTOR = 1 << 17, 40_503
 # Two records of 0 to 3 hits in a row, and whether the guesses agree.
 _SITUATIONS = 4 * 4 * 2
 _RELEARN_EVERY = 64
@@ -64,8 +65,8 @@ class _Model:
         hits = np.minimum(self._hits + 1, 3) * (self.guesses == ids)
         # Where lanes share a context, the last lane's entry stays.
         self._successors[self._contexts.ravel()] = (hits + (ids << 2)).ravel()
-        self._contexts[0] = self._alphabet + ((self._contexts[1] * 40_503 + ids) & (_PAIR_SLOTS - 1))
-        self._contexts[1] = ids
+        pairs = (self._contexts[1] * _PAIR_FACTOR + ids) & (_PAIR_SLOTS - 1)
+        self._contexts[0], self._contexts[1] = self._alphabet + pairs, ids
         self._recent.append((shares, ids))
         self._step += 1
         if self._step.bit_count() == 1 or self._step % _RELEARN_EVERY == 0:
@@ -99,7 +100,7 @@ def _shape(count: int) -> tuple[int, int]:
 
 def encode(ids: np.ndarray, alphabet: int) -> bytes:
     """The number of words in each lane, then the words: all unsigned, 32 bits, little-endian."""
-    if not 0 < alphabet <= MAX_ALPHABET or (len(ids) and not 0 <= ids.min() <= ids.max() < alphabet):
+    if not 0 <= ids.min(initial=0) <= ids.max(initial=0) < alphabet <= MAX_ALPHABET:
         raise ValueError(f"ids must lie below the alphabet's size, of at most {MAX_ALPHABET}")
     lanes, steps = _shape(len(ids))
     padded = np.pad(ids.astype(np.int32), (0, lanes * steps - len(ids)))

@@ -1,9 +1,9 @@
 """Token ids in compressed, checksummed blocks, in ascending order of `doc_id`.
 
 A token folder has two Parquet tables. `blocks` has a row for each block of whole documents: its
-`part` (a range of ids), the `offset` of its first token within the part, `n_tokens`, `first_doc_id`,
-`last_doc_id` and the `block` itself. `parts` has the `first_token` of each part; it is written last,
-so a folder without it is incomplete.
+`part` (a range of ids), the `offset` of its first token within the part, `n_tokens`,
+`first_doc_id`, `last_doc_id` and the `block` itself. `parts` has the `first_token` of each part; it
+is written last, so a folder without it is incomplete.
 
 A block can be read alone. All its numbers are little-endian:
 
@@ -67,7 +67,7 @@ def write_tokens(
     A block ends with the document that brings it to `block_tokens`, however long that is.
 
     A null or empty text is just the end id. Repeated rows are all written; rows that share an id
-    are ordered by their texts' hashes, and those without id come first. No rows give an empty folder.
+    are ordered by their texts' hashes, and those without id come first. A folder may be empty.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
     alphabet = 1 + max(end_id, *Tokenizer.from_str(definition).get_vocab().values())

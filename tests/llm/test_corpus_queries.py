@@ -1,4 +1,4 @@
-"""The reports on a whole corpus folder: against SQL where it can state them, else by their labels."""
+"""The reports on a whole corpus folder: against SQL where it can state them, else by labels."""
 
 import zlib
 
@@ -32,7 +32,7 @@ def test_report_matches_its_statement(spark, data_dir, tables, query, statement)
     assert_same_result(query(spark, data_dir).select(*expected.columns), expected)
 
 
-def test_quality_verdicts_keep_good_texts_and_drop_more_junk_than_the_rules(spark, data_dir, tables):
+def test_quality_verdicts_keep_good_texts_and_drop_junk(spark, data_dir, tables):
     verdicts = queries.quality_verdicts(spark, data_dir)
     expected = tables.sql(queries_sql.TEXT_STATISTICS)
     assert_same_result(verdicts.select(*expected.columns), expected)
@@ -45,15 +45,18 @@ def test_quality_verdicts_keep_good_texts_and_drop_more_junk_than_the_rules(spar
 
 @pytest.mark.parametrize(
     "query, verdict, label",
-    [(queries.site_aware_quality, "kept", "quality"), (queries.toxicity_scores, "predicted", "toxic")],
+    [
+        (queries.site_aware_quality, "kept", "quality"),
+        (queries.toxicity_scores, "predicted", "toxic"),
+    ],
 )
 def test_classifiers_are_right_on_held_out_labels(spark, data_dir, tables, query, verdict, label):
     rows = records(query(spark, data_dir))
     assert len(rows) == len(tables.sql("FROM documents"))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in rows)
     truth = dict(tables.sql(f"SELECT doc_id, {label} FROM labels").fetchall())
-    held_out = [row for row in rows if row["held_out"]]
-    hits = [[row[verdict] == n for row in held_out if truth.get(row["doc_id"]) == n] for n in (0, 1)]
+    held_out = [(truth.get(row["doc_id"]), row[verdict]) for row in rows if row["held_out"]]
+    hits = [[found == wanted for wanted, found in held_out if wanted == n] for n in (0, 1)]
     assert min(map(np.mean, hits)) > 0.75 and np.mean(hits[0] + hits[1]) > 0.93
 
 

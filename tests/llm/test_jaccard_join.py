@@ -20,13 +20,14 @@ def near_copies() -> list[tuple]:
 
     def edited(words: list[str], edits: int) -> list[str]:
         places = chance.sample(range(len(words)), edits)
-        return [f"{word}{chance.randrange(3)}" if at in places else word for at, word in enumerate(words)]
+        return [f"{w}{chance.randrange(3)}" if at in places else w for at, w in enumerate(words)]
 
     original, boilerplate, long = prose(chance, 120), prose(chance, 60), prose(chance, 160)
     texts = [edited(original, chance.randrange(5)) for _ in range(70)]
     texts += [long[start : start + 100] for start in range(0, 60, 5)]
     texts += [boilerplate + prose(chance, chance.randrange(1, 30)) for _ in range(30)]
-    texts += [prose(chance, 40) for _ in range(20)] + [["Two", "words"], ["two\n", "WORDS"], ["two"]]
+    texts += [prose(chance, 40) for _ in range(20)]
+    texts += [["Two", "words"], ["two\n", "WORDS"], ["two"]]
     chance.shuffle(texts)
     return [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
 

@@ -54,7 +54,7 @@ def assert_scores_match(spark, training: list[tuple], rows: list[tuple], order:
     model = language_model.train(table(spark, training), order)
     found = bag(language_model.score(table(spark, rows), model).select(*COLUMNS))
     for row, wanted in zip(found, bag(plain_scores(training, rows, order)), strict=True):
-        assert row == pytest.approx(wanted, rel=1e-9)
+        assert row[:3] == wanted[:3] and row[3:] == pytest.approx(wanted[3:], rel=1e-9)
 
 
 def test_scores_equal_those_of_a_plain_model(spark, either_join):

@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from cardsift.llm import corpus
-from tests.comparing import bag, tuples
+from tests.comparing import bag
 from tests.llm.texts import ODD_ROWS, labels, prose, table
 
 
@@ -48,7 +48,7 @@ def test_a_shortened_text_gets_its_new_length(spark):
     docs = table(spark, [(1, "a\nb\nc"), (2, "é\na\nb\nc")]).withColumn("n_chars", F.lit(99))
     shortened = corpus_pipeline.drop_repeated_lines(spark, docs, "")
     assert shortened.dtypes == docs.dtypes
-    assert sorted(tuples(shortened["doc_id", "text", "n_chars"])) == [(1, "a\nb\nc", 99), (2, "é", 1)]
+    assert bag(shortened["doc_id", "text", "n_chars"]) == [(1, "a\nb\nc", 99), (2, "é", 1)]
 
 
 def test_an_empty_corpus_gives_no_ids(spark, tmp_path):

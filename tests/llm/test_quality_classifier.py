@@ -34,7 +34,8 @@ def test_a_doubtful_text_follows_its_site_as_far_as_the_site_is_known(spark, eit
     doubtful = {(r["host"], r["path"]): r for r in pooled(spark, rows) if r["text_score"] == 0.5}
     score = {site: row["score"] for site, row in doubtful.items()}
 
-    assert score["bad", "a"] < score["sparse", "a"] < 0.5 < score["good", "new"] < score["good", "a"]
+    assert score["bad", "a"] < score["sparse", "a"] < 0.5
+    assert score["good", "a"] > score["good", "new"] > 0.5
     assert score["bad", "new"] < 0.5 and score["good", "spam"] < 0.5
     assert score["unknown", "a"] == pytest.approx(0.5)
     mean = sum(row[2] for row in rows) / len(rows)
@@ -51,7 +52,8 @@ def test_unlabelled_junk_goes_and_odd_rows_get_a_verdict(spark):
     chance = random.Random(9)
     rows = [(n, (" $$$ " if n % 4 == 0 else " ").join(prose(chance, 60))) for n in range(200)]
     docs = table(spark, rows + ODD_ROWS)
-    model = quality_classifier.train(docs, labels(spark, "quality", {n: min(n % 4, 1) for n in range(99)}))
+    known = labels(spark, "quality", {n: min(n % 4, 1) for n in range(99)})
+    model = quality_classifier.train(docs, known)
     host = F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 3)
     judged = records(quality_classifier.classify(docs, model, host, F.lit(None)))
 

@@ -50,7 +50,8 @@ def test_the_ratio_equals_that_of_counted_ngrams(spark):
     docs = table(spark, list(enumerate(texts)))
     judged = quality_rules.judge(docs, docs.where("doc_id = 0"), buckets=buckets)
     wanted = [sum(map(ratio, ngrams(text))) / len(ngrams(text)) for text in texts]
-    assert [score for _, score in bag(judged["doc_id", "log_ratio"])] == pytest.approx(wanted, abs=1e-8)
+    found = [score for _, score in bag(judged["doc_id", "log_ratio"])]
+    assert found == pytest.approx(wanted, abs=1e-8)
 
 
 def test_junk_goes_and_untrusted_prose_stays(spark):

@@ -25,15 +25,17 @@ def both_encodings(definition: bytes, texts: list[str]) -> tuple[list, list]:
     model = sentence_pieces.PieceModel(definition)
     ids = WordCache(model.encode_words).ids(model.words(pa.array(texts)))
     assert model.decode(*ids).tolist() == texts
-    return arrays.as_lists(*ids).tolist(), SentencePieceProcessor(model_proto=definition).encode(texts)
+    library = SentencePieceProcessor(model_proto=definition)
+    return arrays.as_lists(*ids).tolist(), library.encode(texts)
 
 
 def test_bpe_ids_equal_the_librarys_on_glued_pieces(model_file):
     chance, library = random.Random(1), SentencePieceProcessor(model_file=model_file)
     pieces = [library.id_to_piece(n).replace("▁", " ") for n in range(259, len(library))]
-    odd = [" ", " ", "\n", "\t", "\r", "=", "-", "a", "s", "0", "\U0001f9ff", "\x00", "<s>", "<0x41>"]
+    odd = [*"  \n\t\r=-as0\U0001f9ff\x00", "<s>", "<0x41>"]
     texts = ["".join(chance.choices(pieces, k=6)) for _ in range(3000)]
-    texts += ["".join(c * chance.randrange(40) for c in chance.choices(odd, k=4)) for _ in range(300)]
+    for _ in range(300):
+        texts.append("".join(each * chance.randrange(40) for each in chance.choices(odd, k=4)))
     ours, theirs = both_encodings(Path(model_file).read_bytes(), texts + ["ab" * 500, " " * 700])
     assert ours == theirs
 

@@ -46,7 +46,8 @@ def test_gradients_equal_finite_differences():
 def test_unseen_texts_are_told_apart_wherever_the_insult_stands(spark, model):
     chance = random.Random(4)
     rows = [(n, text(chance, ["a", "h"] * (n % 2))) for n in range(100)]
-    rows += [(100, text(chance, [], 30_000)), (101, text(chance, [], 30_000) + " Grumphb, GRUMPHC!")]
+    long = text(chance, [], 30_000)
+    rows += [(100, long), (101, f"{long} Grumphb, GRUMPHC!")]
     scored = records(toxicity.score(table(spark, rows), model).orderBy("doc_id"))
     assert [row["predicted"] for row in scored] == [0, 1] * 51
     assert scored[-1]["n_windows"] == 1250 and scored[-1]["worst_window_start"] > 29_900
