@@ -96,8 +96,8 @@ def training_set(ml_input: DataFrame, eval_share: Fraction = splits.EVAL_SHARE)
     vocabulary = encoding.category_vocabulary(by_category).select("category_index", "category")
     categories = [category for _, category in sorted(vocabulary.collect())]
 
-    # Subsampling and binning depend on how rows are dealt and ordered. Fixing both by the rows alone
-    # makes a model the same on every cluster, also when a lost executor's share is read again.
+    # Subsampling and binning depend on how rows are dealt and ordered. Fixing both by the rows
+    # alone makes a model the same on every cluster, also when a lost share is read again.
     weight = train_rows / 2 / F.when(F.col(LABEL) == 1, frauds).otherwise(train_rows - frauds)
     rows = rows.withColumn("weight", weight).repartition(_task_count(train_rows), "transaction_id")
     rows = checkpoint(rows.sortWithinPartitions("transaction_id"))

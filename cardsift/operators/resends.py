@@ -94,7 +94,7 @@ def _clear_of(sends: DataFrame, kept: DataFrame, quiet: int) -> DataFrame:
 
 
 def _take_turns(pending: DataFrame, quiet: int) -> DataFrame:
-    """One pass. Per sender: the send times `kept`, latest turn first, and whether it is `unsettled`.
+    """One pass. Per sender: the send times `kept`, last first, and whether it is `unsettled`.
 
     Periods are counted from the sender's last kept send, because in a dense feed the next kept
     sends lie just after the start of each. All that lies further away, and everything in the first

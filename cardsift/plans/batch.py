@@ -49,7 +49,7 @@ def write_bronze(lake: Lake, records: DataFrame, loaded_at: datetime) -> Table:
     rejected.replace(stamped.where("reason IS NOT NULL"))
     count, lines = rejected.read().agg(F.count("*"), F.sum("lines")).first()
     if count:
-        log.warning("%d CSV records of %d lines are not loaded; see %s", count, lines, rejected.name)
+        log.warning("%d records (%d lines) are not loaded; see %s", count, lines, rejected.name)
     bronze = lake.table(tables.BRONZE)
     bronze.replace(stamped.where("reason IS NULL"))
     return bronze

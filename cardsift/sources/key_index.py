@@ -44,7 +44,8 @@ class KeyIndex:
         name = f"{self._table.name}_keys_{buckets}"
         self._table.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} (key_hash BIGINT, day DATE) USING parquet"
-            f" CLUSTERED BY (key_hash) SORTED BY (key_hash) INTO {buckets} BUCKETS LOCATION :folder",
+            f" CLUSTERED BY (key_hash) SORTED BY (key_hash) INTO {buckets} BUCKETS"
+            " LOCATION :folder",
             {"folder": str(self._folder.make_folder())},
         )
         return name

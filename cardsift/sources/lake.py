@@ -139,7 +139,7 @@ class Table:
         return inside if end is None else inside & (day <= F.to_date(end)) & (time <= end)
 
     def recent(self, since: datetime) -> Column:
-        """A filter for `read` that opens only the loads whose clock reaches `since`, or the newest."""
+        """A filter for `read` that opens only the loads that reach `since`, or else the newest."""
         load_ids = self.loads.reaching(epoch_micros(since))
         return F.lit(True) if load_ids is None else F.col(LOAD_ID).isin(load_ids)
 
@@ -232,6 +232,8 @@ class Table:
         The limit is noted beside the table and applied by every read, so neither a repair of the
         catalog nor a late append revives a day. The files stay; see `obsolete_folders`.
         """
+        if self.spec.day is None or not self.spec.appended:
+            raise ValueError(f"{self.name} is not appended to by date, so nothing in it expires")
         expired = [day for day in self.days() if day < first_kept]
         self.loads.expire_before(first_kept)
         self.drop_hidden()
@@ -248,8 +250,10 @@ class Table:
         return [f"{self.folder}/{path}" for path in paths]
 
     def obsolete_folders(self) -> list[str]:
-        """The expired and folded partitions that are still stored. The storage's owner may delete
-        them while no fold is under way; this library never does."""
+        """The expired and folded partitions that are still stored.
+
+        The storage's owner may delete them while no fold is under way; this library never does.
+        """
         self.spark.catalog.recoverPartitions(self.name)
         return self.drop_hidden()
 

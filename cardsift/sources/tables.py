@@ -24,7 +24,7 @@ class TableSpec:
 
     A table that is `appended` to is also partitioned by load, so that writing a load again replaces
     it instead of doubling it. Streams refuse rows in which a `required` column is null. Each load
-    notes its latest value of the `clock` column, and merges into an `indexed` table use a key index.
+    notes its latest value of the `clock` column. Merges into an `indexed` table use a key index.
     """
 
     name: str

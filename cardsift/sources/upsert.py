@@ -79,7 +79,7 @@ def _winners(
 
 
 def _possible_rivals(table: Table, incoming: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key has the hash of an incoming one, from the few dates that have any."""
+    """The stored rows whose key has the hash of an incoming one, read from only their dates."""
     hashes = incoming.select(F.xxhash64(key).alias("key_hash"))
     if incoming.count() <= MAX_BROADCAST_KEYS:
         hashes = F.broadcast(hashes)

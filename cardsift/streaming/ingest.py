@@ -28,9 +28,9 @@ class Routing:
     """Where cleaned events go: each to exactly one of two tables.
 
     Those that fail cleaning, a required column or one of the named `constraints` go to `errors`
-    with their reason. The others go to `accepted`, and through its function to each `derived` table.
-    The valid and invalid events of every batch are logged, and stored in `counts` if that is given;
-    refused rows count as valid.
+    with their reason. The others go to `accepted`, and to each `derived` table through its
+    function. The valid and invalid events of every batch are logged, and stored in `counts` if that
+    is given; refused rows count as valid.
     """
 
     accepted: Table

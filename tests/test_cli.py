@@ -144,7 +144,8 @@ def test_a_stored_model_is_reported_on_and_checked(shell, caplog):
     assert (metrics["eval_rows"], metrics["tp"], metrics["roc_auc"]) == (40, 10, 1)
     assert shell.run("model-report", *shell.models, *shell.in_lake, "--version", 2) == 1
     # The window has only ten frauds, so the sample is too small; its scores and features agree.
-    assert shell.run("check-release", *shell.models, "--golden-sample", shell.folder / "golden") == 1
+    golden = ["--golden-sample", shell.folder / "golden"]
+    assert shell.run("check-release", *shell.models, *golden) == 1
     assert "failed 2 checks" in caplog.text and "mismatches" not in caplog.text
 
 
@@ -159,7 +160,7 @@ def test_requests_are_scored_from_a_file_and_from_a_feed(spark, shell):
 
     feed = Feed(spark, shell.folder / "requests", schemas.REQUESTS)
     feed.deliver(frame(spark, schemas.REQUESTS, [(n, NOW, body) for n, body in enumerate(bodies)]))
-    assert shell.run("score-feed", *shell.models, "--feed", feed.folder, *shell.progress("ask")) == 0
+    assert shell.run("score-feed", *shell.models, "--feed", feed.folder, *shell.progress("q")) == 0
     assert shell.stored(tables.REPLIES, "*") == bag(spark.read.parquet(str(replies)))
 
 

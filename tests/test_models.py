@@ -141,7 +141,7 @@ def test_every_training_category_has_its_own_slot(spark, monkeypatch):
     assert sorted(tuples(vocabulary)) == [(name, n) for n, name in enumerate(data.categories)]
     assert len(data.categories) == 300
 
-    probes = [transaction(category=name, amount=10.0, transaction_ts=NOW) for name in ("rare", "new")]
+    probes = [transaction(category=c, amount=10.0, transaction_ts=NOW) for c in ("rare", "new")]
     short = training.Boosting(max_trees=1, max_depth=2, min_leaf_rows=2, bins=8)
     for model in (training.train_logistic(data), training.train_boosted(data, short)):
         rare, unseen = scores_of(spark, model, probes)

@@ -261,11 +261,8 @@ def test_files_are_replayed_in_their_own_order_and_a_resume_fills_the_gaps(spark
     landing, feed = Landing(spark, tmp_path), Feed(spark, tmp_path / "feed", replay.FILE_MESSAGE)
 
     runs = [backfill.replay_files(landing, feed.folder, NOW, *cut) for cut in ((3, 2), (), ())]
-    assert [(r.sent, r.first_time, r.last_time, r.out_of_order, r.resume_position) for r in runs] == [
-        (2, "2", "4", 1, 0),
-        (4, "1", "6", 0, 6),
-        (0, None, None, 0, 6),
-    ]
+    told = [(r.sent, r.first_time, r.last_time, r.out_of_order, r.resume_position) for r in runs]
+    assert told == [(2, "2", "4", 1, 0), (4, "1", "6", 0, 6), (0, None, None, 0, 6)]
     assert bag(runs[0].malformed) == [("holdout/1.csv", 1), ("holdout/2.csv", 0)]
     assert bag(feed.read().select("record_no", "attributes.transaction_id")) == [*enumerate(times)]
 
