@@ -24,9 +24,6 @@ from cardsift.operators import encoding, splits
 from cardsift.operators.layers import scoring_input
 from cardsift.sources.scratch import checkpoint, materialize
 
-# A model holds its whole vocabulary, at about 64 bytes an entry plus the name. More is refused.
-MAX_VOCABULARY_BYTES = 16 * 2**20
-
 # Learners pass over the rows hundreds of times, so tiny tasks would be mostly overhead.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
@@ -82,19 +79,15 @@ def training_set(ml_input: DataFrame, eval_share: Fraction = splits.EVAL_SHARE)
         F.max("amount").alias("largest"),
     )
     by_category = materialize(by_category)
-    train_rows, frauds, city_pop, largest, vocabulary_bytes = by_category.selectExpr(
+    train_rows, frauds, city_pop, largest = by_category.selectExpr(
         "sum(rows)",
         "sum(frauds)",
         "coalesce(sum(people) DIV nullif(sum(cities), 0), 0)",
         "max(largest)",
-        "coalesce(sum(octet_length(category) + 64), 0)",
     ).first()
     if not frauds or frauds == train_rows:
         raise ValueError("training needs both frauds and honest purchases among its rows")
-    if vocabulary_bytes > MAX_VOCABULARY_BYTES:
-        raise ValueError(f"a vocabulary of {vocabulary_bytes} bytes is too large for a model")
-    vocabulary = encoding.category_vocabulary(by_category).select("category_index", "category")
-    categories = [category for _, category in sorted(vocabulary.collect())]
+    categories = encoding.vocabulary_for_model(by_category)
 
     # Subsampling and binning depend on how rows are dealt and ordered. Fixing both by the rows
     # alone makes a model the same on every cluster, also when a lost share is read again.

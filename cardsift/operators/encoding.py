@@ -9,6 +9,8 @@ from cardsift.operators.ranking import with_position
 
 # A vocabulary of up to this size is broadcast; a larger one is joined by a salted shuffle.
 MAX_BROADCAST_BYTES = 16 * 2**20
+# A model holds its whole vocabulary, so a larger one than this is refused.
+MAX_MODEL_BYTES = 16 * 2**20
 _BYTES_PER_ENTRY = 64
 
 
@@ -17,10 +19,24 @@ def feature_table(rows: DataFrame) -> DataFrame:
     return rows.select("transaction_id", *(feature(name).alias(name) for name in FEATURES))
 
 
+def _categories(train: DataFrame) -> DataFrame:
+    return train.select("category").where("category IS NOT NULL").distinct()
+
+
+def _size(vocabulary: DataFrame) -> int:
+    return vocabulary.agg(F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)).first()[0] or 0
+
+
 def category_vocabulary(train: DataFrame) -> DataFrame:
     """Every category of the training rows, numbered from 0 in code-point order."""
-    categories = train.select("category").where("category IS NOT NULL").distinct()
-    return with_position(categories, ["category"], "category_index")
+    return with_position(_categories(train), ["category"], "category_index")
+
+
+def vocabulary_for_model(by_category: DataFrame) -> list[str]:
+    """`category_vocabulary` as a list, from stored rows that name each category once."""
+    if (size := _size(by_category)) > MAX_MODEL_BYTES:
+        raise ValueError(f"a vocabulary of {size} bytes is too large for a model")
+    return sorted(row.category for row in _categories(by_category).collect())
 
 
 def encode_categoricals(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -28,8 +44,7 @@ def encode_categoricals(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     values = rows.select(
         "transaction_id", "category", feature("is_night").cast("long").alias("is_night_index")
     )
-    size = vocabulary.agg(F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if _size(vocabulary) <= MAX_BROADCAST_BYTES:
         encoded = values.join(F.broadcast(vocabulary), "category", "left")
     else:
         encoded = salted_lookup(values, vocabulary, "category", F.col("transaction_id"))

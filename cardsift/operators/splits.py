@@ -11,6 +11,8 @@ from cardsift.operators.ranking import top_per_group, with_position
 
 EVAL_SHARE = Fraction(1, 5)
 SAMPLE_PER_CLASS = 25
+# Up to this position in a day, keeping each task's first rows is cheaper than ranking the day.
+MAX_TOP_POSITION = 10_000
 
 
 class Timeline:
@@ -38,7 +40,10 @@ class Timeline:
         keys = self._keys.where(
             f"transaction_ts >= {midnight} AND transaction_ts < {midnight} + INTERVAL 1 DAY"
         )
-        found = with_position(keys, keys.columns).where(F.col("position") == position)
+        if position <= MAX_TOP_POSITION:
+            found = keys.orderBy(*keys.columns).limit(position + 1).offset(position)
+        else:
+            found = with_position(keys, keys.columns).where(F.col("position") == position)
         micros, key = found.select(F.unix_micros("transaction_ts"), "transaction_id").first()
         return F.timestamp_micros(F.lit(micros)), F.lit(key).cast("string")
 

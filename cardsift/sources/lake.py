@@ -4,6 +4,7 @@ import atexit
 import json
 import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from functools import cached_property
@@ -21,6 +22,7 @@ from cardsift.sources.scratch import scratch_folder
 from cardsift.sources.tables import LAYERS, LOAD_ID, TableSpec
 
 _PARTITIONS_PER_STATEMENT = 500
+_PARALLEL_RENAMES = 16
 
 
 class Lake:
@@ -209,10 +211,10 @@ class Table:
         Unlike an insert, this can be resumed after a stop without doubling rows.
         """
         prefix, days = f"{self.spec.day.name}=", self.staged_days(folder)
-        for name in (f"{prefix}{day}" for day in days):
-            staged, target = folder / name, (self.folder / name).make_folder()
-            for file in staged.names():
-                (staged / file).move_to(target / file)
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            for name in (f"{prefix}{day}" for day in days):
+                staged, target = folder / name, (self.folder / name).make_folder()
+                list(pool.map(lambda file: (staged / file).move_to(target / file), staged.names()))
         if days:
             clauses = " ".join(f"PARTITION ({prefix}'{day}')" for day in days)
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")

@@ -147,7 +147,7 @@ def test_every_training_category_has_its_own_slot(spark, monkeypatch):
         rare, unseen = scores_of(spark, model, probes)
         assert rare > 0.5 > unseen
 
-    monkeypatch.setattr(training, "MAX_VOCABULARY_BYTES", 1000)
+    monkeypatch.setattr(encoding, "MAX_MODEL_BYTES", 1000)
     with pytest.raises(ValueError, match="too large"):
         training.training_set(history)
 

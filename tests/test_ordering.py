@@ -39,8 +39,9 @@ def test_positions_have_no_gaps(spark, count):
     assert sorted(tuples(found)) == [(n, place) for place, n in enumerate(sorted(numbers))]
 
 
-@pytest.mark.parametrize("count", [0, 1, 5, 303])
-def test_split_and_window_are_exact(spark, count):
+@pytest.mark.parametrize("count, top_limit", [(0, 999), (1, 999), (5, 999), (303, 999), (303, 0)])
+def test_split_and_window_are_exact(spark, monkeypatch, count, top_limit):
+    monkeypatch.setattr(splits, "MAX_TOP_POSITION", top_limit)
     rows = history(count)
     ordered = sorted(rows, key=by_time_and_id)
     stored = frame(spark, schemas.ML_INPUT, rows)
