@@ -5,10 +5,13 @@ from dataclasses import dataclass
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsift.schemas import MODEL_FEATURES, MODEL_INPUTS
 
 LABEL = "is_fraud"
+# The log-odds of fraud for each unit of a classifier's raw margin.
+_LOG_ODDS_PER_MARGIN = {"logistic": 1, "boosted": 2}
 
 
 @dataclass(frozen=True)
@@ -45,5 +48,7 @@ class FraudModel:
         The pipeline is shown only the nine inputs. Other columns, labels included, pass it by.
         """
         inputs = rows.selectExpr(*MODEL_INPUTS, "struct(*) AS passing")
-        score = vector_to_array("probability")[1].alias(name)
+        # Spark's own probability is one minus that of the other class, which loses tiny scores.
+        log_odds = vector_to_array("rawPrediction")[1] * _LOG_ODDS_PER_MARGIN[self.kind]
+        score = (1 / (1 + F.exp(-log_odds))).alias(name)
         return self.pipeline.transform(inputs).select("passing.*", score)
