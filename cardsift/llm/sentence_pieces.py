@@ -69,7 +69,7 @@ def decode(rows: DataFrame, model_file: str, carry: Sequence[str] = ("doc_id",))
             texts = shared.get().decode(ids, offsets)
             yield tasks.record_batch([*batch.columns[:-1], texts], target)
 
-    return rows.select(*carry, F.col("ids").cast("array<int>")).mapInArrow(run, schema)
+    return tasks.map_batches(rows.select(*carry, F.col("ids").cast("array<int>")), run, schema)
 
 
 class PieceModel:

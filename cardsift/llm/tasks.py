@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 # A task's working memory is a small multiple of this, or of its longest text.
 CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[np.ndarray | pa.Array]
 
@@ -31,7 +32,8 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
     """The same rows in slices of about `size` bytes of text. No text is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
-        firsts = np.unique((np.cumsum(sizes) - sizes) // size, return_index=True)[1].tolist()
+        even_size = 1 + sizes.sum() // max(round(sizes.sum() / size), 1)
+        firsts = np.unique((np.cumsum(sizes) - sizes) // even_size, return_index=True)[1].tolist()
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, end - first)
 
@@ -48,6 +50,25 @@ def result_schema(rows: DataFrame, carry: Sequence[str], added: str) -> StructTy
     return StructType([*rows.select(*carry).schema, *StructType.fromDDL(added)])
 
 
+def map_batches(
+    rows: DataFrame,
+    run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str | StructType,
+) -> DataFrame:
+    """`mapInArrow` that needs little memory outside the executor's heap.
+
+    Batches are small unless the session says otherwise, and an idle worker holds on to none.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+
+    def tidily(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(tidily, schema)
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.Array], Columns],
@@ -66,7 +87,7 @@ def map_texts(
         for chunk in chunks(batches, chunk_bytes):
             yield record_batch([*chunk.columns[:-1], *compute(chunk["text"])], target)
 
-    return texts_of(docs, carry).mapInArrow(run, schema)
+    return map_batches(texts_of(docs, carry), run, schema)
 
 
 class PerWorker:

@@ -96,7 +96,7 @@ def write_tokens(
     ranged = texts.repartitionByRange("doc_id", "digest", "origin")
     ordered = ranged.sortWithinPartitions("doc_id", "digest")
     parts = ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text")
-    blocks = parts.mapInArrow(write_part, _BLOCKS)
+    blocks = tasks.map_batches(parts, write_part, _BLOCKS)
     blocks.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/blocks")
 
     # One row for each shuffle partition, however many documents there are.
@@ -129,7 +129,8 @@ def read_tokens(
         low, high = between
         blocks = blocks.where((F.col("first_doc_id") <= high) & (F.col("last_doc_id") >= low))
         wanted = F.col("doc_id").between(low, high)
-    return blocks.select("part", "offset", "block").mapInArrow(decode, _DOCUMENTS).where(wanted)
+    documents = tasks.map_batches(blocks.select("part", "offset", "block"), decode, _DOCUMENTS)
+    return documents.where(wanted)
 
 
 def pack_block(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, alphabet: int) -> bytes:
