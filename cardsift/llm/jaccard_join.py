@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.llm import arrays, tasks
@@ -33,9 +33,9 @@ from cardsift.sources.scratch import materialize, work_folder
 # These values change the cost of the join, never its result.
 _BLOCK_SHINGLES = 1 << 20
 _SPARE_PERCENT = 5
-_FREQUENT = 8
 _CROWD = 16
 
+_PLACE = ("block", "size", "largest", "rank")
 _Matcher = Callable[[Hosts, Members], Iterator[tuple[int, int]]]
 
 
@@ -52,10 +52,10 @@ def components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFr
     with work_folder(docs.sparkSession) as folder:
         join = _Join(docs, similarity, folder)
         alone = join.members(roots=None)
-        first = join.links(alone, _pivots(join.entries(alone)), Hosts.spanning_links)
+        first = join.links(alone, join.pivot_visits(alone), Hosts.spanning_links)
         crowds = smallest_reachable(first, folder)
         grouped = join.members(roots=crowds)
-        rest = join.links(grouped, join.entries(grouped), Hosts.spanning_links)
+        rest = join.links(grouped, join.all_visits(grouped), Hosts.spanning_links)
         copies = join.classes.select("doc_id", "class_id")
         roots = materialize(smallest_reachable(rest.union(crowds).union(copies), folder))
     found = join.classes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -73,7 +73,7 @@ def similar_pairs(
     with work_folder(docs.sparkSession) as folder:
         join = _Join(docs, similarity, folder)
         alone = join.members(roots=None)
-        links = join.links(alone, join.entries(alone), Hosts.all_links)
+        links = join.links(alone, join.all_visits(alone), Hosts.all_links)
         return materialize(links.distinct()), join.classes
 
 
@@ -84,9 +84,10 @@ class _Join:
         self._similarity, self._folder = similarity, folder
         texts = tasks.texts_of(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
         sketches = materialize(_sketches(texts, similarity), folder)
-        leaders = _leaders(sketches, folder)
-        self.classes = materialize(_classes(sketches, leaders))
-        hopeful = broadcast_if_small(materialize(_hopeful(sketches, leaders), folder))
+        classed = _with_class(sketches, folder)
+        self.classes = materialize(classed.select("doc_id", "n_shingles", "class_id"))
+        leaders = classed.where("doc_id = class_id AND n_shingles > 0")
+        hopeful = broadcast_if_small(materialize(_hopeful(leaders), folder))
         texts = materialize(texts.join(hopeful, "doc_id", "left_semi").distinct(), folder)
         self._prefixed = materialize(_with_rarest_first(texts, similarity, folder), folder)
         shingles = self._prefixed.agg(F.sum("size")).first()[0] or 0
@@ -106,48 +107,55 @@ class _Join:
             rank = F.coalesce("rank", rank)
         return members.withColumn("rank", rank).withColumn("component", F.col("rank.component"))
 
-    def entries(self, members: DataFrame) -> DataFrame:
-        """A row for each prefix shingle, with the `largest` set that may meet its text there."""
-        percent = self._similarity.percent
-        rows = members.select(
-            "doc_id", "block", "rank", "size", F.posexplode("prefix").alias("position", "token")
-        )
-        room = F.col("size") - F.col("position")
-        return rows.withColumn("largest", F.floor(room * (100 + percent) / percent) - F.col("size"))
+    def pivot_visits(self, members: DataFrame) -> DataFrame:
+        """For each crowded shingle, the text with the fewest rarer ones goes to its `places`."""
+        pivots = _crowds(self._entries(members, crowded=True)).select("pivot.*", "places")
+        return pivots.withColumn("rank", _rank(F.lit(0), F.col("doc_id")))
 
-    def links(self, members: DataFrame, visiting: DataFrame, match: _Matcher) -> DataFrame:
-        """Send the texts of the `visiting` entries on their way, and match them with their hosts."""
-        routes = materialize(self._routes(self.entries(members), visiting), self._folder)
-        routes = broadcast_if_small(routes, 64 + 8 * F.size("blocks"))
-        visitors = members.join(routes, "doc_id").withColumn("block", F.explode("blocks"))
-        columns = ["block", "doc_id", "component", "prefix", "text"]
-        rows = members.select(F.lit(False).alias("visits"), *columns).union(
-            visitors.select(F.lit(True), *columns)
-        )
-        rows = rows.repartition(self._blocks, "block").sortWithinPartitions("block", "visits")
-        return rows.mapInArrow(_matching(self._similarity, match), "class_id long, other_id long")
-
-    def _routes(self, entries: DataFrame, visiting: DataFrame) -> DataFrame:
-        """The blocks in which a visitor may meet a member of a higher rank."""
-        in_block = entries.groupBy("token", "block").agg(
-            F.count("*").alias("members"),
-            F.min("size").alias("size"),
-            F.max("largest").alias("largest"),
-            F.max("rank").alias("rank"),
-        )
-        # One element for each block at most, however many texts hold the shingle.
-        places = F.collect_list(F.struct("block", "size", "largest", "rank")).alias("places")
-        shared = in_block.groupBy("token").agg(places, F.sum("members").alias("members"))
-        shared = materialize(shared.where("members > 1").drop("members"), self._folder)
+    def all_visits(self, members: DataFrame) -> DataFrame:
+        """Every prefix shingle that may lead its text to a partner, with the `places` to look."""
+        # By its count, such a shingle has fewer holders than a crowd.
+        few = F.collect_list(F.struct(*_PLACE)).over(Window.partitionBy("token"))
+        rare = self._entries(members, crowded=False).withColumn("places", few)
+
+        entries, doc_id = self._entries(members, crowded=True), F.col("doc_id")
+        mixed = materialize(_crowds(entries).where("lowest < highest"), self._folder)
+        outranked = join_hot_keys(entries, mixed.select("token", "highest"), "token", doc_id)
+        outranked = outranked.where("rank < highest").drop("highest")
+        places, row_bytes = mixed.select("token", "places"), 64 + 128 * F.size("places")
+        crowded = join_hot_keys(outranked, places, "token", doc_id, row_bytes)
+        return rare.where("size(places) > 1").unionByName(crowded)
+
+    def links(self, members: DataFrame, visits: DataFrame, match: _Matcher) -> DataFrame:
+        """Send each text to the blocks where it may meet one of higher rank, and match it there."""
 
         def promising(place: Column) -> Column:
             fits = (place["size"] <= F.col("largest")) & (F.col("size") <= place["largest"])
             return fits & (place["rank"] > F.col("rank"))
 
-        met = join_hot_keys(visiting, shared, "token", F.col("doc_id"), 64 + 80 * F.size("places"))
-        wanted = met.select("doc_id", F.sort_array(F.filter("places", promising).block).alias("to"))
-        blocks = F.array_distinct(F.flatten(F.collect_set("to")))
-        return wanted.where("size(to) > 0").groupBy("doc_id").agg(blocks.alias("blocks"))
+        wanted = visits.select("doc_id", F.filter("places", promising)["block"].alias("wanted"))
+        blocks = F.array_distinct(F.flatten(F.collect_set(F.sort_array("wanted"))))
+        routes = materialize(wanted.groupBy("doc_id").agg(blocks.alias("blocks")), self._folder)
+        stops = F.posexplode(F.concat(F.array("block"), F.coalesce("blocks", F.array())))
+        rows = (
+            members.join(broadcast_if_small(routes, 64 + 8 * F.size("blocks")), "doc_id", "left")
+            .where("blocks IS NOT NULL OR n_rare < size(prefix)")
+            .select(stops.alias("stop", "block"), "doc_id", "component", "prefix", "text")
+            .withColumn("visits", F.col("stop") > 0)
+            .repartition(self._blocks, "block")
+            .sortWithinPartitions("block", "visits")
+        )
+        matching = _matching(self._similarity, match)
+        return tasks.map_batches(rows, matching, "class_id long, other_id long")
+
+    def _entries(self, members: DataFrame, crowded: bool) -> DataFrame:
+        """A row for each prefix shingle, with the `largest` set that may meet its text there."""
+        percent = self._similarity.percent
+        shingles = F.posexplode("prefix").alias("position", "token")
+        rows = members.select("doc_id", "block", "rank", "size", "n_rare", shingles)
+        rows = rows.where((F.col("position") >= F.col("n_rare")) == crowded)
+        room = F.col("size") - F.col("position")
+        return rows.withColumn("largest", F.floor(room * (100 + percent) / percent) - F.col("size"))
 
 
 def _rank(members: Column, component: Column) -> Column:
@@ -155,12 +163,21 @@ def _rank(members: Column, component: Column) -> Column:
     return F.struct(members.cast("long").alias("members"), component.alias("component"))
 
 
-def _pivots(entries: DataFrame) -> DataFrame:
-    """For each crowded shingle, the entry of the text that has the fewest rarer ones."""
-    best = F.min(F.struct("position", "doc_id", "size", "largest")).alias("best")
-    crowded = entries.groupBy("token").agg(best, F.count("*").alias("members"))
-    pivots = crowded.where(F.col("members") > _CROWD).select("token", "best.*")
-    return pivots.withColumn("rank", _rank(F.lit(0), F.col("doc_id")))
+def _crowds(entries: DataFrame) -> DataFrame:
+    """Sum up the holders of each shingle. Its `places` have one element for each block at most."""
+    in_block = entries.groupBy("token", "block").agg(
+        F.min(F.struct("position", "doc_id", "size", "largest")).alias("pivot"),
+        F.min("rank").alias("lowest"),
+        F.max("rank").alias("rank"),
+        F.min("size").alias("size"),
+        F.max("largest").alias("largest"),
+    )
+    return in_block.groupBy("token").agg(
+        F.min("pivot").alias("pivot"),
+        F.min("lowest").alias("lowest"),
+        F.max("rank").alias("highest"),
+        F.collect_list(F.struct(*_PLACE)).alias("places"),
+    )
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,26 +196,18 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return tasks.map_texts(texts, sketch, added)
 
 
-def _set_key() -> Column:
+def _with_class(sketches: DataFrame, folder: Location) -> DataFrame:
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    return F.when(linkable, F.struct("digest", "n_shingles")).alias("set")
-
-
-def _leaders(sketches: DataFrame, folder: Location) -> DataFrame:
-    keyed = sketches.select(_set_key(), "doc_id").where("set IS NOT NULL")
-    return materialize(keyed.groupBy("set").agg(F.min("doc_id").alias("class_id")), folder)
-
-
-def _classes(sketches: DataFrame, leaders: DataFrame) -> DataFrame:
-    keyed = sketches.select("doc_id", "n_shingles", _set_key())
-    led = join_hot_keys(keyed, leaders, "set", F.col("doc_id"), 128, how="left")
-    return led.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
+    keyed = sketches.withColumn("set", F.when(linkable, F.struct("digest", "n_shingles")))
+    sets = keyed.where(linkable).groupBy("set")
+    sets = sets.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
+    copied = materialize(sets.where("copies > 1").drop("copies"), folder)
+    classed = join_hot_keys(keyed, copied, "set", F.col("doc_id"), 128, how="left")
+    return classed.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _hopeful(sketches: DataFrame, leaders: DataFrame) -> DataFrame:
+def _hopeful(led: DataFrame) -> DataFrame:
     """The ids of the classes that share enough of their lead with others to have a partner."""
-    ids = broadcast_if_small(leaders.select(F.col("class_id").alias("doc_id")))
-    led = sketches.join(ids, "doc_id", "left_semi")
     tokens = led.select("doc_id", F.explode("lead").alias("token"))
     holders = tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
     own = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
@@ -207,7 +216,7 @@ def _hopeful(sketches: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _with_rarest_first(texts: DataFrame, similarity: Similarity, folder: Location) -> DataFrame:
-    """Add each set's `size` and `prefix`. Shingles too rare to cause a crowd tie for first place."""
+    """Add each set's `size` and `prefix`, whose first `n_rare` are too rare for a crowd."""
 
     def tokens_of(chunk: pa.Array) -> np.ndarray:
         return similarity.sets(chunk)[0]
@@ -220,13 +229,14 @@ def _with_rarest_first(texts: DataFrame, similarity: Similarity, folder: Locatio
         (counts,) = frequent.get(tokens, "count")
         ordered = tokens[np.lexsort((counts, arrays.owners(offsets)))], offsets
         sizes = np.diff(offsets)
-        return [sizes, arrays.as_lists(*leading(ordered, similarity.prefix_sizes(sizes)))]
+        prefix = arrays.as_lists(*leading(ordered, similarity.prefix_sizes(sizes)))
+        return [sizes, prefix, arrays.segment_sums(counts == 0, offsets)]
 
     partial = tasks.map_texts(texts, count, "key long, count long", carry=())
     counts = partial.groupBy("key").agg(F.sum("count").alias("count"))
-    frequent = materialize(counts.where(F.col("count") >= _FREQUENT), folder)
+    frequent = materialize(counts.where(F.col("count") >= _CROWD), folder)
     carried = texts.withColumn("whole", F.col("text"))
-    added = "size long, prefix array<long>"
+    added = "size long, prefix array<long>, n_rare long"
     prefixed = map_with_table(carried, frequent, tokens_of, prefixes, added, ["doc_id", "whole"])
     return prefixed.withColumnRenamed("whole", "text")
 
