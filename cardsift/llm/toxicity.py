@@ -65,7 +65,9 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     Without examples of both kinds, the model gives every text their smoothed share of toxic ones.
     """
     bounds = settings.max_examples, settings.max_example_bytes
-    return fit(*examples.sample(docs, labels, "toxic", *bounds), settings)
+    model = fit(*examples.sample(docs, labels, "toxic", *bounds), settings)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score(
@@ -89,7 +91,7 @@ def score(
 def fit(texts: pa.Array, toxic: np.ndarray, settings: Settings = Settings()) -> ToxicityModel:
     """Train on batches with both classes in equal parts, then restore their true odds."""
     random = np.random.default_rng(settings.seed)
-    words = word_features.read_words(texts)
+    words = word_features.read_many_words(texts)
     vocabulary, evidence = word_features.choose_vocabulary(words, toxic, settings.features)
     # A few hundred labels cannot single out rare words by gradient alone, so the first component
     # of each embedding starts from the counted evidence.

@@ -11,11 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cardsift.llm import arrays
+from cardsift.llm import arrays, tasks
 
 # Lengths in UTF-8 bytes. A word has a mark at each end, so prefixes and suffixes stand out.
-_GRAM_SIZES = (4, 5, 6, 7, 8)
+_WHOLE_WORD = 0
+_SIZES = (_WHOLE_WORD, 4, 5, 6, 7, 8)
 _MARK = 0x20
+_WORDS_AT_ONCE = 1 << 15
 # Prior beliefs: the share of a toxic word's uses that lie in clean texts, and the share of toxic
 # words among all words and among those with a marker, such as an insulting stem.
 _STRAY_SHARE = 0.01
@@ -37,37 +39,60 @@ def read_words(texts: pa.Array) -> Words:
     """Words are runs of letters, digits and characters beyond ASCII, in lower case."""
     data, offsets = arrays.utf8(pc.utf8_lower(texts))
     inside = ((data >= 0x61) & (data <= 0x7A)) | ((data >= 0x30) & (data <= 0x39)) | (data >= 0x80)
-    words = arrays.runs(data, offsets, inside)
-    hashes, codes = arrays.factorize(words.hashes())
-    chosen = arrays.one_of_each(codes, len(hashes))
-    bounds = np.array([0, len(chosen)])
-    distinct = arrays.Spans(data, words.starts[chosen], words.sizes[chosen], bounds)
-    return Words(distinct, codes, words.offsets)
+    return _numbered(arrays.runs(data, offsets, inside))
+
 
+def read_many_words(texts: pa.Array) -> Words:
+    """Like `read_words`, a chunk at a time, which takes a fraction of the memory."""
+    chunks = tasks.chunks([pa.record_batch({"text": texts})])
+    parts = [read_words(chunk["text"]) for chunk in chunks]
+    if not parts:
+        return read_words(texts)
+    sizes = np.concatenate([part.distinct.sizes for part in parts])
+    data, bounds = np.concatenate([part.distinct.data for part in parts]), arrays.offsets_of(sizes)
+    firsts = arrays.offsets_of([len(part.distinct.sizes) for part in parts])
+    merged = _numbered(arrays.Spans(data, bounds[:-1], sizes, firsts))
+    codes = [merged.codes[first + part.codes] for first, part in zip(firsts, parts)]
+    lengths = np.concatenate([np.diff(part.offsets) for part in parts])
+    return Words(merged.distinct, np.concatenate(codes), arrays.offsets_of(lengths))
 
-def _features(words: arrays.Spans) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature in turn: the keys, and the word that each belongs to."""
-    yield words.hashes(), np.arange(len(words.sizes))
-    offsets = arrays.offsets_of(words.sizes + 2)
-    marked = np.full(offsets[-1] + 8, _MARK, np.uint8)
-    letters = words.data[arrays.ranges(words.starts, words.sizes)]
-    marked[arrays.ranges(offsets[:-1] + 1, words.sizes)] = letters
-    eights = np.ndarray(offsets[-1] + 1, "<u8", marked, strides=(1,))
-    for size in _GRAM_SIZES:
-        counts = np.maximum(words.sizes + 3 - size, 0)
-        keys = eights[arrays.ranges(offsets[:-1], counts)] & np.uint64((1 << 8 * size) - 1)
-        yield arrays.mix(keys), np.repeat(np.arange(len(counts)), counts)
+
+def _numbered(words: arrays.Spans) -> Words:
+    hashes, codes = arrays.factorize(words.hashes())
+    chosen = arrays.one_of_each(codes, len(hashes))
+    sizes = words.sizes[chosen]
+    data, starts = words.data[arrays.ranges(words.starts[chosen], sizes)], arrays.offsets_of(sizes)
+    distinct = arrays.Spans(data, starts[:-1], sizes, np.array([0, len(chosen)]))
+    return Words(distinct, codes.astype(np.int32), words.offsets)
+
+
+def _features(words: arrays.Spans, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of the features of one size, and the word of each, for some words at a time."""
+    padded = np.concatenate([[_MARK], words.data, [_MARK] * 8], dtype=np.uint8, casting="unsafe")
+    eights = np.ndarray(len(words.data) + 2, "<u8", padded, strides=(1,))
+    for first in range(0, len(words.sizes) + 1, _WORDS_AT_ONCE):
+        some = slice(first, first + _WORDS_AT_ONCE)
+        starts, sizes = words.starts[some], words.sizes[some]
+        owners = np.arange(first, first + len(sizes), dtype=np.int32)
+        if size == _WHOLE_WORD:
+            yield words._replace(starts=starts, sizes=sizes).hashes(), owners
+            continue
+        counts = np.maximum(sizes + 3 - size, 0)
+        grams, bounds = eights[arrays.ranges(starts, counts)], arrays.offsets_of(counts[counts > 0])
+        letters = grams.view(np.uint8).reshape(-1, 8)
+        letters[bounds[:-1], 0] = letters[bounds[1:] - 1, size - 1] = _MARK
+        yield arrays.mix(grams & np.uint64((1 << 8 * size) - 1)), np.repeat(owners, counts)
 
 
 def known_features(words: arrays.Spans, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word and the place in `vocabulary` of one of its features."""
     owners, places = [], []
-    for keys, words_of_keys in _features(words):
+    for keys, words_of_keys in (part for size in _SIZES for part in _features(words, size)):
         found = pc.index_in(pa.array(keys), pa.array(vocabulary)).fill_null(-1).to_numpy()
         hits = np.flatnonzero(found >= 0)
         owners.append(words_of_keys[hits])
         places.append(found[hits])
-    return np.concatenate(owners), np.concatenate(places).astype(np.intp)
+    return np.concatenate(owners), np.concatenate(places)
 
 
 def choose_vocabulary(words: Words, toxic: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,9 +104,9 @@ def choose_vocabulary(words: Words, toxic: np.ndarray, size: int) -> tuple[np.nd
     """
     count = len(words.distinct.sizes)
     codes, offsets = arrays.distinct_per_row(words.codes, words.offsets)
-    texts = arrays.owners(offsets)
-    in_any = np.bincount(codes, minlength=count)
-    codes, texts = codes[toxic[texts]], texts[toxic[texts]]
+    in_any, lengths = np.bincount(codes, minlength=count), np.diff(offsets)
+    codes = codes[np.repeat(toxic, lengths)]
+    texts = arrays.owners(arrays.offsets_of(lengths[toxic]))
     in_toxic = np.bincount(codes, minlength=count)
     share = (in_toxic.sum() + 1) / (in_any.sum() + 2)
     log_odds = in_toxic * np.log((1 - _STRAY_SHARE) / share)
@@ -92,7 +117,8 @@ def choose_vocabulary(words: Words, toxic: np.ndarray, size: int) -> tuple[np.nd
     marks = np.bincount(owners, minlength=count)
     marker_weights = 0.5 * np.bincount(places) / np.bincount(places, marks[owners])
     telling = (log_odds > -np.log(_TOXIC_WORDS)) & _blamed(codes, texts, log_odds)
-    suspects = np.flatnonzero(telling | (marks > 0))
+    # Words seen once are left to their markers, so that training also meets unknown words.
+    suspects = np.flatnonzero((telling | (marks > 0)) & (in_any > 1))
     suspects = suspects[np.argsort(-in_any[suspects], kind="stable")]
     word_weights = (in_toxic + 0.5) / (in_any + 1)
     word_weights -= np.bincount(owners, marker_weights[places], count)
@@ -112,13 +138,18 @@ def _markers_and_frequent(
         return np.logaddexp(np.log(prior) + log_odds, np.log(1 - prior))
 
     votes = likelihood(_TOXIC_MARKED_WORDS) - likelihood(_TOXIC_WORDS)
-    shortlist = []
-    for keys, owners in _features(words):
+
+    def summed(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
         keys, places = np.unique(keys, return_inverse=True)
-        evidence, frequency = (np.bincount(places, by[owners], len(keys)) for by in (votes, uses))
-        best = [np.argsort(-by, kind="stable")[:size] for by in (evidence, frequency)]
-        shortlist.append([column[np.union1d(*best)] for column in (keys, evidence, frequency)])
-    keys, evidence, frequency = map(np.concatenate, zip(*shortlist))
+        return [keys, *(np.bincount(places, column).astype(np.float32) for column in columns)]
+
+    def shortlist(gram_size: int) -> list[np.ndarray]:
+        parts = (summed(keys, votes[of], uses[of]) for keys, of in _features(words, gram_size))
+        columns = summed(*map(np.concatenate, zip(*parts)))
+        best = np.union1d(*(np.argsort(-by, kind="stable")[:size] for by in columns[1:]))
+        return [column[best] for column in columns]
+
+    keys, evidence, frequency = map(np.concatenate, zip(*map(shortlist, _SIZES)))
     markers = min(np.count_nonzero(evidence > _MARKER_EVIDENCE), size // 4)
     by_evidence, by_frequency = (np.argsort(-by, kind="stable") for by in (evidence, frequency))
     return keys[by_evidence[:markers]], keys[by_frequency[:size]]
