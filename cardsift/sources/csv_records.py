@@ -33,7 +33,7 @@ def assemble(
     """
     turns = materialize(_turns(lines, may_continue), folder)
     continued = materialize(_continued_lines(turns), folder)
-    # One row for each file; the driver holds as much to plan the scan.
+    # One row for each file, which is no more than the listing that the scan is planned from.
     files = F.broadcast(_files(turns, source_of))
 
     placed = lines.join(files, "path").join(continued, "serial", "left")
