@@ -118,7 +118,9 @@ class Loads:
                 break
             for note in reversed(_notes(self._by_time / day)):
                 time, load_id = note.split("@")
-                if int(time) >= since or not found:
+                # A fold ties with the newest load in it, and only one of the two is visible.
+                since = since if found else min(since, int(time))
+                if int(time) >= since:
                     found.append(load_id)
         return found or None
 

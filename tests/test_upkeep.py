@@ -107,6 +107,14 @@ def test_reports_on_the_last_minutes_open_only_recent_loads(spark, lake):
             assert_same_result(reports.REPORTS[name](lake, now), wanted)
 
 
+def test_the_last_arrival_is_found_after_its_load_was_folded(lake):
+    append(lake, "old", on_day("a", 1, processed_at=NOW - timedelta(days=2)))
+    append(lake, "new", on_day("b", 1))
+    compaction.tidy_stream_tables(lake, NOW)
+    report = reports.REPORTS["stream_freshness"](lake, NOW + timedelta(hours=1))
+    assert tuples(report) == [(0, 0, NOW)]
+
+
 def test_gold_follows_a_merge_across_a_stop_and_reads_only_changed_dates(spark, lake, tmp_path):
     def purchase(name: str, day: int, **changes: str) -> dict:
         return {"trans_num": name, "trans_date_trans_time": f"2020-03-0{day} 10:00:00", **changes}
