@@ -13,8 +13,6 @@ A block can be read alone. All its numbers are little-endian:
     CRC-32 of everything before (u32)
 """
 
-import itertools
-import os
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -28,10 +26,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardsift.llm import arrays, range_coder, tasks
+from cardsift.llm.tokenizing import Encoder
 from cardsift.llm.word_cache import WordCache
 
 BLOCK_TOKENS = 1 << 21
-_SEPARATOR = " ~ "
 _MAGIC = b"TOK1"
 _HEADER = "<4sIII"
 _BLOCKS = "part int, offset long, n_tokens long, first_doc_id long, last_doc_id long, block binary"
@@ -173,34 +171,10 @@ def _blocks(spark: SparkSession, folder: object) -> DataFrame:
 
 
 def _tokenizer(definition: str, by_word: bool) -> _Tokenize:
-    # Spark already runs one task on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return arrays.from_lists(pa.array([each.ids for each in encodings], pa.list_(pa.int32())))
-
-    separator = encode([_SEPARATOR])[0]
-
-    def encode_some(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # One text is twice as fast as many, but only serves if its separators can be told apart.
-        ids, _ = encode([_SEPARATOR.join([*words, ""])])
-        ends = np.flatnonzero(ids == separator[0])
-        if len(separator) == 1 and len(ends) == len(words):
-            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        ids, offsets = encode(words)
-        return ids, np.diff(offsets)
-
-    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = zip(*(encode_some(list(some)) for some in itertools.batched(words, 128)))
-        return np.concatenate(ids), np.concatenate(sizes)
-
+    encoder = Encoder(definition)
     if not by_word:
-        return lambda texts: encode(texts.tolist())
-    cache = WordCache(encode_words)
+        return lambda texts: encoder.texts(texts.tolist())
+    cache = WordCache(encoder.words, slot_bits=23)
     return lambda texts: cache.ids(arrays.split_words(texts))
 
 

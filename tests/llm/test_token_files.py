@@ -1,5 +1,8 @@
 """Round trips through the range coder and through token folders."""
 
+import random
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cardsift.llm import arrays, corpus, range_coder, token_files
+from cardsift.llm.tokenizing import Encoder
 from cardsift.llm.word_cache import WordCache
 from tests.comparing import bag, records
 from tests.llm.texts import ODD_ROWS, table
@@ -68,6 +72,15 @@ def test_a_tiny_cache_forgets_words_but_never_mixes_them_up():
         assert ids == [[ord(c) for c in text if c != " "] for text in texts]
 
 
+def test_the_shortcuts_for_words_give_the_librarys_ids():
+    file, chance = corpus.tokenizer_file(corpus.WORD_TOKENIZER), random.Random(1)
+    words = ["".join(chance.choices("stheSLI.,'é7", k=chance.randint(1, 6))) for _ in range(3000)]
+    words += ["a~", "<|endoftext|>", "<|ENDOFTEXT|>", "\u00a0"]
+    ids, sizes = Encoder(Path(file).read_text(encoding="utf-8")).words(words)
+    wanted = Tokenizer.from_file(file).encode_batch(words, add_special_tokens=False)
+    assert arrays.as_lists(ids, arrays.offsets_of(sizes)).tolist() == [each.ids for each in wanted]
+
+
 @pytest.mark.parametrize(
     "name, by_word", [(corpus.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)]
 )
