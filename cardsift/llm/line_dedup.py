@@ -20,10 +20,14 @@ from cardsift.operators.shaping import select_once
 from cardsift.sources.files import Location
 from cardsift.sources.scratch import materialize, work_folder
 
-_BLANKS = " \t\x0b\x0c\r"
+_BLANKS = " \t\n\x0b\x0c\r"
+# Cuts of no width, on both sides of a line feed and after the space that follows a sentence.
+_WRAP = r"(?=\n)|(?<=\n|[.!?]\x20)"
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 50, wrap_sentences: bool = False
+) -> DataFrame:
     """Every row and column of `docs`, with `text` shortened and `n_lines_removed` set.
 
     A line goes if it lies in a run of `min_lines` lines, or of `min_words` words, that also begins
@@ -31,25 +35,34 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     compared by 64-bit hashes, without the white space around them. Blank lines neither count nor
     break a run, and they stay. The first occurrence of a line is never deleted.
 
+    Where a whole paragraph is one line, a passage may be pasted into the middle of it. With
+    `wrap_sentences`, every sentence counts as a line, so such a passage loses its whole sentences.
+    All line feeds then stay. Short sentences recur by chance, so raise `min_lines` with it.
+
     Null and empty texts are returned as they are. Rows with the same id and text are one document
     and get the same result. A null id is the smallest; texts that share an id are ordered by hash.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("a run needs at least one line and one word")
     with work_folder(docs.sparkSession) as folder:
-        sketches = materialize(_sketches(docs, min_lines, min_words), folder)
+        sketches = materialize(_sketches(docs, min_lines, min_words, wrap_sentences), folder)
         runs = _extensions(sketches, _shared_anchors(sketches, folder), min_lines, min_words)
         deletions = materialize(_later_lines(materialize(runs, folder), folder))
 
     deletions = broadcast_if_small(deletions, 64 + 4 * F.size("deleted"))
     packed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     text, deleted = F.col("row.text").cast("string"), F.col("deleted")
-    shortened = F.when(deleted.isNull(), text).otherwise(_without_lines(text, deleted))
+    rest = _without_lines(text, deleted, wrap_sentences)
+    shortened = F.when(deleted.isNull(), text).otherwise(rest)
     removed = F.coalesce(F.array_size(deleted), F.lit(0)).cast("long")
     row = F.col("row").withField("text", shortened).withField("n_lines_removed", removed)
     return packed.join(deletions, "document", "left").select(row.alias("row")).select("row.*")
 
 
+def _lines(text: Column | str, wrapped: bool) -> Column:
+    return F.split(text, _WRAP if wrapped else "\n")
+
+
 def _words_in(start: Column, lines: int) -> Column:
     """The words in so many lines from `start`; null if the text ends before."""
     return sum((F.get("words", start + step) for step in range(1, lines)), F.get("words", start))
@@ -59,7 +72,7 @@ def _counts(start: Column, lines: int, min_lines: int, min_words: int) -> Column
     return _words_in(start, lines) >= (0 if lines >= min_lines else min_words)
 
 
-def _sketches(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _sketches(docs: DataFrame, min_lines: int, min_words: int, wrapped: bool) -> DataFrame:
     """For each text's filled lines: `numbers`, `hashes` and `words`; and the chosen `anchors`."""
 
     def measure(line: Column, number: Column) -> Column:
@@ -73,7 +86,7 @@ def _sketches(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         sizes = range(1, min_lines + 1)
         return F.coalesce(*(F.when(_counts(start, n, min_lines, min_words), n) for n in sizes))
 
-    lines = F.filter(F.transform(F.split("text", "\n"), measure), lambda line: line["words"] > 0)
+    lines = F.filter(F.transform(_lines("text", wrapped), measure), lambda line: line["words"] > 0)
     texts = texts_of(docs).withColumn("document", document_key())
     measured = select_once(texts, ["document"], {"lines": lines})
     fields = {"numbers": "lines.number", "hashes": "lines.hash", "words": "lines.words"}
@@ -125,9 +138,9 @@ def _later_lines(runs: DataFrame, folder: Location) -> DataFrame:
     return lines.groupBy("document").agg(F.collect_set("line").alias("deleted"))
 
 
-def _without_lines(text: Column, deleted: Column) -> Column:
+def _without_lines(text: Column, deleted: Column, wrapped: bool) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(indexes(F.size(lines)), deleted)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+        return F.array_join(F.transform(kept, lambda at: lines[at]), "" if wrapped else "\n")
 
-    return let(F.split(text, "\n"), rest)
+    return let(_lines(text, wrapped), rest)

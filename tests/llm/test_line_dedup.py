@@ -52,5 +52,23 @@ def test_other_lengths_of_run(spark, min_lines, min_words):
     assert_runs_are_removed(spark, min_lines, min_words)
 
 
+def test_a_passage_inside_a_line_goes_if_sentences_are_wrapped(spark):
+    chance = random.Random(8)
+
+    def sentences(count: int) -> str:
+        ends = chance.choices([". ", "! ", "? "], k=count)
+        return "".join(" ".join(prose(chance, 12)) + end for end in ends)
+
+    passage, before, after, short = sentences(5), sentences(1), sentences(1), sentences(2)
+    clean = [(0, f"{sentences(2)}{passage}\n{short}"), (1, f"{short}\n\n{sentences(4)}")]
+    clean += ODD_ROWS
+    docs = table(spark, [*clean, (2, f"title\n{before}{passage}{after}\n")])
+    found = remove_repeated_runs(docs, wrap_sentences=True)
+    assert runs_in_the_jvm(found)
+    assert bag(found.select("doc_id", "text", "n_lines_removed")) == bag(
+        [*((*row, 0) for row in clean), (2, f"title\n{before}{after}\n", 5)]
+    )
+
+
 def test_no_rows_stay_no_rows(spark):
     assert remove_repeated_runs(table(spark, [])).count() == 0
