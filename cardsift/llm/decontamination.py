@@ -34,6 +34,7 @@ def find_contamination(
     A window is `window` consecutive words of an item, or all its words if it has fewer. Case of
     A-Z and ASCII punctuation do not matter. The result has `doc_id`, `n_words`, and
 
+    - `document`: the row's `document_key`, which tells texts with the same id apart;
     - `hit_words`: the positions, from 0, of the `n_hit` words inside any occurrence of a window;
     - `item_ids`: the items that occur, as sorted strings;
     - `contaminated`: there are hits, on `min_hit_percent` of the words or more.
@@ -58,6 +59,7 @@ def find_contamination(
     counted = hits.where("scale = 0").selectExpr("document", "bigint(position) AS n_words")
     result = counted.join(found, "document", "left").select(
         "document.doc_id",
+        "document",
         "n_words",
         *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")),
     )

@@ -49,9 +49,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the ids of the texts that owe a twentieth of their words to the benchmark."""
+    """Drop the texts that owe a twentieth of their words to the benchmark."""
     found = decontamination.find_contamination(docs, corpus.read(spark, sf_dir, "benchmark"))
-    return corpus.without(docs, found.where("contaminated").select("doc_id"))
+    return corpus.without(docs, found.where("contaminated").select("document"), document_key())
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,5 +51,14 @@ def test_a_shortened_text_gets_its_new_length(spark):
     assert bag(shortened["doc_id", "text", "n_chars"]) == [(1, "a\nb\nc", 99), (2, "é", 1)]
 
 
+def test_a_contaminated_text_takes_no_clean_one_with_the_same_id(spark, tmp_path):
+    item = " ".join(prose(random.Random(12), 30))
+    clean = [(1, "a clean text"), (None, "another clean text")]
+    folder = write_corpus(spark, tmp_path, [], {}, [(1, item)])
+    docs = table(spark, [*clean, (1, item), (None, item)])
+    kept = corpus_pipeline.drop_contaminated(spark, docs, folder)
+    assert bag(kept.select("doc_id", "text")) == bag(clean)
+
+
 def test_an_empty_corpus_gives_no_ids(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], {}, [])).count() == 0
