@@ -7,6 +7,19 @@ _LOWER = f"translate({_TEXT}, '{string.ascii_uppercase}', '{string.ascii_lowerca
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
+# DuckDB has no crc32, so the connection must offer one for text.
+WORD_BASELINE = f"""
+    WITH tokens AS (
+        SELECT doc_id, held_out,
+            unnest(list_append(regexp_extract_all({_LOWER}, {_WORD}), ' end')) AS token
+        FROM (SELECT *, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out FROM documents)),
+    counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+    totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS train_tokens, count(*) AS kinds FROM counts)
+    SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, train_tokens,
+        sum(log10((coalesce(c, 0) + 0.5) / (train_tokens + 0.5 * (kinds + 1)))) AS base_score
+    FROM tokens LEFT JOIN counts USING (token), totals
+    GROUP BY ALL"""
+
 TEXT_STATISTICS = f"""
     WITH split AS (
         SELECT doc_id, {_TEXT} AS text, regexp_extract_all({_TEXT}, {_WORD}) AS words,

@@ -1,10 +1,13 @@
 """The reports on a whole corpus folder: against SQL where it can state them, else by labels."""
 
+import hashlib
+import re
 import zlib
 
 import duckdb
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cardsift.llm import corpus, queries, queries_sql
@@ -16,6 +19,7 @@ def tables(data_dir):
     with duckdb.connect() as connection:
         for name in ("documents", "labels", "benchmark"):
             connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        connection.create_function("crc32", lambda s: zlib.crc32(s.encode()), ["VARCHAR"], "BIGINT")
         yield connection
 
 
@@ -32,6 +36,43 @@ def test_report_matches_its_statement(spark, data_dir, tables, query, statement)
     assert_same_result(query(spark, data_dir).select(*expected.columns), expected)
 
 
+def test_language_model_scores_match_the_word_baseline(spark, data_dir, tables):
+    expected = tables.sql(queries_sql.WORD_BASELINE)
+    found = sorted(tuples(queries.language_model_scores(spark, data_dir).select(*expected.columns)))
+    wanted = sorted(expected.fetchall())
+    assert [row[:-1] for row in found] == [row[:-1] for row in wanted]
+    assert [row[-1] for row in found] == pytest.approx([row[-1] for row in wanted], rel=1e-9)
+
+
+def test_credential_spans_count_and_digest_the_strong_finds(spark, data_dir, tables):
+    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
+    kinds += [("hex", "[0-9a-f]+", 0, 24)]
+    texts = dict(tables.sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall())
+    rows = records(queries.credential_spans(spark, data_dir))
+    assert sorted(row["doc_id"] for row in rows) == sorted(texts)
+    assert any(row["spans"] for row in rows)
+    for row in rows:
+        spans = sorted(
+            (match.start(group), rank, f"{name}:{match.start(group)}:{match.end(group)}")
+            for rank, (name, pattern, group, least) in enumerate(kinds)
+            for match in re.finditer(pattern, texts[row["doc_id"]])
+            if len(match[group]) >= least
+        )
+        listed, ranks = [span for _, _, span in spans], [rank for _, rank, _ in spans]
+        assert [row[f"n_{name}"] for name, *_ in kinds] == [ranks.count(n) for n in range(3)]
+        assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row["spans"].split(","))
+
+
+def test_piece_ids_are_those_of_the_library(spark, data_dir, tables):
+    library = SentencePieceProcessor(model_file=corpus.tokenizer_file(corpus.PIECE_MODEL))
+    texts = tables.sql("SELECT doc_id, coalesce(text, '') FROM documents ORDER BY 1").fetchall()
+    rows = records(queries.piece_ids(spark, data_dir))
+    found = sorted((row["doc_id"], list(row["ids"]), row["round_trip"]) for row in rows)
+    assert found == [(doc_id, library.encode(text), True) for doc_id, text in texts]
+
+
 def test_quality_verdicts_keep_good_texts_and_drop_junk(spark, data_dir, tables):
     verdicts = queries.quality_verdicts(spark, data_dir)
     expected = tables.sql(queries_sql.TEXT_STATISTICS)
