@@ -68,7 +68,10 @@ KINDS = (
     Kind("address", "endpoint", r"\.\d", _ADDRESS),
 )
 _SCOPE_END = Kind("scope_end", "none", "", r"\n[\x20\t]*+(?:\[[^\]\n]*+\]|---)?[\x20\t\r]*+(?=\n)")
-_SPANS = "array<struct<start:long,rank:int,end:long,kind:string,role:string,linked:boolean>>"
+_SPANS = (
+    "array<struct<start:long,rank:int,end:long,kind:string,role:string,linked:boolean,"
+    "match_start:long>>"
+)
 
 
 def find_credentials(docs: DataFrame, reach: int = 200, kinds: Sequence[Kind] = KINDS) -> DataFrame:
@@ -76,6 +79,7 @@ def find_credentials(docs: DataFrame, reach: int = 200, kinds: Sequence[Kind] =
 
     A span has `start` and `end` (code points from 0, end exclusive), `kind`, its `rank` in `kinds`,
     `role`, and `linked`: whether a complementary part lies at most `reach` characters away.
+    `match_start` is where its whole match begins, such as the name that a value is assigned to.
     Matches of one kind are leftmost and do not overlap; those of different kinds may. A weak span
     that only repeats one of an earlier kind is left out.
 
@@ -84,7 +88,7 @@ def find_credentials(docs: DataFrame, reach: int = 200, kinds: Sequence[Kind] =
     texts = texts_of(docs).withColumn("document", document_key())
     parts = materialize(_parts(texts, kinds))
     reported = _linked(parts, reach).where("strong OR linked")
-    span = F.struct("start", "rank", "end", "kind", "role", "linked")
+    span = F.struct("start", "rank", "end", "kind", "role", "linked", "match_start")
     found = reported.groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     spans = F.coalesce("spans", F.array().cast(_SPANS))
     return texts.join(found, "document", "left").select("doc_id", spans.alias("spans"))
@@ -115,15 +119,18 @@ def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         .repartition("document")
         .withColumn("end", end)
         .withColumn("start", F.col("end") - F.col("chars"))
+        .withColumn("match_start", F.col("end") - F.col("match_chars"))
         .where("chars >= min_chars")
         .withColumns({"scope": scope, "is_first": is_first})
         .where(~is_scope_end & (F.col("strong") | F.col("is_first")))
-        .select("document", "scope", "start", "end", "rank", "kind", "role", "strong")
+        .select(
+            "document", "scope", "match_start", "start", "end", "rank", "kind", "role", "strong"
+        )
     )
 
 
 def _measured(kind: Kind, rank: int, hits: Column) -> Column:
-    """For each match: how far its end lies beyond the previous one's, and its span's length."""
+    """For each match: how far its end lies beyond the previous one's, its length and its span's."""
     pieces = F.arrays_zip(
         F.slice(F.split("text", kind.pattern), 1, F.size(hits)).alias("before"),
         hits.alias("hit"),
@@ -134,6 +141,7 @@ def _measured(kind: Kind, rank: int, hits: Column) -> Column:
         return F.struct(
             serial.alias("serial"),
             (F.length(piece["before"]) + F.length(piece["hit"])).alias("advance"),
+            F.length(piece["hit"]).alias("match_chars"),
             F.length(piece["span"]).alias("chars"),
             F.lit(kind.min_chars).alias("min_chars"),
             F.lit(rank).alias("rank"),

@@ -37,16 +37,24 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each text holds credentials, with counts and a digest of the strong finds."""
+    """Where each text holds credentials, with counts and a digest of the strong finds.
+
+    A strong find is listed as its whole match, so an assignment runs from its name to its value.
+    """
+    strong = [kind.name for kind in credentials.KINDS if kind.strong]
 
     def of_kinds(*names: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*names))
 
+    def placed(span: Column) -> Column:
+        start = F.when(span["kind"].isin(*strong), span["match_start"]).otherwise(span["start"])
+        return span.withField("start", start)
+
     def listed(spans: Column) -> Column:
-        shown = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        ordered = F.sort_array(F.transform(spans, placed))
+        shown = F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(shown, ",")
 
-    strong = [kind.name for kind in credentials.KINDS if kind.strong]
     return credentials.find_credentials(corpus.read(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in strong),

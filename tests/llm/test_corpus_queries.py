@@ -54,7 +54,7 @@ def test_credential_spans_count_and_digest_the_strong_finds(spark, data_dir, tab
     assert any(row["spans"] for row in rows)
     for row in rows:
         spans = sorted(
-            (match.start(group), rank, f"{name}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{name}:{match.start()}:{match.end()}")
             for rank, (name, pattern, group, least) in enumerate(kinds)
             for match in re.finditer(pattern, texts[row["doc_id"]])
             if len(match[group]) >= least

@@ -3,10 +3,12 @@
 Every key, password and address in this file is made up for the tests.
 """
 
+import hashlib
 import random
 import re
 
 from cardsift.llm.credentials import find_credentials
+from cardsift.llm.queries import credential_spans
 from tests.comparing import bag, tuples
 from tests.llm.texts import ODD_ROWS, runs_in_the_jvm, table
 
@@ -84,5 +86,22 @@ def test_weak_parts_are_reported_only_with_their_complement(spark):
     assert found == cases
 
 
+def test_report_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        "\U0001f600 Password = 'abcdef'": (1, 0, 0, "assign:2:20"),
+        f"token={'a1' * 12} {ACCESS_ID}": (1, 1, 1, "assign:0:30,hex:6:30,access:31:51"),
+        f"{'0' * 23}api_key:{ACCESS_ID}": (1, 1, 1, "hex:0:24,assign:23:51,access:31:51"),
+        "password=abcde": (0, 0, 0, ""),
+        "secret=token: abcdef": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    table(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = tuples(credential_spans(spark, str(tmp_path)).drop("n_linked"))
+    assert sorted(found) == [
+        (n, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for n, (*counts, spans) in enumerate(cases.values())
+    ]
+
+
 def test_no_rows_give_no_spans(spark):
     assert find_credentials(table(spark, [])).count() == 0
