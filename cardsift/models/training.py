@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import (
     ElementwiseProduct,
@@ -101,7 +101,7 @@ def train_logistic(data: TrainingSet, regularization: float = 1e-5) -> FraudMode
     """Fit the class-weighted logistic baseline. It never sees the held-out rows."""
     # A penalty per standard deviation would let one absurd amount switch `log_amount` off.
     classifier = LogisticRegression(regParam=regularization, standardization=False, tol=1e-5)
-    model = _fit("logistic", classifier, data, data.rows.where("split = 'train'"), linear=True)
+    model = _fit("logistic", classifier, data, linear=True)
     # The training summary refers to the session. Left in, it would be shipped with every scoring
     # task, which fails once that session has collected an Observation.
     no_summary = getattr(data.rows.sparkSession._jvm, "scala.Option").empty()
@@ -120,16 +120,14 @@ def train_boosted(data: TrainingSet, settings: Boosting = Boosting()) -> FraudMo
         maxBins=max(settings.bins, len(data.categories) + 1),
         seed=settings.seed,
     )
-    if settings.min_progress is None:
-        rows = data.rows.where("split = 'train'")
-    else:
-        rows = data.rows.withColumn("held_out", F.col("split") == "eval")
+    stops_early = settings.min_progress is not None
+    if stops_early:
         classifier.setParams(validationIndicatorCol="held_out", validationTol=settings.min_progress)
-    return _fit("boosted", classifier, data, rows, linear=False)
+    return _fit("boosted", classifier, data, linear=False, with_held_out=stops_early)
 
 
 def _fit(
-    kind: str, classifier: Estimator, data: TrainingSet, rows: DataFrame, linear: bool
+    kind: str, classifier: Estimator, data: TrainingSet, linear: bool, with_held_out: bool = False
 ) -> FraudModel:
     """Fit a pipeline whose vector holds the numeric features, then is_night, then the category."""
     columns = {f"f_{name}": sql for name, sql in FEATURE_SQL.items()}
@@ -158,8 +156,17 @@ def _fit(
         stages[-1].setOutputCol("unscaled")
         scaling = ElementwiseProduct(scalingVec=factors, inputCol="unscaled", outputCol="features")
         stages.append(scaling)
-    stages.append(classifier.setLabelCol(LABEL).setWeightCol("weight"))
-    return FraudModel(kind, Pipeline(stages=stages).fit(rows))
+    features = Pipeline(stages=stages).fit(data.rows.where("split = 'train'"))
+
+    # Spark moves no filter across the assembler. Were the rows split after it, every pass over
+    # one part would build the vectors of both.
+    def vectors(split: str) -> DataFrame:
+        part = features.transform(data.rows.where(F.col("split") == split))
+        return part.withColumn("held_out", F.lit(split == "eval"))
+
+    rows = vectors("train").union(vectors("eval")) if with_held_out else vectors("train")
+    fitted = classifier.setLabelCol(LABEL).setWeightCol("weight").fit(rows)
+    return FraudModel(kind, PipelineModel([*features.stages, fitted]))
 
 
 def _task_count(row_count: int) -> int:

@@ -260,7 +260,10 @@ class Table:
         return self.drop_hidden()
 
     def _insert(self, mode: str) -> str:
-        return f"INSERT OVERWRITE TABLE {self.name} WITH ('partitionOverwriteMode' = '{mode}')"
+        options = f"'partitionOverwriteMode' = '{mode}'"
+        if self.spec.row_group_bytes:
+            options += f", 'parquet.block.size' = '{self.spec.row_group_bytes}'"
+        return f"INSERT OVERWRITE TABLE {self.name} WITH ({options})"
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         with self._arranged(rows) as arranged:

@@ -25,6 +25,7 @@ class TableSpec:
     A table that is `appended` to is also partitioned by load, so that writing a load again replaces
     it instead of doubling it. Streams refuse rows in which a `required` column is null. Each load
     notes its latest value of the `clock` column. Merges into an `indexed` table use a key index.
+    A row group is read by one task, so a small `row_group_bytes` spreads costly rows over many.
     """
 
     name: str
@@ -35,6 +36,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     clock: str | None = None
     indexed: bool = False
+    row_group_bytes: int | None = None
 
     @property
     def partitions(self) -> StructType:
@@ -55,7 +57,11 @@ _LIVE_LAYOUT = {
 BRONZE = TableSpec("bronze.transactions", schemas.BRONZE)
 BRONZE_REJECTS = TableSpec("bronze.rejected_records", schemas.CSV_REJECTS)
 FIRST_SENDS = TableSpec(
-    "bronze.first_sends", schemas.ENVELOPE, Day("publish_date", of="publish_time"), appended=True
+    "bronze.first_sends",
+    schemas.ENVELOPE,
+    Day("publish_date", of="publish_time"),
+    appended=True,
+    row_group_bytes=2 * 2**20,
 )
 
 SILVER = TableSpec("silver.transactions", schemas.SILVER, TRANSACTION_DAY, ("category",))

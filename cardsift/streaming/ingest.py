@@ -4,6 +4,8 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from cardsift.sources.lake import Table
 from cardsift.sources.scratch import work_folder
 from cardsift.sources.tables import LOAD_ID
 from cardsift.sources.upsert import upsert
-from cardsift.streaming.runner import Run, start
+from cardsift.streaming.runner import Run, start, start_in_steps
 
 log = logging.getLogger(__name__)
 
@@ -39,33 +41,36 @@ class Routing:
     derived: Mapping[Table, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
     counts: Table | None = None
 
-    def write(self, cleaned: DataFrame, load_id: str) -> None:
+    def write(self, cleaned: DataFrame, load_id: str, attempt: Callable = call) -> None:
+        """Store a batch. Each step goes through `attempt`, while the cleaned rows are held."""
         rules = {**events.not_null(self.accepted.spec.required), **self.constraints}
         judged = events.enforce(cleaned.withColumn("valid", F.isnull("error_reason")), rules)
         try:
-            self._store(judged.persist(), load_id)
+            self._store(judged.persist(), load_id, attempt)
         finally:
             judged.unpersist()
 
-    def _store(self, judged: DataFrame, load_id: str) -> None:
-        valid, invalid, last_accepted, last_error = judged.selectExpr(
+    def _store(self, judged: DataFrame, load_id: str, attempt: Callable) -> None:
+        totals = judged.selectExpr(
             "count_if(valid)",
             "count_if(NOT valid)",
             "unix_micros(max(processed_at) FILTER (WHERE error_reason IS NULL))",
             "unix_micros(max(processed_at) FILTER (WHERE error_reason IS NOT NULL))",
-        ).first()
+        )
+        valid, invalid, last_accepted, last_error = attempt(totals.first)
         accepted = events.accepted_rows(judged)
-        self.accepted.append(accepted, load_id, last_accepted)
-        self.errors.append(events.dead_letters(judged), load_id, last_error)
+        attempt(self.accepted.append, accepted, load_id, last_accepted)
+        attempt(self.errors.append, events.dead_letters(judged), load_id, last_error)
         for table, derive in self.derived.items():
-            table.append(derive(accepted), load_id)
+            attempt(table.append, derive(accepted), load_id)
 
         log.info("batch %s: %d valid and %d invalid events", load_id, valid, invalid)
         times = [time for time in (last_accepted, last_error) if time is not None]
         if self.counts and times:
             values = load_id, F.timestamp_micros(F.lit(max(times))), valid, invalid
             row = named(dict(zip(self.counts.spec.schema.names, values)))
-            self.counts.append(judged.sparkSession.range(1, numPartitions=1).select(row), load_id)
+            counts = judged.sparkSession.range(1, numPartitions=1).select(row)
+            attempt(self.counts.append, counts, load_id)
 
 
 def cleaned_and_counted(messages: DataFrame) -> DataFrame:
@@ -75,7 +80,8 @@ def cleaned_and_counted(messages: DataFrame) -> DataFrame:
 
 def start_ingest(messages: DataFrame, routing: Routing, run: Run) -> StreamingQuery:
     """Clean and store every message, however late or often it comes."""
-    return start(cleaned_and_counted(messages), routing.write, run)
+    write = partial(routing.write, attempt=run.attempt)
+    return start_in_steps(cleaned_and_counted(messages), write, run)
 
 
 def start_first_arrival_merge(messages: DataFrame, table: Table, run: Run) -> StreamingQuery:
@@ -110,20 +116,23 @@ def start_dedup(
     """
     low, high = F.col("publish_time") - period, F.col("publish_time") + period
 
-    def write(batch: DataFrame, load_id: str) -> None:
+    def keep(batch: DataFrame, load_id: str) -> DataFrame | None:
         earliest, latest, days = batch.agg(
             F.unix_micros(F.min(low)),
             F.unix_micros(F.max(high)),
             F.flatten(F.collect_set(F.sequence(F.to_date(low), F.to_date(high)))),
         ).first()
         if earliest is None:
-            return
+            return None
         around = kept.during(*(F.timestamp_micros(F.lit(end)) for end in (earliest, latest)))
         near = kept.read(around & kept.on_days(set(days)) & (F.col(LOAD_ID) != load_id))
         with work_folder(kept.spark) as folder:
             kept.append(resends.first_sends(batch, near, period, folder, order), load_id)
-        if then is not None:
-            stored = kept.read(around & (F.col(LOAD_ID) == load_id))
-            then.write(events.clean_events(stored), load_id)
+        return kept.read(around & (F.col(LOAD_ID) == load_id))
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        stored = run.attempt(keep, batch, load_id)
+        if stored is not None and then is not None:
+            then.write(events.clean_events(stored), load_id, run.attempt)
 
-    return start(messages, write, run)
+    return start_in_steps(messages, write, run)

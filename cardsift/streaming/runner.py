@@ -5,7 +5,7 @@ import re
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -35,6 +35,18 @@ class Run:
     after_write: Callable[[str], None] | None = None
     retry_waits: tuple[float, ...] = (0.5, 2, 8)
 
+    def attempt[T](self, step: Callable[..., T], *args: object) -> T:
+        """Call `step` with retries. Sinks store a repeated batch once, so they double nothing."""
+        for wait in self.retry_waits:
+            try:
+                return step(*args)
+            except (OSError, Py4JJavaError, PySparkException) as error:
+                if _STOPPING.search(str(error)):
+                    raise
+                log.warning("a write failed and is tried again in %g s: %.300s", wait, error)
+                time.sleep(wait)
+        return step(*args)
+
 
 def start(
     stream: DataFrame,
@@ -51,7 +63,7 @@ def start(
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         load_id = f"{stream_id}_{batch_no}"
-        _with_retries(lambda: write(batch, load_id), run.retry_waits)
+        run.attempt(write, batch, load_id)
         if run.after_write:
             run.after_write(load_id)
 
@@ -60,17 +72,14 @@ def start(
     return writer.option("checkpointLocation", run.checkpoint).start()
 
 
-def _with_retries(write: Callable[[], None], waits: tuple[float, ...]) -> None:
-    """Every sink stores a repeated batch once, so trying again doubles nothing."""
-    for wait in waits:
-        try:
-            return write()
-        except (OSError, Py4JJavaError, PySparkException) as error:
-            if _STOPPING.search(str(error)):
-                raise
-            log.warning("a write failed and is tried again in %g s: %.300s", wait, error)
-            time.sleep(wait)
-    return write()
+def start_in_steps(
+    stream: DataFrame, write: Callable[[DataFrame, str], None], run: Run
+) -> StreamingQuery:
+    """Like `start`, for a `write` that takes each of its steps through `run.attempt`.
+
+    A failure then repeats only its own step, not the work on the batch that came before it.
+    """
+    return start(stream, write, replace(run, retry_waits=()))
 
 
 def _stream_id(checkpoint: Location) -> str:

@@ -2,11 +2,13 @@
 
 import json
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cardsift import schemas
 from cardsift.operators import events, replay, resends
@@ -16,6 +18,7 @@ from cardsift.session import setting
 from cardsift.sources import tables
 from cardsift.sources.csv_files import Landing
 from cardsift.sources.feeds import Feed
+from cardsift.sources.lake import Table
 from cardsift.streaming import dashboards, drills, ingest
 from cardsift.streaming.live import start_live_ingest
 from cardsift.streaming.runner import Run
@@ -165,6 +168,57 @@ def test_lateness_drops_nothing_and_a_failed_write_doubles_nothing(spark, lake):
     assert len((lake.root / "done/commits").names()) == 2
 
 
+def count_appends(monkeypatch, failures):
+    """Count appends by table, and let the first `failures` of the error table fail."""
+    tries, append = Counter(), Table.append
+
+    def counted(table, *args):
+        tries[table.spec.name] += 1
+        if table.spec == tables.ERRORS and tries[table.spec.name] <= failures:
+            raise OSError("a failure made up for the test")
+        append(table, *args)
+
+    monkeypatch.setattr(Table, "append", counted)
+    return tries
+
+
+@pytest.mark.parametrize("drop_resends", [False, True])
+def test_only_the_failed_write_is_repeated(spark, lake, monkeypatch, drop_resends):
+    feed, run = Feed(spark, lake.root / "feed"), Run(f"{lake.root}/done", retry_waits=(0, 0))
+    feed.deliver(frame(spark, schemas.ENVELOPE, DELIVERIES[0]))
+    tries = count_appends(monkeypatch, failures=2)
+    start_live_ingest(feed.stream(), lake, run, drop_resends).awaitTermination()
+
+    specs = tables.FIRST_SENDS, tables.LIVE, tables.ERRORS, tables.BATCH_COUNTS
+    assert [tries[spec.name] for spec in specs] == [int(drop_resends), 1, 3, 1]
+    assert [lake.table(spec).read().count() for spec in specs[1:]] == [2, 1, 1]
+
+
+def test_a_lasting_failure_ends_the_stream_and_a_restart_completes_it(spark, lake, monkeypatch):
+    feed, run = Feed(spark, lake.root / "feed"), Run(f"{lake.root}/done", retry_waits=(0, 0))
+    feed.deliver(frame(spark, schemas.ENVELOPE, DELIVERIES[0]))
+    tries = count_appends(monkeypatch, failures=3)
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        start_live_ingest(feed.stream(), lake, run, True).awaitTermination()
+    assert tries[tables.ERRORS.name] == 3
+
+    start_live_ingest(feed.stream(), lake, run, True).awaitTermination()
+    specs = tables.LIVE, tables.ERRORS, tables.BATCH_COUNTS
+    assert [lake.table(spec).read().count() for spec in specs] == [2, 1, 1]
+
+
+def test_one_file_of_first_sends_is_read_by_several_tasks(spark, lake):
+    rng, kept = random.Random(5), lake.table(tables.FIRST_SENDS)
+    # The bodies are made up for the test: random bytes, which do not compress.
+    sends = [message(str(n)) | {"data": rng.randbytes(4000)} for n in range(3000)]
+    kept.append(frame(spark, schemas.ENVELOPE, sends), "load")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
+        stored = kept.read()
+        shares = [count for _, count in tuples(stored.groupBy(F.spark_partition_id()).count())]
+    assert len(stored.inputFiles()) == 1
+    assert sum(shares) == 3000 and max(shares) < 2000
+
+
 def kept_one_by_one(messages, order=resends.AS_PUBLISHED):
     times, kept = defaultdict(list), []
     for sent in sorted(messages, key=lambda each: [each[name] for name in order]):
